@@ -1,0 +1,2 @@
+{{as_of_last_run}}
+SELECT * FROM ({{courier_ledger}})

@@ -1,0 +1 @@
+SELECT * FROM bonus_outbox WHERE event_type = 'bonus_transaction'

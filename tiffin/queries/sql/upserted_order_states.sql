@@ -1,0 +1 @@
+{{latest_orders}}
