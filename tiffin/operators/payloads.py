@@ -1,25 +1,18 @@
 """Parsing a column of JSON payloads, which is the costliest step of a load."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BinaryType,
-    DataType,
-    DecimalType,
-    DoubleType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DecimalType, IntegralType, StringType, StructField, StructType
 
 from tiffin.functions.json_values import conform, json_value
 from tiffin.session import prepare
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
+# A key spelled with escapes would slip past the patterns of ``_misreadings``.
+_ESCAPED_LETTER = r"\\u00[2-7]"
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -27,7 +20,7 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
     The optimizer copies a plain column's expression into every filter on it. It cannot look through a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.expr(f"explode(array({name}))"))
 
 
 def with_json(rows: DataFrame, column: str, name: str) -> DataFrame:
@@ -37,21 +30,21 @@ def with_json(rows: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def with_payload(rows: DataFrame, column: str, schema: StructType, name: str) -> DataFrame:
-    """Add ``name``: the JSON object in ``column``, read strictly as a ``schema`` of texts and numbers.
+    """Add ``name``: the JSON object in ``column``, read strictly as a ``schema`` of named texts and numbers.
 
-    The result is that of ``conform``, which is exact but slow. Spark's typed reader goes first, and only
-    the few payloads in which it finds a flaw are read again.
+    The result is that of ``conform``, which is exact but slow. Spark's typed reader is three times as
+    fast, so it takes every payload that it cannot misread, and ``conform`` the few that remain.
     """
-    # The typed reader refuses quoted numbers for a double, and a variant remembers whether it was a string.
-    exacting = _retype(schema, {StringType: VariantType(), DecimalType: DoubleType()})
-    frame = StructType().add("items", ArrayType(exacting)).add("ended", "boolean").add("flaw", "string")
-    framed = F.from_json(F.expr(f"""'{{"items":[' || {column} || '],"ended":true}}'"""), frame, _STRICT_JSON)
-    read = with_computed(rows, "_read", framed).selectExpr(
-        "*", f"IF(_read.flaw IS NULL AND _read.ended AND size(_read.items) = 1, NULL, {column}) AS _flawed"
-    )
-    typed = F.expr("get(_read.items, 0)").try_cast(_retype(schema, {StringType: BinaryType()})).cast(schema)
-    payload = F.when(F.expr("_flawed IS NULL"), typed).otherwise(conform("_reread", schema))
-    return with_computed(with_json(read, "_flawed", "_reread"), name, payload).selectExpr(*rows.columns, name)
+    prepare(rows.sparkSession)
+    frame = StructType().add("items", ArrayType(schema)).add("ended", "boolean").add("flaw", "string")
+    framed = f"""'{{"items":[' || {column} || '],"ended":true}}'"""
+    # Each pattern starts with a literal, which is searched far faster than one pattern of alternatives.
+    risky = " OR ".join(f"{column} RLIKE r'{pattern}'" for pattern in (_ESCAPED_LETTER, *_misreadings(schema)))
+    read = rows.withColumn("_read", F.from_json(F.expr(f"IF({risky}, NULL, {framed})"), frame, _STRICT_JSON))
+    flawless = "_read.flaw IS NULL AND _read.ended AND size(_read.items) = 1"
+    sorted_out = read.selectExpr("*", f"IF({flawless}, NULL, {column}) AS _rest")
+    payload = F.when(F.expr("_rest IS NULL"), F.expr("get(_read.items, 0)")).otherwise(conform("_value", schema))
+    return sorted_out.withColumn("_value", json_value("_rest")).select(*rows.columns, payload.alias(name))
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
@@ -63,9 +56,18 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def _retype(data_type: DataType, replacements: Mapping[type, DataType]) -> DataType:
-    if isinstance(data_type, StructType):
-        return StructType([StructField(field.name, _retype(field.dataType, replacements)) for field in data_type])
-    if isinstance(data_type, ArrayType):
-        return ArrayType(_retype(data_type.elementType, replacements))
-    return replacements.get(type(data_type), data_type)
+def _misreadings(schema: StructType) -> Iterator[str]:
+    """Patterns for a text field without a string, and for a decimal field with a string or an exponent."""
+    for field in schema:
+        key = rf'"{re.escape(field.name)}"\s*+:\s*+'
+        data_type = field.dataType
+        if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StructType):
+            data_type = data_type.elementType
+        if isinstance(data_type, StructType):
+            yield from _misreadings(data_type)
+        elif isinstance(data_type, StringType):
+            yield key + '[^"]'
+        elif isinstance(data_type, DecimalType):
+            yield key + r'[-.\d]*+["eE]'
+        elif not isinstance(data_type, IntegralType):
+            raise TypeError(f"{field.name} is neither a record, a text nor a number")

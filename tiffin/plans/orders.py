@@ -1,6 +1,6 @@
 """The order dimension: finished orders with their customer, restaurant version, instant and delivery."""
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,8 @@ DELIVERY_COLUMNS = ("courier_id", "rate", "sum", "tip_sum")
 # Of an order's deliveries the greatest in this order counts, one without a time being the least.
 DELIVERY_ORDER = ("delivery_ts", "delivery_id")
 
+_INPUTS = (STG_DELIVERIES, DIM_RESTAURANTS.changes, DIM_USERS, DIM_COURIERS)
+
 
 def is_final() -> Column:
     """Whether an order has finished, one way or the other."""
@@ -122,6 +124,14 @@ def store_rejects(load: Load, resolved: DataFrame, strict: bool = False) -> None
         raise IntegrityError(f"orders cannot be loaded, for example {example.order_key}: {example.reason}")
 
 
+def load_orders(warehouse: Warehouse, docs: DataFrame | Table, strict: bool = False) -> None:
+    """Bring the order dimension up to date with the documents beyond the stored cursor and with its parents."""
+    with warehouse.load(DIM_ORDERS.name) as load:
+        batch = load.take(docs, "update_ts")
+        if batch is not None or load.is_behind(*_INPUTS):
+            merge_orders(load, batch, strict)
+
+
 def merge_orders(load: Load, docs: DataFrame | None, strict: bool = False) -> None:
     """Resolve every order that new documents, deliveries or parents touch, and store what changed.
 
@@ -129,64 +139,72 @@ def merge_orders(load: Load, docs: DataFrame | None, strict: bool = False) -> No
     again in each run. A warehouse without staged deliveries gets a dimension without their columns.
     """
     restaurants = RESTAURANTS.stored(load)
-    new_deliveries = load.unseen(STG_DELIVERIES)
-    renames = load.unseen(DIM_RESTAURANTS.changes)
-    load.catch_up(DIM_USERS)
-    load.catch_up(DIM_COURIERS)
-    deliveries = load.read(STG_DELIVERIES) if load.has(STG_DELIVERIES) else None
-
     if load.has(DIM_ORDERS):
-        if deliveries is not None and "courier_id" not in load.read(DIM_ORDERS).columns:
-            backfill_deliveries(load)
-        open_states = load.read(WAITING_ORDERS)
-        if docs is not None:
-            open_states = open_states.unionByName(order_states(docs))
-        touched = [open_states]
-        if new_deliveries is not None:
-            touched.append(new_deliveries.select(F.col("order_id").alias("order_key")))
-        if renames is not None:
-            touched.append(rows_to_rebind(load, DIM_ORDERS, restaurants, renames))
-        keys = reduce(DataFrame.union, [rows.select("order_key") for rows in touched])
-        before = load.hold(having_keys(load.read(DIM_ORDERS), load.hold(keys.distinct()), ["order_key"]))
-        states = open_states.unionByName(before.select(*STATE_COLUMNS))
-        if deliveries is not None:
-            deliveries = having_keys(deliveries, states.select(F.col("order_key").alias("order_id")), ["order_id"])
+        resolved = _update_stored(load, docs, restaurants)
     else:
-        before, states = None, order_states(docs)
-
-    orders = latest_states(states)
-    if deliveries is not None:
-        orders = with_delivery(orders, deliveries, load.read(DIM_COURIERS))
-    resolved = load.hold(with_parents(orders, load.read(DIM_USERS), restaurants))
+        resolved = _resolve(load, order_states(docs), _staged_deliveries(load), restaurants)
+        resolved = load.append_accepted(DIM_ORDERS, resolved, is_loadable(), dimension_rows(resolved).columns)
+    for table in _INPUTS:
+        load.catch_up(table)
     in_parallel(
         load.spark,
-        lambda: apply_changes(load, DIM_ORDERS, before, dimension_rows(resolved)),
-        lambda: load.replace(WAITING_ORDERS, _waiting(resolved)),
-        lambda: store_rejects(load, resolved, strict),
+        partial(load.replace, WAITING_ORDERS, _waiting(resolved)),
+        partial(store_rejects, load, resolved, strict),
     )
 
 
-def load_orders(warehouse: Warehouse, docs: DataFrame | Table, strict: bool = False) -> None:
-    """Bring the order dimension up to date with the documents beyond the stored cursor and with its parents."""
-    with warehouse.load(DIM_ORDERS.name) as load:
-        batch = load.take(docs, "update_ts")
-        if batch is not None or load.is_behind(STG_DELIVERIES, DIM_RESTAURANTS.changes, DIM_USERS, DIM_COURIERS):
-            merge_orders(load, batch, strict)
-
-
 def backfill_deliveries(load: Load) -> None:
     """Add the delivery columns to a dimension stored without them and fill them in; its other columns stay."""
-    stored = load.read(DIM_ORDERS)
-    filled = load.hold(with_delivery(stored, load.read(STG_DELIVERIES), load.read(DIM_COURIERS)))
+    filled = load.hold(with_delivery(load.read(DIM_ORDERS), load.read(STG_DELIVERIES), load.read(DIM_COURIERS)))
+    load.catch_up(STG_DELIVERIES)
     in_parallel(
         load.spark,
-        lambda: load.replace(DIM_ORDERS, dimension_rows(filled)),
-        lambda: load.append(WAITING_ORDERS, _waiting(filled)),
+        partial(load.replace, DIM_ORDERS, dimension_rows(filled)),
+        partial(load.append, WAITING_ORDERS, _waiting(filled)),
     )
 
 
+def _update_stored(load: Load, docs: DataFrame | None, restaurants: History) -> DataFrame:
+    deliveries = _staged_deliveries(load)
+    if deliveries is not None and "courier_id" not in load.read(DIM_ORDERS).columns:
+        backfill_deliveries(load)
+    unsettled = load.read(WAITING_ORDERS)
+    if docs is not None:
+        unsettled = unsettled.unionByName(order_states(docs))
+    before = load.hold(having_keys(load.read(DIM_ORDERS), _touched_keys(load, unsettled, restaurants), ["order_key"]))
+
+    states = unsettled.unionByName(before.selectExpr(*STATE_COLUMNS))
+    if deliveries is not None:
+        deliveries = having_keys(deliveries, states.selectExpr("order_key AS order_id"), ["order_id"])
+    resolved = load.hold(_resolve(load, states, deliveries, restaurants))
+    apply_changes(load, DIM_ORDERS, before, dimension_rows(resolved))
+    return resolved
+
+
+def _touched_keys(load: Load, unsettled: DataFrame, restaurants: History) -> DataFrame:
+    keys = unsettled.select("order_key")
+    new_deliveries = load.unseen(STG_DELIVERIES)
+    if new_deliveries is not None:
+        keys = keys.union(new_deliveries.select("order_id"))
+    new_versions = load.unseen(DIM_RESTAURANTS.changes)
+    if new_versions is not None:
+        keys = keys.union(rows_to_rebind(load, DIM_ORDERS, restaurants, new_versions).select("order_key"))
+    return keys
+
+
+def _resolve(load: Load, states: DataFrame, deliveries: DataFrame | None, restaurants: History) -> DataFrame:
+    orders = latest_states(states)
+    if deliveries is not None:
+        orders = with_delivery(orders, deliveries, load.read(DIM_COURIERS))
+    return with_parents(orders, load.read(DIM_USERS), restaurants)
+
+
+def _staged_deliveries(load: Load) -> DataFrame | None:
+    return load.read(STG_DELIVERIES) if load.has(STG_DELIVERIES) else None
+
+
 def _waiting(resolved: DataFrame) -> DataFrame:
     waits = ~is_loadable()
     if "delivery_state" in resolved.columns:
-        waits |= F.col("delivery_state") == "unknown_courier"
-    return resolved.where(waits).select(*STATE_COLUMNS)
+        waits |= F.expr("delivery_state = 'unknown_courier'")
+    return resolved.where(waits).selectExpr(*STATE_COLUMNS)

@@ -4,14 +4,14 @@ A fact row repeats its order's status, time and restaurant, so the settlement an
 are a plain aggregate of the fact and never have to join the two largest tables.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiffin.operators.history import History
-from tiffin.operators.lookups import having_keys, lookup
+from tiffin.operators.lookups import having_keys, lacking_keys, lookup
 from tiffin.operators.merge import change_side, changed_in
 from tiffin.operators.payloads import spread, with_computed, with_payload
 from tiffin.plans.menus import PRODUCTS
@@ -25,10 +25,11 @@ from tiffin.plans.tables import (
     PENDING_SALES,
     REJECTED_SALES,
     STG_BONUS_USERS,
+    TOUCHED_DAYS,
 )
 from tiffin.schemas import AMOUNT, PAYMENT, TRANSACTION, TRANSACTION_EVENT
 from tiffin.session import in_parallel
-from tiffin.storage.updates import apply_changes, days_of
+from tiffin.storage.updates import days_of
 from tiffin.storage.warehouse import Load, Table, Warehouse
 
 # Payload field to fact column.
@@ -56,6 +57,8 @@ PRODUCT_COLUMNS = {
 PENDING_OUTCOMES = ("pending", "other_user")
 REJECTED_OUTCOMES = ("unknown_account", "unknown_user", "unknown_product")
 
+_INPUTS = (DIM_ORDERS.changes, DIM_PRODUCTS.changes, STG_BONUS_USERS.changes, DIM_USERS)
+
 
 def parse_transactions(outbox: DataFrame) -> DataFrame:
     """One row per bonus transaction, with its ``payments`` as an array.
@@ -135,6 +138,14 @@ def bind_products(lines: DataFrame, products: History) -> DataFrame:
     return products.as_of(lines, "order_ts", PRODUCT_COLUMNS).withColumn("outcome", outcome)
 
 
+def load_sales(warehouse: Warehouse, outbox: DataFrame | Table) -> None:
+    """Bring the fact up to date. The cursor follows event ids, because event times do not arrive in order."""
+    with warehouse.load(FACT_SALES.name) as load:
+        events = load.take(outbox, "id")
+        if events is not None or load.is_behind(*_INPUTS):
+            merge_sales(load, events)
+
+
 def merge_sales(load: Load, events: DataFrame | None) -> None:
     """Load new events, retry the lines set aside, and resolve stored lines again where their parents changed.
 
@@ -142,62 +153,61 @@ def merge_sales(load: Load, events: DataFrame | None) -> None:
     """
     products = PRODUCTS.stored(load)
     orders = load.read(DIM_ORDERS)
-    changes = [load.unseen(table.changes) for table in (DIM_ORDERS, DIM_PRODUCTS, STG_BONUS_USERS)]
-    load.catch_up(DIM_USERS)
-
     if load.has(FACT_SALES):
-        before = load.hold(_lines_in_doubt(load, products, *changes))
-        retried = [before, load.read(PENDING_SALES), load.read(REJECTED_SALES)]
-        transactions = _as_transactions(reduce(DataFrame.union, [lines.selectExpr(*LINE_COLUMNS) for lines in retried]))
+        parts = [partial(_lines_to_retry, load, products)]
         if events is not None:
-            transactions = transactions.unionByName(load.hold(parse_transactions(events)))
+            parts.append(lambda: load.hold(parse_transactions(events)))
+        transactions = reduce(DataFrame.unionByName, in_parallel(load.spark, *parts))
         orders = having_keys(orders, transactions, ["order_key"])
     else:
-        before, transactions = None, parse_transactions(events)
+        transactions = parse_transactions(events)
+    for table in _INPUTS:
+        load.catch_up(table)
 
     matched = match_orders(transactions, load.read(STG_BONUS_USERS), load.read(DIM_USERS), orders)
-    resolved = load.hold(bind_products(explode_payments(matched), products).selectExpr(*FACT_COLUMNS, "outcome", "event_value"))
+    lines = bind_products(explode_payments(matched), products).selectExpr(*FACT_COLUMNS, "outcome", "event_value")
+    resolved = load.append_accepted(FACT_SALES, lines, F.expr("product_from IS NOT NULL"), FACT_COLUMNS)
 
-    def lines(*outcomes: str) -> DataFrame:
-        return resolved.where(F.col("line_no").isNotNull() & F.col("outcome").isin(*outcomes))
+    def set_aside(outcomes: tuple[str, ...]) -> DataFrame:
+        return resolved.where(f"line_no IS NOT NULL AND outcome IN {outcomes}").selectExpr(*LINE_COLUMNS, "outcome")
 
     in_parallel(
         load.spark,
-        lambda: apply_changes(load, FACT_SALES, before, lines("loaded").selectExpr(*FACT_COLUMNS)),
-        lambda: load.replace(PENDING_SALES, lines(*PENDING_OUTCOMES).selectExpr(*LINE_COLUMNS, "outcome")),
-        lambda: load.replace(REJECTED_SALES, lines(*REJECTED_OUTCOMES).selectExpr(*LINE_COLUMNS, "outcome")),
-        lambda: load.append(INVALID_TRANSACTIONS, invalid_transactions(resolved)),
+        partial(load.replace, PENDING_SALES, set_aside(PENDING_OUTCOMES)),
+        partial(load.replace, REJECTED_SALES, set_aside(REJECTED_OUTCOMES)),
+        partial(load.append, INVALID_TRANSACTIONS, invalid_transactions(resolved)),
+        partial(_note_days, load, resolved.where("product_from IS NOT NULL")),
     )
 
 
-def load_sales(warehouse: Warehouse, outbox: DataFrame | Table) -> None:
-    """Bring the fact up to date. The cursor follows event ids, because event times do not arrive in order."""
-    with warehouse.load(FACT_SALES.name) as load:
-        events = load.take(outbox, "id")
-        parents = (DIM_ORDERS.changes, DIM_PRODUCTS.changes, STG_BONUS_USERS.changes, DIM_USERS)
-        if events is not None or load.is_behind(*parents):
-            merge_sales(load, events)
+def _lines_to_retry(load: Load, products: History) -> DataFrame:
+    """Withdraw the lines in doubt from the fact, and return them and the lines set aside as transactions."""
+    withdrawn = load.hold(_lines_in_doubt(load, products))
+    days = days_of(FACT_SALES, withdrawn)
+    if days:
+        kept = lacking_keys(load.read(FACT_SALES, days), withdrawn, FACT_SALES.key)
+        in_parallel(load.spark, partial(load.replace, FACT_SALES, kept, days), partial(_note_days, load, withdrawn))
+    retried = [withdrawn, load.read(PENDING_SALES), load.read(REJECTED_SALES)]
+    return _as_transactions(reduce(DataFrame.union, [lines.selectExpr(*LINE_COLUMNS) for lines in retried]))
 
 
-def _lines_in_doubt(
-    load: Load,
-    products: History,
-    order_changes: DataFrame | None,
-    product_changes: DataFrame | None,
-    account_changes: DataFrame | None,
-) -> DataFrame:
-    """The stored lines that may no longer be what a full load would make of them."""
+def _lines_in_doubt(load: Load, products: History) -> DataFrame:
+    """The stored lines whose order was corrected, whose product history was revised or whose account changed hands."""
     doubts = [load.read(FACT_SALES, days=())]
-    if order_changes is not None:
-        corrected = change_side(order_changes.where(changed_in(ORDER_COLUMNS)), "old")
+    if (changes := load.unseen(DIM_ORDERS.changes)) is not None:
+        corrected = change_side(changes.where(changed_in(ORDER_COLUMNS)), "old")
         doubts.append(having_keys(load.read(FACT_SALES, days_of(DIM_ORDERS, corrected)), corrected, ["order_key"]))
-    if product_changes is not None:
-        doubts.append(rows_to_rebind(load, FACT_SALES, products, product_changes))
-    if account_changes is not None:
-        reassigned = account_changes.where("change <> 'added'").selectExpr("id AS bonus_user_id")
+    if (changes := load.unseen(DIM_PRODUCTS.changes)) is not None:
+        doubts.append(rows_to_rebind(load, FACT_SALES, products, changes))
+    if (changes := load.unseen(STG_BONUS_USERS.changes)) is not None:
+        reassigned = changes.where("change <> 'added'").selectExpr("id AS bonus_user_id")
         if not reassigned.isEmpty():
             doubts.append(having_keys(load.read(FACT_SALES), reassigned, ["bonus_user_id"]))
-    return reduce(DataFrame.unionByName, doubts).distinct()
+    return reduce(DataFrame.union, [lines.selectExpr(*LINE_COLUMNS, "order_ts") for lines in doubts]).distinct()
+
+
+def _note_days(load: Load, lines: DataFrame) -> None:
+    load.append(TOUCHED_DAYS, lines.selectExpr("date(order_ts) AS order_date").distinct())
 
 
 def _as_transactions(lines: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tiffin.functions.pay import amount_sum, platform_fee, restaurant_reward
 from tiffin.functions.times import moment, on_days
 from tiffin.operators.lookups import having_keys, lookup
-from tiffin.operators.merge import change_side, merge_additive, replace_range
+from tiffin.operators.merge import changed_in, merge_additive, replace_range
 from tiffin.plans.orders import is_closed
-from tiffin.plans.tables import DIM_RESTAURANTS, FACT_SALES, SETTLEMENT
+from tiffin.plans.tables import DIM_RESTAURANTS, FACT_SALES, SETTLEMENT, TOUCHED_DAYS
 from tiffin.storage.updates import days_of, upsert
 from tiffin.storage.warehouse import Load, Warehouse
 from tiffin.tariff import STANDARD_TARIFF, Tariff
@@ -55,13 +55,14 @@ def refresh_settlement(warehouse: Warehouse, today: date, tariff: Tariff = STAND
     with warehouse.load(SETTLEMENT.name) as load:
         if load.cursor is not None and midnight < load.cursor:
             raise ValueError(f"the settlement already reaches up to {load.cursor.date()}, which is after {today}")
-        touched = _touched_days(load)
         restaurants = load.read(DIM_RESTAURANTS)
         if load.cursor is None:
             load.replace(SETTLEMENT, settle(load.read(FACT_SALES), restaurants, today, tariff))
+            load.catch_up(TOUCHED_DAYS)
+            load.catch_up(DIM_RESTAURANTS.changes)
         else:
             ended = {load.cursor.date() + timedelta(days=n) for n in range((midnight - load.cursor).days)}
-            days = ended | {day for day in touched if day < today}
+            days = ended | {day for day in _touched_days(load) if day < today}
             if days:
                 fresh = settle(load.read(FACT_SALES, days).where(on_days("order_ts", days)), restaurants, today, tariff)
                 stored = load.read(SETTLEMENT, days)
@@ -81,14 +82,12 @@ def add_to_settlement(warehouse: Warehouse, batch_no: int, totals: DataFrame) ->
 
 
 def _touched_days(load: Load) -> set[date]:
-    """The old and new days of changed sales, and the settled days of restaurant versions renamed in place."""
+    """The days on which sales changed, and the settled days of restaurants whose version was renamed in place."""
     days = set()
-    sales = load.unseen(FACT_SALES.changes)
-    if sales is not None:
-        days.update(days_of(FACT_SALES, change_side(sales, "old").unionByName(change_side(sales, "new"))))
-    versions = load.unseen(DIM_RESTAURANTS.changes)
-    if versions is not None and load.has(SETTLEMENT):
-        in_both = F.col("old").isNotNull() & F.col("new").isNotNull()
-        renamed = versions.where(in_both & ~F.col("old.restaurant_name").eqNullSafe(F.col("new.restaurant_name")))
-        days.update(days_of(SETTLEMENT, having_keys(load.read(SETTLEMENT), renamed, ["restaurant_id"])))
+    if (touched := load.unseen(TOUCHED_DAYS)) is not None:
+        days.update(touched.agg(F.collect_set("order_date")).first()[0])
+    if (versions := load.unseen(DIM_RESTAURANTS.changes)) is not None:
+        renamed = versions.where("old IS NOT NULL AND new IS NOT NULL").where(changed_in(["restaurant_name"]))
+        if not renamed.isEmpty():
+            days.update(days_of(SETTLEMENT, having_keys(load.read(SETTLEMENT), renamed, ["restaurant_id"])))
     return days

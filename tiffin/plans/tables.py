@@ -30,6 +30,8 @@ DIM_ORDERS = Table("dds", "dim_orders", ("order_key",), dated_by="order_ts")
 FACT_SALES = Table("dds", "fact_product_sales", ("event_id", "line_no"), dated_by="order_ts")
 WAITING_ORDERS = Table("dds", "waiting_orders", ("order_key",))
 PENDING_SALES = Table("dds", "pending_sales", ("event_id", "line_no"))
+# The order days on which a run added or withdrew sales, and which therefore have to be settled again.
+TOUCHED_DAYS = Table("dds", "touched_sales_days")
 
 SETTLEMENT = Table("cdm", "settlement_report", ("restaurant_id", "settlement_date"), dated_by="settlement_date")
 LEDGER = Table(

@@ -41,15 +41,11 @@ def upsert(load: Load, table: Table, batch: DataFrame, merge: Callable[[DataFram
     load.replace(table, merge(load.read(table, days), batch), days)
 
 
-def apply_changes(load: Load, table: Table, before: DataFrame | None, after: DataFrame) -> None:
+def apply_changes(load: Load, table: Table, before: DataFrame, after: DataFrame) -> None:
     """Turn the stored rows ``before`` into ``after``, and record the differences in the table's change log.
 
     Inserted rows are merely appended. A period is rewritten only if a row of it changed or went away.
-    A first load has no ``before`` and logs nothing: the jobs that follow start from the whole table.
     """
-    if before is None:
-        load.replace(table, after)
-        return
     changes = load.append_if_any(table.changes, detect_changes(before, after, table.key))
     if changes is None:
         return

@@ -78,7 +78,7 @@ class Tables:
         """The rows in some of the table's folders."""
         if not self.has(table):
             raise LookupError(f"{table.name} has not been loaded into {self.files.root}")
-        return self._scan(self._contents[table.name].schema, folders)
+        return self._scan(StructType.fromJson(self._contents[table.name].schema), folders)
 
     def _period(self, day: date) -> date:
         return day.replace(day=1) if self.grain == "month" else day
@@ -87,11 +87,10 @@ class Tables:
         periods = None if days is None else {self._period(day) for day in days}
         return [folder for folder in self.folders(table) if periods is None or folder.period in periods]
 
-    def _scan(self, schema: dict, folders: Sequence[Folder]) -> DataFrame:
-        fields = StructType.fromJson(schema)
+    def _scan(self, schema: StructType, folders: Sequence[Folder]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], fields).limit(0)
-        return self.spark.read.schema(fields).parquet(*[self.files.url(folder.path) for folder in folders])
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*[self.files.url(folder.path) for folder in folders])
 
 
 class Load(Tables):
@@ -147,7 +146,7 @@ class Load(Tables):
         """Store ``rows`` in place of what ``read(table, days)`` returns. The table takes their schema."""
         replaced = set(self._holding(table, days))
         kept = [folder for folder in self.folders(table) if folder not in replaced]
-        self._record(table, rows, [*kept, *self._write(table, rows)])
+        self._record(table, rows.schema, kept, self._write(table, rows, self._new_path(table)))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
@@ -155,31 +154,45 @@ class Load(Tables):
 
     def append_if_any(self, table: Table, rows: DataFrame) -> DataFrame | None:
         """Add ``rows`` and return them as stored. If there are none, the table does not count as written."""
-        folders = self._write(table, rows)
-        stored = self._scan(rows.schema.jsonValue(), folders)
-        if stored.isEmpty():
+        added = self._write(table, rows, self._new_path(table))
+        stored = self._scan(rows.schema, added)
+        if not added or (table.dated_by is None and stored.isEmpty()):
             return None
-        self._record(table, rows, [*self.folders(table), *folders])
+        self._record(table, rows.schema, self.folders(table), added)
         return stored
 
-    def _record(self, table: Table, rows: DataFrame, folders: Sequence[Folder]) -> None:
-        contents = Contents(rows.schema.toNullable().jsonValue(), tuple(folders), self.writes(table) + 1)
-        self._contents[table.name] = self.written[table.name] = contents
+    def append_accepted(self, table: Table, rows: DataFrame, accepted: Column, columns: Sequence[str]) -> DataFrame:
+        """Add the ``columns`` of the ``accepted`` rows to a dated table, and return all ``rows`` as written.
+
+        The others go to a folder of no period in the same pass, so sorting them out costs neither a
+        second computation nor a second copy of the accepted ones.
+        """
+        path = self._new_path(table)
+        added = self._write(table, rows, path, accepted)
+        self._record(table, StructType([rows.schema[name] for name in columns]), self.folders(table), added)
+        return self.spark.read.schema(rows.schema).parquet(self.files.url(path)).drop("period")
 
-    def _write(self, table: Table, rows: DataFrame) -> list[Folder]:
+    def _new_path(self, table: Table) -> str:
+        return f"{table.layer}/{table.name}/{self.writes(table) + 1:08d}-{uuid4().hex[:12]}"
+
+    def _write(self, table: Table, rows: DataFrame, path: str, accepted: Column | None = None) -> list[Folder]:
         write_no = self.writes(table) + 1
-        path = f"{table.layer}/{table.name}/{write_no:08d}-{uuid4().hex[:12]}"
         if table.dated_by is None:
             rows.write.parquet(self.files.url(path))
             return [Folder(path, write_no, None)]
-        dated = rows.withColumn("period", self.period_column(table))
+        period = self.period_column(table)
+        dated = rows.withColumn("period", period if accepted is None else F.when(accepted, period))
         # Rebalancing gathers a small period into one file and splits a large one over many tasks.
         dated.hint("rebalance", "period").write.partitionBy("period").parquet(self.files.url(path))
         return [
             Folder(f"{path}/{name}", write_no, date.fromisoformat(name.removeprefix("period=")))
-            for name in self.files.names(f"{path}/period=*")
+            for name in self.files.names(f"{path}/period=[0-9]*")
         ]
 
+    def _record(self, table: Table, schema: StructType, kept: Sequence[Folder], added: Sequence[Folder]) -> None:
+        contents = Contents(schema.toNullable().jsonValue(), (*kept, *added), self.writes(table) + 1)
+        self._contents[table.name] = self.written[table.name] = contents
+
 
 class Warehouse(Tables):
     """The published tables under ``root``, which one process at a time may load.
