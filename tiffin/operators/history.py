@@ -1,8 +1,8 @@
 """Type-2 history: versions that are valid over ``[active_from, active_to)``, and lookups in them.
 
-Most keys have a handful of versions, for which one window or one range join is fastest. Each
-operator also has a way that stays parallel when a key is crowded with versions; ``is_crowded``
-measures which of the two applies.
+Most keys have a handful of versions, for which one window or one range join is fastest. A key that is
+crowded with versions would make the first a single task and the second quadratic, so such keys are
+measured beforehand and take a way of their own.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 from tiffin.functions.times import EARLIEST, whole_second
 from tiffin.operators.lookups import having_keys, lacking_keys, lookup, splittable
 from tiffin.operators.merge import latest_per_key
-from tiffin.operators.ordered import with_earlier_max, with_neighbours, with_slices
+from tiffin.operators.ordered import with_neighbours, with_slices
 from tiffin.session import materialize
 
 OPEN_END = "TIMESTAMP_NTZ '2099-12-31'"
 CROWDED_ABOVE = 512
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with too many rows for one window or for a range join."""
+    return rows.groupBy(*keys).count().where(f"count > {CROWDED_ABOVE}").drop("count")
+
+
 def is_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any key has too many rows for one window or for a range join."""
-    most = rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return (most or 0) > CROWDED_ABOVE
+    """Whether there are any ``crowded_keys``."""
+    return not crowded_keys(rows, keys).isEmpty()
 
 
 def is_open() -> Column:
@@ -39,7 +43,7 @@ def snapshot_spans(snapshots: DataFrame, keys: Sequence[str], ts: str, crowded:
     """
     dated = snapshots.withColumn("active_from", whole_second(ts))
     if not crowded:
-        # One shuffle then serves every aggregate and window whose keys begin with these.
+        # One shuffle then serves every aggregate and window whose keys include these.
         dated = dated.repartition(*keys)
     counted = latest_per_key(dated, [*keys, "active_from"], [ts]).drop(ts)
     return _with_neighbours(counted, keys, ["active_from"], crowded).selectExpr(
@@ -65,7 +69,8 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], tracked: Sequence[str], c
     )
     # With only the first and last span of each run left, a run ends in its own row or in the next.
     ends = _with_neighbours(marked.where("_opens OR _closes"), keys, ["active_to"], crowded)
-    return ends.where("_opens").selectExpr(*keys, *tracked, "active_from", "IF(_closes, active_to, next.active_to) AS active_to")
+    active_to = "IF(_closes, active_to, next.active_to) AS active_to"
+    return ends.where("_opens").selectExpr(*keys, *tracked, "active_from", active_to)
 
 
 def versions_in_reach(versions: DataFrame, snapshots: DataFrame, owner: Sequence[str], ts: str) -> DataFrame:
@@ -80,14 +85,13 @@ def rewind(in_reach: DataFrame) -> DataFrame:
     Merging these with the snapshots' own spans extends the history. Whatever the first snapshot's
     second had opened or closed is undone first, so a batch may split a second or be applied again.
     """
-    earlier = in_reach.where("active_from < since")
-    return earlier.withColumn("active_to", F.col("since")).drop("since")
+    return in_reach.where("active_from < since").drop("active_to").withColumnRenamed("since", "active_to")
 
 
 def overlapping_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The versions that last beyond the start of their key's next one."""
     paired = _with_neighbours(versions, keys, ["active_from"], is_crowded(versions, keys))
-    return paired.where(F.col("active_to") > F.col("next.active_from")).select(*versions.columns)
+    return paired.where("active_to > next.active_from").selectExpr(*versions.columns)
 
 
 @dataclass(frozen=True)
@@ -109,10 +113,21 @@ class History:
         That is the version that starts latest at or before ``at``, even if it is closed by then,
         and otherwise the key's first. Rows of unknown keys get nulls; no row is lost or repeated.
         """
-        timed = rows.selectExpr("*", f"coalesce({at}, {EARLIEST}) AS _at")
-        picked = [f"{name} AS {new_name}" for name, new_name in columns.items()]
-        found = self._by_sweep(timed, picked) if self.crowded else self._by_range(timed, picked)
-        return found.selectExpr(*rows.columns, *columns.values())
+        if not self.crowded:
+            return _in_force(rows, at, self.versions, self.keys, columns)
+
+        # A row of a crowded key finds its time slot of some days, in it a slot of some minutes, and only
+        # then its version. Versions start on whole seconds, so each step has a few hundred candidates at most.
+        crowded = crowded_keys(self.versions, self.keys).selectExpr("*", "true AS _crowded")
+        versions = lookup(self.versions, crowded, self.keys).selectExpr("*", "0L AS _slot")
+        slotted, keys = rows.selectExpr("*", "0L AS _slot"), [*self.keys, "_slot"]
+        for seconds in (CROWDED_ABOVE**2, CROWDED_ABOVE):
+            inner = F.expr(f"IF(_crowded, bigint(active_from - {EARLIEST}) DIV {seconds}, 0)")
+            slots = versions.where("_crowded").groupBy(*keys, inner.alias("slot"))
+            found = _in_force(slotted, at, slots.agg(F.expr("min(active_from) AS active_from")), keys, {"slot": "_inner"})
+            slotted = found.selectExpr(*rows.columns, "coalesce(_inner, 0) AS _slot")
+            versions = versions.withColumn("_slot", inner)
+        return _in_force(slotted, at, versions, keys, columns).drop("_slot")
 
     def revisions(self, changes: DataFrame) -> DataFrame:
         """Per key, the time ``since`` which ``as_of`` may answer differently now that ``changes`` are applied.
@@ -122,37 +137,31 @@ class History:
         version = [*self.keys, "active_from"]
         moved = changes.where("old IS NULL OR new IS NULL")
         kept = lacking_keys(having_keys(self.versions.select(*version), moved, self.keys), moved, version)
-        existed = kept.unionByName(moved.where("new IS NULL").select(*version))
-        first = existed.groupBy(*self.keys).agg(F.min("active_from").alias("first"))
-        revised = moved.groupBy(*self.keys).agg(F.min("active_from").alias("since")).join(first, list(self.keys))
-        # A key's first version also stands for all the time before it.
-        return revised.selectExpr(*self.keys, f"IF(since > first, since, {EARLIEST}) AS since")
-
-    def _by_range(self, rows: DataFrame, picked: Sequence[str]) -> DataFrame:
-        along_key = f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY active_from)"
-        reach = self.versions.selectExpr(
-            *[f"{key} AS _version_{key}" for key in self.keys],
-            *picked,
-            f"IF(lag(active_from) {along_key} IS NULL, NULL, active_from) AS _from",
-            f"lead(active_from) {along_key} AS _until",
+        starts = kept.selectExpr(*version, "false AS moved", "true AS existed").union(
+            moved.selectExpr(*version, "true", "new IS NULL")
         )
-        same_key = " AND ".join(f"{key} = _version_{key}" for key in self.keys)
-        in_reach = "(_from IS NULL OR _from <= _at) AND (_until IS NULL OR _at < _until)"
-        return rows.join(splittable(reach), F.expr(f"{same_key} AND {in_reach}"), "left")
-
-    def _by_sweep(self, rows: DataFrame, picked: Sequence[str]) -> DataFrame:
-        """Sort version starts and asked-for times into one line per key, and carry the latest start along it."""
-        rows = materialize(rows)
-        starts = self.versions.selectExpr(*self.keys, "active_from AS _at", "false AS _asked")
-        asked = rows.select(*self.keys, "_at").dropna().distinct().withColumn("_asked", F.lit(True))
-        line = with_slices(materialize(starts.unionByName(asked)), "_at")
-        swept = with_earlier_max(line, self.keys, ["_at", "_asked"], F.expr("IF(_asked, NULL, _at)"), "_start")
-        first = starts.groupBy(*self.keys).agg(F.min("_at").alias("_first"))
-        answers = lookup(swept.where("_asked"), first, self.keys, "inner").select(
-            *self.keys, "_at", F.coalesce("_start", "_first").alias("_start")
+        revised = starts.groupBy(*self.keys).agg(
+            F.expr("min(active_from) FILTER (WHERE moved) AS since"),
+            F.expr("min(active_from) FILTER (WHERE existed) AS first"),
         )
-        versions = self.versions.selectExpr(*self.keys, "active_from AS _start", *picked)
-        return lookup(rows, lookup(answers, versions, [*self.keys, "_start"], "inner"), [*self.keys, "_at"])
+        # A key's first version also stands for all the time before it.
+        since = f"IF(since > first, since, {EARLIEST}) AS since"
+        return revised.where("first IS NOT NULL").selectExpr(*self.keys, since)
+
+
+def _in_force(rows: DataFrame, at: str, starts: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """A range join in which each start reaches to the next one, and the first and last without bound."""
+    along_key = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY active_from)"
+    reach = starts.selectExpr(
+        *[f"{key} AS _version_{key}" for key in keys],
+        *[f"{name} AS {new_name}" for name, new_name in columns.items()],
+        f"IF(lag(active_from) {along_key} IS NULL, NULL, active_from) AS _from",
+        f"lead(active_from) {along_key} AS _until",
+    )
+    same_key = " AND ".join(f"{key} = _version_{key}" for key in keys)
+    in_reach = f"(_from IS NULL OR _from <= {at}) AND ({at} < _until) IS NOT FALSE"
+    found = rows.join(splittable(reach), F.expr(f"{same_key} AND {in_reach}"), "left")
+    return found.selectExpr(*rows.columns, *columns.values())
 
 
 def _with_neighbours(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], crowded: bool) -> DataFrame:

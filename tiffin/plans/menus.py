@@ -2,17 +2,26 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tiffin.functions.keys import surrogate_key
 from tiffin.functions.times import whole_second
-from tiffin.operators.history import History, is_crowded, merge_spans, rewind, snapshot_spans, versions_in_reach
-from tiffin.operators.lookups import having_keys, lookup
+from tiffin.operators.history import (
+    History,
+    crowded_keys,
+    is_crowded,
+    merge_spans,
+    rewind,
+    snapshot_spans,
+    versions_in_reach,
+)
+from tiffin.operators.lookups import having_keys, lacking_keys, lookup
 from tiffin.operators.merge import latest_per_key
 from tiffin.plans.integrity import check_no_overlaps
 from tiffin.plans.tables import DIM_PRODUCTS, DIM_RESTAURANTS, REJECTED_MENUS
-from tiffin.session import in_parallel
+from tiffin.session import in_parallel, materialize
 from tiffin.storage.updates import apply_changes
 from tiffin.storage.warehouse import Load, Table, Tables, Warehouse
 
@@ -59,13 +68,30 @@ class VersionedDimension:
     snapshots: Callable[[DataFrame], DataFrame]
     unfold: Callable[[DataFrame], DataFrame]
 
-    def build(self, docs: DataFrame, crowded: bool, earlier: DataFrame | None = None) -> History:
-        """The history that ``docs`` describe, continuing the ``earlier`` spans if given."""
-        spans = self.unfold(snapshot_spans(self.snapshots(docs), RESTAURANT, "update_ts", crowded))
-        if earlier is not None:
-            spans = spans.unionByName(earlier.select(*spans.columns))
-        versions = merge_spans(spans, self.keys, self.tracked, crowded)
-        return History(versions.select(surrogate_key(*self.table.key).alias("id"), "*"), self.keys, crowded)
+    def versions(self, docs: DataFrame, crowded: bool, earlier: DataFrame | None = None) -> DataFrame:
+        """The versions that ``docs`` describe, continuing the ``earlier`` spans if given.
+
+        If some restaurants are ``crowded`` with documents, just those take the slower way.
+        """
+        snapshots = self.snapshots(docs)
+
+        def merged(pick: Callable[[DataFrame], DataFrame], in_slices: bool) -> DataFrame:
+            spans = self.unfold(snapshot_spans(pick(snapshots), RESTAURANT, "update_ts", in_slices))
+            if earlier is not None:
+                spans = spans.union(pick(earlier).selectExpr(*spans.columns))
+            return merge_spans(spans, self.keys, self.tracked, in_slices)
+
+        if crowded:
+            busy = {"others": materialize(crowded_keys(snapshots, RESTAURANT)), "on": RESTAURANT}
+            versions = merged(partial(having_keys, **busy), True).union(merged(partial(lacking_keys, **busy), False))
+        else:
+            versions = merged(lambda rows: rows, False)
+        return versions.select(surrogate_key(*self.table.key).alias("id"), "*")
+
+    def history(self, docs: DataFrame, crowded: bool) -> History:
+        """The whole history in ``docs``. No key has more versions than its restaurant has documents."""
+        versions = self.versions(docs, crowded)
+        return History.measured(materialize(versions), self.keys) if crowded else History(versions, self.keys, False)
 
     def stored(self, tables: Tables) -> History:
         """The history as the warehouse holds it."""
@@ -79,10 +105,10 @@ class VersionedDimension:
         """
         crowded = is_crowded(docs, ["_id"])
         if not load.has(self.table):
-            load.replace(self.table, self.build(docs, crowded).versions)
+            load.replace(self.table, self.versions(docs, crowded))
             return
         before = versions_in_reach(load.read(self.table), self.snapshots(docs), RESTAURANT, "update_ts")
-        apply_changes(load, self.table, before, self.build(docs, crowded, rewind(before)).versions)
+        apply_changes(load, self.table, before, self.versions(docs, crowded, rewind(before)))
 
     def repair(self, load: Load, late_docs: DataFrame, all_docs: DataFrame) -> None:
         """Take in documents that came out of order, by replaying their restaurants from that second on."""

@@ -48,6 +48,11 @@ INVALID_TRANSACTIONS = Table("quarantine", "invalid_transactions", ("event_id",)
 REJECTED_DUMP_LINES = Table("quarantine", "rejected_dump_lines")
 
 
+def all_tables() -> list[Table]:
+    """Every table named above."""
+    return [value for value in globals().values() if isinstance(value, Table)]
+
+
 def dump_table(collection: str) -> Table:
     """The staging table for the dumps of a collection, whose name is escaped because it comes from the data."""
     return Table("stg", f"dump_{quote(collection, safe='')}", ("object_id",))

@@ -33,12 +33,12 @@ class Views:
     @cached_property
     def restaurants(self) -> History:
         """The history of restaurant names."""
-        return RESTAURANTS.build(self.sources["restaurant_docs"], self._crowded)
+        return RESTAURANTS.history(self.sources["restaurant_docs"], self._crowded)
 
     @cached_property
     def products(self) -> History:
         """The history of menu products."""
-        return PRODUCTS.build(self.sources["restaurant_docs"], self._crowded)
+        return PRODUCTS.history(self.sources["restaurant_docs"], self._crowded)
 
     @cached_property
     def order_states(self) -> DataFrame:

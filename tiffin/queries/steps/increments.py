@@ -98,8 +98,8 @@ def extended_restaurant_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The restaurant versions that the documents since the last run close, confirm or open."""
     crowded = is_crowded(read_table(spark, folder, "restaurant_docs"), ["_id"])
     earlier, later = _split(spark, folder, "restaurant_docs", "update_ts")
-    in_reach = versions_in_reach(RESTAURANTS.build(earlier, crowded).versions, name_snapshots(later), RESTAURANT, "update_ts")
-    return RESTAURANTS.build(later, crowded, rewind(in_reach)).versions
+    in_reach = versions_in_reach(RESTAURANTS.versions(earlier, crowded), name_snapshots(later), RESTAURANT, "update_ts")
+    return RESTAURANTS.versions(later, crowded, rewind(in_reach))
 
 
 def delistings(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,16 +14,23 @@ T = TypeVar("T")
 REQUIRED_SETTINGS = {
     # Of a JSON key written twice the last value counts; by default Spark refuses the document.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Split a hot join key over several tasks even where that costs the next operator a shuffle.
+}
+
+# Split a hot join key over several tasks, even where that costs the next operator a shuffle. Spark judges
+# by compressed size, and the rows of one key compress well, so its own thresholds are too lax.
+SKEW_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
 MAX_CONCURRENT_JOBS = 16
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings that the jobs rely on to a session made elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply the runtime settings that the jobs rely on to a session made elsewhere. Its own skew settings stay."""
+    unset = {name: value for name, value in SKEW_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    for name, value in {**REQUIRED_SETTINGS, **unset}.items():
         spark.conf.set(name, value)
     return spark
 

@@ -17,14 +17,14 @@ class Files:
         """The path to hand to Spark's readers and writers."""
         return f"{self.root}/{relative}"
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted base names of the paths that match a glob."""
-        return [match.getPath().getName() for match in self._matches(pattern)]
+    def paths(self, pattern: str) -> list[str]:
+        """The sorted relative paths that match a glob."""
+        return [_relative(match, pattern) for match in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others."""
+    def last_path(self, pattern: str) -> str | None:
+        """The last of ``paths``, without fetching the others."""
         matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        return _relative(matches[-1], pattern) if matches else None
 
     def read_text(self, relative: str) -> str:
         """The content of a small text file."""
@@ -50,3 +50,8 @@ class Files:
 
     def _path(self, relative: str):
         return self._path_type(self.url(relative))
+
+
+def _relative(status, pattern: str) -> str:
+    depth = pattern.count("/") + 1
+    return "/".join(status.getPath().toString().split("/")[-depth:])

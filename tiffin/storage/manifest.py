@@ -10,11 +10,15 @@ from tiffin.storage.files import Files
 
 @dataclass(frozen=True)
 class Folder:
-    """Parquet files from the table's ``write_no``-th write; of a dated table, those of one ``period``."""
+    """Parquet files from the table's ``write_no``-th write; of a dated table, those of one ``period``.
+
+    A ``merged`` folder holds the rows of earlier writes as well.
+    """
 
     path: str
     write_no: int
     period: date | None
+    merged: bool = False
 
 
 @dataclass(frozen=True)
@@ -48,10 +52,10 @@ class Manifest:
     @classmethod
     def latest(cls, files: Files) -> "Manifest | None":
         """Read the current manifest, if the warehouse has any."""
-        name = files.last_name("_manifests/*.json")
-        if name is None:
+        path = files.last_path("_manifests/*.json")
+        if path is None:
             return None
-        stored = json.loads(files.read_text(f"_manifests/{name}"))
+        stored = json.loads(files.read_text(path))
         tables = {name: _contents(**table) for name, table in stored["tables"].items()}
         jobs = {name: _progress(**job) for name, job in stored["jobs"].items()}
         return cls(stored["number"], stored["grain"], tables, jobs)
@@ -66,8 +70,8 @@ def _contents(schema: dict, folders: list[dict], writes: int) -> Contents:
     return Contents(schema, tuple(_folder(**folder) for folder in folders), writes)
 
 
-def _folder(path: str, write_no: int, period: str | None) -> Folder:
-    return Folder(path, write_no, date.fromisoformat(period) if period else None)
+def _folder(path: str, write_no: int, period: str | None, merged: bool) -> Folder:
+    return Folder(path, write_no, date.fromisoformat(period) if period else None, merged)
 
 
 def _progress(runs: int, cursor: int | str | None, batch_no: int, seen: dict[str, int]) -> Progress:

@@ -7,7 +7,7 @@ that dies earlier leaves only folders that nobody reads, so rows and cursor cann
 
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from threading import Lock
 from uuid import uuid4
@@ -172,6 +172,19 @@ class Load(Tables):
         self._record(table, StructType([rows.schema[name] for name in columns]), self.folders(table), added)
         return self.spark.read.schema(rows.schema).parquet(self.files.url(path)).drop("period")
 
+    def merge_folders(self, table: Table, folders: Sequence[Folder]) -> None:
+        """Copy some folders into one. It is as old as the newest of them, so no job takes its rows for new."""
+        rows = self.read_folders(table, folders)
+        newest = max(folder.write_no for folder in folders)
+        copies = self._write(table, rows, self._new_path(table))
+        self.release(table, folders, [replace(folder, write_no=newest, merged=True) for folder in copies])
+
+    def release(self, table: Table, folders: Sequence[Folder], instead: Sequence[Folder] = ()) -> None:
+        """Take folders out of the table, without that counting as a write. Their files stay."""
+        kept = [folder for folder in self.folders(table) if folder not in folders]
+        contents = replace(self._contents[table.name], folders=(*kept, *instead))
+        self._contents[table.name] = self.written[table.name] = contents
+
     def _new_path(self, table: Table) -> str:
         return f"{table.layer}/{table.name}/{self.writes(table) + 1:08d}-{uuid4().hex[:12]}"
 
@@ -185,8 +198,8 @@ class Load(Tables):
         # Rebalancing gathers a small period into one file and splits a large one over many tasks.
         dated.hint("rebalance", "period").write.partitionBy("period").parquet(self.files.url(path))
         return [
-            Folder(f"{path}/{name}", write_no, date.fromisoformat(name.removeprefix("period=")))
-            for name in self.files.names(f"{path}/period=[0-9]*")
+            Folder(folder, write_no, date.fromisoformat(folder.rpartition("=")[2]))
+            for folder in self.files.paths(f"{path}/period=[0-9]*")
         ]
 
     def _record(self, table: Table, schema: StructType, kept: Sequence[Folder], added: Sequence[Folder]) -> None:
