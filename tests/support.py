@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tiffin.schemas import SOURCE_TABLES
-from tiffin.sources.tables import Sources, table_path
+from tiffin.sources.tables import table_path
 
 OPEN_END = datetime(2099, 12, 31)
 
@@ -31,13 +31,8 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
-def sources_of(spark: SparkSession, tables: Mapping[str, Iterable[Sequence]]) -> Sources:
-    """Sources with the given rows; a table that is not given is empty."""
-    return Sources(spark, lambda name: frame(spark, name, tables.get(name, [])))
-
-
 def write_sources(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
-    """The same as Parquet files."""
+    """Source tables as Parquet files; one that is not given is empty."""
     folder.mkdir(exist_ok=True)
     for name, schema in SOURCE_TABLES.items():
         pq.write_table(arrow_table(schema, tables.get(name, [])), table_path(str(folder), name))
@@ -64,6 +59,6 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def _comparable(value):
-    if isinstance(value, list):
+    if isinstance(value, list | tuple):
         return tuple(map(_comparable, value))
     return float(f"{value:.10g}") if isinstance(value, float) else value

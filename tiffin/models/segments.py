@@ -40,7 +40,9 @@ def segment_customers(warehouse: Warehouse, values: DataFrame, segments: int = 5
 
     scaled = [(log - mean) / deviation if deviation else F.lit(0.0) for log, mean, deviation in zip(logs, means, deviations)]
     points = values.withColumn("point", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, featuresCol="point", predictionCol="segment", seed=SEED, maxIter=30, tol=0.005).fit(points)
+    # The default block solver fails when there are fewer distinct points than segments.
+    kmeans = KMeans(k=segments, featuresCol="point", predictionCol="segment", solver="row", maxIter=30, tol=0.005)
+    model = kmeans.setSeed(SEED).fit(points)
 
     centres = zip(*[centre.tolist() for centre in model.clusterCenters()])
     rows = [F.struct(*map(F.lit, (name, mean, deviation, list(at)))) for name, mean, deviation, at in zip(FEATURES, means, deviations, centres)]

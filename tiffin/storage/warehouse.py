@@ -237,11 +237,15 @@ class Warehouse(Tables):
     def load(self, job: str) -> Iterator[Load]:
         """Run a job. Its tables and cursor are published together if the block ends without an error."""
         with Scratch(self.spark) as scratch:
-            load = Load(self, self.progress(job), scratch)
+            with self._publishing:
+                base, load = self._contents, Load(self, self.progress(job), scratch)
             yield load
         if self._before_publish:
             self._before_publish(job, load)
         with self._publishing:
+            overtaken = [name for name in load.written if self._contents.get(name) is not base.get(name)]
+            if overtaken:
+                raise RuntimeError(f"another job wrote {', '.join(overtaken)} while {job} was running")
             tables = {**self.manifest.tables, **load.written}
             jobs = {**self.manifest.jobs, job: Progress(load.run, load.cursor, load.batch_no, load.seen)}
             manifest = Manifest(self.manifest.number + 1, self.grain, tables, jobs)
