@@ -23,6 +23,7 @@ from tiffin.storage.manifest import Contents, Folder, Manifest, Progress
 from tiffin.storage.scratch import Scratch
 
 GRAINS = ("month", "day")
+MOST_UNGATHERED_WRITERS = 64
 
 
 @dataclass(frozen=True)
@@ -195,8 +196,11 @@ class Load(Tables):
             return [Folder(path, write_no, None)]
         period = self.period_column(table)
         dated = rows.withColumn("period", period if accepted is None else F.when(accepted, period))
-        # Rebalancing gathers a small period into one file and splits a large one over many tasks.
-        dated.hint("rebalance", "period").write.partitionBy("period").parquet(self.files.url(path))
+        # Each task writes a file per period. With many of either, a shuffle first gathers every small
+        # period into one file and splits every large one evenly.
+        if self.grain == "day" or self.spark.sparkContext.defaultParallelism > MOST_UNGATHERED_WRITERS:
+            dated = dated.hint("rebalance", "period")
+        dated.write.partitionBy("period").parquet(self.files.url(path))
         return [
             Folder(folder, write_no, date.fromisoformat(folder.rpartition("=")[2]))
             for folder in self.files.paths(f"{path}/period=[0-9]*")
