@@ -9,6 +9,8 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+from tiffin.schemas import DELIVERY_RECORD
+
 DAYS = [
     datetime(2024, 9, 30),
     datetime(2024, 10, 1),
@@ -48,9 +50,13 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "bonus_users": accounts,
         "bonus_outbox": _outbox(dice, orders, accounts),
         "user_docs": dice.versions(USERS, 3, lambda key, ts: (key, dice.choice(NAMES), _login(dice), ts)),
-        "restaurant_docs": dice.versions(RESTAURANTS, 14, lambda key, ts: (key, dice.choice(NAMES[:4]), ts, _menu(dice))),
+        "restaurant_docs": dice.versions(
+            RESTAURANTS, 14, lambda key, ts: (key, dice.choice(NAMES[:4]), ts, _menu(dice))
+        ),
         "order_docs": orders,
-        "couriers": [(dice.choice(COURIERS[: 2 + poll // 2]), dice.choice(NAMES), DAYS[poll]) for poll in [*range(9)] * 3],
+        "couriers": [
+            (dice.choice(COURIERS[: 2 + poll // 2]), dice.choice(NAMES), DAYS[poll]) for poll in [*range(9)] * 3
+        ],
         "deliveries": deliveries + dice.sample(deliveries, 30),
         "doc_exports": [(number, dice.choice(["orders", "orders", "a/b"]), _dump_line(dice)) for number in range(90)],
         "api_pages": [_response(dice, number) for number in range(70)],
@@ -116,7 +122,8 @@ def _outbox(dice: _Dice, orders: list[tuple], accounts: list[tuple]) -> list[tup
     def payment() -> dict:
         amounts = {"price": dice.mostly(99.99, 5, 1.005), "product_cost": float(dice.choice(AMOUNTS))}
         bonus = {"bonus_payment": dice.choice([0, 0, 30]), "bonus_grant": dice.choice([0, 12.345, -0.005])}
-        return {"product_id": dice.mostly(dice.choice(PRODUCTS), "unlisted"), "quantity": dice.randint(1, 2), **amounts, **bonus}
+        product_id = dice.mostly(dice.choice(PRODUCTS), "unlisted")
+        return {"product_id": product_id, "quantity": dice.randint(1, 2), **amounts, **bonus}
 
     def payload() -> str | None:
         order = dice.choice(orders)
@@ -134,10 +141,11 @@ def _outbox(dice: _Dice, orders: list[tuple], accounts: list[tuple]) -> list[tup
     payloads += dice.sample(payloads, 30)
     dice.shuffle(payloads)
     times = sorted(dice.instant() for _ in payloads)
-    return [
-        (3 * place - 4, dice.mostly(ts, ts - timedelta(days=9)), dice.mostly("bonus_transaction", "Bonus_Transaction"), text)
-        for place, (ts, text) in enumerate(zip(times, payloads))
-    ]
+    events = []
+    for place, (ts, text) in enumerate(zip(times, payloads)):
+        event_ts = dice.mostly(ts, ts - timedelta(days=9))
+        events.append((3 * place - 4, event_ts, dice.mostly("bonus_transaction", "Bonus_Transaction"), text))
+    return events
 
 
 def _delivery(dice: _Dice, delivery_id: str) -> tuple:
@@ -161,7 +169,8 @@ def _dump_line(dice: _Dice) -> str | None:
 
     def time():
         ts = dice.choice(DAYS[:2]) + dice.choice(NUDGES[:3])
-        return dice.mostly(dice.choice([str(ts), {"$date": f"{ts.isoformat()}Z"}]), None, "2023-02-29 00:00:00", "2024-10-01")
+        valid = dice.choice([str(ts), {"$date": f"{ts.isoformat()}Z"}])
+        return dice.mostly(valid, None, "2023-02-29 00:00:00", "2024-10-01")
 
     document = {
         "_id": key(dice.choice(ORDERS[:12])),
@@ -178,15 +187,18 @@ def _dump_line(dice: _Dice) -> str | None:
 
 def _response(dice: _Dice, response_id: int) -> tuple:
     def delivery() -> dict:
-        fields = ("order_id", "order_ts", "delivery_id", "courier_id", "address", "delivery_ts", "rate", "sum", "tip_sum")
+        fields = DELIVERY_RECORD.names
         record = dict(zip(fields, _delivery(dice, f"d{dice.randint(320, 350)}")))
-        return {**record, dice.choice([*fields, "vehicle"]): dice.choice([None, "12", 2.675, 10**13, "2021-12-31 23:59:59"])}
+        unfit = [None, "12", 2.675, 10**13, "2021-12-31 23:59:59"]
+        return {**record, dice.choice([*fields, "vehicle"]): dice.choice(unfit)}
 
     def courier() -> dict:
-        return {"_id": dice.mostly(dice.choice([*COURIERS, "new"]), None, 5), "name": dice.mostly(dice.choice(NAMES), 5)}
+        key = dice.mostly(dice.choice([*COURIERS, "new"]), None, 5)
+        return {"_id": key, "name": dice.mostly(dice.choice(NAMES), 5)}
 
     feed, record = dice.choice([("couriers", courier), ("deliveries", delivery)])
     page = [dice.mostly(record(), None, "text", []) for _ in range(dice.choice([0, 3, 4, 6]))]
     body = json.dumps(page, default=lambda value: float(value) if isinstance(value, Decimal) else str(value))
     offset = dice.mostly(dice.choice([0, 50, 100]), 25, 200)
-    return response_id, dice.randint(1, 5), feed, offset, dice.mostly(200, 503, None), dice.mostly(body, body[:-1], None, "{}")
+    poll_id, status = dice.randint(1, 5), dice.mostly(200, 503, None)
+    return response_id, poll_id, feed, offset, status, dice.mostly(body, body[:-1], None, "{}")

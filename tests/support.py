@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
@@ -39,6 +40,13 @@ def write_sources(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str
     return str(folder)
 
 
+def purchase(order_key: str) -> str:
+    """The payload of account 1 buying product p for 100, of which 5 are bonus points."""
+    amounts = {"price": 100, "product_cost": 100, "bonus_payment": 5, "bonus_grant": 0}
+    payments = [{"product_id": "p", "quantity": 1, **amounts}]
+    return json.dumps({"user_id": 1, "order_id": order_key, "product_payments": payments})
+
+
 def run_sql(folder: str | Path, sql: str):
     """A DuckDB relation over the source tables in ``folder``."""
     connection = duckdb.connect(config={"threads": 2})

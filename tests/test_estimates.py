@@ -42,7 +42,8 @@ def test_customer_estimates_are_close_at_every_level(spark, folder):
               FROM ({sql_for("flat_order_versions")}) WHERE (order_ts::VARCHAR || user_id || restaurant_id) IS NOT NULL
               GROUP BY CUBE (restaurant_id, month)"""
     exact = {(restaurant, month): count for restaurant, month, count in run_sql(folder, sql).fetchall()}
-    estimates = {(row.restaurant_id, row.month): row.customers for row in approx_active_customers(spark, folder).collect()}
+    rows = approx_active_customers(spark, folder).collect()
+    estimates = {(row.restaurant_id, row.month): row.customers for row in rows}
     assert estimates == pytest.approx(exact, rel=0.05)
 
 
@@ -99,9 +100,9 @@ def test_later_outcomes_do_not_leak_into_predictions(spark, warehouse, awkward_f
     def ratings(rows):
         return bag(predict_low_ratings(warehouse, rows, LAST_RUN).drop("is_low"))
 
-    assert durations(deliveries.withColumn("delivery_ts", F.when(earlier, F.col("delivery_ts")))) == durations(deliveries)
-    assert ratings(deliveries.withColumn("rate", F.when(earlier, F.col("rate")))) == ratings(deliveries)
-    assert {prediction for _, prediction in durations(deliveries.where(~earlier)) + ratings(deliveries.where(~earlier))} == {None}
+    for predict, outcome in ((durations, "delivery_ts"), (ratings, "rate")):
+        assert predict(deliveries.withColumn(outcome, F.when(earlier, F.col(outcome)))) == predict(deliveries)
+        assert {prediction for _, prediction in predict(deliveries.where(~earlier))} == {None}
 
 
 def test_the_forecast_beats_both_baselines(warehouse, views):
@@ -114,7 +115,8 @@ def test_the_forecast_beats_both_baselines(warehouse, views):
 
 def test_a_steady_restaurant_is_forecast_steadily_whatever_happens_later(spark, warehouse):
     orders = [("steady", at("2025-01-01") - timedelta(days=days), "CLOSED") for days in range(1, 29)] * 2
-    orders += [(name, at("2025-01-02"), "CLOSED") for name in ("steady", "new", None)] * 9 + [("steady", None, "CLOSED")]
+    orders += [(name, at("2025-01-02"), "CLOSED") for name in ("steady", "new", None)] * 9
+    orders += [("steady", None, "CLOSED")]
     latest = frame(spark, "restaurant_id STRING, order_ts TIMESTAMP_NTZ, order_status STRING", orders)
     rows = forecast.forecast_orders(warehouse, latest, date(2025, 1, 1), days=2)
     assert bag(rows) == bag([("steady", date(2025, 1, 1), 0, 2.0), ("steady", date(2025, 1, 2), 9, 2.0)])
@@ -132,11 +134,13 @@ def test_five_segments_explain_most_of_the_spread(warehouse, views, sample):
     within = ((points - points.groupby(rows.segment).transform("mean")) ** 2).to_numpy().sum()
     assert set(rows.segment) == set(range(5))
     assert within <= 0.35 * (points**2).to_numpy().sum()
-    assert {row.feature: row.mean for row in warehouse.read(SEGMENT_MODEL).collect()} == pytest.approx(dict(logs.mean()))
+    stored_means = dict(warehouse.read(SEGMENT_MODEL).select("feature", "mean").collect())
+    assert stored_means == pytest.approx(dict(logs.mean()))
 
 
 def test_customers_who_are_all_alike_share_a_segment(spark, warehouse):
-    values = frame(spark, "user_id STRING, recency_days INT, orders BIGINT, spent_sum DECIMAL(19,4)", [(u, 3, 1, -5) for u in "ab"])
+    schema = "user_id STRING, recency_days INT, orders BIGINT, spent_sum DECIMAL(19,4)"
+    values = frame(spark, schema, [("a", 3, 1, -5), ("b", 3, 1, -5)])
     assert [row.segment for row in segment_customers(warehouse, values).collect()] == [0, 0]
 
 

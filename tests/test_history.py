@@ -60,7 +60,12 @@ def test_a_menu_through_repricing_removal_return_and_closure(spark):
     assert bag(names) == bag([("Пельменная", day[1], day[4]), ("Dumpling House", day[4], OPEN_END)])
     prices = PRODUCTS.versions(docs, crowded=False).drop("id", "restaurant_id", "product_name")
     assert bag(prices) == bag(
-        [("p1", 300, day[1], day[3]), ("p1", 350, day[3], day[5]), ("p2", 400, day[1], day[3]), ("p2", 400, day[4], day[5])]
+        [
+            ("p1", 300, day[1], day[3]),
+            ("p1", 350, day[3], day[5]),
+            ("p2", 400, day[1], day[3]),
+            ("p2", 400, day[4], day[5]),
+        ]
     )
 
 
@@ -70,7 +75,8 @@ def test_batches_that_split_a_second_give_the_same_history_and_keys(spark, wareh
         seen = [doc for doc in docs if doc[2] <= at(cut)]
         load_products(warehouse, frame(spark, "restaurant_docs", seen))
         assert bag(warehouse.read(DIM_PRODUCTS).drop("id")) == bag(product_history(seen))
-    assert bag(warehouse.read(DIM_PRODUCTS)) == bag(PRODUCTS.versions(frame(spark, "restaurant_docs", docs), crowded=True))
+    in_one_go = PRODUCTS.versions(frame(spark, "restaurant_docs", docs), crowded=True)
+    assert bag(warehouse.read(DIM_PRODUCTS)) == bag(in_one_go)
 
 
 def test_a_later_document_of_the_same_second_undoes_the_earlier_one(spark, warehouse):
@@ -87,7 +93,8 @@ def test_a_later_document_of_the_same_second_undoes_the_earlier_one(spark, wareh
 def test_a_repair_takes_in_documents_from_any_time(spark, warehouse):
     docs = awkward_tables(seed=3)["restaurant_docs"]
     load_products(warehouse, frame(spark, "restaurant_docs", docs[::2]))
-    repair_history(warehouse, PRODUCTS, frame(spark, "restaurant_docs", docs[1::2]), frame(spark, "restaurant_docs", docs))
+    late = frame(spark, "restaurant_docs", docs[1::2])
+    repair_history(warehouse, PRODUCTS, late, frame(spark, "restaurant_docs", docs))
     assert bag(warehouse.read(DIM_PRODUCTS).drop("id")) == bag(product_history(docs))
 
 
@@ -118,5 +125,6 @@ def test_a_lookup_takes_the_latest_start_or_else_the_first(spark, crowding):
 
 def test_overlapping_versions_are_refused(spark):
     versions = [("a", at("2024-01-01"), at("2024-01-03")), ("a", at("2024-01-02"), OPEN_END)]
+    stored = frame(spark, "key STRING, active_from TIMESTAMP_NTZ, active_to TIMESTAMP_NTZ", versions)
     with pytest.raises(IntegrityError, match="overlap"):
-        check_no_overlaps(frame(spark, "key STRING, active_from TIMESTAMP_NTZ, active_to TIMESTAMP_NTZ", versions), ["key"])
+        check_no_overlaps(stored, ["key"])

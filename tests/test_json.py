@@ -4,6 +4,7 @@ import json
 import re
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -74,7 +75,8 @@ PAYLOADS = [
 
 
 def outbox_of(spark, payloads):
-    return frame(spark, "bonus_outbox", [(n, at("2024-01-01"), "bonus_transaction", text) for n, text in enumerate(payloads)])
+    events = [(number, at("2024-01-01"), "bonus_transaction", text) for number, text in enumerate(payloads)]
+    return frame(spark, "bonus_outbox", events)
 
 
 def time_of(text):
@@ -107,7 +109,8 @@ def test_a_transaction_is_valid_only_if_every_field_has_its_type(spark):
 
 
 def test_the_fast_reading_equals_the_exact_one_on_damaged_payloads(spark):
-    damaged = [GOOD[:n] + filler + GOOD[n + cut :] for n in range(len(GOOD)) for cut in (0, 1) for filler in ("", *'"},9e')]
+    edits = product(range(len(GOOD)), (0, 1), ("", *'"},9e'))
+    damaged = [GOOD[:place] + filler + GOOD[place + cut :] for place, cut, filler in edits]
     outbox = outbox_of(spark, damaged + [text for text, _ in PAYLOADS])
     fast = with_payload(outbox, "event_value", TRANSACTION, "payload").select("event_value", "payload")
     exact = with_json(outbox, "event_value", "value").select("event_value", conform("value", TRANSACTION))
@@ -117,10 +120,11 @@ def test_the_fast_reading_equals_the_exact_one_on_damaged_payloads(spark):
 def test_only_real_times_are_times(spark):
     years = ("0000", "1900", "2000", "2023", "2024", "2100")
     texts = [f"{year}-{month:02}-{day:02} 10:00:00" for year in years for month in range(14) for day in range(33)]
-    clocks = ("T02:30:00Z", " 23:59:59.999999", " 24:00:00", " 10:00:60", " 10:00", " 10:00:00.1234567", " 10:00:00+03:00")
-    texts += [f"2024-10-06{clock}" for clock in (*clocks, " 10:00:00\n", " 10:00:00.", "")]
-    rows = with_json(frame(spark, "text STRING, json STRING", [(text, json.dumps(text)) for text in texts]), "json", "value")
-    assert bag(rows.select("text", conform("value", TimestampNTZType()))) == bag((text, time_of(text)) for text in texts)
+    texts += [f"2024-10-06{clock}" for clock in ("T02:30:00Z", " 23:59:59.999999", " 24:00:00", " 10:00:60", "")]
+    texts += [f"2024-10-06 10:00{end}" for end in ("", ":00.1234567", ":00+03:00", ":00\n", ":00.")]
+    quoted = frame(spark, "text STRING, json STRING", [(text, json.dumps(text)) for text in texts])
+    parsed = with_json(quoted, "json", "value").select("text", conform("value", TimestampNTZType()))
+    assert bag(parsed) == bag((text, time_of(text)) for text in texts)
 
 
 def test_typed_documents_get_sorted_keys_nulls_and_whole_seconds(spark):
@@ -143,9 +147,8 @@ DOCUMENTS = st.recursive(
 def test_wrappers_are_removed_at_any_depth_and_nothing_else_changes(spark, documents):
     lines = with_json(frame(spark, "line STRING", [(json.dumps(document),) for document in documents]), "line", "value")
     texts = [row[0] for row in lines.select(normalize_document(F.col("value"))).collect()]
-    assert texts == [
-        json.dumps(unwrapped(document), sort_keys=True, ensure_ascii=False, separators=(",", ":")) for document in documents
-    ]
+    staged_form = {"sort_keys": True, "ensure_ascii": False, "separators": (",", ":")}
+    assert texts == [json.dumps(unwrapped(document), **staged_form) for document in documents]
 
 
 @pytest.mark.parametrize(
@@ -179,7 +182,8 @@ def test_staged_dumps_equal_a_line_by_line_reading(spark, awkward_folder):
             good[line_id] = unwrapped(document)
             latest[collection, key] = max((ts, line_id), latest.get((collection, key), ()))
 
-    assert {row.line_id: json.loads(row.object_value) for row in unwrapped_dump_lines(spark, awkward_folder).collect()} == good
+    lines = unwrapped_dump_lines(spark, awkward_folder).collect()
+    assert {row.line_id: json.loads(row.object_value) for row in lines} == good
     staged = stage_doc_exports(spark, awkward_folder).collect()
     assert bag((row.collection, row.object_id, row.update_ts, row.line_id) for row in staged) == bag(
         (*key, *version) for key, version in latest.items()

@@ -15,8 +15,8 @@ from tiffin.tariff import STANDARD_TARIFF, Tier
 
 ORDERS = "courier_id STRING, order_ts TIMESTAMP_NTZ, rate INT, sum DECIMAL(14,2), tip_sum DECIMAL(14,2)"
 SALES = (
-    "order_key STRING, order_status STRING, order_ts TIMESTAMP_NTZ, restaurant_id STRING, restaurant_from TIMESTAMP_NTZ,"
-    " total_sum DECIMAL(14,2), bonus_payment DECIMAL(14,2), bonus_grant DECIMAL(14,2)"
+    "order_key STRING, order_status STRING, order_ts TIMESTAMP_NTZ, restaurant_id STRING,"
+    " restaurant_from TIMESTAMP_NTZ, total_sum DECIMAL(14,2), bonus_payment DECIMAL(14,2), bonus_grant DECIMAL(14,2)"
 )
 
 # Courier, and their orders as rating, amount and tip.
@@ -52,11 +52,13 @@ def settlement(spark):
         ("o5", "CLOSED", at("2024-01-11 00:00:00"), "r", new, 400, 0, 20),
     ]
     versions = "restaurant_id STRING, active_from TIMESTAMP_NTZ, restaurant_name STRING"
-    return settle(frame(spark, SALES, lines), frame(spark, versions, [("r", old, "Old"), ("r", new, None)]), date(2024, 1, 11))
+    restaurants = frame(spark, versions, [("r", old, "Old"), ("r", new, None)])
+    return settle(frame(spark, SALES, lines), restaurants, date(2024, 1, 11))
 
 
 def test_each_tier_starts_exactly_at_its_threshold(orders, couriers):
-    ledger = ledger_rows(orders, couriers).select("courier_id", "order_processing_fee", "courier_order_sum", "courier_reward_sum")
+    amounts = ("order_processing_fee", "courier_order_sum", "courier_reward_sum")
+    ledger = ledger_rows(orders, couriers).select("courier_id", *amounts)
     assert bag(ledger) == bag(
         [
             ("below 4", 1000, 250, 345),
@@ -71,7 +73,8 @@ def test_each_tier_starts_exactly_at_its_threshold(orders, couriers):
 
 
 def test_the_old_rule_paid_nothing_in_its_gap(orders):
-    gaps = legacy_gap(orders).select("courier_id", "gap_orders", "legacy_order_sum", "legacy_reward_sum", "underpaid_sum")
+    amounts = ("legacy_order_sum", "legacy_reward_sum", "underpaid_sum")
+    gaps = legacy_gap(orders).select("courier_id", "gap_orders", *amounts)
     assert bag(gaps) == bag([("at 4.5", 1, 590, 628, 175), ("all in the gap", 2, None, None, 350)])
 
 
@@ -82,8 +85,9 @@ def test_the_terms_are_a_parameter(orders, couriers):
 
 def test_restating_crosses_the_new_year_and_leaves_frozen_files_alone(spark, warehouse, couriers):
     def run(days):
+        orders = frame(spark, ORDERS, [("c", at(day), 5, 1, 0) for day in days])
         with warehouse.load(LEDGER.name) as load:
-            restate_ledger(load, frame(spark, ORDERS, [("c", at(day), 5, 1, 0) for day in days]), couriers, date(2025, 1, 15))
+            restate_ledger(load, orders, couriers, date(2025, 1, 15))
 
     assert first_open_month(date(2025, 1, 15)) == date(2024, 12, 1)
     run(["2024-11-30", "2024-12-01", "2025-02-01"])
@@ -100,4 +104,5 @@ def test_a_settlement_counts_closed_orders_of_finished_days_under_the_newest_nam
 def test_a_retried_batch_is_not_added_twice(warehouse, settlement):
     for batch_no in (1, 2, 2, 1):
         add_to_settlement(warehouse, batch_no, settlement)
-    assert bag(warehouse.read(SETTLEMENT).select("orders_count", "restaurant_reward_sum", "batches")) == bag([(4, 1650, 2)])
+    stored = warehouse.read(SETTLEMENT).select("orders_count", "restaurant_reward_sum", "batches")
+    assert bag(stored) == bag([(4, 1650, 2)])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame
 from tiffin.functions.keys import surrogate_key
 from tiffin.operators import merge
-from tiffin.operators.lookups import having_keys, lacking_keys
+from tiffin.operators.lookups import having_keys, lacking_keys, touched_by
 
 ROWS = "key STRING, name STRING, n INT"
 
@@ -56,8 +56,15 @@ def test_a_null_key_matches_nothing(target):
     assert bag(lacking_keys(target, target, ["name"])) == bag([("c", None, 2)])
 
 
+def test_sifting_a_large_table_loses_no_row_and_lets_no_other_through(spark):
+    stored = spark.range(200_000).selectExpr("nullif(string(id % 50000), '0') AS key", "id")
+    batch = spark.range(0, 60_000, 7).selectExpr("nullif(string(id), '0') AS key")
+    assert bag(touched_by(stored, batch, ["key"])) == bag(having_keys(stored, batch, ["key"]))
+
+
 def test_surrogate_keys_differ_however_the_parts_are_cut(spark):
-    parts = frame(spark, "a STRING, b STRING", [("a", "bc"), ("ab", "c"), ("", "abc"), ("1:a", "b"), ("", "1:ab"), (None, "x")])
+    cuts = [("a", "bc"), ("ab", "c"), ("", "abc"), ("1:a", "b"), ("", "1:ab"), (None, "x")]
+    parts = frame(spark, "a STRING, b STRING", cuts)
     keys = [row[0] for row in parts.select(surrogate_key("a", "b")).collect()]
     assert len(set(keys)) == 6
     assert keys[-1] is None

@@ -85,7 +85,8 @@ def test_a_refresh_stopped_again_and_again_ends_like_one_that_never_was(spark, t
             raise Stopped
 
     sources, root = Sources.in_folder(spark, awkward_folder), str(tmp_path)
-    settled = bag(refresh_warehouse(sources.before(date(2024, 12, 10)), root, date(2024, 12, 10)).read(tables.SETTLEMENT))
+    last_run = date(2024, 12, 10)
+    settled = bag(refresh_warehouse(sources.before(last_run), root, last_run).read(tables.SETTLEMENT))
     for victim in (tables.ORDER_VERSIONS, tables.DIM_PRODUCTS, tables.DIM_ORDERS, tables.FACT_SALES, tables.SETTLEMENT):
         with pytest.raises(Stopped):
             refresh_warehouse(sources, root, TODAY, before_publish=partial(stop_at, victim))
@@ -101,7 +102,8 @@ def test_sales_follow_repaired_histories_and_accounts_that_change_hands(spark, t
     warehouse = refresh_warehouse(Sources.in_folder(spark, write_sources(tmp_path / "flawed", flawed)), root, TODAY)
 
     sources = Sources.in_folder(spark, awkward_folder)
-    late = frame(spark, "restaurant_docs", [doc for doc in rows["restaurant_docs"] if doc not in flawed["restaurant_docs"]])
+    held_back = [doc for doc in rows["restaurant_docs"] if doc not in flawed["restaurant_docs"]]
+    late = frame(spark, "restaurant_docs", held_back)
     for dimension in (RESTAURANTS, PRODUCTS):
         repair_history(warehouse, dimension, late, sources["restaurant_docs"])
     assert_equals_one_go(refresh_warehouse(sources, root, TODAY), sources, TODAY)
@@ -114,7 +116,7 @@ def test_a_run_without_new_rows_writes_only_the_snapshots_and_moves_no_cursor(sp
         tables.STG_BONUS_RANKS.name,
         tables.STG_BONUS_USERS.name,
     }
-    assert {name: job.cursor for name, job in after.jobs.items()} == {name: job.cursor for name, job in before.jobs.items()}
+    assert all(job.cursor == before.jobs[name].cursor for name, job in after.jobs.items())
 
 
 def test_reports_run_on_the_stored_fact_too(spark, built, awkward_folder):

@@ -1,13 +1,12 @@
 """Streams under replayed batches, disorder and lateness. Their final results are also compared with SQL."""
 
-import json
 from datetime import date
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import at, bag, frame
+from tests.support import at, bag, frame, purchase
 from tiffin.plans.menus import PRODUCTS
 from tiffin.plans.tables import DIM_PRODUCTS, FACT_SALES, LEDGER
 from tiffin.plans.views import Views
@@ -22,6 +21,7 @@ from tiffin.streaming.matching import keep_sales
 from tiffin.streaming.replay import in_any_order, in_order, replay
 
 COPY = Table("stg", "copy")
+ORDERS = "order_key STRING, order_ts TIMESTAMP_NTZ"
 
 
 @pytest.mark.parametrize("cut", [in_any_order, partial(in_order, order="update_ts")])
@@ -69,17 +69,17 @@ def test_all_transactions_may_come_before_any_order_and_orders_newest_first(spar
 
 def test_a_day_is_published_when_any_event_passes_its_end_and_never_changes(spark, warehouse):
     def events(*times, kind="bonus_transaction"):
-        payment = {"product_id": "p", "quantity": 1, "price": 100, "product_cost": 100, "bonus_payment": 5, "bonus_grant": 0}
-        payload = json.dumps({"user_id": 1, "order_id": "o", "product_payments": [payment]})
-        return frame(spark, "bonus_outbox", [(number, at(ts), kind, payload) for number, ts in enumerate(times)])
+        rows = [(number, at(ts), kind, purchase("o")) for number, ts in enumerate(times)]
+        return frame(spark, "bonus_outbox", rows)
 
     def start(stream):
         published.append(warehouse.read(DAILY_TOTALS).count() if warehouse.has(DAILY_TOTALS) else 0)
         return publish_daily_totals(warehouse, stream, orders)
 
-    orders = frame(spark, "order_key STRING, restaurant_id STRING, order_ts TIMESTAMP_NTZ", [("o", "r", at("2024-01-02 12:00"))])
+    orders = frame(spark, f"{ORDERS}, restaurant_id STRING", [("o", at("2024-01-02 12:00"), "r")])
     published = []
-    early, in_time, straggler = events("2024-01-01"), events("2024-01-02 23:59:59.999999"), events("2024-01-02", "2024-01-03")
+    early, in_time = events("2024-01-01"), events("2024-01-02 23:59:59.999999")
+    straggler = events("2024-01-02", "2024-01-03")
     replay(start, [early, in_time, events("2024-01-03", kind="rank_changed"), straggler])
     assert published == [0, 0, 0, 1]
     assert bag(warehouse.read(DAILY_TOTALS)) == bag([("r", date(2024, 1, 2), 2, 200, 10, 140)])
@@ -91,7 +91,7 @@ def test_a_second_delivery_moves_an_order_until_its_month_freezes(spark, tmp_pat
         return frame(spark, "deliveries", [(order, at("2024-01-09"), arrival, courier, None, at(arrival), 5, 100, 0)])
 
     warehouse = Warehouse(spark, str(tmp_path), grain)
-    orders = frame(spark, "order_key STRING, order_ts TIMESTAMP_NTZ", [("o1", at("2024-01-09")), ("o2", at("2024-01-20"))])
+    orders = frame(spark, ORDERS, [("o1", at("2024-01-09")), ("o2", at("2024-01-20"))])
     couriers = frame(spark, "courier_id STRING, name STRING", [(courier, None) for courier in "abc"])
     waves = [
         delivery("o1", "a", "2024-01-10").union(delivery("o2", "b", "2024-01-21")),

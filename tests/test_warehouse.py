@@ -103,6 +103,11 @@ def test_changes_are_logged_and_an_emptied_period_disappears(warehouse, rows):
     assert bag(logged_changes(warehouse, DATED)) == bag([(1, (JANUARY,), None), (3, None, (MARCH,))])
 
 
+def test_a_dated_table_refuses_rows_without_a_date(warehouse, rows):
+    with pytest.raises(ValueError, match="have no day"):
+        warehouse.store(DATED, rows((1, JANUARY), (2, None)))
+
+
 def test_appending_known_rows_is_no_write(warehouse, rows):
     for _ in range(2):
         with warehouse.load("append") as load:

@@ -12,7 +12,7 @@ from tiffin.plans.refresh import control_totals, transform
 from tiffin.plans.tables import all_tables
 from tiffin.queries.catalog import all_queries
 from tiffin.session import build_session
-from tiffin.sources.collections import DocumentStore
+from tiffin.sources.document_store import DocumentStore
 from tiffin.sources.feed import PagedFeed
 from tiffin.sources.jdbc import Database
 from tiffin.sources.tables import Sources

@@ -24,12 +24,14 @@ def json_value(text: str) -> Column:
     """The variant of a text column that holds exactly one well-formed JSON value, else null."""
     # The parser stops after the first value, so a mark is put behind the text and has to be found there.
     framed = f"""try_parse_json('[' || {text} || ',"end of text"]')"""
-    return F.expr(_let(framed, "IF(try_variant_get(v, '$[1]', 'string') = 'end of text', variant_get(v, '$[0]'), NULL)"))
+    is_whole = "try_variant_get(v, '$[1]', 'string') = 'end of text'"
+    return F.expr(_let(framed, f"IF({is_whole}, variant_get(v, '$[0]'), NULL)"))
 
 
 def json_type(variant: str) -> Column:
     """The JSON type of a variant column: object, array, string, number, boolean or null."""
-    name = "CASE WHEN v IN ('OBJECT', 'ARRAY', 'STRING', 'BOOLEAN') THEN lower(v) WHEN v = 'VOID' THEN 'null' ELSE 'number' END"
+    name = """CASE WHEN v IN ('OBJECT', 'ARRAY', 'STRING', 'BOOLEAN') THEN lower(v)
+                   WHEN v = 'VOID' THEN 'null' WHEN v IS NOT NULL THEN 'number' END"""
     return F.expr(_let(f"substring_index(schema_of_variant({variant}), '<', 1)", name))
 
 
@@ -54,7 +56,8 @@ def _conform(value: str, data_type: DataType) -> str:
         # Every variant can be cast to text, but only a string can be cast to bytes.
         return f"string(try_cast({value} AS binary))"
     if isinstance(data_type, TimestampNTZType):
-        return _let(_conform(value, StringType()), rf"IF(v RLIKE r'\A{TIME_TEXT}\z', try_cast(v AS timestamp_ntz), NULL)")
+        text = _conform(value, StringType())
+        return _let(text, rf"IF(v RLIKE r'\A{TIME_TEXT}\z', try_cast(v AS timestamp_ntz), NULL)")
     if isinstance(data_type, IntegralType):
         return f"IF(schema_of_variant({value}) = 'BIGINT', {cast}, NULL)"
     if isinstance(data_type, DecimalType):

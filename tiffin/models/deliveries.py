@@ -58,7 +58,8 @@ def predict_durations(warehouse: Warehouse, deliveries: DataFrame, latest_orders
     )
     predictions = store_predictions(warehouse, DURATION_MODEL.name, scored)
     errors = predictions.selectExpr(
-        "avg(abs(actual_minutes - predicted_minutes)) AS model_error", "avg(abs(actual_minutes - intercept)) AS baseline_error"
+        "avg(abs(actual_minutes - predicted_minutes)) AS model_error",
+        "avg(abs(actual_minutes - intercept)) AS baseline_error",
     )
     report_quality(warehouse, DURATION_MODEL.name, errors)
     return predictions.drop("intercept")

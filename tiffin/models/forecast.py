@@ -37,7 +37,8 @@ def forecast_orders(warehouse: Warehouse, latest_orders: DataFrame, start: date,
         "weekday", f"(orders + {WEEKDAY_PRIOR_ORDERS}) / (sum(orders) OVER () / 7 + {WEEKDAY_PRIOR_ORDERS}) AS factor"
     )
 
-    grid = levels.selectExpr("*", f"explode(sequence(0, {days - 1})) AS day_no").selectExpr("*", "day_no % 7 AS weekday")
+    horizon = levels.selectExpr("*", f"explode(sequence(0, {days - 1})) AS day_no")
+    grid = horizon.selectExpr("*", "pmod(day_no, 7) AS weekday")
     last_week = past.where("day_no >= -7").selectExpr("restaurant_id", "weekday", "count AS last_week")
     filled = (
         lookup(grid, weekdays, ["weekday"])

@@ -16,6 +16,8 @@ HALF_LIFE_DAYS = 90
 # How many purchases of an account's own the taste of all customers is worth.
 CROWD_WEIGHT = 20
 
+_PAIR = ("bonus_user_id", "product_id")
+
 
 def suggest_products(warehouse: Warehouse, lines: DataFrame, split: date, places: int = 5) -> DataFrame:
     """The ``places`` best products for every account, learned from the payment lines before ``split``.
@@ -28,33 +30,41 @@ def suggest_products(warehouse: Warehouse, lines: DataFrame, split: date, places
     earlier = F.col("event_ts") < moment(split)
     weight = F.pow(0.5, F.datediff(day(split), "event_ts") / HALF_LIFE_DAYS)
     purchases = materialize(
-        lines.groupBy("bonus_user_id", "product_id").agg(
-            F.count_if(earlier).alias("lines"), F.sum(F.when(earlier, weight)).alias("own"), F.bool_or(~earlier).alias("bought_later")
+        lines.groupBy(*_PAIR).agg(
+            F.count_if(earlier).alias("lines"),
+            F.sum(F.when(earlier, weight)).alias("own"),
+            F.bool_or(~earlier).alias("bought_later"),
         )
     )
     training = purchases.where("lines > 0")
-    products = materialize(training.groupBy("product_id").agg(F.sum("lines").alias("sold"), F.sum("own").alias("crowd")))
-    everything = products.agg(F.sum("crowd")).first()[0] or 1.0
+    products = training.groupBy("product_id").agg(F.sum("lines").alias("sold"), F.sum("own").alias("crowd"))
+    products = materialize(products)
 
-    favourites = F.lit(_leading(products, "crowd", places)).cast("array<string>")
-    fallback = training.select("bonus_user_id").distinct().select("*", F.explode(favourites).alias("product_id"), F.lit(0.0))
-    candidates = training.select("bonus_user_id", "product_id", "own").union(fallback)
-    scored = lookup(candidates.groupBy("bonus_user_id", "product_id").agg(F.max("own").alias("own")), products, ["product_id"])
-    best_first = Window.partitionBy("bonus_user_id").orderBy(F.desc("score"), "product_id")
-    ranked = scored.withColumn("score", F.col("own") + F.col("crowd") * (CROWD_WEIGHT / everything)).select(
-        "bonus_user_id", F.row_number().over(best_first).alias("position"), "product_id", "score"
-    )
-    suggestions = store_predictions(warehouse, MODEL, ranked.where(F.col("position") <= places))
-    report_quality(warehouse, MODEL, _hit_rates(purchases.where("bought_later"), suggestions, _leading(products, "sold", places)))
+    suggestions = store_predictions(warehouse, MODEL, _best_products(training, products, places))
+    most_sold = _leading(products, "sold", places)
+    report_quality(warehouse, MODEL, _hit_rates(purchases.where("bought_later"), suggestions, most_sold))
     return suggestions
 
 
+def _best_products(training: DataFrame, products: DataFrame, places: int) -> DataFrame:
+    favourites = F.lit(_leading(products, "crowd", places)).cast("array<string>")
+    fallback = training.select("bonus_user_id").distinct().select("*", F.explode(favourites), F.lit(0.0))
+    candidates = training.select(*_PAIR, "own").union(fallback).groupBy(*_PAIR).agg(F.max("own").alias("own"))
+
+    everything = products.agg(F.sum("crowd")).first()[0] or 1.0
+    score = F.col("own") + F.col("crowd") / everything * CROWD_WEIGHT
+    scored = lookup(candidates, products, ["product_id"]).withColumn("score", score)
+    position = F.row_number().over(Window.partitionBy("bonus_user_id").orderBy(F.desc("score"), "product_id"))
+    ranked = scored.select("bonus_user_id", position.alias("position"), "product_id", "score")
+    return ranked.where(F.col("position") <= places)
+
+
 def _leading(products: DataFrame, measure: str, places: int) -> list[str]:
     return [row.product_id for row in products.orderBy(F.desc(measure), "product_id").take(places)]
 
 
 def _hit_rates(later: DataFrame, suggestions: DataFrame, most_sold: list[str]) -> DataFrame:
-    returning = having_keys(later, suggestions, ["bonus_user_id"]).join(suggestions, ["bonus_user_id", "product_id"], "left")
+    returning = having_keys(later, suggestions, ["bonus_user_id"]).join(suggestions, list(_PAIR), "left")
     accounts = returning.groupBy("bonus_user_id").agg(
         F.expr("any(position IS NOT NULL) AS hit"), F.bool_or(F.col("product_id").isin(most_sold)).alias("baseline_hit")
     )

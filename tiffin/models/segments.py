@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -38,14 +40,13 @@ def segment_customers(warehouse: Warehouse, values: DataFrame, segments: int = 5
     if means[0] is None:
         return values.withColumn("segment", F.lit(0))
 
-    scaled = [(log - mean) / deviation if deviation else F.lit(0.0) for log, mean, deviation in zip(logs, means, deviations)]
+    scaled = [(log - mean) / (deviation or 1.0) for log, mean, deviation in zip(logs, means, deviations)]
     points = values.withColumn("point", array_to_vector(F.array(*scaled)))
     # The default block solver fails when there are fewer distinct points than segments.
     kmeans = KMeans(k=segments, featuresCol="point", predictionCol="segment", solver="row", maxIter=30, tol=0.005)
     model = kmeans.setSeed(SEED).fit(points)
 
-    centres = zip(*[centre.tolist() for centre in model.clusterCenters()])
-    rows = [F.struct(*map(F.lit, (name, mean, deviation, list(at)))) for name, mean, deviation, at in zip(FEATURES, means, deviations, centres)]
-    one_row = warehouse.spark.range(0, 1, numPartitions=1)
-    warehouse.store(SEGMENT_MODEL, one_row.select(F.inline(F.array(*rows))).toDF("feature", "mean", "deviation", "centres"))
+    centres = np.transpose(model.clusterCenters()).tolist()
+    summary = pa.table({"feature": FEATURES, "mean": means, "deviation": deviations, "centres": centres})
+    warehouse.store(SEGMENT_MODEL, warehouse.spark.createDataFrame(summary))
     return model.transform(points).select(*values.columns, F.col("segment").alias("segment", metadata={}))

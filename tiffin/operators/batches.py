@@ -47,7 +47,8 @@ def with_batch_numbers(changes: DataFrame, ts: str, size: int, start: datetime)
     are ranked once and the chain of cuts is followed block by block.
     """
     counts = with_slices(changes.groupBy(ts).count(), ts, like=changes)
-    instants = materialize(with_earlier_sum(counts, [], [ts], F.col("count"), "earlier").selectExpr(ts, "earlier", "earlier + count AS reach"))
+    ranked = with_earlier_sum(counts, [], [ts], F.col("count"), "earlier")
+    instants = materialize(ranked.selectExpr(ts, "earlier", "earlier + count AS reach"))
     total = instants.agg(F.max("reach")).first()[0] or 0
     links = instants.selectExpr("reach", f"reach + {size} AS target", "1L AS batches")
     cuts = _visited(links, size, size * BLOCK_FANOUT, total).join(instants, "reach")
@@ -56,7 +57,8 @@ def with_batch_numbers(changes: DataFrame, ts: str, size: int, start: datetime)
     batches = first.union(cuts.selectExpr("reach", "int(before + 2)", ts)).toDF("taken", "batch_no", "cursor_before")
     # An instant is in the batch that has room left when it comes up. Rank buckets make that an equi-join.
     bucketed = batches.selectExpr("*", f"explode(array(taken DIV {size}, taken DIV {size} + 1)) AS bucket")
-    numbered = instants.join(bucketed, F.expr(f"earlier DIV {size} = bucket AND taken <= earlier AND earlier < taken + {size}"))
+    has_room = F.expr(f"earlier DIV {size} = bucket AND taken <= earlier AND earlier < taken + {size}")
+    numbered = instants.join(bucketed, has_room)
     return lookup(changes, numbered.select(ts, "batch_no", "cursor_before"), [ts], "inner")
 
 
@@ -67,7 +69,8 @@ def _horizon(changes: DataFrame, ts: str, size: int) -> date | None:
     spares the rest of the backlog the shuffle that removing copies takes.
     """
     distinct_hashes = F.expr("bitmap_count(bitmap_construct_agg(bit)) AS at_least")
-    days = changes.selectExpr(f"date({ts}) AS day", f"xxhash64(*) & {_BITMAP_BITS - 1} AS bit").groupBy("day").agg(distinct_hashes)
+    hashed = changes.selectExpr(f"date({ts}) AS day", f"xxhash64(*) & {_BITMAP_BITS - 1} AS bit")
+    days = hashed.groupBy("day").agg(distinct_hashes)
     horizon = None
     for horizon, at_least in sorted(days.collect()):
         size -= at_least

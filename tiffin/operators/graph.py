@@ -47,4 +47,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has just that one edge."""
     ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
-    return ends.groupBy("node").agg(F.expr("any(has_parent) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("any(has_parent) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()

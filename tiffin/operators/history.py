@@ -123,8 +123,9 @@ class History:
         slotted, keys = rows.selectExpr("*", "0L AS _slot"), [*self.keys, "_slot"]
         for seconds in (CROWDED_ABOVE**2, CROWDED_ABOVE):
             inner = F.expr(f"IF(_crowded, bigint(active_from - {EARLIEST}) DIV {seconds}, 0)")
-            slots = versions.where("_crowded").groupBy(*keys, inner.alias("slot"))
-            found = _in_force(slotted, at, slots.agg(F.expr("min(active_from) AS active_from")), keys, {"slot": "_inner"})
+            in_slots = versions.where("_crowded").groupBy(*keys, inner.alias("slot"))
+            slots = in_slots.agg(F.min("active_from").alias("active_from"))
+            found = _in_force(slotted, at, slots, keys, {"slot": "_inner"})
             slotted = found.selectExpr(*rows.columns, "coalesce(_inner, 0) AS _slot")
             versions = versions.withColumn("_slot", inner)
         return _in_force(slotted, at, versions, keys, columns).drop("_slot")
@@ -149,7 +150,9 @@ class History:
         return revised.where("first IS NOT NULL").selectExpr(*self.keys, since)
 
 
-def _in_force(rows: DataFrame, at: str, starts: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+def _in_force(
+    rows: DataFrame, at: str, starts: DataFrame, keys: Sequence[str], columns: Mapping[str, str]
+) -> DataFrame:
     """A range join in which each start reaches to the next one, and the first and last without bound."""
     along_key = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY active_from)"
     reach = starts.selectExpr(

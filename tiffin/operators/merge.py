@@ -56,7 +56,8 @@ def pair_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataF
     A struct is null on the side that lacks the key. Keys must be unique and not null.
     """
     others = _struct_of_others(after, keys)
-    return before.selectExpr(*keys, f"{others} AS old").join(after.selectExpr(*keys, f"{others} AS new"), list(keys), "full")
+    old, new = before.selectExpr(*keys, f"{others} AS old"), after.selectExpr(*keys, f"{others} AS new")
+    return old.join(new, list(keys), "full")
 
 
 def detect_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DecimalType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DecimalType, IntegralType, StringType, StructType
 
 from tiffin.functions.json_values import conform, json_value
 from tiffin.session import prepare
@@ -53,7 +53,9 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     JSON compresses so well that a file of a few megabytes is seconds of work. A larger scan is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores, key)
 
 
 def _misreadings(schema: StructType) -> Iterator[str]:

@@ -38,7 +38,7 @@ def courier_rows(polls: DataFrame) -> DataFrame:
 
 
 def load_couriers(warehouse: Warehouse, polls: DataFrame | Table) -> None:
-    """Merge the snapshots beyond the stored cursor into the dimension. Couriers who vanish stay: they may be owed pay."""
+    """Merge the snapshots beyond the stored cursor. Couriers who vanish stay, since they may still be owed pay."""
 
     def merge(load: Load, batch: DataFrame) -> None:
         upsert(load, DIM_COURIERS, courier_rows(batch), partial(merge_replace, keys=DIM_COURIERS.key))
@@ -47,8 +47,14 @@ def load_couriers(warehouse: Warehouse, polls: DataFrame | Table) -> None:
 
 
 def calendar_columns(ts: str) -> list[str]:
-    """The calendar parts of a timestamp column. The time of day is text, since Parquet readers disagree on a type for it."""
-    return [f"year({ts}) AS year", f"month({ts}) AS month", f"day({ts}) AS day", f"substring(string({ts}), 12, 8) AS time", f"date({ts}) AS date"]
+    """The calendar parts of a timestamp column, with the time of day as HH:MM:SS."""
+    return [
+        f"year({ts}) AS year",
+        f"month({ts}) AS month",
+        f"day({ts}) AS day",
+        f"substring(string({ts}), 12, 8) AS time",
+        f"date({ts}) AS date",
+    ]
 
 
 def calendar_rows(order_docs: DataFrame) -> DataFrame:

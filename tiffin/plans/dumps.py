@@ -47,8 +47,9 @@ def stage_dumps(warehouse: Warehouse, lines: DataFrame) -> None:
         good = envelopes.where("reason IS NULL")
 
         def stage_collection(name: str) -> None:
-            documents = good.where(F.col("collection") == name).select("object_id", "object_value", "update_ts", "line_id")
-            upsert(load, dump_table(name), documents, partial(upsert_latest, keys=["object_id"], version=["update_ts", "line_id"]))
+            documents = good.where(F.col("collection") == name).drop("collection", "reason", "line")
+            keep_latest = partial(upsert_latest, keys=["object_id"], version=["update_ts", "line_id"])
+            upsert(load, dump_table(name), documents, keep_latest)
 
         in_parallel(
             load.spark,

@@ -80,6 +80,6 @@ def _key_findings(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def _link_findings(children: DataFrame, name: str, column: str, parents: DataFrame) -> list[DataFrame]:
-    rule = F.lit(f"{name} does not resolve").alias("rule")
-    mentions = children.where(F.col(column).isNotNull()).select(rule, F.col(column).alias("value"), F.lit(0).alias("holders"))
-    return [mentions, parents.select(rule, F.col("id").alias("value"), F.lit(1).alias("holders"))]
+    rule = f"'{name} does not resolve' AS rule"
+    mentions = children.where(f"{column} IS NOT NULL").selectExpr(rule, f"{column} AS value", "0 AS holders")
+    return [mentions, parents.selectExpr(rule, "id AS value", "1 AS holders")]

@@ -1,6 +1,6 @@
 """The courier ledger: what each courier is owed for each month."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from tiffin.plans.tables import DIM_COURIERS, DIM_ORDERS, LEDGER
 from tiffin.storage.warehouse import Load, Warehouse
 from tiffin.tariff import STANDARD_TARIFF, Tariff
 
+# A month stays open during itself and the next one.
+MONTHS_UNTIL_FREEZE = 2
+
 
 def ledger_month() -> Column:
     """The first day of a ledger row's month."""
@@ -65,13 +68,17 @@ def ledger_rows(orders: DataFrame, couriers: DataFrame, tariff: Tariff = STANDAR
 def restate_ledger(
     load: Load, orders: DataFrame, couriers: DataFrame, today: date, tariff: Tariff = STANDARD_TARIFF
 ) -> None:
-    """Build the whole ledger in the job's first run; later, replace the open months and leave the frozen ones."""
-    if load.run == 1:
+    """Build the whole ledger the first time; later, replace the open months and leave the frozen ones.
+
+    The job's cursor is the start of the first open month. That it is set marks the full build as done.
+    """
+    built = load.cursor is not None
+    load.advance(datetime.combine(first_open_month(today), time()))
+    if built:
+        recent = orders.where(F.col("order_ts") >= moment(load.cursor))
+        load.replace(LEDGER, ledger_rows(recent, couriers, tariff), load.periods(LEDGER, load.cursor.date()))
+    else:
         load.replace(LEDGER, ledger_rows(orders, couriers, tariff))
-        return
-    start = first_open_month(today)
-    recent = orders.where(F.col("order_ts") >= moment(start))
-    load.replace(LEDGER, ledger_rows(recent, couriers, tariff), load.periods(LEDGER, start))
 
 
 def refresh_ledger(warehouse: Warehouse, today: date, tariff: Tariff = STANDARD_TARIFF) -> None:
@@ -80,5 +87,5 @@ def refresh_ledger(warehouse: Warehouse, today: date, tariff: Tariff = STANDARD_
         if load.is_behind(DIM_ORDERS, DIM_COURIERS):
             load.catch_up(DIM_ORDERS)
             load.catch_up(DIM_COURIERS)
-            days = None if load.run == 1 else load.periods(DIM_ORDERS, first_open_month(today))
+            days = None if load.cursor is None else load.periods(DIM_ORDERS, first_open_month(today))
             restate_ledger(load, load.read(DIM_ORDERS, days), load.read(DIM_COURIERS), today, tariff)

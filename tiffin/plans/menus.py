@@ -145,4 +145,5 @@ def repair_history(
     """
     with warehouse.load(f"{dimension.table.name}_repair") as load:
         dimension.repair(load, late_docs, all_docs)
-        check_no_overlaps(having_keys(load.read(dimension.table), name_snapshots(late_docs), RESTAURANT), dimension.keys)
+        repaired = having_keys(load.read(dimension.table), name_snapshots(late_docs), RESTAURANT)
+        check_no_overlaps(repaired, dimension.keys)

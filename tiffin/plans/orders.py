@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.keys import surrogate_key
 from tiffin.functions.times import whole_second
 from tiffin.operators.history import History
-from tiffin.operators.lookups import having_keys, lookup
+from tiffin.operators.lookups import lookup, touched_by
 from tiffin.operators.merge import latest_per_key
 from tiffin.plans.integrity import IntegrityError
 from tiffin.plans.menus import RESTAURANTS
@@ -117,7 +117,7 @@ def reject_rows(resolved: DataFrame) -> DataFrame:
 
 
 def store_rejects(load: Load, resolved: DataFrame, strict: bool = False) -> None:
-    """Replace the table of rejected orders. In ``strict`` mode any reject fails the load, which then publishes nothing."""
+    """Replace the table of rejected orders. In ``strict`` mode any reject fails the load, which publishes nothing."""
     load.replace(REJECTED_ORDERS, reject_rows(resolved))
     example = load.read(REJECTED_ORDERS).first() if strict else None
     if example:
@@ -171,11 +171,11 @@ def _update_stored(load: Load, docs: DataFrame | None, restaurants: History) ->
     unsettled = load.read(WAITING_ORDERS)
     if docs is not None:
         unsettled = unsettled.unionByName(order_states(docs))
-    before = load.hold(having_keys(load.read(DIM_ORDERS), _touched_keys(load, unsettled, restaurants), ["order_key"]))
+    before = load.hold(touched_by(load.read(DIM_ORDERS), _touched_keys(load, unsettled, restaurants), ["order_key"]))
 
     states = unsettled.unionByName(before.selectExpr(*STATE_COLUMNS))
     if deliveries is not None:
-        deliveries = having_keys(deliveries, states.selectExpr("order_key AS order_id"), ["order_id"])
+        deliveries = touched_by(deliveries, states.selectExpr("order_key AS order_id"), ["order_id"])
     resolved = load.hold(_resolve(load, states, deliveries, restaurants))
     apply_changes(load, DIM_ORDERS, before, dimension_rows(resolved))
     return resolved

@@ -16,4 +16,4 @@ def rows_to_rebind(load: Load, table: Table, history: History, changes: DataFram
     revisions = load.hold(history.revisions(changes))
     earliest = revisions.agg(F.min(F.col("since").cast("date"))).first()[0]
     stored = load.read(table, [] if earliest is None else load.periods(table, earliest))
-    return lookup(stored, revisions, history.keys, "inner").where(F.col("order_ts") >= F.col("since")).select(*stored.columns)
+    return lookup(stored, revisions, history.keys, "inner").where("order_ts >= since").selectExpr(*stored.columns)

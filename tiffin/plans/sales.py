@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiffin.operators.history import History
-from tiffin.operators.lookups import having_keys, lacking_keys, lookup
+from tiffin.operators.lookups import having_keys, lacking_keys, lookup, touched_by
 from tiffin.operators.merge import change_side, changed_in
 from tiffin.operators.payloads import spread, with_computed, with_payload
 from tiffin.plans.menus import PRODUCTS
@@ -158,7 +158,7 @@ def merge_sales(load: Load, events: DataFrame | None) -> None:
         if events is not None:
             parts.append(lambda: load.hold(parse_transactions(events)))
         transactions = reduce(DataFrame.unionByName, in_parallel(load.spark, *parts))
-        orders = having_keys(orders, transactions, ["order_key"])
+        orders = touched_by(orders, transactions, ["order_key"])
     else:
         transactions = parse_transactions(events)
     for table in _INPUTS:

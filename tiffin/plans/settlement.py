@@ -16,6 +16,18 @@ from tiffin.storage.updates import days_of, upsert
 from tiffin.storage.warehouse import Load, Warehouse
 from tiffin.tariff import STANDARD_TARIFF, Tariff
 
+# What the settlement reads of a sold line.
+SETTLED_COLUMNS = (
+    "order_key",
+    "order_status",
+    "order_ts",
+    "restaurant_id",
+    "restaurant_from",
+    "total_sum",
+    "bonus_payment",
+    "bonus_grant",
+)
+
 MEASURES = (
     "orders_count",
     "orders_total_sum",

@@ -17,8 +17,11 @@ def all_queries() -> dict[str, Query]:
     found = {}
     for module in pkgutil.walk_packages(queries.__path__, f"{queries.__name__}."):
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            is_query = list(signature.parameters)[:2] == ["spark", "folder"] and signature.return_annotation is DataFrame
-            if is_query and function.__module__ == module.name and not name.startswith("_"):
+            if function.__module__ == module.name and not name.startswith("_") and _is_query(function):
                 found[name] = function
     return dict(sorted(found.items()))
+
+
+def _is_query(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return list(signature.parameters)[:2] == ["spark", "folder"] and signature.return_annotation is DataFrame

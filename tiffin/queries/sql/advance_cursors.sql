@@ -7,7 +7,8 @@ times AS (
 ), starts AS (
     SELECT workflow_key, if(workflow_key = 'deliveries_last_date', coalesce(last_ts, '2022-01-01'),
                             coalesce(last_date, '1900-01-01')) AS start
-    FROM unnest(['users_last_date', 'restaurants_last_date', 'orders_last_date', 'deliveries_last_date']) k(workflow_key)
+    FROM unnest(['users_last_date', 'restaurants_last_date', 'orders_last_date',
+    'deliveries_last_date']) k(workflow_key)
     LEFT JOIN stored USING (workflow_key)
 )
 SELECT s.workflow_key, NULL::BIGINT AS last_id, coalesce(max(ts), start) AS last_ts, count(ts) AS new_rows

@@ -5,5 +5,6 @@ WITH placed AS (
 )
 SELECT cohort_month, date_diff('month', cohort_month, order_ts)::INT AS months_since,
        count(DISTINCT user_id) AS active_users, count(*) AS orders, cohort_size, active_users / cohort_size AS retention
-FROM placed JOIN (SELECT cohort_month, count(DISTINCT user_id) AS cohort_size FROM placed GROUP BY 1) USING (cohort_month)
+FROM placed JOIN (SELECT cohort_month, count(DISTINCT user_id) AS cohort_size
+FROM placed GROUP BY 1) USING (cohort_month)
 GROUP BY cohort_month, months_since, cohort_size

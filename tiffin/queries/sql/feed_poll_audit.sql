@@ -1,6 +1,7 @@
 WITH polls AS (
     SELECT feed, poll_id, count(*) AS responses,
-           count(*) - count(*) FILTER (WHERE status = 200 AND json_type(try_cast(body AS JSON)) = 'ARRAY') AS bad_responses
+           count(*) - count(*) FILTER (WHERE status = 200 AND json_type(try_cast(body AS JSON)) = 'ARRAY')
+               AS bad_responses
     FROM api_pages
     GROUP BY ALL
 )

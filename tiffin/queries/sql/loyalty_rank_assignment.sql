@@ -4,6 +4,7 @@ WITH spending AS (
     GROUP BY id
 )
 SELECT bonus_user_id, spent_sum, r.id AS rank_id, r.name AS rank_name, r.bonus_percent,
-       ((SELECT min(min_payment) FROM bonus_ranks WHERE min_payment > spent_sum) - spent_sum)::DECIMAL(19,4) AS to_next_rank
+       ((SELECT min(min_payment) FROM bonus_ranks WHERE min_payment > spent_sum) - spent_sum)::DECIMAL(19,4)
+           AS to_next_rank
 FROM spending LEFT JOIN bonus_ranks r ON r.min_payment <= spent_sum
 QUALIFY row_number() OVER (PARTITION BY bonus_user_id ORDER BY r.min_payment DESC, r.id) = 1

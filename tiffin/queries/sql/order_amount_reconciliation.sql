@@ -7,7 +7,8 @@ WITH compared AS (
 )
 SELECT order_key, restaurant_id,
        CASE WHEN coalesce(sales_total, delivery_sum) IS NULL THEN 'neither' WHEN sales_total IS NULL THEN 'no_sales'
-            WHEN delivery_sum IS NULL THEN 'no_delivery_sum' WHEN sales_total <> delivery_sum THEN 'differs' END AS finding,
+            WHEN delivery_sum IS NULL THEN 'no_delivery_sum'
+            WHEN sales_total <> delivery_sum THEN 'differs' END AS finding,
        events, sales_total, delivery_sum, (sales_total - delivery_sum)::DECIMAL(19,4) AS difference
 FROM compared
 WHERE finding IS NOT NULL

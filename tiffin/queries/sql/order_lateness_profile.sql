@@ -3,7 +3,8 @@ WITH finals AS (
     WHERE final_status IN ('CLOSED', 'CANCELLED')
     QUALIFY row_number() OVER (PARTITION BY _id ORDER BY update_ts) = 1
 ), judged AS (
-    SELECT "date"::DATE AS order_date, update_ts::DATE - "date"::DATE AS delay, date_diff('month', "date", update_ts) AS months,
+    SELECT "date"::DATE AS order_date, update_ts::DATE - "date"::DATE AS delay,
+           date_diff('month', "date", update_ts) AS months,
            EXISTS (SELECT 1 FROM order_docs d WHERE d._id = f._id AND d.update_ts > f.update_ts
                    AND d.final_status IS DISTINCT FROM f.final_status) AS changed
     FROM finals f

@@ -1,5 +1,6 @@
 WITH fed AS (
-    SELECT s.restaurant_id, s.order_ts::DATE AS settlement_date, count(DISTINCT update_ts >= '2024-12-10')::INT AS batches,
+    SELECT s.restaurant_id, s.order_ts::DATE AS settlement_date,
+           count(DISTINCT update_ts >= '2024-12-10')::INT AS batches,
            last(restaurant_name ORDER BY update_ts >= '2024-12-10', restaurant_from) AS last_name
     FROM ({{sold_lines}}) s
     JOIN ({{latest_orders}}) o USING (order_key)

@@ -1,5 +1,6 @@
 WITH differences AS (
-    SELECT restaurant_id, settlement_date, coalesce(n.restaurant_reward_sum, 0) - coalesce(o.restaurant_reward_sum, 0) AS d
+    SELECT restaurant_id, settlement_date,
+           coalesce(n.restaurant_reward_sum, 0) - coalesce(o.restaurant_reward_sum, 0) AS d
     FROM ({{last_run_settlement}}) o FULL JOIN ({{settlement_report}}) n USING (restaurant_id, settlement_date)
     WHERE settlement_date < '2024-12-10' AND d <> 0
 )

@@ -1,6 +1,7 @@
 WITH uses AS (
     SELECT 'order_docs.user.id' AS link, "user".id AS v, v IN (SELECT _id FROM user_docs) AS known FROM order_docs
-    UNION ALL SELECT 'order_docs.restaurant.id', restaurant.id AS v, v IN (SELECT _id FROM restaurant_docs) FROM order_docs
+    UNION ALL SELECT 'order_docs.restaurant.id', restaurant.id AS v, v IN (SELECT _id
+    FROM restaurant_docs) FROM order_docs
     UNION ALL SELECT 'bonus_users.order_user_id', order_user_id AS v, v IN (SELECT _id FROM user_docs) FROM bonus_users
     UNION ALL SELECT 'deliveries.order_id', order_id AS v, v IN (SELECT _id FROM order_docs) FROM deliveries
     UNION ALL SELECT 'deliveries.courier_id', courier_id AS v, v IN (SELECT _id FROM couriers) FROM deliveries

@@ -11,7 +11,8 @@ SELECT _id AS object_id,
            || ',"name":' || coalesce(to_json(name), 'null')
            || ',"update_ts":"' || strftime(update_ts, '%Y-%m-%d %H:%M:%S') || '"}' AS object_value,
        update_ts, name, len(menu)::INT AS menu_size,
-       array_to_string(list_filter(list_transform(menu, lambda e: e._id), lambda id: id IS NOT NULL), ',') AS product_ids,
+       array_to_string(list_filter(list_transform(menu, lambda e: e._id), lambda id: id IS NOT NULL),
+       ',') AS product_ids,
        list_sum(list_transform(menu, lambda e: e.price))::DECIMAL(19,4) AS price_sum,
        CASE WHEN update_ts < '2024-12-10' THEN 1 ELSE 2 END AS load_run
 FROM latest

@@ -1,7 +1,9 @@
 WITH staged AS (
-    SELECT 'dm_users_last_ts' AS workflow_key, _id AS object_id, max(update_ts) AS changed_ts FROM user_docs GROUP BY _id
+    SELECT 'dm_users_last_ts' AS workflow_key, _id AS object_id, max(update_ts) AS changed_ts
+    FROM user_docs GROUP BY _id
     UNION ALL
-    SELECT unnest(['dm_restaurants_last_ts', 'dm_products_last_ts']), _id, max(update_ts) FROM restaurant_docs GROUP BY _id
+    SELECT unnest(['dm_restaurants_last_ts', 'dm_products_last_ts']), _id, max(update_ts)
+    FROM restaurant_docs GROUP BY _id
     UNION ALL
     SELECT unnest(['dm_timestamps_last_ts', 'dm_orders_last_ts']), _id, max(update_ts) FROM order_docs GROUP BY _id
     UNION ALL

@@ -1,7 +1,8 @@
 WITH parsed AS (
     SELECT id, event_ts, try_cast(event_value AS JSON) AS j FROM bonus_outbox WHERE event_type = 'bonus_transaction'
 ), typed AS (
-    SELECT id AS event_id, event_ts, try_cast(j ->> 'user_id' AS BIGINT) AS bonus_user_id, j ->> 'order_id' AS order_key,
+    SELECT id AS event_id, event_ts, try_cast(j ->> 'user_id' AS BIGINT) AS bonus_user_id,
+           j ->> 'order_id' AS order_key,
            list_transform(json_extract(j, '$.product_payments[*]'), lambda p: struct_pack(
                product_id := CASE WHEN json_type(p, '$.product_id') = 'VARCHAR' THEN p ->> 'product_id' END,
                "count" := CASE WHEN json_type(p, '$.quantity') IN ('BIGINT', 'UBIGINT')

@@ -14,22 +14,23 @@ from tiffin.schemas import DUMPED_ORDER
 from tiffin.session import in_parallel, materialize, scratch_folder
 from tiffin.sources.dumps import read_dump, write_dump
 from tiffin.sources.pages import RESPONSE, audit_polls, index_pages, parse_responses
-from tiffin.sources.tables import read_table
+from tiffin.sources.tables import read_table, table_path
 from tiffin.storage.warehouse import Table
 
 
 def stage_bonus_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy the loyalty ranks and accounts whole, twice over, and return both staged tables as one."""
+    """Copy the loyalty accounts and ranks whole, each with its own schema and twice over; return both as one."""
     warehouse = new_warehouse(spark)
-    for _ in range(2):
-        accounts, ranks = in_parallel(
-            spark,
-            partial(warehouse.store, tables.STG_BONUS_USERS, read_table(spark, folder, "bonus_users")),
-            partial(warehouse.store, tables.STG_BONUS_RANKS, read_table(spark, folder, "bonus_ranks")),
-        )
-    return accounts.selectExpr("'bonus_users' AS source_table", "*").unionByName(
-        ranks.selectExpr("'bonus_ranks' AS source_table", "*"), allowMissingColumns=True
-    )
+
+    def copy(source: str, table: Table) -> DataFrame:
+        staged = warehouse.store(table, spark.read.parquet(table_path(folder, source)))
+        return staged.withColumn("source_table", F.lit(source))
+
+    jobs = [partial(copy, "bonus_users", tables.STG_BONUS_USERS), partial(copy, "bonus_ranks", tables.STG_BONUS_RANKS)]
+    in_parallel(spark, *jobs)
+    accounts, ranks = in_parallel(spark, *jobs)
+    both = accounts.unionByName(ranks, allowMissingColumns=True)
+    return both.select("source_table", "id", "order_user_id", "name", "bonus_percent", "min_payment")
 
 
 def stage_bonus_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +78,8 @@ def stage_doc_exports(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     for _ in range(2):
         stage_dumps(warehouse, read_table(spark, folder, "doc_exports"))
-    return staged_dumps(warehouse).selectExpr("*", "array_join(sort_array(json_object_keys(object_value)), ',') AS field_names")
+    field_names = F.array_join(F.sort_array(F.json_object_keys("object_value")), ",")
+    return staged_dumps(warehouse).withColumn("field_names", field_names)
 
 
 def export_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +92,8 @@ def export_orders_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Write the order dump out as files and read those into typed columns, keeping every version."""
     dump = scratch_folder(spark, "order-dump")
     write_dump(read_table(spark, folder, "doc_exports").where("collection = 'orders'"), dump)
-    lines = materialize(read_dump(spark, dump, DUMPED_ORDER).selectExpr("document.*", "reason", "nvl2(reason, line, NULL) AS line"))
+    checked = read_dump(spark, dump, DUMPED_ORDER)
+    lines = materialize(checked.selectExpr("document.*", "reason", "IF(reason IS NULL, NULL, line) AS line"))
     new_warehouse(spark).store(tables.REJECTED_DUMP_LINES, lines.where("reason IS NOT NULL").select("reason", "line"))
     orders = lines.where("reason IS NULL").withColumn("order_ts", whole_second("date"))
     return orders.selectExpr(
@@ -100,7 +103,8 @@ def export_orders_typed(spark: SparkSession, folder: str) -> DataFrame:
         "final_status",
         "user.id AS user_id",
         "restaurant.id AS restaurant_id",
-        "order_ts IS NOT NULL AND final_status IS NOT NULL AND user.id IS NOT NULL AND restaurant.id IS NOT NULL AS complete",
+        """order_ts IS NOT NULL AND final_status IS NOT NULL
+           AND user.id IS NOT NULL AND restaurant.id IS NOT NULL AS complete""",
     )
 
 

@@ -38,33 +38,30 @@ SALES_VIEW = (
 
 def dim_users(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension after two runs, with what the second one did to each row."""
-    warehouse = new_warehouse(spark)
-    runs = []
-    for sources in two_runs(spark, folder):
-        load_users(warehouse, sources["user_docs"])
-        runs.append(warehouse.read(tables.DIM_USERS).drop("update_ts"))
-    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN old <=> new THEN 'unchanged' ELSE 'updated' END AS last_action"
-    return pair_rows(*runs, ["user_id"]).selectExpr("new.id", "user_id", "new.user_name", "new.user_login", action)
+    first, second = _load_twice(spark, folder, load_users, "user_docs", tables.DIM_USERS)
+    rows = pair_rows(first, second.drop("update_ts"), tables.DIM_USERS.key)
+    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN old <=> new THEN 'unchanged' ELSE 'updated' END"
+    return rows.selectExpr("new.id", "user_id", "new.user_name", "new.user_login", f"{action} AS last_action")
 
 
 def dim_restaurants(spark: SparkSession, folder: str) -> DataFrame:
     """The history of restaurant names after two runs."""
-    return _load_twice(spark, folder, load_restaurants, "restaurant_docs", tables.DIM_RESTAURANTS)
+    return _load_twice(spark, folder, load_restaurants, "restaurant_docs", tables.DIM_RESTAURANTS)[-1]
 
 
 def dim_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """The calendar of the seconds in which finished orders were placed, after two runs."""
-    return _load_twice(spark, folder, load_calendar, "order_docs", tables.DIM_TIMESTAMPS)
+    return _load_twice(spark, folder, load_calendar, "order_docs", tables.DIM_TIMESTAMPS)[-1]
 
 
 def dim_couriers(spark: SparkSession, folder: str) -> DataFrame:
     """Every courier ever listed, under their latest name, after two runs."""
-    return _load_twice(spark, folder, load_couriers, "couriers", tables.DIM_COURIERS)
+    return _load_twice(spark, folder, load_couriers, "couriers", tables.DIM_COURIERS)[-1]
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
     """The history of each menu product's name and price after two runs."""
-    return _load_twice(spark, folder, load_products, "restaurant_docs", tables.DIM_PRODUCTS)
+    return _load_twice(spark, folder, load_products, "restaurant_docs", tables.DIM_PRODUCTS)[-1]
 
 
 def dim_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,21 +127,34 @@ def load_fact(warehouse: Warehouse, sources: Sources) -> None:
 
 def order_parent_jobs(warehouse: Warehouse, sources: Sources) -> list[Callable[[], None]]:
     """The loads of customers and restaurants."""
-    return [partial(load_users, warehouse, sources["user_docs"]), partial(load_restaurants, warehouse, sources["restaurant_docs"])]
+    return [
+        partial(load_users, warehouse, sources["user_docs"]),
+        partial(load_restaurants, warehouse, sources["restaurant_docs"]),
+    ]
 
 
 def delivery_jobs(warehouse: Warehouse, sources: Sources) -> list[Callable[[], None]]:
     """The loads of couriers and deliveries."""
-    return [partial(load_couriers, warehouse, sources["couriers"]), partial(stage_deliveries, warehouse, sources["deliveries"])]
+    return [
+        partial(load_couriers, warehouse, sources["couriers"]),
+        partial(stage_deliveries, warehouse, sources["deliveries"]),
+    ]
 
 
 def sale_parent_jobs(warehouse: Warehouse, sources: Sources) -> list[Callable[[], None]]:
     """The loads of loyalty accounts and products."""
-    return [partial(stage_accounts, warehouse, sources["bonus_users"]), partial(load_products, warehouse, sources["restaurant_docs"])]
+    return [
+        partial(stage_accounts, warehouse, sources["bonus_users"]),
+        partial(load_products, warehouse, sources["restaurant_docs"]),
+    ]
 
 
-def _load_twice(spark: SparkSession, folder: str, job: Callable, source: str, table: Table) -> DataFrame:
+def _load_twice(spark: SparkSession, folder: str, job: Callable, source: str, table: Table) -> list[DataFrame]:
+    """The table after the last run, and after today's run and a replay of it."""
     warehouse = new_warehouse(spark)
-    for sources in two_runs(spark, folder):
-        job(warehouse, sources[source])
-    return warehouse.read(table)
+    earlier, current = two_runs(spark, folder)
+    job(warehouse, earlier[source])
+    first = warehouse.read(table)
+    for _ in range(2):
+        job(warehouse, current[source])
+    return [first, warehouse.read(table)]

@@ -29,7 +29,8 @@ def encoded_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def unwrapped_dump_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every good dump line with its wrapped ids and times made plain."""
-    return dump_envelopes(read_table(spark, folder, "doc_exports")).where("reason IS NULL").select("line_id", "object_value")
+    envelopes = dump_envelopes(read_table(spark, folder, "doc_exports"))
+    return envelopes.where("reason IS NULL").select("line_id", "object_value")
 
 
 def dump_line_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +41,8 @@ def dump_line_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def transaction_headers(spark: SparkSession, folder: str) -> DataFrame:
     """The account, order and number of payments of every bonus transaction; null for an invalid one."""
-    return views_of(spark, folder).transactions.selectExpr("event_id", "bonus_user_id", "order_key", "array_size(payments) AS payments")
+    transactions = views_of(spark, folder).transactions
+    return transactions.selectExpr("event_id", "bonus_user_id", "order_key", "array_size(payments) AS payments")
 
 
 def flat_order_versions(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,7 +116,8 @@ def accumulated_tips(spark: SparkSession, folder: str) -> DataFrame:
         once = deliveries.select("delivery_id", "courier_id", "tip_sum").distinct()
         return once.groupBy("courier_id").agg(F.count("*").alias("deliveries"), amount_sum("tip_sum").alias("tips_sum"))
 
-    return merge.merge_additive(*map(totals, _split(spark, folder, "deliveries", "order_ts")), ["courier_id"], ["deliveries", "tips_sum"])
+    stored, delta = map(totals, _split(spark, folder, "deliveries", "order_ts"))
+    return merge.merge_additive(stored, delta, ["courier_id"], ["deliveries", "tips_sum"])
 
 
 def overlaid_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,10 +127,9 @@ def overlaid_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def restated_order_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Closed orders per restaurant and month, with the open months recounted and the others as of the last run."""
-    earlier, current = [
-        Views(sources).latest_orders.where(is_closed()).groupBy("restaurant_id", month_start("order_ts").alias("month")).count()
-        for sources in two_runs(spark, folder)
-    ]
+    closed = [Views(sources).latest_orders.where(is_closed()) for sources in two_runs(spark, folder)]
+    month = month_start("order_ts").alias("month")
+    earlier, current = [orders.groupBy("restaurant_id", month).count() for orders in closed]
     still_open = F.col("month") >= day(first_open_month(TODAY))
     return merge.replace_range(earlier, current.where(still_open), still_open).withColumnRenamed("count", "orders")
 

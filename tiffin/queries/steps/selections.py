@@ -66,7 +66,19 @@ def transaction_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The known customer behind each valid transaction, found through the loyalty account."""
     views = views_of(spark, folder)
     owners = account_owners(views.sources["bonus_users"], views.users).where("owner_known")
-    return lookup(views.transactions, owners, ["bonus_user_id"], "inner").selectExpr("event_id", "bonus_user_id", "owner_id AS user_id")
+    owned = lookup(views.transactions, owners, ["bonus_user_id"], "inner")
+    return owned.selectExpr("event_id", "bonus_user_id", "owner_id AS user_id")
+
+
+def transaction_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The transactions whose order is loaded and belongs to the customer behind their account."""
+    matched = views_of(spark, folder).matched_transactions.where("order_ts IS NOT NULL")
+    return matched.select("event_id", "order_key", "user_id", "restaurant_id")
+
+
+def customer_restaurant_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each combination of customer and restaurant that the order documents name, once."""
+    return views_of(spark, folder).order_states.select("user_id", "restaurant_id").distinct()
 
 
 def orders_with_current_name(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +105,8 @@ def orders_with_delivery(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries that name no order, or one that does not exist."""
     deliveries = read_table(spark, folder, "deliveries").select("delivery_id", "order_id")
-    return lacking_keys(deliveries, read_table(spark, folder, "order_docs").selectExpr("_id AS order_id"), ["order_id"]).distinct()
+    orders = read_table(spark, folder, "order_docs").selectExpr("_id AS order_id")
+    return lacking_keys(deliveries, orders, ["order_id"]).distinct()
 
 
 def sales_with_restaurant(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,11 +114,12 @@ def sales_with_restaurant(spark: SparkSession, folder: str) -> DataFrame:
     views = views_of(spark, folder)
     names = views.restaurants.versions.selectExpr("restaurant_id", "active_from AS restaurant_from", "restaurant_name")
     named = lookup(views.sales, names, ["restaurant_id", "restaurant_from"])
-    return named.selectExpr("event_id", "line_no", "order_status", "date(order_ts) AS order_date", "restaurant_name", "total_sum")
+    dated = named.withColumn("order_date", F.to_date("order_ts"))
+    return dated.select("event_id", "line_no", "order_status", "order_date", "restaurant_name", "total_sum")
 
 
 def orders_with_courier_name(spark: SparkSession, folder: str) -> DataFrame:
     """The orders that have a courier, with the courier's name and the month: the input of the ledger."""
     views = views_of(spark, folder)
-    named = lookup(courier_orders(views.delivered_orders), views.couriers.select("courier_id", "name"), ["courier_id"], "inner")
+    named = lookup(courier_orders(views.delivered_orders), views.couriers.drop("id"), ["courier_id"], "inner")
     return named.selectExpr("order_key", *LEDGER.key, "name AS courier_name", "rate", "sum", "tip_sum")

@@ -23,27 +23,32 @@ def product_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_per_product(spark: SparkSession, folder: str) -> DataFrame:
     """The exact number of different orders in which each product was paid for."""
-    return views_of(spark, folder).payment_lines.groupBy("product_id").agg(F.count_distinct("order_key").alias("orders"))
+    lines = views_of(spark, folder).payment_lines
+    return lines.groupBy("product_id").agg(F.count_distinct("order_key").alias("orders"))
 
 
 def orders_per_status(spark: SparkSession, folder: str) -> DataFrame:
     """The number of orders of each restaurant that are in each status now."""
-    return views_of(spark, folder).latest_orders.groupBy("restaurant_id", "order_status").agg(F.count("*").alias("orders"))
+    orders = views_of(spark, folder).latest_orders
+    return orders.groupBy("restaurant_id", "order_status").agg(F.count("*").alias("orders"))
 
 
 def courier_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Each courier's mean rating over all deliveries that count; unrated ones are skipped."""
-    return chosen_deliveries(read_table(spark, folder, "deliveries")).groupBy("courier_id").agg(F.avg("rate").alias("rate_avg"))
+    deliveries = chosen_deliveries(read_table(spark, folder, "deliveries"))
+    return deliveries.groupBy("courier_id").agg(F.avg("rate").alias("rate_avg"))
 
 
 def orders_with_month_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's own rating next to the mean of its courier's month."""
-    return with_month_rating(views_of(spark, folder).delivered_orders).select("order_key", "courier_id", "rate", "rate_avg")
+    rated = with_month_rating(views_of(spark, folder).delivered_orders)
+    return rated.select("order_key", "courier_id", "rate", "rate_avg")
 
 
 def monthly_order_pay(spark: SparkSession, folder: str) -> DataFrame:
     """Per courier and month, the tier that the ratings reach and the pay for the orders at that tier."""
-    return courier_months(views_of(spark, folder).delivered_orders, STANDARD_TARIFF).select(*LEDGER.key, "tier", "courier_order_sum")
+    months = courier_months(views_of(spark, folder).delivered_orders, STANDARD_TARIFF)
+    return months.select(*LEDGER.key, "tier", "courier_order_sum")
 
 
 def pay_per_tier(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,10 +60,13 @@ def pay_per_tier(spark: SparkSession, folder: str) -> DataFrame:
 def transaction_split(spark: SparkSession, folder: str) -> DataFrame:
     """How each valid transaction's total divides into platform fee, bonus payments and restaurant reward."""
     totals = views_of(spark, folder).transactions.where("size(payments) > 0").select(
-        "event_id", payments_total("product_cost").alias("total_sum"), payments_total("bonus_payment").alias("bonus_payment")
+        "event_id",
+        payments_total("product_cost").alias("total_sum"),
+        payments_total("bonus_payment").alias("bonus_payment"),
     )
     total, bonus = F.col("total_sum"), F.col("bonus_payment")
-    return totals.withColumns({"fee": platform_fee(total, STANDARD_TARIFF), "reward": restaurant_reward(total, bonus, STANDARD_TARIFF)})
+    fee, reward = platform_fee(total, STANDARD_TARIFF), restaurant_reward(total, bonus, STANDARD_TARIFF)
+    return totals.withColumns({"fee": fee, "reward": reward})
 
 
 def daily_orders_and_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,4 +83,5 @@ def versions_behind_freeze(spark: SparkSession, folder: str) -> DataFrame:
     versions = views_of(spark, folder).order_states.withColumns(
         {"order_month": month_start("order_ts"), "first_open_month": F.add_months(month_start("update_ts"), -1)}
     )
-    return versions.where("order_month < first_open_month").select("order_key", "update_ts", "order_month", "first_open_month").distinct()
+    frozen = versions.where("order_month < first_open_month")
+    return frozen.select("order_key", "update_ts", "order_month", "first_open_month").distinct()

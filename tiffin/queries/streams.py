@@ -1,6 +1,7 @@
 """The streaming jobs, each run over its sources in three waves with a stop and a restart between them."""
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,8 @@ def stream_outbox_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Every order's latest state, from versions that arrive in no order."""
-    warehouse = _run(new_warehouse(spark), staging.keep_latest_orders, in_any_order(read_table(spark, folder, "order_docs")))
+    docs = in_any_order(read_table(spark, folder, "order_docs"))
+    warehouse = _run(new_warehouse(spark), staging.keep_latest_orders, docs)
     return warehouse.read(staging.LATEST_ORDERS).withColumnRenamed("order_status", "final_status")
 
 
@@ -72,6 +74,13 @@ def stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     return _run(new_warehouse(spark), job, in_order(views.sources["bonus_outbox"], "event_ts")).read(marts.DAILY_TOTALS)
 
 
+def stream_bonus_flow(spark: SparkSession, folder: str, lateness: timedelta = timedelta(days=10)) -> DataFrame:
+    """The bonus spent and granted per day, for the days that the stream's watermark has passed."""
+    events = in_order(read_table(spark, folder, "bonus_outbox"), "event_ts")
+    job = partial(marts.publish_bonus_flow, lateness=lateness)
+    return _run(new_warehouse(spark), job, events).read(marts.BONUS_FLOW)
+
+
 def stream_courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The courier ledger, kept from deliveries in order of arrival; those for frozen months are ignored."""
     views = views_of(spark, folder)

@@ -16,10 +16,12 @@ def linked_accounts(user_docs: DataFrame, latest_orders: DataFrame, deliveries:
     users = user_docs.selectExpr("_id AS user_id").distinct()
     logins = user_docs.selectExpr("_id AS user_id", "'login' AS kind", "login AS value")
     buyers = lookup(latest_orders.selectExpr("order_key AS order_id", "user_id"), users, ["user_id"], "left_semi")
-    addresses = lookup(deliveries, buyers, ["order_id"], "inner").selectExpr("user_id", "'address' AS kind", "address AS value")
+    delivered = lookup(deliveries, buyers, ["order_id"], "inner")
+    addresses = delivered.selectExpr("user_id", "'address' AS kind", "address AS value")
     traces = logins.union(addresses).withColumn("value", F.lower(F.trim("value"))).where("value <> ''").distinct()
 
     members = connected_components(links_through(materialize(traces), "user_id", ["kind", "value"]))
     sizes = members.groupBy(F.col("parent").alias("group_id")).agg(F.expr("count(*) + 1 AS group_size"))
-    grouped = users.join(members, F.expr("user_id = node"), "left").selectExpr("user_id", "coalesce(parent, user_id) AS group_id")
-    return lookup(grouped, sizes, ["group_id"]).selectExpr("user_id", "group_id", "coalesce(group_size, 1) AS group_size")
+    placed = users.join(members, F.expr("user_id = node"), "left")
+    grouped = lookup(placed.selectExpr("user_id", "coalesce(parent, user_id) AS group_id"), sizes, ["group_id"])
+    return grouped.selectExpr("user_id", "group_id", "coalesce(group_size, 1) AS group_size")

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.functions.pay import amount_sum, courier_reward, for_tier, or_zero, payout, rating_tier
+from tiffin.functions.pay import amount_sum, courier_reward, for_tier, payout, rating_tier
 from tiffin.operators.lookups import lookup
 from tiffin.operators.merge import detect_changes
 from tiffin.plans.ledger import courier_months, courier_orders, ledger_month
@@ -23,13 +23,16 @@ LEGACY_GAP_START = Decimal("150")
 def with_month_rating(orders: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """The orders that have a courier, each with the ``rate_avg`` and ``tier`` of that courier's month."""
     paid = materialize(courier_orders(orders).select("order_key", *LEDGER.key, "rate", "sum"))
-    ratings = paid.groupBy(*LEDGER.key).agg(F.avg("rate").alias("rate_avg"), rating_tier(F.col("rate"), tariff).alias("tier"))
+    tier = rating_tier(F.col("rate"), tariff)
+    ratings = paid.groupBy(*LEDGER.key).agg(F.avg("rate").alias("rate_avg"), tier.alias("tier"))
     return lookup(paid, ratings, LEDGER.key)
 
 
 def order_payouts(orders: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Each order's payout, and whether the floor rather than the share decided it."""
     amount, tier_no = F.col("sum"), F.col("tier")
+    payouts = [payout(amount, tier).cast(AMOUNT) for tier in tariff.tiers]
+    below_floor = [amount * F.lit(tier.share) < F.lit(tier.floor) for tier in tariff.tiers]
     return with_month_rating(orders, tariff).select(
         "order_key",
         "courier_id",
@@ -37,8 +40,8 @@ def order_payouts(orders: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFr
         "sum",
         "rate_avg",
         "tier",
-        for_tier(tier_no, [payout(amount, tier).cast(AMOUNT) for tier in tariff.tiers]).alias("payout"),
-        for_tier(tier_no, [amount * F.lit(tier.share) < F.lit(tier.floor) for tier in tariff.tiers]).alias("floor_applied"),
+        for_tier(tier_no, payouts).alias("payout"),
+        for_tier(tier_no, below_floor).alias("floor_applied"),
     )
 
 
@@ -47,9 +50,8 @@ def legacy_gap(orders: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame
     tier = tariff.tiers[LEGACY_GAP_TIER - 1]
     share = F.col("sum") * F.lit(tier.share)
     in_gap = (share >= F.lit(LEGACY_GAP_START)) & (share < F.lit(tier.floor))
-    months = courier_months(
-        orders, tariff, F.count_if(in_gap).alias("gap_orders"), amount_sum(payout(F.when(~in_gap, F.col("sum")), tier)).alias("legacy_order_sum")
-    )
+    legacy_pay = amount_sum(payout(F.when(~in_gap, F.col("sum")), tier)).alias("legacy_order_sum")
+    months = courier_months(orders, tariff, F.count_if(in_gap).alias("gap_orders"), legacy_pay)
     return months.where((F.col("tier") == LEGACY_GAP_TIER) & (F.col("gap_orders") > 0)).select(
         *LEDGER.key,
         "gap_orders",
@@ -71,7 +73,8 @@ def ledger_drift(frozen: DataFrame, current: DataFrame) -> DataFrame:
         "old.courier_reward_sum AS frozen_reward",
         "new.courier_reward_sum AS current_reward",
     )
-    return drift.withColumn("reward_difference", (or_zero(F.col("current_reward")) - or_zero(F.col("frozen_reward"))).cast(AMOUNT))
+    difference = F.zeroifnull("current_reward") - F.zeroifnull("frozen_reward")
+    return drift.withColumn("reward_difference", difference.cast(AMOUNT))
 
 
 def tier_moves(orders: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:

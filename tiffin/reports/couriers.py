@@ -17,7 +17,8 @@ def roster_changes(polls: DataFrame) -> DataFrame:
 
     Both windows see one row per snapshot, so their size depends on the polling schedule alone.
     """
-    snapshots = polls.select("polled_ts").distinct().selectExpr("*", "lead(polled_ts) OVER (ORDER BY polled_ts) AS next_poll")
+    next_poll = F.lead("polled_ts").over(Window.orderBy("polled_ts"))
+    snapshots = polls.select("polled_ts").distinct().withColumn("next_poll", next_poll)
     listed = lookup(polls.groupBy("_id", "polled_ts").agg(F.max("name").alias("name")), snapshots, ["polled_ts"])
     listings = Window.partitionBy("_id").orderBy("polled_ts")
     compared = listed.withColumns(
@@ -35,11 +36,12 @@ def roster_changes(polls: DataFrame) -> DataFrame:
 
 
 def delivery_coverage(orders: DataFrame, staged_deliveries: DataFrame) -> DataFrame:
-    """Per stored order: how many deliveries it has, which one counts, and why its delivery columns are filled or not."""
+    """Per stored order: its number of deliveries, the one that counts, and why its delivery is filled in or not."""
     deliveries = staged_deliveries.groupBy(F.col("order_id").alias("order_key")).agg(
         F.count("*").alias("deliveries"), F.max_by("delivery_id", F.struct(*DELIVERY_ORDER)).alias("delivery_id")
     )
-    state = "CASE WHEN courier_id IS NOT NULL THEN 'filled' WHEN deliveries > 0 THEN 'unknown_courier' ELSE 'no_delivery' END"
+    state = """CASE WHEN courier_id IS NOT NULL THEN 'filled'
+                    WHEN deliveries > 0 THEN 'unknown_courier' ELSE 'no_delivery' END"""
     return orders.join(deliveries, "order_key", "left").selectExpr(
         "order_key", f"{state} AS state", "coalesce(deliveries, 0) AS delivery_count", "delivery_id", *DELIVERY_COLUMNS
     )
@@ -52,8 +54,9 @@ def shifts(deliveries: DataFrame, longest_break: timedelta = timedelta(hours=4))
     that finds the breaks then sees a few rows per courier and day, however busy the courier is.
     """
     break_micros = longest_break // timedelta(microseconds=1)
-    done = deliveries.select("delivery_id", "courier_id", "delivery_ts", "rate", "tip_sum").dropna(subset=["courier_id", "delivery_ts"])
-    slots = done.distinct().groupBy("courier_id", F.floor(epoch_micros("delivery_ts") / break_micros)).agg(
+    timed = deliveries.where("courier_id IS NOT NULL AND delivery_ts IS NOT NULL")
+    done = timed.select("delivery_id", "courier_id", "delivery_ts", "rate", "tip_sum").distinct()
+    slots = done.groupBy("courier_id", F.floor(epoch_micros("delivery_ts") / break_micros)).agg(
         F.min("delivery_ts").alias("first_ts"),
         F.max("delivery_ts").alias("last_ts"),
         F.count("*").alias("deliveries"),
@@ -84,7 +87,8 @@ def peak_load(deliveries: DataFrame) -> DataFrame:
         .agg(F.expr("sum(step) AS step"), F.expr("count_if(step > 0) AS started"))
     )
     sliced = with_slices(instants, "ts", like=timed.selectExpr("order_ts AS ts"))
-    loads = with_earlier_sum(sliced, ["courier_id"], ["ts"], F.col("step"), "before").selectExpr("*", "before + step AS load")
+    summed = with_earlier_sum(sliced, ["courier_id"], ["ts"], F.col("step"), "before")
+    loads = summed.selectExpr("*", "before + step AS load")
     # Busy time is the sum of the instants at which the courier fell idle, less those at which work began.
     turn = F.expr("int(load = 0) - int(before = 0)") * epoch_micros("ts").cast("decimal(28,0)")
     return loads.groupBy("courier_id").agg(

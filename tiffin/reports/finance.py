@@ -15,7 +15,7 @@ from tiffin.tariff import STANDARD_TARIFF, Tariff
 
 def restaurant_month_cube(rows: DataFrame, *measures: Column) -> DataFrame:
     """Aggregate per restaurant and month, per restaurant, per month and overall; ``level`` tells which."""
-    level = F.expr("element_at(array('restaurant_month', 'restaurant', 'month', 'all'), int(grouping_id()) + 1) AS level")
+    level = F.get(F.lit(["restaurant_month", "restaurant", "month", "all"]), F.grouping_id().cast("int")).alias("level")
     totals = rows.cube("restaurant_id", "month").agg(*measures, level)
     return totals.select("level", *totals.columns[:-1])
 
@@ -26,7 +26,9 @@ def settlement_rollup(settlement: DataFrame) -> DataFrame:
         settlement.withColumn("month", month_start("settlement_date")),
         F.count("*").alias("restaurant_days"),
         F.sum("orders_count").alias("orders_count"),
-        *[amount_sum(name).alias(name) for name in ("orders_total_sum", "order_processing_fee", "restaurant_reward_sum")],
+        amount_sum("orders_total_sum").alias("orders_total_sum"),
+        amount_sum("order_processing_fee").alias("order_processing_fee"),
+        amount_sum("restaurant_reward_sum").alias("restaurant_reward_sum"),
     )
 
 
@@ -65,7 +67,9 @@ def monthly_margin(settlement: DataFrame, orders: DataFrame, tariff: Tariff = ST
 
 def amount_mismatches(orders: DataFrame, sales: DataFrame) -> DataFrame:
     """The closed orders whose sold lines and delivery record do not state one and the same amount."""
-    sold = sales.groupBy("order_key").agg(F.count_distinct("event_id").alias("events"), amount_sum("total_sum").alias("sales_total"))
+    sold = sales.groupBy("order_key").agg(
+        F.count_distinct("event_id").alias("events"), amount_sum("total_sum").alias("sales_total")
+    )
     compared = orders.where(is_closed()).join(sold, "order_key", "left").where("(sales_total = sum) IS NOT TRUE")
     return compared.selectExpr(
         "order_key",

@@ -54,10 +54,14 @@ def repeated_transactions(transactions: DataFrame) -> DataFrame:
         )
     )
     originals = events.groupBy("content").agg(
-        F.expr("count(*) AS copies"), F.expr("min(event_id) AS original_id"), F.expr("min_by(event_ts, event_id) AS original_ts")
+        F.count("*").alias("copies"),
+        F.min("event_id").alias("original_id"),
+        F.min_by("event_ts", "event_id").alias("original_ts"),
     )
     repeats = lookup(events, originals.where("copies > 1"), ["content"], "inner").where("event_id > original_id")
-    return repeats.select("event_id", "original_id", "order_key", "line_count", "repeated_sum", "event_ts", "original_ts")
+    return repeats.select(
+        "event_id", "original_id", "order_key", "line_count", "repeated_sum", "event_ts", "original_ts"
+    )
 
 
 def running_balances(transactions: DataFrame) -> DataFrame:
@@ -71,7 +75,8 @@ def running_balances(transactions: DataFrame) -> DataFrame:
             payments_total("bonus_payment").alias("spent"),
         )
     )
-    summed = with_earlier_sum(with_slices(events, "event_id"), ["bonus_user_id"], ["event_id"], F.expr("granted - spent"), "before")
+    sliced = with_slices(events, "event_id")
+    summed = with_earlier_sum(sliced, ["bonus_user_id"], ["event_id"], F.expr("granted - spent"), "before")
     return summed.select(
         *events.columns,
         F.expr("before + granted - spent").cast(AMOUNT).alias("balance"),

@@ -27,7 +27,8 @@ def menu_changes(docs: DataFrame, since: date) -> DataFrame:
         return menu_entries(latest_per_key(menus, RESTAURANT, ["update_ts"]).drop("update_ts"))
 
     menus = menu_snapshots(docs)
-    changes = detect_changes(latest_entries(menus.where(F.col("update_ts") < moment(since))), latest_entries(menus), PRODUCT)
+    earlier = menus.where(F.col("update_ts") < moment(since))
+    changes = detect_changes(latest_entries(earlier), latest_entries(menus), PRODUCT)
     edit = F.expr(
         """CASE WHEN old.product_name <=> new.product_name THEN 'repriced'
                 WHEN old.product_price <=> new.product_price THEN 'renamed' ELSE 'both' END"""

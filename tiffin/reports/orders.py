@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import month_start, months_apart
+from tiffin.plans.ledger import MONTHS_UNTIL_FREEZE
 from tiffin.plans.orders import is_closed, is_final
 from tiffin.schemas import CANCELLED, CLOSED
 
-MONTHS_UNTIL_LEDGER_FREEZE = 2
-
 
 def rolling_orders(latest_orders: DataFrame) -> DataFrame:
     """Each restaurant's finished orders per day, with totals and cancellation rate over seven calendar days."""
@@ -19,7 +18,9 @@ def rolling_orders(latest_orders: DataFrame) -> DataFrame:
         .agg(F.count_if(is_closed()).alias("closed_orders"), F.count_if(~is_closed()).alias("cancelled_orders"))
     )
     week = Window.partitionBy("restaurant_id").orderBy(F.unix_date("order_date")).rangeBetween(-6, 0)
-    weeks = days.withColumns({"closed_7d": F.sum("closed_orders").over(week), "cancelled_7d": F.sum("cancelled_orders").over(week)})
+    weeks = days.withColumns(
+        {"closed_7d": F.sum("closed_orders").over(week), "cancelled_7d": F.sum("cancelled_orders").over(week)}
+    )
     return weeks.selectExpr("*", "cancelled_7d / (closed_7d + cancelled_7d) AS cancel_rate_7d")
 
 
@@ -40,7 +41,7 @@ def lateness_profile(order_states: DataFrame) -> DataFrame:
     return finished.groupBy(F.expr("date(order_ts) AS order_date")).agg(
         F.count("*").alias("orders"),
         F.count_if(delay > 0).alias("after_day_end"),
-        F.count_if(months_apart("order_ts", "update_ts") >= MONTHS_UNTIL_LEDGER_FREEZE).alias("after_ledger_freeze"),
+        F.count_if(months_apart("order_ts", "update_ts") >= MONTHS_UNTIL_FREEZE).alias("after_ledger_freeze"),
         F.max(delay).alias("max_delay_days"),
         F.count_if(last_other > F.col("update_ts")).alias("changed_later"),
     )
@@ -58,5 +59,6 @@ def customer_cohorts(latest_orders: DataFrame) -> DataFrame:
     cohorts = active.groupBy("cohort_month", months_apart("cohort_month", "month").alias("months_since")).agg(
         F.count("*").alias("active_users"), F.sum("count").alias("orders")
     )
-    sized = cohorts.selectExpr("*", "first(active_users) OVER (PARTITION BY cohort_month ORDER BY months_since) AS cohort_size")
+    first_month = F.first("active_users").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    sized = cohorts.withColumn("cohort_size", first_month)
     return sized.selectExpr("*", "active_users / cohort_size AS retention")

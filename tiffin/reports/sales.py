@@ -60,7 +60,11 @@ def top_products(sales: DataFrame, places: int = 5) -> DataFrame:
     totals = (
         sales.where(is_closed())
         .groupBy("restaurant_id", month_start("order_ts").alias("month"), "product_id", "product_from", "product_name")
-        .agg(F.sum("total_sum").alias("revenue"), F.sum("count").alias("units"), F.count_distinct("order_key").alias("orders"))
+        .agg(
+            F.sum("total_sum").alias("revenue"),
+            F.sum("count").alias("units"),
+            F.count_distinct("order_key").alias("orders"),
+        )
         # All lines of one order and product share a version, so the versions' order counts add up.
         .groupBy("restaurant_id", "month", "product_id")
         .agg(
@@ -70,9 +74,10 @@ def top_products(sales: DataFrame, places: int = 5) -> DataFrame:
             F.sum("orders").alias("orders"),
         )
     )
+    # Spark trims each group to the first places before the shuffle, so this window never sees a whole group.
     best_first = Window.partitionBy("restaurant_id", "month").orderBy(F.desc("revenue"), "product_id")
     ranked = totals.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= places)
-    return ranked.select("restaurant_id", "month", "position", "product_id", "product_name", "revenue", "units", "orders")
+    return ranked.select("restaurant_id", "month", "position", *totals.columns[2:])
 
 
 def bought_together(sales: DataFrame) -> DataFrame:
@@ -87,7 +92,9 @@ def bought_together(sales: DataFrame) -> DataFrame:
         F.expr("count(*) AS baskets"), F.expr("max_by(order_key, struct(count, order_key)) AS largest")
     )
     placed = lookup(items, restaurants, RESTAURANT)
-    frequent = placed.groupBy(*PRODUCT).agg(F.expr("count(*) AS orders"), F.expr("any(order_key = largest) AS in_largest"))
+    frequent = placed.groupBy(*PRODUCT).agg(
+        F.expr("count(*) AS orders"), F.expr("any(order_key = largest) AS in_largest")
+    )
     baskets = (
         lookup(placed.where("order_key <> largest"), frequent.where("orders >= 2"), PRODUCT, "inner")
         .groupBy("restaurant_id", "baskets", "order_key")
@@ -96,7 +103,8 @@ def bought_together(sales: DataFrame) -> DataFrame:
     pairs = baskets.selectExpr("*", "posexplode(items) AS (place, a)").selectExpr(
         "restaurant_id", "baskets", "a", "explode(slice(items, place + 2, size(items))) AS b"
     )
-    counted = pairs.groupBy("restaurant_id", F.expr("a.product_id AS product_a"), F.expr("b.product_id AS product_b")).agg(
+    named = pairs.selectExpr("*", "a.product_id AS product_a", "b.product_id AS product_b")
+    counted = named.groupBy("restaurant_id", "product_a", "product_b").agg(
         F.expr("count(*) + int(any(a.in_largest AND b.in_largest)) AS pair_orders"),
         F.expr("max(a.orders) AS orders_a"),
         F.expr("max(b.orders) AS orders_b"),
@@ -132,7 +140,7 @@ def wide_sales(
 
 
 def export_by_month(wide: DataFrame, folder: str) -> DataFrame:
-    """Write ``wide_sales`` to a new folder, one subfolder per month, files sorted by restaurant and day; read it back."""
+    """Write ``wide_sales`` to a new folder, by month and in files sorted by restaurant and day, and read it back."""
     dated = wide.withColumn("order_month", month_start("order_date"))
     files = dated.hint("rebalance", "order_month").sortWithinPartitions("order_month", "restaurant_id", "order_date")
     files.write.partitionBy("order_month").parquet(folder)

@@ -38,7 +38,8 @@ def delivery_percentiles(deliveries: DataFrame) -> DataFrame:
     trips = deliveries.where("delivery_ts > order_ts").select("delivery_id", "order_ts", "delivery_ts").distinct()
     minutes = minutes_between("order_ts", "delivery_ts")
     hours = trips.groupBy(month_start("order_ts").alias("month"), F.hour("order_ts").alias("order_hour")).agg(
-        F.count("*").alias("delivery_count"), F.percentile_approx(minutes, [0.5, 0.9, 0.99], PERCENTILE_ACCURACY).alias("at")
+        F.count("*").alias("delivery_count"),
+        F.percentile_approx(minutes, [0.5, 0.9, 0.99], PERCENTILE_ACCURACY).alias("at"),
     )
     return hours.selectExpr("*", "at[0] AS p50_minutes", "at[1] AS p90_minutes", "at[2] AS p99_minutes").drop("at")
 
@@ -57,5 +58,6 @@ def frequent_products(lines: DataFrame, share: float = 0.001) -> DataFrame:
     merged = summaries.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(summary, {tracked}) AS summary"), F.expr("sum(lines) AS total_lines")
     )
-    estimates = merged.selectExpr(f"inline(approx_top_k_estimate(summary, {tracked})) AS (product_id, estimated_lines)", "total_lines")
+    items = f"inline(approx_top_k_estimate(summary, {tracked})) AS (product_id, estimated_lines)"
+    estimates = merged.selectExpr(items, "total_lines")
     return estimates.where(f"estimated_lines >= {share} * total_lines")

@@ -32,7 +32,8 @@ def key_profile(sources: Sources) -> DataFrame:
             # A row that counts for nothing, so that a link between empty tables is reported too.
             sources.spark.range(0, 1, numPartitions=1).selectExpr(link, "NULL", "0", "false"),
         ]
-    values = reduce(DataFrame.union, parts).groupBy("link", "value").agg(F.expr("sum(uses) AS uses"), F.expr("any(known) AS known"))
+    mentions = reduce(DataFrame.union, parts)
+    values = mentions.groupBy("link", "value").agg(F.expr("sum(uses) AS uses"), F.expr("any(known) AS known"))
     used = values.selectExpr("*", "value IS NOT NULL AND uses > 0 AS used")
     return used.groupBy("link").agg(
         F.expr("sum(uses) AS row_count"),
@@ -48,8 +49,10 @@ def key_profile(sources: Sources) -> DataFrame:
 def payload_key_drift(outbox: DataFrame) -> DataFrame:
     """Per event type and month, which top-level keys the payloads carry, with which JSON type and how often."""
     parsed = with_json(spread(outbox, "id"), "event_value", "payload")
-    objects = with_computed(parsed, "members", F.expr("try_cast(payload AS map<string, variant>)")).where("members IS NOT NULL")
-    members = objects.selectExpr("id", "event_type", "event_ts", "posexplode_outer(members) AS (position, payload_key, value)")
+    objects = with_computed(parsed, "members", F.expr("try_cast(payload AS map<string, variant>)"))
+    members = objects.where("members IS NOT NULL").selectExpr(
+        "id", "event_type", "event_ts", "posexplode_outer(members) AS (position, payload_key, value)"
+    )
     keys = members.groupBy(
         "event_type", month_start("event_ts").alias("month"), "payload_key", json_type("value").alias("json_type")
     ).agg(

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.lookups import having_keys
+from tiffin.operators.lookups import touched_by
 from tiffin.operators.merge import change_side, detect_changes, new_rows
 from tiffin.storage.warehouse import Load, Table, Tables
 
@@ -37,7 +37,7 @@ def upsert(load: Load, table: Table, batch: DataFrame, merge: Callable[[DataFram
     if not load.has(table):
         load.replace(table, merge(batch.limit(0), batch))
         return
-    days = days_of(table, having_keys(load.read(table), batch, table.key))
+    days = days_of(table, touched_by(load.read(table), batch, table.key))
     load.replace(table, merge(load.read(table, days), batch), days)
 
 

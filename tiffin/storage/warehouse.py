@@ -24,6 +24,7 @@ from tiffin.storage.scratch import Scratch
 
 GRAINS = ("month", "day")
 MOST_UNGATHERED_WRITERS = 64
+_NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -201,10 +202,10 @@ class Load(Tables):
         if self.grain == "day" or self.spark.sparkContext.defaultParallelism > MOST_UNGATHERED_WRITERS:
             dated = dated.hint("rebalance", "period")
         dated.write.partitionBy("period").parquet(self.files.url(path))
-        return [
-            Folder(folder, write_no, date.fromisoformat(folder.rpartition("=")[2]))
-            for folder in self.files.paths(f"{path}/period=[0-9]*")
-        ]
+        folders = {folder.rpartition("=")[2]: folder for folder in self.files.paths(f"{path}/period=*")}
+        if folders.pop(_NO_PERIOD, None) and accepted is None:
+            raise ValueError(f"rows of {table.name} have no {table.dated_by}")
+        return [Folder(folder, write_no, date.fromisoformat(name)) for name, folder in folders.items()]
 
     def _record(self, table: Table, schema: StructType, kept: Sequence[Folder], added: Sequence[Folder]) -> None:
         contents = Contents(schema.toNullable().jsonValue(), (*kept, *added), self.writes(table) + 1)

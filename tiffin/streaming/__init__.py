@@ -1,5 +1,5 @@
 """The warehouse jobs under Structured Streaming.
 
-Rows may be months late and must never be dropped, so no watermark could bound a state store. The
-jobs keep their state in warehouse tables instead and reuse the batch merges in ``foreachBatch``.
+In most jobs rows may be months late and must never be dropped, so no watermark could bound a state
+store. Those keep their state in warehouse tables instead and reuse the batch merges in ``foreachBatch``.
 """

@@ -1,5 +1,6 @@
 """Publishing totals from streams, with periods that close by event time."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions.pay import amount_sum, restaurant_reward
-from tiffin.functions.times import day
+from tiffin.functions.times import day, epoch_micros, months_apart
 from tiffin.operators.increments import high_water_mark
 from tiffin.operators.lookups import having_keys, lookup
 from tiffin.operators.merge import merge_additive, upsert_latest
-from tiffin.plans.ledger import ledger_rows
+from tiffin.plans.ledger import MONTHS_UNTIL_FREEZE, ledger_rows
 from tiffin.plans.orders import DELIVERY_COLUMNS, DELIVERY_ORDER
 from tiffin.plans.sales import parse_transactions, payments_total
 from tiffin.plans.tables import LEDGER
@@ -21,6 +22,7 @@ from tiffin.storage.warehouse import Load, Table, Warehouse
 from tiffin.streaming.batches import CATCH_UP, Trigger, start_loading
 from tiffin.tariff import STANDARD_TARIFF, Tariff
 
+BONUS_FLOW = Table("cdm", "daily_bonus_flow", ("event_date",))
 DAILY_TOTALS = Table("cdm", "daily_totals", ("restaurant_id", "sales_date"))
 OPEN_DAYS = Table("dds", "open_daily_totals", ("restaurant_id", "sales_date"))
 PAID_DELIVERIES = Table("dds", "paid_deliveries", ("order_key",), dated_by="order_ts")
@@ -29,6 +31,30 @@ PAID_DELIVERIES = Table("dds", "paid_deliveries", ("order_key",), dated_by="orde
 ARRIVAL = "greatest(order_ts, delivery_ts)"
 
 
+def publish_bonus_flow(
+    warehouse: Warehouse, outbox: DataFrame, lateness: timedelta, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
+    """Append the bonus spent and granted on each day once, when transactions have moved ``lateness`` past its end.
+
+    The day is the event's own, so a watermarked window holds the open days and drops what comes later still.
+    """
+    # A watermark needs an instant. Reading the wall clock as UTC keeps the windows on its midnights.
+    instant = F.timestamp_micros(epoch_micros("event_ts"))
+    timed = parse_transactions(outbox).where("size(payments) > 0").withColumn("instant", instant)
+    days = (
+        timed.withWatermark("instant", f"{lateness.total_seconds()} seconds")
+        .groupBy(F.window("instant", "1 day"))
+        .agg(
+            F.count("*").alias("transactions"),
+            amount_sum(payments_total("bonus_payment")).alias("bonus_spent"),
+            amount_sum(payments_total("bonus_grant")).alias("bonus_granted"),
+        )
+        .selectExpr("date_from_unix_date(int(unix_seconds(window.start) DIV 86400)) AS event_date", "*")
+        .drop("window")
+    )
+    return start_loading(warehouse, BONUS_FLOW.name, days, lambda load, rows: load.append(BONUS_FLOW, rows), trigger)
+
+
 def publish_daily_totals(
     warehouse: Warehouse,
     outbox: DataFrame,
@@ -79,11 +105,14 @@ def keep_ledger(
     A month freezes when the following one ends. A record that arrives later than that is ignored, by
     its own times rather than the clock's, so a replay gives the same ledger.
     """
-    records = deliveries.selectExpr("order_id AS order_key", *DELIVERY_ORDER, *DELIVERY_COLUMNS, f"{ARRIVAL} AS arrival")
+    records = deliveries.selectExpr(
+        "order_id AS order_key", *DELIVERY_ORDER, *DELIVERY_COLUMNS, f"{ARRIVAL} AS arrival"
+    )
 
     def restate(load: Load, batch: DataFrame) -> None:
         dated = lookup(batch, orders.select("order_key", "order_ts"), ["order_key"], "inner")
-        accepted = load.hold(dated.where("date(arrival) < add_months(trunc(date(order_ts), 'month'), 2)").drop("arrival"))
+        in_time = months_apart("order_ts", "arrival") < MONTHS_UNTIL_FREEZE
+        accepted = load.hold(dated.where(in_time).drop("arrival"))
         days = days_of(PAID_DELIVERIES, accepted)
         stored = load.read(PAID_DELIVERIES, days) if load.has(PAID_DELIVERIES) else accepted.limit(0)
         load.replace(PAID_DELIVERIES, upsert_latest(stored, accepted, PAID_DELIVERIES.key, DELIVERY_ORDER), days)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tiffin.operators.lookups import touched_by
 from tiffin.plans.orders import merge_orders
 from tiffin.plans.sales import merge_sales
 from tiffin.plans.tables import DIM_ORDERS, FACT_SALES
@@ -35,15 +36,18 @@ def match_deliveries(
             lambda: append_new(load, FINAL_VERSIONS, strand(batch, "version")),
             lambda: append_new(load, DELIVERY_ARRIVALS, strand(batch, "trip")),
         )
-        pairs = new_versions.join(load.read(DELIVERY_ARRIVALS), "order_key")
+        pairs = new_versions.join(touched_by(load.read(DELIVERY_ARRIVALS), new_versions, ["order_key"]), "order_key")
         if warehouse.has(FINAL_VERSIONS):
-            pairs = pairs.union(warehouse.read(FINAL_VERSIONS).join(new_trips, "order_key"))
+            old_versions = touched_by(warehouse.read(FINAL_VERSIONS), new_trips, ["order_key"])
+            pairs = pairs.union(old_versions.join(new_trips, "order_key"))
         load.append(ORDER_DELIVERIES, pairs.drop("order_ts"))
 
     return start_loading(warehouse, ORDER_DELIVERIES.name, interleave(version=versions, trip=trips), match, trigger)
 
 
-def keep_sales(warehouse: Warehouse, outbox: DataFrame, order_docs: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def keep_sales(
+    warehouse: Warehouse, outbox: DataFrame, order_docs: DataFrame, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
     """Keep the order dimension and the sales fact current; accounts and the other dimensions must be loaded.
 
     A transaction waits until its order is final, and its lines follow every later correction of that order.

@@ -21,9 +21,12 @@ def in_order(rows: DataFrame, order: str, waves: int = WAVES) -> list[DataFrame]
     return [rows.where(wave_no == number) for number in range(waves)]
 
 
-def in_any_order(rows: DataFrame, waves: int = WAVES, seed: int = 0) -> list[DataFrame]:
-    """All rows, dealt into waves at random, so that versions come out of order and copies fall into different waves."""
-    return rows.randomSplit([1.0] * waves, seed)
+def in_any_order(scan: DataFrame, waves: int = WAVES) -> list[DataFrame]:
+    """All rows of a Parquet scan, scattered over waves, so that versions come out of order and copies far apart.
+
+    A hash of a row's place in its file decides. Unlike a random number, that survives a change of the cluster.
+    """
+    return in_order(scan, "hash(_metadata.file_name, _metadata.row_index)", waves)
 
 
 def replay(start: Callable[..., StreamingQuery], *inputs: Sequence[DataFrame]) -> None:
@@ -35,4 +38,5 @@ def replay(start: Callable[..., StreamingQuery], *inputs: Sequence[DataFrame]) -
     inboxes = [scratch_folder(spark, "inbox") for _ in inputs]
     for wave in zip(*inputs):
         in_parallel(spark, *[partial(rows.write.mode("append").parquet, inbox) for rows, inbox in zip(wave, inboxes)])
-        start(*[spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in zip(wave, inboxes)]).awaitTermination()
+        streams = [spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in zip(wave, inboxes)]
+        start(*streams).awaitTermination()
