@@ -108,10 +108,10 @@ def test_a_dated_table_refuses_rows_without_a_date(warehouse, rows):
         warehouse.store(DATED, rows((1, JANUARY), (2, None)))
 
 
-def test_appending_known_rows_is_no_write(warehouse, rows):
-    for _ in range(2):
+def test_appending_a_known_key_is_no_write_whatever_its_date(warehouse, rows):
+    for day in (JANUARY, JANUARY, MARCH):
         with warehouse.load("append") as load:
-            append_new(load, DATED, rows((1, JANUARY), (1, JANUARY)))
+            append_new(load, DATED, rows((1, day), (1, day)))
     assert warehouse.writes(DATED) == 1
     assert warehouse.read(DATED).count() == 1
 

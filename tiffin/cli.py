@@ -63,8 +63,7 @@ def _query(arguments: argparse.Namespace) -> None:
 
 
 def _list(arguments: argparse.Namespace) -> None:
-    for name, query in all_queries().items():
-        print(f"{name}: {query.__doc__.splitlines()[0]}")
+    print("\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in all_queries().items()))
 
 
 def _read_json(path: str) -> dict:

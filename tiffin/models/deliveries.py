@@ -16,12 +16,13 @@ from tiffin.storage.warehouse import Warehouse
 LONGEST_PLAUSIBLE_MINUTES = 240
 ROC_STEPS = 10_000
 
-# Errors are capped at 20 minutes so that mishaps do not count as habits, and every value starts with
-# three error-free deliveries so that a rare one stays near the average.
+# The median is taken over tenths of a minute, of which there are few enough to count exactly. Errors are
+# capped at 20 minutes so that mishaps do not count as habits, and every value starts with three
+# error-free deliveries so that a rare one stays near the average.
 DURATION_MODEL = EffectsModel(
     name="delivery_time",
     factors=("order_hour", "restaurant_id", "courier_id"),
-    intercept="percentile_approx(label, 0.5)",
+    intercept="median(round(label, 1))",
     effect="sum(least(greatest(label - score, -20), 20)) / (count(*) + 3)",
 )
 

@@ -27,8 +27,10 @@ class EffectsModel:
         with warehouse.load(self.name) as load:
             load.replace(self._table("intercept"), training.selectExpr(f"double({self.intercept}) AS intercept"))
             scored = self._with_intercept(load, training)
+            # Six decimals hide the order in which tasks happened to add their sums.
+            effect = F.expr(f"round({self.effect}, 6) AS effect")
             for factor in self.factors:
-                load.replace(self._table(factor), scored.groupBy(factor).agg(F.expr(f"{self.effect} AS effect")))
+                load.replace(self._table(factor), scored.groupBy(factor).agg(effect))
                 scored = self._add_effect(load, scored, factor)
 
     def score(self, tables: Tables, rows: DataFrame) -> DataFrame:

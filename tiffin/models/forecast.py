@@ -32,7 +32,7 @@ def forecast_orders(warehouse: Warehouse, latest_orders: DataFrame, start: date,
     fade = 0.5 ** (1 / HALF_LIFE_DAYS)
     # The divisor is the weight of all days since the first order, those without orders included.
     level = f"sum(count * pow({fade}, -day_no - 1)) * {1 - fade} / (1 - pow({fade}, greatest(-min(day_no), 7)))"
-    levels = past.groupBy("restaurant_id").agg(F.expr(f"{level} AS level"))
+    levels = past.groupBy("restaurant_id").agg(F.expr(f"round({level}, 9) AS level"))
     weekdays = past.groupBy("weekday").agg(F.sum("count").alias("orders")).selectExpr(
         "weekday", f"(orders + {WEEKDAY_PRIOR_ORDERS}) / (sum(orders) OVER () / 7 + {WEEKDAY_PRIOR_ORDERS}) AS factor"
     )

@@ -28,7 +28,8 @@ def suggest_products(warehouse: Warehouse, lines: DataFrame, split: date, places
     a suggestion is reported next to that for suggesting the most sold products to all.
     """
     earlier = F.col("event_ts") < moment(split)
-    weight = F.pow(0.5, F.datediff(day(split), "event_ts") / HALF_LIFE_DAYS)
+    # Decimal weights add up alike in any order, so equal scores stay equal and ties break the same way.
+    weight = F.pow(0.5, F.datediff(day(split), "event_ts") / HALF_LIFE_DAYS).cast("decimal(7,6)")
     purchases = materialize(
         lines.groupBy(*_PAIR).agg(
             F.count_if(earlier).alias("lines"),
@@ -51,7 +52,7 @@ def _best_products(training: DataFrame, products: DataFrame, places: int) -> Dat
     fallback = training.select("bonus_user_id").distinct().select("*", F.explode(favourites), F.lit(0.0))
     candidates = training.select(*_PAIR, "own").union(fallback).groupBy(*_PAIR).agg(F.max("own").alias("own"))
 
-    everything = products.agg(F.sum("crowd")).first()[0] or 1.0
+    everything = float(products.agg(F.sum("crowd")).first()[0] or 1)
     score = F.col("own") + F.col("crowd") / everything * CROWD_WEIGHT
     scored = lookup(candidates, products, ["product_id"]).withColumn("score", score)
     position = F.row_number().over(Window.partitionBy("bonus_user_id").orderBy(F.desc("score"), "product_id"))

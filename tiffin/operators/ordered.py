@@ -9,14 +9,15 @@ from collections.abc import Callable, Sequence
 from math import inf
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from tiffin.functions.times import epoch_micros
 
 SLICE = "_slice"
-SLICES_PER_SHUFFLE_PARTITION = 4
+SLICES_PER_CORE = 8
+MOST_SLICES = 8192
 
 
 def with_slices(rows: DataFrame, column: str, like: DataFrame | None = None) -> DataFrame:
@@ -27,7 +28,7 @@ def with_slices(rows: DataFrame, column: str, like: DataFrame | None = None) ->
     """
     is_time = isinstance(rows.schema[column].dataType, TimestampNTZType)
     position = (epoch_micros(column) if is_time else F.col(column)).cast("double")
-    count = SLICES_PER_SHUFFLE_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = _slice_count(rows.sparkSession)
     measured = (rows if like is None else like).select(position.alias("_position"))
     cuts = measured.approxQuantile("_position", [step / count for step in range(1, count)], 0.25 / count)
     slicer = Bucketizer(splits=[-inf, *sorted(set(cuts) or {0.0}), inf], inputCol="_position", outputCol=SLICE)
@@ -71,6 +72,11 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: str, columns: S
     return paired.where("previous IS NOT NULL AND next IS NOT NULL").union(stitched).drop(SLICE)
 
 
+def _slice_count(spark: SparkSession) -> int:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(partitions, SLICES_PER_CORE * spark.sparkContext.defaultParallelism), MOST_SLICES)
+
+
 def _with_earlier(
     sliced: DataFrame,
     keys: Sequence[str],

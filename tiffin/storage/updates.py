@@ -24,11 +24,16 @@ def reload(load: Load, table: Table, rows: DataFrame) -> None:
 
 
 def append_new(load: Load, table: Table, batch: DataFrame) -> DataFrame:
-    """Append one row per key that the table lacks and return those rows. Rows that share a key must be copies."""
+    """Append the rows whose key the table lacks and return them. Within the batch, equal keys must be copies."""
     if not load.has(table):
         load.append(table, batch.distinct())
         return load.read(table)
-    added = load.append_if_any(table, new_rows(load.read(table, days_of(table, batch)), batch, table.key))
+    if table.dated_by in table.key:
+        known = load.read(table, days_of(table, batch))
+    else:
+        # A source may send a known key again under another date, so every period has to be searched.
+        known = touched_by(load.read(table), batch, table.key)
+    added = load.append_if_any(table, new_rows(known, batch, table.key))
     return batch.limit(0) if added is None else added
 
 

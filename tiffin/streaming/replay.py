@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.operators.increments import position_literal
-from tiffin.session import in_parallel, scratch_folder
+from tiffin.session import in_parallel
+from tiffin.storage.scratch import Scratch
 
 WAVES = 3
 
@@ -35,8 +36,10 @@ def replay(start: Callable[..., StreamingQuery], *inputs: Sequence[DataFrame]) -
     ``start`` gets one stream per input. It is called anew for each wave, and so resumes from stored progress.
     """
     spark = inputs[0][0].sparkSession
-    inboxes = [scratch_folder(spark, "inbox") for _ in inputs]
-    for wave in zip(*inputs):
-        in_parallel(spark, *[partial(rows.write.mode("append").parquet, inbox) for rows, inbox in zip(wave, inboxes)])
-        streams = [spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in zip(wave, inboxes)]
-        start(*streams).awaitTermination()
+    with Scratch(spark) as scratch:
+        inboxes = [scratch.url(f"inbox-{number}") for number in range(len(inputs))]
+        for wave in zip(*inputs):
+            arrivals = dict(zip(inboxes, wave))
+            in_parallel(spark, *[partial(rows.write.parquet, inbox, "append") for inbox, rows in arrivals.items()])
+            streams = [spark.readStream.schema(rows.schema).parquet(inbox) for inbox, rows in arrivals.items()]
+            start(*streams).awaitTermination()
