@@ -79,17 +79,17 @@ def test_runs_that_split_seconds_equal_one_go(spark, tmp_path, seed, grain):
 
 
 def test_a_refresh_stopped_again_and_again_ends_like_one_that_never_was(spark, tmp_path, awkward_folder):
-    def stop_at(victim, job, load):
-        if job == victim.name:
-            assert victim.name in load.written
+    def stop_at(victims, job, load):
+        if job in victims:
+            assert job in load.written
             raise Stopped
 
     sources, root = Sources.in_folder(spark, awkward_folder), str(tmp_path)
     last_run = date(2024, 12, 10)
     settled = bag(refresh_warehouse(sources.before(last_run), root, last_run).read(tables.SETTLEMENT))
-    for victim in (tables.ORDER_VERSIONS, tables.DIM_PRODUCTS, tables.DIM_ORDERS, tables.FACT_SALES, tables.SETTLEMENT):
+    for victims in (["order_versions"], ["dim_products", "dim_orders"], ["fact_product_sales"], ["settlement_report"]):
         with pytest.raises(Stopped):
-            refresh_warehouse(sources, root, TODAY, before_publish=partial(stop_at, victim))
+            refresh_warehouse(sources, root, TODAY, before_publish=partial(stop_at, victims))
         assert bag(Warehouse(spark, root).read(tables.SETTLEMENT)) == settled
     assert_equals_one_go(refresh_warehouse(sources, root, TODAY), sources, TODAY)
 
@@ -128,7 +128,8 @@ def test_reports_run_on_the_stored_fact_too(spark, built, awkward_folder):
 def test_invalid_transactions_are_kept_with_their_payload(spark, built):
     payloads = {event[0]: event[3] for event in awkward_tables(seed=1)["bonus_outbox"]}
     invalid = Warehouse(spark, built).read(tables.INVALID_TRANSACTIONS).collect()
-    assert invalid and all(payloads[row.event_id] == row.event_value for row in invalid)
+    assert all(payloads[row.event_id] == row.event_value for row in invalid)
+    assert {row.reason for row in invalid} == {"not_object", "bad_field", "bad_payment"}
 
 
 def test_the_settlement_does_not_go_back_in_time(spark, built):

@@ -41,12 +41,12 @@ def page_of(rows: DataFrame, key: str, offset: int, limit: int) -> DataFrame:
 
 
 def with_batch_numbers(changes: DataFrame, ts: str, size: int, start: datetime) -> DataFrame:
-    """Add ``batch_no`` and ``cursor_before`` as repeating ``oldest_batch`` from the cursor ``start`` would give them.
+    """The distinct rows, with the ``batch_no`` and ``cursor_before`` of repeating ``oldest_batch`` from ``start``.
 
     A tie stretches its batch and so shifts all later ones. Instead of one pass per batch, the instants
     are ranked once and the chain of cuts is followed block by block.
     """
-    counts = with_slices(changes.groupBy(ts).count(), ts, like=changes)
+    counts = with_slices(changes.distinct().groupBy(ts).count(), ts, like=changes)
     ranked = with_earlier_sum(counts, [], [ts], F.col("count"), "earlier")
     instants = materialize(ranked.selectExpr(ts, "earlier", "earlier + count AS reach"))
     total = instants.agg(F.max("reach")).first()[0] or 0
@@ -59,7 +59,7 @@ def with_batch_numbers(changes: DataFrame, ts: str, size: int, start: datetime)
     bucketed = batches.selectExpr("*", f"explode(array(taken DIV {size}, taken DIV {size} + 1)) AS bucket")
     has_room = F.expr(f"earlier DIV {size} = bucket AND taken <= earlier AND earlier < taken + {size}")
     numbered = instants.join(bucketed, has_room)
-    return lookup(changes, numbered.select(ts, "batch_no", "cursor_before"), [ts], "inner")
+    return lookup(changes.distinct(), numbered.select(ts, "batch_no", "cursor_before"), [ts], "inner")
 
 
 def _horizon(changes: DataFrame, ts: str, size: int) -> date | None:

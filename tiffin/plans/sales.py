@@ -68,8 +68,7 @@ def parse_transactions(outbox: DataFrame) -> DataFrame:
     """
     events = outbox.where(f"event_type = '{TRANSACTION_EVENT}'").selectExpr("id", "event_ts", "event_value")
     parsed = with_payload(spread(events, "id"), "event_value", TRANSACTION, "payload")
-    complete_payments = f"forall(payload.product_payments, payment -> {_is_complete('payment', PAYMENT)})"
-    valid_payload = F.expr(f"IF({_is_complete('payload', TRANSACTION)} AND {complete_payments}, payload, NULL)")
+    valid_payload = F.expr(f"IF({_payload_flaw()} IS NULL, payload, NULL)")
     return with_computed(parsed, "payload", valid_payload).selectExpr(
         "id AS event_id",
         "event_ts",
@@ -103,8 +102,10 @@ def payment_lines(transactions: DataFrame) -> DataFrame:
 
 
 def invalid_transactions(rows: DataFrame) -> DataFrame:
-    """The invalid ones among parsed transactions or their exploded rows, with the payload as it came."""
-    return rows.where("order_key IS NULL").select("event_id", "event_ts", "event_value")
+    """The invalid ones among parsed transactions or their exploded rows, with the payload and what it lacks."""
+    invalid = rows.where("order_key IS NULL").selectExpr("event_id", "event_ts", "event_value")
+    reread = with_payload(invalid, "event_value", TRANSACTION, "payload")
+    return reread.selectExpr(*invalid.columns, f"{_payload_flaw()} AS reason")
 
 
 def account_owners(accounts: DataFrame, users: DataFrame) -> DataFrame:
@@ -224,5 +225,10 @@ def _as_transactions(lines: DataFrame) -> DataFrame:
     )
 
 
-def _is_complete(record: str, schema: StructType) -> str:
-    return " AND ".join(f"{record}.{name} IS NOT NULL" for name in schema.names)
+def _payload_flaw() -> str:
+    def has_gap(record: str, schema: StructType) -> str:
+        return " OR ".join(f"{record}.{name} IS NULL" for name in schema.names)
+
+    return f"""CASE WHEN payload IS NULL THEN 'not_object'
+                    WHEN {has_gap("payload", TRANSACTION)} THEN 'bad_field'
+                    WHEN exists(payload.product_payments, p -> {has_gap("p", PAYMENT)}) THEN 'bad_payment' END"""

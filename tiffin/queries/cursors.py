@@ -33,7 +33,7 @@ def oldest_changes_batch(spark: SparkSession, folder: str, size: int = DOCUMENTS
 
 def catchup_batches(spark: SparkSession, folder: str, size: int = DOCUMENTS_PER_BATCH) -> DataFrame:
     """The successive batches, with their cursors, in which the whole backlog of order changes would be loaded."""
-    changes = _changes(spark, folder, "order_docs").distinct()
+    changes = _changes(spark, folder, "order_docs")
     numbered = with_batch_numbers(changes, "update_ts", size, BEFORE_FIRST_DOCUMENT)
     return numbered.groupBy("batch_no", "cursor_before").agg(
         F.max("update_ts").alias("cursor_after"),

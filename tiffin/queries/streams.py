@@ -76,9 +76,12 @@ def stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_bonus_flow(spark: SparkSession, folder: str, lateness: timedelta = timedelta(days=10)) -> DataFrame:
     """The bonus spent and granted per day, for the days that the stream's watermark has passed."""
-    events = in_order(read_table(spark, folder, "bonus_outbox"), "event_ts")
+    # Spark opens a state store per shuffle partition, and the only state here is one row per open day.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    events = in_order(read_table(session, folder, "bonus_outbox"), "event_ts")
     job = partial(marts.publish_bonus_flow, lateness=lateness)
-    return _run(new_warehouse(spark), job, events).read(marts.BONUS_FLOW)
+    return _run(new_warehouse(session), job, events).read(marts.BONUS_FLOW)
 
 
 def stream_courier_ledger(spark: SparkSession, folder: str) -> DataFrame:

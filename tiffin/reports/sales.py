@@ -12,6 +12,7 @@ from tiffin.plans.menus import PRODUCT, RESTAURANT
 from tiffin.plans.orders import is_closed
 from tiffin.plans.sales import PRODUCT_COLUMNS
 from tiffin.session import materialize
+from tiffin.storage.layout import gathered
 
 
 def with_product_details(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -142,6 +143,6 @@ def wide_sales(
 def export_by_month(wide: DataFrame, folder: str) -> DataFrame:
     """Write ``wide_sales`` to a new folder, by month and in files sorted by restaurant and day, and read it back."""
     dated = wide.withColumn("order_month", month_start("order_date"))
-    files = dated.hint("rebalance", "order_month").sortWithinPartitions("order_month", "restaurant_id", "order_date")
+    files = gathered(dated, "order_month").sortWithinPartitions("order_month", "restaurant_id", "order_date")
     files.write.partitionBy("order_month").parquet(folder)
     return wide.sparkSession.read.schema(dated.schema).parquet(folder).drop("order_month")

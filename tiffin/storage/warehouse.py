@@ -19,11 +19,11 @@ from pyspark.sql.types import StructType
 from tiffin.operators.increments import Position, beyond, high_water_mark, position_literal
 from tiffin.session import prepare
 from tiffin.storage.files import Files
+from tiffin.storage.layout import gathered
 from tiffin.storage.manifest import Contents, Folder, Manifest, Progress
 from tiffin.storage.scratch import Scratch
 
 GRAINS = ("month", "day")
-MOST_UNGATHERED_WRITERS = 64
 _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -197,11 +197,7 @@ class Load(Tables):
             return [Folder(path, write_no, None)]
         period = self.period_column(table)
         dated = rows.withColumn("period", period if accepted is None else F.when(accepted, period))
-        # Each task writes a file per period. With many of either, a shuffle first gathers every small
-        # period into one file and splits every large one evenly.
-        if self.grain == "day" or self.spark.sparkContext.defaultParallelism > MOST_UNGATHERED_WRITERS:
-            dated = dated.hint("rebalance", "period")
-        dated.write.partitionBy("period").parquet(self.files.url(path))
+        gathered(dated, "period", self.grain == "day").write.partitionBy("period").parquet(self.files.url(path))
         folders = {folder.rpartition("=")[2]: folder for folder in self.files.paths(f"{path}/period=*")}
         if folders.pop(_NO_PERIOD, None) and accepted is None:
             raise ValueError(f"rows of {table.name} have no {table.dated_by}")
