@@ -82,10 +82,11 @@ class VersionedDimension:
             return merge_spans(spans, self.keys, self.tracked, in_slices)
 
         if crowded:
-            busy = {"others": materialize(crowded_keys(snapshots, RESTAURANT)), "on": RESTAURANT}
-            versions = merged(partial(having_keys, **busy), True).union(merged(partial(lacking_keys, **busy), False))
+            busy = materialize(crowded_keys(snapshots, RESTAURANT))
+            of_busy = merged(lambda rows: having_keys(rows, busy, RESTAURANT), in_slices=True)
+            versions = of_busy.union(merged(lambda rows: lacking_keys(rows, busy, RESTAURANT), in_slices=False))
         else:
-            versions = merged(lambda rows: rows, False)
+            versions = merged(lambda rows: rows, in_slices=False)
         return versions.select(surrogate_key(*self.table.key).alias("id"), "*")
 
     def history(self, docs: DataFrame, crowded: bool) -> History:
@@ -129,9 +130,8 @@ def load_products(warehouse: Warehouse, docs: DataFrame | Table) -> None:
     """Extend the product history with the menus beyond the stored cursor, and quarantine what cannot be used."""
 
     def merge(load: Load, batch: DataFrame) -> None:
-        in_parallel(
-            load.spark, lambda: PRODUCTS.merge(load, batch), lambda: load.append(REJECTED_MENUS, menu_rejects(batch))
-        )
+        quarantine = partial(load.append, REJECTED_MENUS, menu_rejects(batch))
+        in_parallel(load.spark, partial(PRODUCTS.merge, load, batch), quarantine)
 
     warehouse.load_increment(DIM_PRODUCTS.name, docs, "update_ts", merge)
 

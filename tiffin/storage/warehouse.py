@@ -5,9 +5,9 @@ has written everything, one new manifest names those folders together with the j
 that dies earlier leaves only folders that nobody reads, so rows and cursor cannot disagree.
 """
 
+import dataclasses
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
 from datetime import date
 from threading import Lock
 from uuid import uuid4
@@ -27,7 +27,7 @@ GRAINS = ("month", "day")
 _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Table:
     """A warehouse table. One that is ``dated_by`` a non-null SQL expression is stored in a folder per period."""
 
@@ -179,12 +179,12 @@ class Load(Tables):
         rows = self.read_folders(table, folders)
         newest = max(folder.write_no for folder in folders)
         copies = self._write(table, rows, self._new_path(table))
-        self.release(table, folders, [replace(folder, write_no=newest, merged=True) for folder in copies])
+        self.release(table, folders, [dataclasses.replace(folder, write_no=newest, merged=True) for folder in copies])
 
     def release(self, table: Table, folders: Sequence[Folder], instead: Sequence[Folder] = ()) -> None:
         """Take folders out of the table, without that counting as a write. Their files stay."""
         kept = [folder for folder in self.folders(table) if folder not in folders]
-        contents = replace(self._contents[table.name], folders=(*kept, *instead))
+        contents = dataclasses.replace(self._contents[table.name], folders=(*kept, *instead))
         self._contents[table.name] = self.written[table.name] = contents
 
     def _new_path(self, table: Table) -> str:
