@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_sources import awkward_tables
-from tests.support import at, bag, frame, write_sources
+from tests.support import at, bag, frame, purchase, write_sources
 from tiffin.cli import main
 from tiffin.plans import tables
 from tiffin.plans.integrity import IntegrityError, check_warehouse
 from tiffin.plans.menus import PRODUCTS, RESTAURANTS, repair_history
+from tiffin.plans.orders import reject_rows
 from tiffin.plans.refresh import refresh_warehouse
 from tiffin.plans.settlement import refresh_settlement
 from tiffin.plans.staging import stage_deliveries
@@ -46,6 +47,7 @@ def assert_equals_one_go(warehouse, sources, today):
         tables.DIM_RESTAURANTS: views.restaurants.versions,
         tables.DIM_PRODUCTS: views.products.versions,
         tables.DIM_ORDERS: views.delivered_orders,
+        tables.REJECTED_ORDERS: reject_rows(views.resolved_orders),
         tables.FACT_SALES: views.sales,
         tables.SETTLEMENT: views.settlement(today),
     }
@@ -119,6 +121,26 @@ def test_a_run_without_new_rows_writes_only_the_snapshots_and_moves_no_cursor(sp
     assert all(job.cursor == before.jobs[name].cursor for name, job in after.jobs.items())
 
 
+def test_one_new_order_is_appended_without_rewriting_or_retrying_anything(spark, tmp_path, awkward_folder):
+    root = str(tmp_path / "warehouse")
+    before = refresh_warehouse(Sources.in_folder(spark, awkward_folder), root, TODAY)
+    rows, ts = awkward_tables(seed=1), at("2025-01-15 12:00")
+    rows["order_docs"].append(("new", at("2025-01-14"), ts, "CLOSED", {"id": "u1"}, {"id": "r1"}))
+    rows["bonus_outbox"].append((10_000, ts, "bonus_transaction", purchase("new")))
+    after = refresh_warehouse(Sources.in_folder(spark, write_sources(tmp_path / "more", rows)), root, TODAY)
+
+    def rewritten(table):
+        return {folder.period for folder in before.folders(table) if folder not in after.folders(table)}
+
+    dated = [table for table in tables.all_tables() if table.dated_by]
+    assert {table: rewritten(table) for table in dated if rewritten(table)} == {
+        tables.SETTLEMENT: {date(2025, 1, 1)},
+        tables.LEDGER: {date(2024, 12, 1), date(2025, 1, 1)},
+    }
+    assert after.read(tables.SETTLEMENT).where("settlement_date = '2025-01-14' AND restaurant_id = 'r1'").count() == 1
+    assert after.read(tables.FACT_SALES).count() == before.read(tables.FACT_SALES).count() + 1
+
+
 def test_reports_run_on_the_stored_fact_too(spark, built, awkward_folder):
     warehouse = Warehouse(spark, built)
     stored = with_product_details(warehouse.read(tables.FACT_SALES), warehouse.read(tables.DIM_PRODUCTS))

@@ -1,6 +1,6 @@
 """The order dimension: finished orders with their customer, restaurant version, instant and delivery."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.keys import surrogate_key
 from tiffin.functions.times import whole_second
 from tiffin.operators.history import History
-from tiffin.operators.lookups import lookup, touched_by
+from tiffin.operators.lookups import having_keys, lookup, touched_by
 from tiffin.operators.merge import latest_per_key
 from tiffin.plans.integrity import IntegrityError
 from tiffin.plans.menus import RESTAURANTS
@@ -24,7 +24,7 @@ from tiffin.plans.tables import (
 )
 from tiffin.schemas import CLOSED, FINAL_STATUSES
 from tiffin.session import in_parallel
-from tiffin.storage.updates import apply_changes
+from tiffin.storage.updates import apply_changes, set_aside, withdraw
 from tiffin.storage.warehouse import Load, Table, Warehouse
 
 STATE_COLUMNS = ("order_key", "update_ts", "order_status", "order_ts", "user_id", "restaurant_id")
@@ -33,7 +33,14 @@ DELIVERY_COLUMNS = ("courier_id", "rate", "sum", "tip_sum")
 # Of an order's deliveries the greatest in this order counts, one without a time being the least.
 DELIVERY_ORDER = ("delivery_ts", "delivery_id")
 
-_INPUTS = (STG_DELIVERIES, DIM_RESTAURANTS.changes, DIM_USERS, DIM_COURIERS)
+_INPUTS = (STG_DELIVERIES, DIM_RESTAURANTS.changes, DIM_RESTAURANTS, DIM_USERS, DIM_COURIERS)
+
+# The parents that an order can wait for: source id, dimension, and the id if that dimension lacks it.
+_AWAITED = (
+    ("user_id", DIM_USERS, "IF(user_sk IS NULL, user_id, NULL)"),
+    ("restaurant_id", DIM_RESTAURANTS, "IF(restaurant_sk IS NULL, restaurant_id, NULL)"),
+    ("courier_id", DIM_COURIERS, "unknown_courier_id"),
+)
 
 
 def is_final() -> Column:
@@ -92,6 +99,7 @@ def with_delivery(orders: DataFrame, deliveries: DataFrame, couriers: DataFrame)
         *orders.columns,
         """CASE WHEN courier_sk IS NOT NULL THEN 'filled'
                 WHEN delivery_id IS NULL THEN 'no_delivery' ELSE 'unknown_courier' END AS delivery_state""",
+        "IF(courier_sk IS NULL, courier_id, NULL) AS unknown_courier_id",
         "courier_sk",
         *[f"IF(courier_sk IS NULL, NULL, {name}) AS {name}" for name in DELIVERY_COLUMNS],
     )
@@ -117,8 +125,8 @@ def reject_rows(resolved: DataFrame) -> DataFrame:
 
 
 def store_rejects(load: Load, resolved: DataFrame, strict: bool = False) -> None:
-    """Replace the table of rejected orders. In ``strict`` mode any reject fails the load, which publishes nothing."""
-    load.replace(REJECTED_ORDERS, reject_rows(resolved))
+    """Add to the table of rejected orders. In ``strict`` mode any reject fails the load, which publishes nothing."""
+    set_aside(load, REJECTED_ORDERS, reject_rows(resolved))
     example = load.read(REJECTED_ORDERS).first() if strict else None
     if example:
         raise IntegrityError(f"orders cannot be loaded, for example {example.order_key}: {example.reason}")
@@ -135,8 +143,8 @@ def load_orders(warehouse: Warehouse, docs: DataFrame | Table, strict: bool = Fa
 def merge_orders(load: Load, docs: DataFrame | None, strict: bool = False) -> None:
     """Resolve every order that new documents, deliveries or parents touch, and store what changed.
 
-    Orders that are unfinished, rejected or brought by an unknown courier are kept waiting and tried
-    again in each run. A warehouse without staged deliveries gets a dimension without their columns.
+    Orders that are unfinished, rejected or brought by an unknown courier wait until a new version or
+    the missing parent arrives. A warehouse without staged deliveries gets a dimension without their columns.
     """
     restaurants = RESTAURANTS.stored(load)
     if load.has(DIM_ORDERS):
@@ -148,7 +156,7 @@ def merge_orders(load: Load, docs: DataFrame | None, strict: bool = False) -> No
         load.catch_up(table)
     in_parallel(
         load.spark,
-        partial(load.replace, WAITING_ORDERS, _waiting(resolved)),
+        partial(set_aside, load, WAITING_ORDERS, _waiting(resolved)),
         partial(store_rejects, load, resolved, strict),
     )
 
@@ -160,7 +168,7 @@ def backfill_deliveries(load: Load) -> None:
     in_parallel(
         load.spark,
         partial(load.replace, DIM_ORDERS, dimension_rows(filled)),
-        partial(load.append, WAITING_ORDERS, _waiting(filled)),
+        partial(set_aside, load, WAITING_ORDERS, _waiting(filled)),
     )
 
 
@@ -168,28 +176,40 @@ def _update_stored(load: Load, docs: DataFrame | None, restaurants: History) ->
     deliveries = _staged_deliveries(load)
     if deliveries is not None and "courier_id" not in load.read(DIM_ORDERS).columns:
         backfill_deliveries(load)
-    unsettled = load.read(WAITING_ORDERS)
-    if docs is not None:
-        unsettled = unsettled.unionByName(order_states(docs))
-    before = load.hold(touched_by(load.read(DIM_ORDERS), _touched_keys(load, unsettled, restaurants), ["order_key"]))
+    keys = load.hold(_touched_keys(load, docs, restaurants))
+
+    def touched(table: Table) -> DataFrame:
+        return touched_by(load.read(table), keys, ["order_key"])
 
-    states = unsettled.unionByName(before.selectExpr(*STATE_COLUMNS))
+    before, waited, _ = in_parallel(
+        load.spark,
+        partial(load.hold, touched(DIM_ORDERS)),
+        partial(withdraw, load, WAITING_ORDERS, touched(WAITING_ORDERS)),
+        partial(withdraw, load, REJECTED_ORDERS, touched(REJECTED_ORDERS)),
+    )
+    states = before.selectExpr(*STATE_COLUMNS).union(waited.selectExpr(*STATE_COLUMNS))
+    if docs is not None:
+        states = states.unionByName(order_states(docs))
     if deliveries is not None:
-        deliveries = touched_by(deliveries, states.selectExpr("order_key AS order_id"), ["order_id"])
+        deliveries = touched_by(deliveries, keys.toDF("order_id"), ["order_id"])
     resolved = load.hold(_resolve(load, states, deliveries, restaurants))
     apply_changes(load, DIM_ORDERS, before, dimension_rows(resolved))
     return resolved
 
 
-def _touched_keys(load: Load, unsettled: DataFrame, restaurants: History) -> DataFrame:
-    keys = unsettled.select("order_key")
-    new_deliveries = load.unseen(STG_DELIVERIES)
-    if new_deliveries is not None:
-        keys = keys.union(new_deliveries.select("order_id"))
-    new_versions = load.unseen(DIM_RESTAURANTS.changes)
-    if new_versions is not None:
-        keys = keys.union(rows_to_rebind(load, DIM_ORDERS, restaurants, new_versions).select("order_key"))
-    return keys
+def _touched_keys(load: Load, docs: DataFrame | None, restaurants: History) -> DataFrame:
+    """The orders with a new document or delivery, a revised restaurant, or a parent that has now arrived."""
+    waiting = load.read(WAITING_ORDERS)
+    keys = [waiting.select("order_key").limit(0) if docs is None else docs.select("_id")]
+    if (new_deliveries := load.unseen(STG_DELIVERIES)) is not None:
+        keys.append(new_deliveries.select("order_id"))
+    if (new_versions := load.unseen(DIM_RESTAURANTS.changes)) is not None:
+        keys.append(rows_to_rebind(load, DIM_ORDERS, restaurants, new_versions).select("order_key"))
+    for source_id, dimension, _ in _AWAITED:
+        if load.is_behind(dimension):
+            awaiting = waiting.selectExpr("order_key", f"awaited_{source_id} AS {source_id}")
+            keys.append(having_keys(awaiting, load.read(dimension), [source_id]).select("order_key"))
+    return reduce(DataFrame.union, keys).toDF("order_key").distinct()
 
 
 def _resolve(load: Load, states: DataFrame, deliveries: DataFrame | None, restaurants: History) -> DataFrame:
@@ -204,7 +224,7 @@ def _staged_deliveries(load: Load) -> DataFrame | None:
 
 
 def _waiting(resolved: DataFrame) -> DataFrame:
-    waits = ~is_loadable()
-    if "delivery_state" in resolved.columns:
-        waits |= F.expr("delivery_state = 'unknown_courier'")
-    return resolved.where(waits).selectExpr(*STATE_COLUMNS)
+    if "unknown_courier_id" not in resolved.columns:
+        resolved = resolved.selectExpr("*", "string(NULL) AS unknown_courier_id")
+    waiting = resolved.where(~is_loadable() | F.expr("unknown_courier_id IS NOT NULL"))
+    return waiting.selectExpr(*STATE_COLUMNS, *[f"{missing} AS awaited_{name}" for name, _, missing in _AWAITED])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiffin.operators.history import History
-from tiffin.operators.lookups import having_keys, lacking_keys, lookup, touched_by
+from tiffin.operators.lookups import lookup, touched_by
 from tiffin.operators.merge import change_side, changed_in
 from tiffin.operators.payloads import spread, with_computed, with_payload
 from tiffin.plans.menus import PRODUCTS
@@ -29,7 +29,7 @@ from tiffin.plans.tables import (
 )
 from tiffin.schemas import AMOUNT, PAYMENT, TRANSACTION, TRANSACTION_EVENT
 from tiffin.session import in_parallel
-from tiffin.storage.updates import days_of
+from tiffin.storage.updates import days_of, set_aside, withdraw
 from tiffin.storage.warehouse import Load, Table, Warehouse
 
 # Payload field to fact column.
@@ -57,7 +57,7 @@ PRODUCT_COLUMNS = {
 PENDING_OUTCOMES = ("pending", "other_user")
 REJECTED_OUTCOMES = ("unknown_account", "unknown_user", "unknown_product")
 
-_INPUTS = (DIM_ORDERS.changes, DIM_PRODUCTS.changes, STG_BONUS_USERS.changes, DIM_USERS)
+_INPUTS = (DIM_ORDERS.changes, DIM_PRODUCTS.changes, STG_BONUS_USERS.changes)
 
 
 def parse_transactions(outbox: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def load_sales(warehouse: Warehouse, outbox: DataFrame | Table) -> None:
 
 
 def merge_sales(load: Load, events: DataFrame | None) -> None:
-    """Load new events, retry the lines set aside, and resolve stored lines again where their parents changed.
+    """Load new events, and resolve earlier lines again, stored or set aside, wherever a parent of theirs changed.
 
     Afterwards every payment line is in exactly one of the fact, the pending and the rejected table.
     """
@@ -169,42 +169,51 @@ def merge_sales(load: Load, events: DataFrame | None) -> None:
     lines = bind_products(explode_payments(matched), products).selectExpr(*FACT_COLUMNS, "outcome", "event_value")
     resolved = load.append_accepted(FACT_SALES, lines, F.expr("product_from IS NOT NULL"), FACT_COLUMNS)
 
-    def set_aside(outcomes: tuple[str, ...]) -> DataFrame:
+    def lines_with(outcomes: tuple[str, ...]) -> DataFrame:
         return resolved.where(f"line_no IS NOT NULL AND outcome IN {outcomes}").selectExpr(*LINE_COLUMNS, "outcome")
 
     in_parallel(
         load.spark,
-        partial(load.replace, PENDING_SALES, set_aside(PENDING_OUTCOMES)),
-        partial(load.replace, REJECTED_SALES, set_aside(REJECTED_OUTCOMES)),
-        partial(load.append, INVALID_TRANSACTIONS, invalid_transactions(resolved)),
+        partial(set_aside, load, PENDING_SALES, lines_with(PENDING_OUTCOMES)),
+        partial(set_aside, load, REJECTED_SALES, lines_with(REJECTED_OUTCOMES)),
+        partial(set_aside, load, INVALID_TRANSACTIONS, invalid_transactions(resolved)),
         partial(_note_days, load, resolved.where("product_from IS NOT NULL")),
     )
 
 
 def _lines_to_retry(load: Load, products: History) -> DataFrame:
-    """Withdraw the lines in doubt from the fact, and return them and the lines set aside as transactions."""
-    withdrawn = load.hold(_lines_in_doubt(load, products))
-    days = days_of(FACT_SALES, withdrawn)
-    if days:
-        kept = lacking_keys(load.read(FACT_SALES, days), withdrawn, FACT_SALES.key)
-        in_parallel(load.spark, partial(load.replace, FACT_SALES, kept, days), partial(_note_days, load, withdrawn))
-    retried = [withdrawn, load.read(PENDING_SALES), load.read(REJECTED_SALES)]
+    """Withdraw the lines whose order, product or account changed, and return them as transactions.
+
+    Nothing else can change a line's fate, so lines that wait for good cost a run no more than a scan.
+    """
+    order_changes, product_changes, account_changes = map(load.unseen, _INPUTS)
+
+    def sold() -> DataFrame:
+        doubts = []
+        if order_changes is not None:
+            corrected = change_side(order_changes.where(changed_in(ORDER_COLUMNS)), "old")
+            doubts.append(touched_by(load.read(FACT_SALES, days_of(DIM_ORDERS, corrected)), corrected, ["order_key"]))
+        if product_changes is not None:
+            doubts.append(rows_to_rebind(load, FACT_SALES, products, product_changes))
+        if account_changes is not None and not (reassigned := account_changes.where("change <> 'added'")).isEmpty():
+            doubts.append(touched_by(load.read(FACT_SALES), reassigned, ["bonus_user_id"]))
+        withdrawn = _withdraw_any(load, FACT_SALES, doubts)
+        _note_days(load, withdrawn)
+        return withdrawn
+
+    def waiting(table: Table) -> DataFrame:
+        causes = {"order_key": order_changes, "bonus_user_id": account_changes}
+        if table == REJECTED_SALES:
+            causes["product_id"] = product_changes
+        doubts = [touched_by(load.read(table), rows, [key]) for key, rows in causes.items() if rows is not None]
+        return _withdraw_any(load, table, doubts)
+
+    retried = in_parallel(load.spark, sold, partial(waiting, PENDING_SALES), partial(waiting, REJECTED_SALES))
     return _as_transactions(reduce(DataFrame.union, [lines.selectExpr(*LINE_COLUMNS) for lines in retried]))
 
 
-def _lines_in_doubt(load: Load, products: History) -> DataFrame:
-    """The stored lines whose order was corrected, whose product history was revised or whose account changed hands."""
-    doubts = [load.read(FACT_SALES, days=())]
-    if (changes := load.unseen(DIM_ORDERS.changes)) is not None:
-        corrected = change_side(changes.where(changed_in(ORDER_COLUMNS)), "old")
-        doubts.append(having_keys(load.read(FACT_SALES, days_of(DIM_ORDERS, corrected)), corrected, ["order_key"]))
-    if (changes := load.unseen(DIM_PRODUCTS.changes)) is not None:
-        doubts.append(rows_to_rebind(load, FACT_SALES, products, changes))
-    if (changes := load.unseen(STG_BONUS_USERS.changes)) is not None:
-        reassigned = changes.where("change <> 'added'").selectExpr("id AS bonus_user_id")
-        if not reassigned.isEmpty():
-            doubts.append(having_keys(load.read(FACT_SALES), reassigned, ["bonus_user_id"]))
-    return reduce(DataFrame.union, [lines.selectExpr(*LINE_COLUMNS, "order_ts") for lines in doubts]).distinct()
+def _withdraw_any(load: Load, table: Table, doubts: list[DataFrame]) -> DataFrame:
+    return withdraw(load, table, reduce(DataFrame.union, doubts).distinct()) if doubts else load.read(table, days=())
 
 
 def _note_days(load: Load, lines: DataFrame) -> None:

@@ -27,8 +27,8 @@ def stage_accounts(warehouse: Warehouse, accounts: DataFrame) -> None:
         if warehouse.has(STG_BONUS_USERS):
             owners = load.read(STG_BONUS_USERS).select("id", "order_user_id")
             changes = detect_changes(warehouse.read(STG_BONUS_USERS), owners, ["id"])
-            change = change_kind("added", "removed", "reassigned")
-            load.append_if_any(STG_BONUS_USERS.changes, changes.select("id", change.alias("change")))
+            change = change_kind("added", "removed", "reassigned").alias("change")
+            load.append_if_any(STG_BONUS_USERS.changes, changes.select(F.col("id").alias("bonus_user_id"), change))
 
 
 def stage_log(

@@ -28,8 +28,8 @@ DIM_TIMESTAMPS = Table("dds", "dim_timestamps", ("ts",), dated_by="ts")
 DIM_COURIERS = Table("dds", "dim_couriers", ("courier_id",))
 DIM_ORDERS = Table("dds", "dim_orders", ("order_key",), dated_by="order_ts")
 FACT_SALES = Table("dds", "fact_product_sales", ("event_id", "line_no"), dated_by="order_ts")
-WAITING_ORDERS = Table("dds", "waiting_orders", ("order_key",))
-PENDING_SALES = Table("dds", "pending_sales", ("event_id", "line_no"))
+WAITING_ORDERS = Table("dds", "waiting_orders", ("order_key",), dated_by="update_ts")
+PENDING_SALES = Table("dds", "pending_sales", ("event_id", "line_no"), dated_by="event_ts")
 # The order days on which a run added or withdrew sales, and which therefore have to be settled again.
 TOUCHED_DAYS = Table("dds", "touched_sales_days")
 
@@ -42,8 +42,8 @@ LEDGER = Table(
 )
 
 REJECTED_MENUS = Table("quarantine", "rejected_menus")
-REJECTED_ORDERS = Table("quarantine", "rejected_orders", ("order_key", "reason"))
-REJECTED_SALES = Table("quarantine", "rejected_sales", ("event_id", "line_no"))
+REJECTED_ORDERS = Table("quarantine", "rejected_orders", ("order_key", "reason"), dated_by="update_ts")
+REJECTED_SALES = Table("quarantine", "rejected_sales", ("event_id", "line_no"), dated_by="event_ts")
 INVALID_TRANSACTIONS = Table("quarantine", "invalid_transactions", ("event_id",))
 REJECTED_DUMP_LINES = Table("quarantine", "rejected_dump_lines")
 

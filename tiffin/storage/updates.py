@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.lookups import touched_by
+from tiffin.operators.lookups import lacking_keys, touched_by
 from tiffin.operators.merge import change_side, detect_changes, new_rows
 from tiffin.storage.warehouse import Load, Table, Tables
 
@@ -46,6 +46,20 @@ def upsert(load: Load, table: Table, batch: DataFrame, merge: Callable[[DataFram
     load.replace(table, merge(load.read(table, days), batch), days)
 
 
+def withdraw(load: Load, table: Table, rows: DataFrame) -> DataFrame:
+    """Take some of its ``rows`` out of a dated table and return them."""
+    rows = load.hold(rows)
+    days = days_of(table, rows)
+    if days:
+        load.replace(table, lacking_keys(load.read(table, days), rows, table.key), days)
+    return rows
+
+
+def set_aside(load: Load, table: Table, rows: DataFrame) -> None:
+    """Append rows that are a small part of a large result, in a few files rather than one per task."""
+    load.append(table, rows.hint("rebalance"))
+
+
 def apply_changes(load: Load, table: Table, before: DataFrame, after: DataFrame) -> None:
     """Turn the stored rows ``before`` into ``after``, and record the differences in the table's change log.
 
@@ -56,8 +70,7 @@ def apply_changes(load: Load, table: Table, before: DataFrame, after: DataFrame)
         return
     stale = change_side(changes, "old")
     days = days_of(table, stale)
-    stored = load.read(table, days)
-    kept = stored.join(stale.select(*table.key), list(table.key), "left_anti").select(*stored.columns)
+    kept = lacking_keys(load.read(table, days), stale, table.key)
     load.replace(table, kept.unionByName(change_side(changes, "new")), days)
 
 
