@@ -1,8 +1,14 @@
 """A few file operations on whatever Hadoop file system a path names."""
 
+import json
+from collections.abc import Sequence
+from functools import lru_cache
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_REMEMBERED_SCANS = 64
 
 
 class Files:
@@ -12,11 +18,17 @@ class Files:
         self.root = root.rstrip("/")
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path_type(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._remembered_scan = lru_cache(_REMEMBERED_SCANS)(self._new_scan)
 
     def url(self, relative: str) -> str:
         """The path to hand to Spark's readers and writers."""
         return f"{self.root}/{relative}"
 
+    def scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        """Read Parquet folders that no longer change. Listing many is slow, so recent scans are handed out again."""
+        return self._remembered_scan(schema.json(), tuple(folders))
+
     def paths(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob."""
         return [_relative(match, pattern) for match in self._matches(pattern)]
@@ -45,6 +57,12 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(self.url(relative))
 
+    def _new_scan(self, schema_json: str, folders: tuple[str, ...]) -> DataFrame:
+        schema = StructType.fromJson(json.loads(schema_json))
+        if not folders:
+            return self._spark.createDataFrame([], schema).limit(0)
+        return self._spark.read.schema(schema).parquet(*map(self.url, folders))
+
     def _matches(self, pattern: str):
         return self._system.globStatus(self._path(pattern)) or []
 

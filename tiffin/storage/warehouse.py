@@ -80,7 +80,8 @@ class Tables:
         """The rows in some of the table's folders."""
         if not self.has(table):
             raise LookupError(f"{table.name} has not been loaded into {self.files.root}")
-        return self._scan(StructType.fromJson(self._contents[table.name].schema), folders)
+        schema = StructType.fromJson(self._contents[table.name].schema)
+        return self.files.scan(schema, [folder.path for folder in folders])
 
     def _period(self, day: date) -> date:
         return day.replace(day=1) if self.grain == "month" else day
@@ -89,11 +90,6 @@ class Tables:
         periods = None if days is None else {self._period(day) for day in days}
         return [folder for folder in self.folders(table) if periods is None or folder.period in periods]
 
-    def _scan(self, schema: StructType, folders: Sequence[Folder]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*[self.files.url(folder.path) for folder in folders])
-
 
 class Load(Tables):
     """One run of one job. It sees its own writes; others see none of them until it is published."""
@@ -157,7 +153,7 @@ class Load(Tables):
     def append_if_any(self, table: Table, rows: DataFrame) -> DataFrame | None:
         """Add ``rows`` and return them as stored. If there are none, the table does not count as written."""
         added = self._write(table, rows, self._new_path(table))
-        stored = self._scan(rows.schema, added)
+        stored = self.files.scan(rows.schema, [folder.path for folder in added])
         if not added or (table.dated_by is None and stored.isEmpty()):
             return None
         self._record(table, rows.schema, self.folders(table), added)
