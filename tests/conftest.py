@@ -7,6 +7,9 @@ import pytest
 
 from tests.awkward_sources import awkward_tables
 from tests.support import write_sources
+from tiffin.cli import main
+from tiffin.operators import sieve
+from tiffin.queries.common import TODAY
 from tiffin.session import build_session
 from tiffin.storage.warehouse import Warehouse
 
@@ -45,6 +48,20 @@ def awkward_folder(spark, tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def built(spark, awkward_folder, tmp_path_factory) -> str:
+    """The folder of a warehouse that holds the awkward sources."""
+    root = str(tmp_path_factory.mktemp("built"))
+    main(["refresh", root, "--sources", awkward_folder, "--now", str(TODAY)])
+    return root
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Send every stored table, however small, the way of the large ones."""
+    monkeypatch.setattr(sieve, "LARGE_BYTES_PER_CORE", -1)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

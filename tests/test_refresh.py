@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from tests.awkward_sources import awkward_tables
 from tests.support import at, bag, frame, purchase, write_sources
-from tiffin.cli import main
 from tiffin.plans import tables
 from tiffin.plans.integrity import IntegrityError, check_warehouse
 from tiffin.plans.menus import PRODUCTS, RESTAURANTS, repair_history
 from tiffin.plans.orders import reject_rows
 from tiffin.plans.refresh import refresh_warehouse
+from tiffin.plans.sales import with_product_details
 from tiffin.plans.settlement import refresh_settlement
 from tiffin.plans.staging import stage_deliveries
 from tiffin.plans.views import Views
 from tiffin.queries.star import order_rejects
-from tiffin.reports.sales import price_audit, with_product_details
+from tiffin.reports.sales import price_audit
 from tiffin.session import in_parallel
 from tiffin.sources.tables import Sources
 from tiffin.storage.maintenance import compact
@@ -62,15 +62,10 @@ def assert_equals_one_go(warehouse, sources, today):
     assert bag(placed) == bag(views.payment_lines.select("event_id", "line_no"))
 
 
-@pytest.fixture(scope="module")
-def built(spark, awkward_folder, tmp_path_factory):
-    root = str(tmp_path_factory.mktemp("built"))
-    main(["refresh", root, "--sources", awkward_folder, "--now", str(TODAY)])
-    return root
-
-
-@pytest.mark.parametrize("seed, grain", [(2, "month"), (3, "day")])
-def test_runs_that_split_seconds_equal_one_go(spark, tmp_path, seed, grain):
+@pytest.mark.parametrize("seed, grain, large", [(2, "month", False), (3, "day", True)])
+def test_runs_that_split_seconds_equal_one_go(request, spark, tmp_path, seed, grain, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     rows = awkward_tables(seed)
     for run, cut in enumerate(map(at, ("2024-11-01 00:00:00", "2024-12-10 00:00:00.000001", "2025-01-16"))):
         sources = Sources.in_folder(spark, write_sources(tmp_path / f"sources-{run}", visible(rows, cut)))
@@ -96,6 +91,7 @@ def test_a_refresh_stopped_again_and_again_ends_like_one_that_never_was(spark, t
     assert_equals_one_go(refresh_warehouse(sources, root, TODAY), sources, TODAY)
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_sales_follow_repaired_histories_and_accounts_that_change_hands(spark, tmp_path, awkward_folder):
     rows = awkward_tables(seed=1)
     swapped = [(account, {"u1": "u2", "u2": "u1"}.get(user, user)) for account, user in rows["bonus_users"][:-6]]

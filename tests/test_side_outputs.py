@@ -11,7 +11,6 @@ from tiffin.queries.common import views_of
 from tiffin.queries.reports import sales_star_export
 from tiffin.queries.steps.selections import events_in_writing_order
 from tiffin.reports.loyalty import EVENT_OUTCOMES, PENDING_EVENTS, REJECTED_EVENTS, store_event_outcomes
-from tiffin.reports.sales import bought_together
 from tiffin.sources.tables import Sources
 
 
@@ -55,12 +54,3 @@ def test_advancing_keeps_other_rows_never_goes_back_and_then_finds_nothing_new(s
 def test_sorted_events_come_in_id_order(spark, awkward_folder):
     ids = [row.id for row in events_in_writing_order(spark, awkward_folder).collect()]
     assert ids == sorted(ids)
-
-
-def test_a_basket_of_everything_counts_without_being_paired_up(spark):
-    products = [f"p{number:05}" for number in range(30_000)]
-    lines = [("everything", product) for product in products] + [(product, product) for product in products]
-    lines += [("pair", "p00001"), ("pair", "p00002")]
-    sales = frame(spark, "order_key STRING, product_id STRING", lines)
-    pairs = bought_together(sales.selectExpr("*", "'r' AS restaurant_id", "'CLOSED' AS order_status"))
-    assert bag(pairs) == bag([("r", "p00001", "p00002", 2, 3, 3, 2 * 30_002 / 9)])

@@ -1,0 +1,63 @@
+"""Sifting a stored table must give what a plain join gives, without shuffling or fully reading the table."""
+
+from datetime import date
+from functools import partial
+
+import pytest
+
+from tests.support import bag, plan_of
+from tiffin.operators.lookups import having_keys, lacking_keys
+from tiffin.operators.merge import upsert_latest
+from tiffin.operators.sieve import is_large, sift, touched_by, untouched_by
+from tiffin.session import materialize
+from tiffin.storage.updates import find_rows, upsert
+from tiffin.storage.warehouse import Table
+
+DATED = Table("dds", "dated", ("id",), dated_by="day")
+
+
+@pytest.fixture(scope="module")
+def stored(spark):
+    return materialize(spark.range(200_000).selectExpr("nullif(string(id % 50000), '0') AS key", "id"))
+
+
+@pytest.fixture
+def year(spark):
+    return spark.range(3660).selectExpr("id", "date_add(DATE '2024-01-01', int(id DIV 10)) AS day")
+
+
+@pytest.mark.parametrize("end", [60_000, 1, 0], ids=["many keys", "only a null key", "no rows"])
+def test_sifting_a_large_table_loses_no_row_and_lets_no_other_through(spark, as_if_large, stored, end):
+    batch = spark.range(0, end, 7).selectExpr("nullif(string(id), '0') AS key")
+    assert bag(touched_by(stored, batch, ["key"])) == bag(having_keys(stored, batch, ["key"]))
+    assert bag(untouched_by(stored, batch, ["key"])) == bag(lacking_keys(stored, batch, ["key"]))
+
+
+def test_few_other_rows_pass_and_the_key_range_reaches_the_scan(spark, as_if_large, stored):
+    near, far = sift(stored, spark.range(1000, 101_000, 100), ["id"])
+    assert 1000 <= near.count() < 1010
+    assert "GreaterThanOrEqual(id,1000), LessThanOrEqual(id,100900)" in plan_of(near)
+    for part in (near, far):
+        assert plan_of(part).count("Exchange hashpartitioning") == 1, "only the batch is shuffled"
+
+
+def test_a_small_table_is_not_sifted(spark, stored):
+    assert not is_large(stored)
+    near, far = sift(stored, spark.range(1), ["id"])
+    assert (near.count(), far.count()) == (200_000, 0)
+
+
+def test_only_the_periods_that_hold_a_key_are_read_in_full(spark, as_if_large, warehouse, year):
+    warehouse.store(DATED, year)
+    found = find_rows(warehouse, DATED, spark.range(5, 8000, 3650), ["id"])
+    assert bag(found) == bag([(5, date(2024, 1, 1)), (3655, date(2024, 12, 31))])
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {"period=2024-01-01", "period=2024-12-01"}
+
+
+def test_an_upsert_into_a_large_table_equals_the_plain_merge(spark, as_if_large, warehouse, year):
+    batch = spark.range(0, 4000, 37).selectExpr("id", "DATE '2024-07-01' AS day")
+    keep_latest = partial(upsert_latest, keys=["id"], version=["day"])
+    warehouse.store(DATED, year)
+    with warehouse.load("merge") as load:
+        upsert(load, DATED, batch, keep_latest)
+    assert bag(warehouse.read(DATED)) == bag(keep_latest(year, batch))

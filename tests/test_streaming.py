@@ -20,6 +20,9 @@ from tiffin.streaming.marts import DAILY_TOTALS, keep_ledger, publish_daily_tota
 from tiffin.streaming.matching import keep_sales
 from tiffin.streaming.replay import in_any_order, in_order, replay
 
+# The comparisons with SQL take the way of small tables, so these tests take the other.
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 COPY = Table("stg", "copy")
 ORDERS = "order_key STRING, order_ts TIMESTAMP_NTZ"
 

@@ -11,6 +11,7 @@ from tests.support import bag, frame
 from tiffin.operators.merge import merge_replace
 from tiffin.plans.staging import stage_log
 from tiffin.session import in_parallel
+from tiffin.storage import manifest
 from tiffin.storage.maintenance import compact, superseded_folders
 from tiffin.storage.updates import append_new, apply_changes, logged_changes, reload, upsert
 from tiffin.storage.warehouse import Table, Warehouse
@@ -57,6 +58,15 @@ def test_a_second_writer_is_refused(warehouse, rows):
     assert bag(reopened(warehouse).read(LOG)) == bag([(1, JANUARY)])
 
 
+def test_the_newest_manifest_is_found_across_shelves_and_past_an_unfinished_one(monkeypatch, warehouse):
+    monkeypatch.setattr(manifest, "MANIFESTS_PER_SHELF", 2)
+    for position in range(1, 6):
+        with warehouse.load("count") as load:
+            load.advance(position)
+    warehouse.files.create_text("_manifests/000000003/000000000006.json.draft", "{")
+    assert reopened(warehouse).progress("count").cursor == 5
+
+
 def test_jobs_side_by_side_all_get_published(spark, warehouse, rows):
     tables = [Table("stg", f"table_{number}") for number in range(6)]
     in_parallel(spark, *[partial(warehouse.store, table, rows((1, JANUARY))) for table in tables])

@@ -1,16 +1,19 @@
 """The command line: what a scheduler or a person at a terminal calls."""
 
 import argparse
+import inspect
 import json
+import logging
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from tiffin.plans.extract import LiveSystems, stage_live, stage_sources
 from tiffin.plans.publish import publish_marts
 from tiffin.plans.refresh import control_totals, transform
-from tiffin.plans.tables import all_tables
-from tiffin.queries.catalog import all_queries
+from tiffin.plans.tables import FACT_SALES, all_tables
+from tiffin.queries.catalog import Query, all_queries
+from tiffin.reports.operations import set_aside_summary
 from tiffin.session import build_session
 from tiffin.sources.document_store import DocumentStore
 from tiffin.sources.feed import PagedFeed
@@ -19,10 +22,15 @@ from tiffin.sources.tables import Sources
 from tiffin.storage.maintenance import compact, superseded_folders
 from tiffin.storage.warehouse import GRAINS, Warehouse
 
+# The types of query parameters that can be set on the command line, and how their text is read.
+_PARAMETER_READERS = {date: date.fromisoformat, int: int, str | None: str}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tiffin").setLevel(logging.INFO)
     arguments.run(arguments)
 
 
@@ -44,18 +52,29 @@ def _refresh(arguments: argparse.Namespace) -> None:
         control_totals(warehouse).orderBy("table_name").show(truncate=False)
 
 
+def _status(arguments: argparse.Namespace) -> None:
+    warehouse = _existing(arguments.warehouse)
+    print(f"{'job':24}{'runs':>8}  cursor")
+    for job, progress in sorted(warehouse.manifest.jobs.items()):
+        print(f"{job:24}{progress.runs:8}  {'' if progress.cursor is None else progress.cursor}")
+    if warehouse.has(FACT_SALES):
+        set_aside_summary(warehouse).orderBy("table_name", "reason").show(100, truncate=False)
+
+
 def _publish(arguments: argparse.Namespace) -> None:
-    publish_marts(Warehouse(build_session(), arguments.warehouse), Database(**arguments.connections["finance"]))
+    publish_marts(_existing(arguments.warehouse), Database(**arguments.connections["finance"]))
 
 
 def _compact(arguments: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(), arguments.warehouse)
+    warehouse = _existing(arguments.warehouse)
     compact(warehouse, all_tables())
     print(*superseded_folders(warehouse), sep="\n")
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    result = all_queries()[arguments.name](build_session(), arguments.sources)
+    query = all_queries()[arguments.name]
+    parameters = dict(_parameter(query, setting) for setting in arguments.set)
+    result = query(build_session(), arguments.sources, **parameters)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -66,6 +85,25 @@ def _list(arguments: argparse.Namespace) -> None:
     print("\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in all_queries().items()))
 
 
+def _existing(folder: str) -> Warehouse:
+    warehouse = Warehouse(build_session(), folder)
+    if not warehouse.exists():
+        raise SystemExit(f"there is no warehouse in {folder}")
+    return warehouse
+
+
+def _parameter(query: Query, setting: str) -> tuple[str, object]:
+    optional = list(inspect.signature(query).parameters.values())[2:]
+    types = {one.name: one.annotation for one in optional if one.annotation in _PARAMETER_READERS}
+    name, _, text = setting.partition("=")
+    if name not in types:
+        raise SystemExit(f"{query.__name__} takes {', '.join(types) or 'no parameter'}, not {name}")
+    try:
+        return name, _PARAMETER_READERS[types[name]](text)
+    except ValueError as error:
+        raise SystemExit(f"{name}: {error}") from error
+
+
 def _read_json(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
@@ -86,6 +124,10 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--strict", action="store_true", help="fail if any finished order cannot be loaded")
     refresh.add_argument("--totals", action="store_true", help="print control totals, which reads every table")
 
+    status = commands.add_parser("status", help="show each job's cursor and the rows that wait or are quarantined")
+    status.set_defaults(run=_status)
+    status.add_argument("warehouse")
+
     publish = commands.add_parser("publish", help="copy the changed mart periods to the finance database")
     publish.set_defaults(run=_publish)
     publish.add_argument("warehouse")
@@ -95,10 +137,11 @@ def _parser() -> argparse.ArgumentParser:
     housekeeping.set_defaults(run=_compact)
     housekeeping.add_argument("warehouse")
 
-    query = commands.add_parser("query", help="run one query over a folder of Parquet extracts")
+    query = commands.add_parser("query", help="run one query")
     query.set_defaults(run=_query)
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--sources", required=True)
+    query.add_argument("--sources", required=True, help="folder of extracts or, for reports and models, a warehouse")
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="such as today=2025-02-01")
     query.add_argument("--output", help="new folder for the result; without it the first rows are printed")
 
     commands.add_parser("list", help="list the queries").set_defaults(run=_list)

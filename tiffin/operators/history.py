@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import EARLIEST, whole_second
-from tiffin.operators.lookups import having_keys, lacking_keys, lookup, splittable
+from tiffin.operators.lookups import lacking_keys, lookup, splittable
 from tiffin.operators.merge import latest_per_key
 from tiffin.operators.ordered import with_neighbours, with_slices
+from tiffin.operators.sieve import sift, touched_by
 from tiffin.session import materialize
 
 OPEN_END = "TIMESTAMP_NTZ '2099-12-31'"
@@ -76,7 +77,8 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], tracked: Sequence[str], c
 def versions_in_reach(versions: DataFrame, snapshots: DataFrame, owner: Sequence[str], ts: str) -> DataFrame:
     """The versions that new ``snapshots`` of their owner can alter, with ``since``, the first snapshot's second."""
     since = snapshots.groupBy(*owner).agg(whole_second(f"min({ts})").alias("since"))
-    return lookup(versions, since, owner, "inner").where(f"active_to >= least(since, {OPEN_END})")
+    of_owners = lookup(sift(versions, snapshots, owner).near, since, owner, "inner")
+    return of_owners.where(f"active_to >= least(since, {OPEN_END})")
 
 
 def rewind(in_reach: DataFrame) -> DataFrame:
@@ -130,24 +132,25 @@ class History:
             versions = versions.withColumn("_slot", inner)
         return _in_force(slotted, at, versions, keys, columns).drop("_slot")
 
-    def revisions(self, changes: DataFrame) -> DataFrame:
-        """Per key, the time ``since`` which ``as_of`` may answer differently now that ``changes`` are applied.
 
-        A key that had no version before is left out, because nothing can point to it yet.
-        """
-        version = [*self.keys, "active_from"]
-        moved = changes.where("old IS NULL OR new IS NULL")
-        kept = lacking_keys(having_keys(self.versions.select(*version), moved, self.keys), moved, version)
-        starts = kept.selectExpr(*version, "false AS moved", "true AS existed").union(
-            moved.selectExpr(*version, "true", "new IS NULL")
-        )
-        revised = starts.groupBy(*self.keys).agg(
-            F.expr("min(active_from) FILTER (WHERE moved) AS since"),
-            F.expr("min(active_from) FILTER (WHERE existed) AS first"),
-        )
-        # A key's first version also stands for all the time before it.
-        since = f"IF(since > first, since, {EARLIEST}) AS since"
-        return revised.where("first IS NOT NULL").selectExpr(*self.keys, since)
+def revised_keys(versions: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the time ``since`` which ``History.as_of`` may answer differently now that ``changes`` are applied.
+
+    A key that had no version before is left out, because nothing can point to it yet.
+    """
+    version = [*keys, "active_from"]
+    moved = changes.where("old IS NULL OR new IS NULL")
+    kept = lacking_keys(touched_by(versions, moved, keys).select(*version), moved, version)
+    starts = kept.selectExpr(*version, "false AS moved", "true AS existed").union(
+        moved.selectExpr(*version, "true", "new IS NULL")
+    )
+    revised = starts.groupBy(*keys).agg(
+        F.expr("min(active_from) FILTER (WHERE moved) AS since"),
+        F.expr("min(active_from) FILTER (WHERE existed) AS first"),
+    )
+    # A key's first version also stands for all the time before it.
+    since = f"IF(since > first, since, {EARLIEST}) AS since"
+    return revised.where("first IS NOT NULL").selectExpr(*keys, since)
 
 
 def _in_force(

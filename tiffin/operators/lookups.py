@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _UNLIMITED_PARTITIONS = 1 << 24
-# At most 32 MiB of rows, which keep out 97% of other keys for a batch of ten million.
-_SIEVE_WORDS = 1 << 21
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -29,20 +27,6 @@ def lacking_keys(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataF
     return lookup(rows, others.select(*on).distinct(), on, "left_anti").selectExpr(*rows.columns)
 
 
-def touched_by(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """``having_keys`` for a stored table that is far larger than the batch and must not be shuffled for it.
-
-    The batch's keys set bits in a Bloom filter of bounded size. That is broadcast and sifts the table
-    as it is scanned, so only the few rows that pass reach the exact join.
-    """
-    digest = f"xxhash64({', '.join(on)})"
-    word = f"{digest} & {_SIEVE_WORDS - 1} AS _word"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {start}) & 63))" for start in (32, 40, 48))
-    sieve = batch.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    sifted = stored.selectExpr("*", word).join(F.broadcast(sieve), "_word").where(f"({bits}) & ~_bits = 0")
-    return having_keys(sifted.drop("_word", "_bits"), batch, on)
-
-
 def splittable(dimension: DataFrame) -> DataFrame:
     """Make ``dimension`` a join partner against which Spark can split a hot key.
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, IntegralType, StringType, StructType
 
 from tiffin.functions.json_values import conform, json_value
-from tiffin.session import prepare
+from tiffin.session import bytes_per_core, prepare
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 # A key spelled with escapes would slip past the patterns of ``_misreadings``.
 _ESCAPED_LETTER = r"\\u00[2-7]"
+_SPREAD_BYTES_PER_CORE = 16 << 20
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -48,12 +49,13 @@ def with_payload(rows: DataFrame, column: str, schema: StructType, name: str) ->
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share out a scan with fewer partitions than there are cores, so that all of them parse.
+    """Share out a scan of a few small files, so that all cores parse.
 
-    JSON compresses so well that a file of a few megabytes is seconds of work. A larger scan is left alone.
+    JSON compresses so well that one row group, which no two tasks can share, may be minutes of work.
+    A larger scan has enough of them and is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+    if scan.isStreaming or bytes_per_core(scan) > _SPREAD_BYTES_PER_CORE or len(scan.inputFiles()) >= cores:
         return scan
     return scan.repartition(cores, key)
 

@@ -1,0 +1,66 @@
+"""Finding a batch's keys in a stored table that is far larger, without shuffling that table.
+
+The batch's keys set bits in a Bloom filter of bounded size. That is broadcast and sifts the table as
+it is scanned, so only the few rows that pass take part in any join or aggregate that follows.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tiffin.operators.increments import position_literal
+from tiffin.operators.lookups import having_keys, lacking_keys
+from tiffin.session import bytes_per_core
+
+# Below this, shuffling the table is quicker than building a sieve.
+LARGE_BYTES_PER_CORE = 8 << 20
+# At most 32 MiB of rows, which keep out 97% of other keys for a batch of ten million.
+_SIEVE_WORDS = 1 << 21
+
+
+class Sifted(NamedTuple):
+    """A table in two parts: the rows that may share a key with a batch, and those that surely do not.
+
+    All rows of one key are in the same part.
+    """
+
+    near: DataFrame
+    far: DataFrame
+
+
+def is_large(stored: DataFrame) -> bool:
+    """Whether a stored table is worth sifting."""
+    return bytes_per_core(stored) > LARGE_BYTES_PER_CORE
+
+
+def sift(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> Sifted:
+    """Split ``stored`` by the keys of ``batch``, which must have the same types. A small table is near as a whole.
+
+    The range of the batch's keys is pushed down to the scan of the near rows. Where keys grow with
+    time, as document ids and log positions tend to, Parquet then skips the older row groups unread.
+    """
+    if not is_large(stored):
+        return Sifted(stored, stored.limit(0))
+    key_range = batch.agg(F.min(on[0]), F.max(on[0])).first()
+    in_range = F.col(on[0]).between(*map(position_literal, key_range))
+
+    digest = f"xxhash64({', '.join(on)})"
+    word = f"{digest} & {_SIEVE_WORDS - 1} AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {start}) & 63))" for start in (32, 40, 48))
+    sieve = batch.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    tested = stored.selectExpr("*", word).join(F.broadcast(sieve), "_word", "left")
+    passes = in_range & F.expr(f"({bits}) & ~_bits = 0")
+    return Sifted(*[tested.where(part).select(*stored.columns) for part in (passes, ~passes.eqNullSafe(True))])
+
+
+def touched_by(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in ``batch``."""
+    return having_keys(sift(stored, batch, on).near, batch, on)
+
+
+def untouched_by(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is null or occurs nowhere in ``batch``."""
+    near, far = sift(stored, batch, on)
+    return lacking_keys(near, batch, on).union(far)

@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.keys import key_text
 from tiffin.operators.history import overlapping_versions
 from tiffin.plans import tables
 from tiffin.storage.warehouse import Load, Table, Warehouse
@@ -48,38 +47,46 @@ def check_warehouse(warehouse: Warehouse) -> None:
     """Raise if a key is repeated or null, or a foreign key finds no row.
 
     Only the tables and periods written since the last passed check are examined, all in one Spark job.
+    Every rule has the same form: each value that is mentioned must have exactly one holder.
     """
     with warehouse.load("integrity_check") as load:
-        written = {table: _periods_written(load, table) for table in KEYED_TABLES if load.is_behind(table)}
-        findings = [_key_findings(load.read(table, days), table) for table, days in written.items()]
-        if not findings:
+        rules = _rules(load)
+        if not rules:
             return
-        for child, column, parent in FOREIGN_KEYS:
-            if child in written:
-                # A dated parent shares its child's date, so the same periods hold it.
-                parents = load.read(parent, written[child] if parent.dated_by else None)
-                findings += _link_findings(load.read(child, written[child]), f"{child.name}.{column}", column, parents)
-        balances = reduce(DataFrame.union, findings).groupBy("rule", "value").agg(
+        numbered = [mentions.withColumn("rule_no", F.lit(number)) for number, mentions in enumerate(rules.values())]
+        values = reduce(DataFrame.union, numbered).groupBy("rule_no", "high", "low").agg(
             F.sum("holders").alias("holders"), F.count("*").alias("rows")
         )
-        broken = balances.where((F.col("holders") != 1) | F.col("value").isNull()).groupBy("rule").agg(F.sum("rows"))
-        failures = [f"{rule}: {rows} rows" for rule, rows in broken.collect()]
+        broken = values.where("holders <> 1 OR high IS NULL").groupBy("rule_no").agg(F.sum("rows"))
+        failures = [f"{list(rules)[number]}: {rows} rows" for number, rows in broken.collect()]
         if failures:
             raise IntegrityError("; ".join(sorted(failures)))
 
 
+def _rules(load: Load) -> dict[str, DataFrame]:
+    """The mentions of each rule that new rows could break, under the message for when they do."""
+    written = {table: _periods_written(load, table) for table in KEYED_TABLES if load.is_behind(table)}
+    rules = {
+        f"{table.name} has a repeated or null key": _mentions(load.read(table, days), table.key, holders=1)
+        for table, days in written.items()
+    }
+    for child, column, parent in FOREIGN_KEYS:
+        if child in written:
+            links = _mentions(load.read(child, written[child]).dropna(subset=column), [column], holders=0)
+            # A dated parent shares its child's date, so the same periods hold it.
+            ids = _mentions(load.read(parent, written[child] if parent.dated_by else None), ["id"], holders=1)
+            rules[f"{child.name}.{column} does not resolve"] = links.union(ids)
+    return rules
+
+
 def _periods_written(load: Load, table: Table) -> set | None:
     periods = {folder.period for folder in load.catch_up(table)}
     return periods if table.dated_by else None
 
 
-def _key_findings(rows: DataFrame, table: Table) -> DataFrame:
-    """Every rule has the same form: each value that is mentioned must have exactly one holder."""
-    rule = F.lit(f"{table.name} has a repeated or null key")
-    return rows.select(rule.alias("rule"), key_text(*table.key).alias("value"), F.lit(1).alias("holders"))
-
-
-def _link_findings(children: DataFrame, name: str, column: str, parents: DataFrame) -> list[DataFrame]:
-    rule = f"'{name} does not resolve' AS rule"
-    mentions = children.where(f"{column} IS NOT NULL").selectExpr(rule, f"{column} AS value", "0 AS holders")
-    return [mentions, parents.selectExpr(rule, "id AS value", "1 AS holders")]
+def _mentions(rows: DataFrame, key: Sequence[str], holders: int) -> DataFrame:
+    """Each row's key as the halves of a 128-bit hash, far cheaper to group than text. ``high`` is null if a part is."""
+    parts, has_null = ", ".join(key), " OR ".join(f"{name} IS NULL" for name in key)
+    return rows.selectExpr(
+        f"IF({has_null}, NULL, xxhash64(1, {parts})) AS high", f"xxhash64(2, {parts}) AS low", f"{holders} AS holders"
+    )

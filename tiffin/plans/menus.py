@@ -50,6 +50,14 @@ def menu_entries(menus: DataFrame) -> DataFrame:
     return latest_per_key(entries.where("product_id IS NOT NULL"), keys, ["position"]).drop("position")
 
 
+def known_products(docs: DataFrame) -> DataFrame:
+    """The products that have any version, which takes far less work to find than the versions themselves."""
+    menus = menu_snapshots(docs).selectExpr("restaurant_id", "update_ts", "menu._id AS product_ids")
+    dated = menus.withColumn("active_from", whole_second("update_ts"))
+    counted = latest_per_key(dated, [*RESTAURANT, "active_from"], ["update_ts"])
+    return counted.selectExpr("restaurant_id", "explode(product_ids) AS product_id").dropna().distinct()
+
+
 def menu_rejects(docs: DataFrame) -> DataFrame:
     """Documents without a menu and menu entries without an id."""
     flawed = docs.where("menu IS NULL OR exists(menu._id, id -> id IS NULL)")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tiffin.functions.keys import surrogate_key
 from tiffin.functions.times import whole_second
 from tiffin.operators.history import History
-from tiffin.operators.lookups import having_keys, lookup, touched_by
+from tiffin.operators.lookups import having_keys, lookup
 from tiffin.operators.merge import latest_per_key
+from tiffin.operators.sieve import sift
 from tiffin.plans.integrity import IntegrityError
 from tiffin.plans.menus import RESTAURANTS
 from tiffin.plans.revisions import rows_to_rebind
@@ -24,7 +25,7 @@ from tiffin.plans.tables import (
 )
 from tiffin.schemas import CLOSED, FINAL_STATUSES
 from tiffin.session import in_parallel
-from tiffin.storage.updates import apply_changes, set_aside, withdraw
+from tiffin.storage.updates import apply_changes, find_rows, set_aside, withdraw
 from tiffin.storage.warehouse import Load, Table, Warehouse
 
 STATE_COLUMNS = ("order_key", "update_ts", "order_status", "order_ts", "user_id", "restaurant_id")
@@ -146,11 +147,11 @@ def merge_orders(load: Load, docs: DataFrame | None, strict: bool = False) -> No
     Orders that are unfinished, rejected or brought by an unknown courier wait until a new version or
     the missing parent arrives. A warehouse without staged deliveries gets a dimension without their columns.
     """
-    restaurants = RESTAURANTS.stored(load)
     if load.has(DIM_ORDERS):
-        resolved = _update_stored(load, docs, restaurants)
+        resolved = _update_stored(load, docs)
     else:
-        resolved = _resolve(load, order_states(docs), _staged_deliveries(load), restaurants)
+        deliveries = load.read(STG_DELIVERIES) if load.has(STG_DELIVERIES) else None
+        resolved = _resolve(load, order_states(docs), deliveries, load.read(DIM_USERS))
         resolved = load.append_accepted(DIM_ORDERS, resolved, is_loadable(), dimension_rows(resolved).columns)
     for table in _INPUTS:
         load.catch_up(table)
@@ -172,55 +173,51 @@ def backfill_deliveries(load: Load) -> None:
     )
 
 
-def _update_stored(load: Load, docs: DataFrame | None, restaurants: History) -> DataFrame:
-    deliveries = _staged_deliveries(load)
-    if deliveries is not None and "courier_id" not in load.read(DIM_ORDERS).columns:
+def _update_stored(load: Load, docs: DataFrame | None) -> DataFrame:
+    if load.has(STG_DELIVERIES) and "courier_id" not in load.read(DIM_ORDERS).columns:
         backfill_deliveries(load)
-    keys = load.hold(_touched_keys(load, docs, restaurants))
+    keys = load.hold(_touched_keys(load, docs))
 
-    def touched(table: Table) -> DataFrame:
-        return touched_by(load.read(table), keys, ["order_key"])
+    def touched(table: Table, key: str = "order_key") -> DataFrame:
+        return find_rows(load, table, keys.toDF(key), [key])
 
-    before, waited, _ = in_parallel(
+    before, waited, _, deliveries = in_parallel(
         load.spark,
-        partial(load.hold, touched(DIM_ORDERS)),
-        partial(withdraw, load, WAITING_ORDERS, touched(WAITING_ORDERS)),
-        partial(withdraw, load, REJECTED_ORDERS, touched(REJECTED_ORDERS)),
+        lambda: load.hold(touched(DIM_ORDERS)),
+        lambda: withdraw(load, WAITING_ORDERS, touched(WAITING_ORDERS)),
+        lambda: withdraw(load, REJECTED_ORDERS, touched(REJECTED_ORDERS)),
+        lambda: touched(STG_DELIVERIES, "order_id") if load.has(STG_DELIVERIES) else None,
     )
     states = before.selectExpr(*STATE_COLUMNS).union(waited.selectExpr(*STATE_COLUMNS))
     if docs is not None:
         states = states.unionByName(order_states(docs))
-    if deliveries is not None:
-        deliveries = touched_by(deliveries, keys.toDF("order_id"), ["order_id"])
-    resolved = load.hold(_resolve(load, states, deliveries, restaurants))
+    users = sift(load.read(DIM_USERS), states, ["user_id"]).near
+    resolved = load.hold(_resolve(load, states, deliveries, users))
     apply_changes(load, DIM_ORDERS, before, dimension_rows(resolved))
     return resolved
 
 
-def _touched_keys(load: Load, docs: DataFrame | None, restaurants: History) -> DataFrame:
+def _touched_keys(load: Load, docs: DataFrame | None) -> DataFrame:
     """The orders with a new document or delivery, a revised restaurant, or a parent that has now arrived."""
     waiting = load.read(WAITING_ORDERS)
     keys = [waiting.select("order_key").limit(0) if docs is None else docs.select("_id")]
     if (new_deliveries := load.unseen(STG_DELIVERIES)) is not None:
         keys.append(new_deliveries.select("order_id"))
     if (new_versions := load.unseen(DIM_RESTAURANTS.changes)) is not None:
-        keys.append(rows_to_rebind(load, DIM_ORDERS, restaurants, new_versions).select("order_key"))
+        keys.append(rows_to_rebind(load, DIM_ORDERS, RESTAURANTS, new_versions).select("order_key"))
     for source_id, dimension, _ in _AWAITED:
         if load.is_behind(dimension):
             awaiting = waiting.selectExpr("order_key", f"awaited_{source_id} AS {source_id}")
-            keys.append(having_keys(awaiting, load.read(dimension), [source_id]).select("order_key"))
+            parents = sift(load.read(dimension), awaiting, [source_id]).near
+            keys.append(having_keys(awaiting, parents, [source_id]).select("order_key"))
     return reduce(DataFrame.union, keys).toDF("order_key").distinct()
 
 
-def _resolve(load: Load, states: DataFrame, deliveries: DataFrame | None, restaurants: History) -> DataFrame:
+def _resolve(load: Load, states: DataFrame, deliveries: DataFrame | None, users: DataFrame) -> DataFrame:
     orders = latest_states(states)
     if deliveries is not None:
         orders = with_delivery(orders, deliveries, load.read(DIM_COURIERS))
-    return with_parents(orders, load.read(DIM_USERS), restaurants)
-
-
-def _staged_deliveries(load: Load) -> DataFrame | None:
-    return load.read(STG_DELIVERIES) if load.has(STG_DELIVERIES) else None
+    return with_parents(orders, users, RESTAURANTS.stored(load))
 
 
 def _waiting(resolved: DataFrame) -> DataFrame:

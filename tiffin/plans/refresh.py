@@ -68,29 +68,36 @@ def refresh_warehouse(
 
 
 def transform(warehouse: Warehouse, today: date, tariff: Tariff = STANDARD_TARIFF, strict: bool = False) -> None:
-    """Carry what is new in staging through the dimensions and the fact to the marts."""
-    spark = warehouse.spark
-    in_parallel(
-        spark,
-        partial(load_users, warehouse, tables.USER_VERSIONS),
-        partial(load_restaurants, warehouse, tables.RESTAURANT_VERSIONS),
-        partial(load_couriers, warehouse, tables.COURIER_POLLS),
-    )
-    in_parallel(
-        spark,
-        partial(load_orders, warehouse, tables.ORDER_VERSIONS, strict),
-        partial(load_products, warehouse, tables.RESTAURANT_VERSIONS),
-        partial(load_calendar, warehouse, tables.ORDER_VERSIONS),
-        partial(staging.stage_documents, warehouse, tables.STG_USERS, tables.USER_VERSIONS),
-        partial(staging.stage_documents, warehouse, tables.STG_RESTAURANTS, tables.RESTAURANT_VERSIONS),
-        partial(staging.stage_documents, warehouse, tables.STG_ORDERS, tables.ORDER_VERSIONS),
-        partial(staging.stage_courier_roster, warehouse, tables.COURIER_POLLS),
-    )
-    load_sales(warehouse, tables.STG_BONUS_EVENTS)
-    check_warehouse(warehouse)
-    in_parallel(
-        spark, partial(refresh_settlement, warehouse, today, tariff), partial(refresh_ledger, warehouse, today, tariff)
-    )
+    """Carry what is new in staging through the dimensions and the fact to the marts.
+
+    Each job waits only for those whose tables it reads. No mart is touched unless the star passes its check.
+    """
+    side_by_side = partial(in_parallel, warehouse.spark)
+
+    def orders() -> None:
+        side_by_side(
+            partial(load_users, warehouse, tables.USER_VERSIONS),
+            partial(load_restaurants, warehouse, tables.RESTAURANT_VERSIONS),
+            partial(load_couriers, warehouse, tables.COURIER_POLLS),
+        )
+        load_orders(warehouse, tables.ORDER_VERSIONS, strict)
+
+    def fact() -> None:
+        side_by_side(orders, partial(load_products, warehouse, tables.RESTAURANT_VERSIONS))
+        load_sales(warehouse, tables.STG_BONUS_EVENTS)
+
+    def marts() -> None:
+        side_by_side(fact, partial(load_calendar, warehouse, tables.ORDER_VERSIONS))
+        check_warehouse(warehouse)
+        side_by_side(*[partial(job, warehouse, today, tariff) for job in (refresh_settlement, refresh_ledger)])
+
+    def latest_documents() -> None:
+        staging.stage_documents(warehouse, tables.STG_USERS, tables.USER_VERSIONS)
+        staging.stage_documents(warehouse, tables.STG_RESTAURANTS, tables.RESTAURANT_VERSIONS)
+        staging.stage_documents(warehouse, tables.STG_ORDERS, tables.ORDER_VERSIONS)
+        staging.stage_courier_roster(warehouse, tables.COURIER_POLLS)
+
+    side_by_side(marts, latest_documents)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

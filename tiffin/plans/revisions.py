@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.history import History
+from tiffin.operators.history import revised_keys
 from tiffin.operators.lookups import lookup
+from tiffin.operators.sieve import sift
+from tiffin.plans.menus import VersionedDimension
 from tiffin.storage.warehouse import Load, Table
 
 
-def rows_to_rebind(load: Load, table: Table, history: History, changes: DataFrame) -> DataFrame:
+def rows_to_rebind(load: Load, table: Table, dimension: VersionedDimension, changes: DataFrame) -> DataFrame:
     """The rows of a table dated by ``order_ts`` that lie at or after a revision of their key.
 
     New versions normally start after all stored orders, and then no stored period is even opened.
     """
-    revisions = load.hold(history.revisions(changes))
+    revisions = load.hold(revised_keys(load.read(dimension.table), changes, dimension.keys))
     earliest = revisions.agg(F.min(F.col("since").cast("date"))).first()[0]
-    stored = load.read(table, [] if earliest is None else load.periods(table, earliest))
-    return lookup(stored, revisions, history.keys, "inner").where("order_ts >= since").selectExpr(*stored.columns)
+    if earliest is None:
+        return load.read(table, days=())
+    stored = sift(load.read(table, load.periods(table, earliest)), revisions, dimension.keys).near
+    return lookup(stored, revisions, dimension.keys, "inner").where("order_ts >= since").selectExpr(*stored.columns)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiffin.operators.history import History
-from tiffin.operators.lookups import lookup, touched_by
+from tiffin.operators.lookups import lookup
 from tiffin.operators.merge import change_side, changed_in
 from tiffin.operators.payloads import spread, with_computed, with_payload
-from tiffin.plans.menus import PRODUCTS
+from tiffin.operators.sieve import sift, touched_by
+from tiffin.plans.menus import PRODUCT, PRODUCTS
 from tiffin.plans.revisions import rows_to_rebind
 from tiffin.plans.tables import (
     DIM_ORDERS,
@@ -29,7 +30,7 @@ from tiffin.plans.tables import (
 )
 from tiffin.schemas import AMOUNT, PAYMENT, TRANSACTION, TRANSACTION_EVENT
 from tiffin.session import in_parallel
-from tiffin.storage.updates import days_of, set_aside, withdraw
+from tiffin.storage.updates import days_of, find_rows, set_aside, withdraw
 from tiffin.storage.warehouse import Load, Table, Warehouse
 
 # Payload field to fact column.
@@ -120,7 +121,7 @@ def match_orders(transactions: DataFrame, accounts: DataFrame, users: DataFrame,
 
     Otherwise they are null and ``outcome`` says why.
     """
-    details = orders.selectExpr("order_key", *ORDER_COLUMNS, "id AS order_sk", "update_ts AS order_update_ts")
+    details = _order_details(orders)
     owned = lookup(transactions, account_owners(accounts, users), ["bonus_user_id"])
     return lookup(owned, details, ["order_key"]).selectExpr(
         *transactions.columns,
@@ -133,12 +134,25 @@ def match_orders(transactions: DataFrame, accounts: DataFrame, users: DataFrame,
     )
 
 
+def only_matched(transactions: DataFrame, accounts: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows of ``match_orders`` that find their order. A filter on the order's columns runs before the join."""
+    owners = accounts.selectExpr("id AS bonus_user_id", "order_user_id AS user_id")
+    owned = lookup(transactions, owners, ["bonus_user_id"], "inner")
+    return lookup(owned, _order_details(orders), ["order_key", "user_id"], "inner")
+
+
 def bind_products(lines: DataFrame, products: History) -> DataFrame:
     """Add the product version of the order's time to matched lines, and complete each line's ``outcome``."""
     outcome = F.expr("coalesce(outcome, IF(line_no IS NOT NULL AND product_from IS NULL, 'unknown_product', 'loaded'))")
     return products.as_of(lines, "order_ts", PRODUCT_COLUMNS).withColumn("outcome", outcome)
 
 
+def with_product_details(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the name, price and end of its product version to each row of the stored fact."""
+    details = products.select(*[F.col(name).alias(alias) for name, alias in PRODUCT_COLUMNS.items()])
+    return lookup(fact, details.drop("product_from"), ["product_sk"])
+
+
 def load_sales(warehouse: Warehouse, outbox: DataFrame | Table) -> None:
     """Bring the fact up to date. The cursor follows event ids, because event times do not arrive in order."""
     with warehouse.load(FACT_SALES.name) as load:
@@ -152,20 +166,20 @@ def merge_sales(load: Load, events: DataFrame | None) -> None:
 
     Afterwards every payment line is in exactly one of the fact, the pending and the rejected table.
     """
-    products = PRODUCTS.stored(load)
-    orders = load.read(DIM_ORDERS)
     if load.has(FACT_SALES):
-        parts = [partial(_lines_to_retry, load, products)]
+        parts = [partial(_lines_to_retry, load)]
         if events is not None:
             parts.append(lambda: load.hold(parse_transactions(events)))
         transactions = reduce(DataFrame.unionByName, in_parallel(load.spark, *parts))
-        orders = touched_by(orders, transactions, ["order_key"])
+        accounts, users, orders, versions = _parents_near(load, transactions)
     else:
         transactions = parse_transactions(events)
+        accounts, users, orders, versions = map(load.read, (STG_BONUS_USERS, DIM_USERS, DIM_ORDERS, DIM_PRODUCTS))
     for table in _INPUTS:
         load.catch_up(table)
 
-    matched = match_orders(transactions, load.read(STG_BONUS_USERS), load.read(DIM_USERS), orders)
+    matched = match_orders(transactions, accounts, users, orders)
+    products = History.measured(versions, PRODUCT)
     lines = bind_products(explode_payments(matched), products).selectExpr(*FACT_COLUMNS, "outcome", "event_value")
     resolved = load.append_accepted(FACT_SALES, lines, F.expr("product_from IS NOT NULL"), FACT_COLUMNS)
 
@@ -181,7 +195,20 @@ def merge_sales(load: Load, events: DataFrame | None) -> None:
     )
 
 
-def _lines_to_retry(load: Load, products: History) -> DataFrame:
+def _parents_near(load: Load, transactions: DataFrame) -> list[DataFrame]:
+    """Accounts, customers, orders and product versions, each cut down to about those that an increment refers to."""
+    accounts = sift(load.read(STG_BONUS_USERS), transactions.selectExpr("bonus_user_id AS id"), ["id"]).near
+    product_ids = transactions.selectExpr("explode(payments.product_id) AS product_id")
+    others = in_parallel(
+        load.spark,
+        lambda: sift(load.read(DIM_USERS), accounts.selectExpr("order_user_id AS user_id"), ["user_id"]).near,
+        lambda: find_rows(load, DIM_ORDERS, transactions, ["order_key"]),
+        lambda: sift(load.read(DIM_PRODUCTS), product_ids, ["product_id"]).near,
+    )
+    return [accounts, *others]
+
+
+def _lines_to_retry(load: Load) -> DataFrame:
     """Withdraw the lines whose order, product or account changed, and return them as transactions.
 
     Nothing else can change a line's fate, so lines that wait for good cost a run no more than a scan.
@@ -194,9 +221,9 @@ def _lines_to_retry(load: Load, products: History) -> DataFrame:
             corrected = change_side(order_changes.where(changed_in(ORDER_COLUMNS)), "old")
             doubts.append(touched_by(load.read(FACT_SALES, days_of(DIM_ORDERS, corrected)), corrected, ["order_key"]))
         if product_changes is not None:
-            doubts.append(rows_to_rebind(load, FACT_SALES, products, product_changes))
+            doubts.append(rows_to_rebind(load, FACT_SALES, PRODUCTS, product_changes))
         if account_changes is not None and not (reassigned := account_changes.where("change <> 'added'")).isEmpty():
-            doubts.append(touched_by(load.read(FACT_SALES), reassigned, ["bonus_user_id"]))
+            doubts.append(find_rows(load, FACT_SALES, reassigned, ["bonus_user_id"]))
         withdrawn = _withdraw_any(load, FACT_SALES, doubts)
         _note_days(load, withdrawn)
         return withdrawn
@@ -205,13 +232,17 @@ def _lines_to_retry(load: Load, products: History) -> DataFrame:
         causes = {"order_key": order_changes, "bonus_user_id": account_changes}
         if table == REJECTED_SALES:
             causes["product_id"] = product_changes
-        doubts = [touched_by(load.read(table), rows, [key]) for key, rows in causes.items() if rows is not None]
+        doubts = [find_rows(load, table, rows, [key]) for key, rows in causes.items() if rows is not None]
         return _withdraw_any(load, table, doubts)
 
     retried = in_parallel(load.spark, sold, partial(waiting, PENDING_SALES), partial(waiting, REJECTED_SALES))
     return _as_transactions(reduce(DataFrame.union, [lines.selectExpr(*LINE_COLUMNS) for lines in retried]))
 
 
+def _order_details(orders: DataFrame) -> DataFrame:
+    return orders.selectExpr("order_key", *ORDER_COLUMNS, "id AS order_sk", "update_ts AS order_update_ts")
+
+
 def _withdraw_any(load: Load, table: Table, doubts: list[DataFrame]) -> DataFrame:
     return withdraw(load, table, reduce(DataFrame.union, doubts).distinct()) if doubts else load.read(table, days=())
 

@@ -21,6 +21,18 @@ RESTAURANT_VERSIONS = Table("stg", "restaurant_versions")
 ORDER_VERSIONS = Table("stg", "order_versions")
 COURIER_POLLS = Table("stg", "courier_polls")
 
+# Each source, and the table that holds all rows received from it.
+STAGED_SOURCES = {
+    "bonus_ranks": STG_BONUS_RANKS,
+    "bonus_users": STG_BONUS_USERS,
+    "bonus_outbox": STG_BONUS_EVENTS,
+    "user_docs": USER_VERSIONS,
+    "restaurant_docs": RESTAURANT_VERSIONS,
+    "order_docs": ORDER_VERSIONS,
+    "couriers": COURIER_POLLS,
+    "deliveries": STG_DELIVERIES,
+}
+
 DIM_USERS = Table("dds", "dim_users", ("user_id",))
 DIM_RESTAURANTS = Table("dds", "dim_restaurants", ("restaurant_id", "active_from"))
 DIM_PRODUCTS = Table("dds", "dim_products", ("restaurant_id", "product_id", "active_from"))

@@ -1,17 +1,21 @@
-"""The warehouse's tables as lazy views over the sources, for one-off questions that need nothing stored."""
+"""What reports read: the star as lazy views, computed from the sources or read from a loaded warehouse."""
 
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tiffin.functions.times import day
 from tiffin.operators.history import History, is_crowded
-from tiffin.plans import orders, sales
+from tiffin.operators.lookups import having_keys
+from tiffin.plans import orders, sales, tables
 from tiffin.plans.dimensions import courier_rows, user_rows
 from tiffin.plans.ledger import ledger_rows
-from tiffin.plans.menus import PRODUCTS, RESTAURANTS
+from tiffin.plans.menus import PRODUCT, PRODUCTS, RESTAURANTS, known_products
 from tiffin.plans.settlement import settle
 from tiffin.sources.tables import Sources
+from tiffin.storage.warehouse import Warehouse
 
 
 class Views:
@@ -84,12 +88,19 @@ class Views:
     @cached_property
     def matched_lines(self) -> DataFrame:
         """The payment lines that have found their order."""
-        return sales.explode_payments(self.matched_transactions.where("order_ts IS NOT NULL AND size(payments) > 0"))
+        paid = self.transactions.where("size(payments) > 0")
+        return sales.explode_payments(sales.only_matched(paid, self.sources["bonus_users"], self.orders))
+
+    @cached_property
+    def sold_lines(self) -> DataFrame:
+        """The rows of the sales fact, for questions that do not ask which version of a product was sold."""
+        return having_keys(self.matched_lines, known_products(self.sources["restaurant_docs"]), PRODUCT)
 
     @cached_property
     def sales(self) -> DataFrame:
         """The sales fact, with the name, price and end of each line's product version."""
-        return sales.bind_products(self.matched_lines, self.products).where("product_from IS NOT NULL")
+        bound = self.products.as_of(self.matched_lines, "order_ts", sales.PRODUCT_COLUMNS)
+        return bound.where("product_from IS NOT NULL")
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -98,8 +109,60 @@ class Views:
 
     def settlement(self, today: date) -> DataFrame:
         """The restaurant settlement of the days before ``today``."""
-        return settle(self.sales, self.restaurants.versions, today)
+        return settle(self.sold_lines, self.restaurants.versions, today)
 
     @cached_property
     def _crowded(self) -> bool:
         return is_crowded(self.sources["restaurant_docs"], ["_id"])
+
+
+class StoredViews(Views):
+    """The same views over a refreshed warehouse. Its staging tables are the sources, and nothing is resolved again."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(Sources(warehouse.spark, self._staged))
+        self.warehouse = warehouse
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return self.warehouse.read(tables.DIM_USERS)
+
+    @cached_property
+    def couriers(self) -> DataFrame:
+        return self.warehouse.read(tables.DIM_COURIERS)
+
+    @cached_property
+    def restaurants(self) -> History:
+        return RESTAURANTS.stored(self.warehouse)
+
+    @cached_property
+    def products(self) -> History:
+        return PRODUCTS.stored(self.warehouse)
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self.delivered_orders.drop("courier_sk", *orders.DELIVERY_COLUMNS)
+
+    @cached_property
+    def delivered_orders(self) -> DataFrame:
+        return self.warehouse.read(tables.DIM_ORDERS)
+
+    @cached_property
+    def sold_lines(self) -> DataFrame:
+        return self.warehouse.read(tables.FACT_SALES)
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        return sales.with_product_details(self.sold_lines, self.warehouse.read(tables.DIM_PRODUCTS))
+
+    def settlement(self, today: date) -> DataFrame:
+        """The stored mart if that reaches up to ``today``, else a fresh total of the stored fact."""
+        settled_until = self.warehouse.progress(tables.SETTLEMENT.name).cursor
+        if settled_until is None or settled_until.date() < today:
+            return super().settlement(today)
+        return self.warehouse.read(tables.SETTLEMENT).where(F.col("settlement_date") < day(today))
+
+    def _staged(self, source: str) -> DataFrame:
+        if source not in tables.STAGED_SOURCES:
+            raise LookupError(f"a warehouse keeps no copy of {source}; read it from a folder of extracts")
+        return self.warehouse.read(tables.STAGED_SOURCES[source]).drop("load_run")

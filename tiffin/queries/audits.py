@@ -1,29 +1,30 @@
 """Audits of the sources and reconciliations of the marts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.functions.times import day
 from tiffin.plans.ledger import first_open_month, ledger_month
 from tiffin.plans.sales import bind_products, explode_payments
 from tiffin.plans.views import Views
-from tiffin.queries.common import LAST_RUN, TODAY, new_warehouse, two_runs, views_of
+from tiffin.queries.common import LAST_RUN, TODAY, new_warehouse, sources_of, views_of
 from tiffin.reports import courier_pay, finance, loyalty, orders, sales, source_quality
-from tiffin.sources.tables import Sources, read_table
 
 
 def source_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, distinct values, the hottest value and dangling values of each join key between the sources."""
-    return source_quality.key_profile(Sources.in_folder(spark, folder))
+    return source_quality.key_profile(sources_of(spark, folder))
 
 
 def payload_key_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The keys and JSON types that outbox payloads carry in each month."""
-    return source_quality.payload_key_drift(read_table(spark, folder, "bonus_outbox"))
+    return source_quality.payload_key_drift(sources_of(spark, folder)["bonus_outbox"])
 
 
 def outbox_late_events(spark: SparkSession, folder: str) -> DataFrame:
     """The events written after newer ones, which a load by event time would lose."""
-    return source_quality.late_events(read_table(spark, folder, "bonus_outbox"))
+    return source_quality.late_events(sources_of(spark, folder)["bonus_outbox"])
 
 
 def repeated_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +53,7 @@ def sale_price_audit(spark: SparkSession, folder: str) -> DataFrame:
 def order_amount_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The closed orders on whose amount the loyalty system and the delivery feed do not agree."""
     views = views_of(spark, folder)
-    return finance.amount_mismatches(views.delivered_orders, views.sales)
+    return finance.amount_mismatches(views.delivered_orders, views.sold_lines)
 
 
 def ledger_legacy_gap(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,12 +61,16 @@ def ledger_legacy_gap(spark: SparkSession, folder: str) -> DataFrame:
     return courier_pay.legacy_gap(views_of(spark, folder).delivered_orders)
 
 
-def ledger_frozen_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Where the months frozen by now differ from what the data that arrived since the last run would pay."""
-    frozen = ledger_month() < day(first_open_month(TODAY))
-    return courier_pay.ledger_drift(*[Views(sources).ledger.where(frozen) for sources in two_runs(spark, folder)])
+def ledger_frozen_drift(spark: SparkSession, folder: str, last_run: date = LAST_RUN, today: date = TODAY) -> DataFrame:
+    """Where the months frozen by ``today`` differ from what the data that arrived since ``last_run`` would pay."""
+    views = views_of(spark, folder)
+    frozen = ledger_month() < day(first_open_month(today))
+    paid = Views(views.sources.before(last_run)).ledger
+    return courier_pay.ledger_drift(paid.where(frozen), views.ledger.where(frozen))
 
 
-def settlement_adjustments(spark: SparkSession, folder: str) -> DataFrame:
-    """What to pay or reclaim per restaurant for the days that the last run settled."""
-    return finance.settlement_adjustments(*[Views(sources).settlement(LAST_RUN) for sources in two_runs(spark, folder)])
+def settlement_adjustments(spark: SparkSession, folder: str, last_run: date = LAST_RUN) -> DataFrame:
+    """What to pay or reclaim per restaurant for the days that were settled on ``last_run``."""
+    views = views_of(spark, folder)
+    paid = Views(views.sources.before(last_run)).settlement(last_run)
+    return finance.settlement_adjustments(paid, views.settlement(last_run))

@@ -3,10 +3,11 @@
 import re
 from datetime import date
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import SparkSession
 
-from tiffin.plans.views import Views
+from tiffin.plans.views import StoredViews, Views
 from tiffin.session import scratch_folder
 from tiffin.sources.tables import Sources
 from tiffin.storage.warehouse import Warehouse
@@ -15,17 +16,23 @@ from tiffin.storage.warehouse import Warehouse
 TODAY = date(2025, 1, 15)
 LAST_RUN = date(2024, 12, 10)
 
-_SQL = files(__package__) / "sql"
+_SQL_FOLDERS = [files(__package__) / folder for folder in ("sql", "sql/parts", "steps/sql")]
 
 
 def views_of(spark: SparkSession, folder: str) -> Views:
-    """The warehouse's tables as views over the sources in ``folder``."""
-    return Views(Sources.in_folder(spark, folder))
+    """The star as stored in ``folder`` if that is a warehouse, else as computed from the extracts in it."""
+    warehouse = Warehouse(spark, folder)
+    return StoredViews(warehouse) if warehouse.exists() else Views(Sources.in_folder(spark, folder))
+
+
+def sources_of(spark: SparkSession, folder: str) -> Sources:
+    """The extracts in ``folder``, or the staged sources if that is a warehouse."""
+    return views_of(spark, folder).sources
 
 
 def two_runs(spark: SparkSession, folder: str) -> tuple[Sources, Sources]:
     """The sources as the last run saw them, and as they are now."""
-    sources = Sources.in_folder(spark, folder)
+    sources = sources_of(spark, folder)
     return sources.before(LAST_RUN), sources
 
 
@@ -36,10 +43,14 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 
 def has_sql(name: str) -> bool:
     """Whether plain SQL can state the result of the query function ``name``."""
-    return (_SQL / f"{name}.sql").is_file()
+    return bool(_sql_files(name))
 
 
 def sql_for(name: str) -> str:
     """DuckDB SQL over the source tables for the result of a query. ``{{other}}`` includes another file."""
-    text = (_SQL / f"{name}.sql").read_text(encoding="utf-8").strip()
-    return re.sub(r"\{\{(\w+)\}\}", lambda include: sql_for(include[1]), text)
+    (file,) = _sql_files(name)
+    return re.sub(r"\{\{(\w+)\}\}", lambda include: sql_for(include[1]), file.read_text(encoding="utf-8").strip())
+
+
+def _sql_files(name: str) -> list[Traversable]:
+    return [file for folder in _SQL_FOLDERS if (file := folder / f"{name}.sql").is_file()]

@@ -8,8 +8,7 @@ from tiffin.models.deliveries import predict_durations, predict_low_ratings
 from tiffin.models.forecast import forecast_orders
 from tiffin.models.recommendations import suggest_products
 from tiffin.models.segments import customer_values, segment_customers
-from tiffin.queries.common import LAST_RUN, TODAY, new_warehouse, views_of
-from tiffin.sources.tables import read_table
+from tiffin.queries.common import LAST_RUN, TODAY, new_warehouse, sources_of, views_of
 
 FORECAST_START = date(2025, 1, 1)
 
@@ -22,7 +21,7 @@ def delivery_time_model(spark: SparkSession, folder: str, split: date = LAST_RUN
 
 def low_rating_model(spark: SparkSession, folder: str, split: date = LAST_RUN) -> DataFrame:
     """The probability of a low rating for each delivery ordered from ``split`` on."""
-    return predict_low_ratings(new_warehouse(spark), read_table(spark, folder, "deliveries"), split)
+    return predict_low_ratings(new_warehouse(spark), sources_of(spark, folder)["deliveries"], split)
 
 
 def restaurant_order_forecast(spark: SparkSession, folder: str, start: date = FORECAST_START) -> DataFrame:
@@ -32,7 +31,7 @@ def restaurant_order_forecast(spark: SparkSession, folder: str, start: date = FO
 
 def customer_segments(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Each customer's recency, orders and spending, and the one of five segments they fall into."""
-    return segment_customers(new_warehouse(spark), customer_values(views_of(spark, folder).sales, today))
+    return segment_customers(new_warehouse(spark), customer_values(views_of(spark, folder).sold_lines, today))
 
 
 def product_recommendations(spark: SparkSession, folder: str, split: date = LAST_RUN) -> DataFrame:

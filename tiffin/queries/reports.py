@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.plans.orders import chosen_deliveries
-from tiffin.queries.common import LAST_RUN, TODAY, new_warehouse, views_of
-from tiffin.reports import accounts, courier_pay, couriers, finance, loyalty, menus, orders, sales, sketches
+from tiffin.queries.common import LAST_RUN, TODAY, new_warehouse, sources_of, views_of
+from tiffin.reports import accounts, baskets, courier_pay, couriers, finance, loyalty, menus, orders, sales, sketches
 from tiffin.session import scratch_folder
-from tiffin.sources.tables import read_table
 
 
 def current_menus(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,22 +18,22 @@ def current_menus(spark: SparkSession, folder: str) -> DataFrame:
 
 def menu_changes(spark: SparkSession, folder: str, since: date = LAST_RUN) -> DataFrame:
     """The products added, removed, repriced or renamed since a date."""
-    return menus.menu_changes(read_table(spark, folder, "restaurant_docs"), since)
+    return menus.menu_changes(sources_of(spark, folder)["restaurant_docs"], since)
 
 
 def courier_roster_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Who joined, left, returned or was renamed between courier snapshots."""
-    return couriers.roster_changes(read_table(spark, folder, "couriers"))
+    return couriers.roster_changes(sources_of(spark, folder)["couriers"])
 
 
 def courier_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """Each courier's working shifts, separated by breaks of more than four hours."""
-    return couriers.shifts(read_table(spark, folder, "deliveries"))
+    return couriers.shifts(sources_of(spark, folder)["deliveries"])
 
 
 def courier_peak_load(spark: SparkSession, folder: str) -> DataFrame:
     """The most orders that each courier had under way at once."""
-    return couriers.peak_load(read_table(spark, folder, "deliveries"))
+    return couriers.peak_load(sources_of(spark, folder)["deliveries"])
 
 
 def order_payouts(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +78,7 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of products that customers order together, with their lift."""
-    return sales.bought_together(views_of(spark, folder).sales)
+    return baskets.bought_together(views_of(spark, folder).sold_lines)
 
 
 def restaurant_rolling_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +116,7 @@ def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_delivery_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median and tail delivery times per month and hour of the day."""
-    return sketches.delivery_percentiles(read_table(spark, folder, "deliveries"))
+    return sketches.delivery_percentiles(sources_of(spark, folder)["deliveries"])
 
 
 def approx_frequent_products(spark: SparkSession, folder: str) -> DataFrame:

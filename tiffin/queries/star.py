@@ -15,6 +15,7 @@ from tiffin.plans.orders import DELIVERY_COLUMNS, load_orders, store_rejects
 from tiffin.plans.sales import invalid_transactions, load_sales, payment_lines
 from tiffin.plans.staging import stage_accounts, stage_deliveries
 from tiffin.queries.common import TODAY, new_warehouse, two_runs, views_of
+from tiffin.reports import operations
 from tiffin.session import in_parallel, materialize
 from tiffin.sources.tables import Sources
 from tiffin.storage.warehouse import Table, Warehouse
@@ -95,6 +96,14 @@ def fact_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(tables.FACT_SALES).select(*SALES_VIEW)
 
 
+def set_aside_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What a load of orders and sales leaves waiting or in quarantine, per table and reason."""
+    warehouse, sources = new_warehouse(spark), Sources.in_folder(spark, folder)
+    in_parallel(spark, *delivery_jobs(warehouse, sources))
+    load_fact(warehouse, sources)
+    return operations.set_aside_summary(warehouse)
+
+
 def settlement_report(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """What each restaurant is owed for each day before ``today``, as stored in the mart."""
     return new_warehouse(spark).store(tables.SETTLEMENT, views_of(spark, folder).settlement(today))

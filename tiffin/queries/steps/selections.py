@@ -113,7 +113,7 @@ def sales_with_restaurant(spark: SparkSession, folder: str) -> DataFrame:
     """Every sold line with its order's status, day and restaurant name: the input of the settlement."""
     views = views_of(spark, folder)
     names = views.restaurants.versions.selectExpr("restaurant_id", "active_from AS restaurant_from", "restaurant_name")
-    named = lookup(views.sales, names, ["restaurant_id", "restaurant_from"])
+    named = lookup(views.sold_lines, names, ["restaurant_id", "restaurant_from"])
     dated = named.withColumn("order_date", F.to_date("order_ts"))
     return dated.select("event_id", "line_no", "order_status", "order_date", "restaurant_name", "total_sum")
 

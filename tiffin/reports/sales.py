@@ -1,4 +1,4 @@
-"""Reports on sold lines. ``sales`` is the fact with its product details, as ``with_product_details`` gives it."""
+"""Reports on sold lines. ``sales`` is the fact with its product details, as ``Views.sales`` gives it."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,19 +8,11 @@ from tiffin.functions.times import month_start
 from tiffin.operators.history import is_open
 from tiffin.operators.lookups import lookup
 from tiffin.operators.merge import latest_per_key
-from tiffin.plans.menus import PRODUCT, RESTAURANT
+from tiffin.plans.menus import PRODUCT
 from tiffin.plans.orders import is_closed
-from tiffin.plans.sales import PRODUCT_COLUMNS
-from tiffin.session import materialize
 from tiffin.storage.layout import gathered
 
 
-def with_product_details(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the name, price and end of its product version to each row of the stored fact."""
-    details = products.select(*[F.col(name).alias(alias) for name, alias in PRODUCT_COLUMNS.items()])
-    return lookup(fact, details.drop("product_from"), ["product_sk"])
-
-
 def at_current_version(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Bind matched payment lines to the product version open now, whenever they were ordered."""
     current = latest_per_key(products, PRODUCT, ["active_from"]).select(
@@ -81,40 +73,6 @@ def top_products(sales: DataFrame, places: int = 5) -> DataFrame:
     return ranked.select("restaurant_id", "month", "position", *totals.columns[2:])
 
 
-def bought_together(sales: DataFrame) -> DataFrame:
-    """The pairs of a restaurant's products that share at least two closed orders, with their lift.
-
-    Pairs are formed only where they can reach two orders. A product ordered once is dropped first. And
-    since one of a pair's two orders is not the restaurant's largest basket, that basket is never paired
-    up: it just adds one to each pair whose products are both in it.
-    """
-    items = materialize(sales.where(is_closed()).select(*PRODUCT, "order_key").distinct())
-    restaurants = items.groupBy("restaurant_id", "order_key").count().groupBy("restaurant_id").agg(
-        F.expr("count(*) AS baskets"), F.expr("max_by(order_key, struct(count, order_key)) AS largest")
-    )
-    placed = lookup(items, restaurants, RESTAURANT)
-    frequent = placed.groupBy(*PRODUCT).agg(
-        F.expr("count(*) AS orders"), F.expr("any(order_key = largest) AS in_largest")
-    )
-    baskets = (
-        lookup(placed.where("order_key <> largest"), frequent.where("orders >= 2"), PRODUCT, "inner")
-        .groupBy("restaurant_id", "baskets", "order_key")
-        .agg(F.expr("sort_array(collect_list(struct(product_id, orders, in_largest))) AS items"))
-    )
-    pairs = baskets.selectExpr("*", "posexplode(items) AS (place, a)").selectExpr(
-        "restaurant_id", "baskets", "a", "explode(slice(items, place + 2, size(items))) AS b"
-    )
-    named = pairs.selectExpr("*", "a.product_id AS product_a", "b.product_id AS product_b")
-    counted = named.groupBy("restaurant_id", "product_a", "product_b").agg(
-        F.expr("count(*) + int(any(a.in_largest AND b.in_largest)) AS pair_orders"),
-        F.expr("max(a.orders) AS orders_a"),
-        F.expr("max(b.orders) AS orders_b"),
-        F.expr("max(baskets) AS baskets"),
-    )
-    lift = F.expr("double(pair_orders) * baskets / (double(orders_a) * orders_b)")
-    return counted.where("pair_orders >= 2").withColumn("lift", lift).drop("baskets")
-
-
 def wide_sales(
     sales: DataFrame, order_couriers: DataFrame, restaurants: DataFrame, users: DataFrame, couriers: DataFrame
 ) -> DataFrame:

@@ -16,20 +16,22 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Split a hot join key over several tasks, even where that costs the next operator a shuffle. Spark judges
-# by compressed size, and the rows of one key compress well, so its own thresholds are too lax.
-SKEW_DEFAULTS = {
+JOIN_DEFAULTS = {
+    # Split a hot join key over several tasks, even where that costs the next operator a shuffle. Spark judges
+    # by compressed size, and the rows of one key compress well, so its own thresholds are too lax.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Hash one side instead of sorting both, once every partition of that side was measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 MAX_CONCURRENT_JOBS = 16
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings that the jobs rely on to a session made elsewhere. Its own skew settings stay."""
-    unset = {name: value for name, value in SKEW_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    """Apply the runtime settings that the jobs rely on to a session made elsewhere. Its own join settings stay."""
+    unset = {name: value for name, value in JOIN_DEFAULTS.items() if spark.conf.get(name, None) is None}
     for name, value in {**REQUIRED_SETTINGS, **unset}.items():
         spark.conf.set(name, value)
     return spark
@@ -45,6 +47,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def bytes_per_core(scan: DataFrame) -> float:
+    """Each core's share of a scan, by the size of its files. A source of unknown size counts as huge."""
+    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) / scan.sparkSession.sparkContext.defaultParallelism
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -7,6 +7,9 @@ from datetime import date, datetime
 from tiffin.operators.increments import Position
 from tiffin.storage.files import Files
 
+# Every job adds a manifest. Shelving them keeps the listing that finds the newest short after years of runs.
+MANIFESTS_PER_SHELF = 1000
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -52,7 +55,8 @@ class Manifest:
     @classmethod
     def latest(cls, files: Files) -> "Manifest | None":
         """Read the current manifest, if the warehouse has any."""
-        path = files.last_path("_manifests/*.json")
+        newest_per_shelf = (files.last_path(f"{shelf}/*.json") for shelf in reversed(files.paths("_manifests/*")))
+        path = next(filter(None, newest_per_shelf), None)
         if path is None:
             return None
         stored = json.loads(files.read_text(path))
@@ -63,7 +67,7 @@ class Manifest:
     def publish(self, files: Files) -> None:
         """Store this manifest. ``FileExistsError`` means that another process has written to the warehouse."""
         text = json.dumps(asdict(self), default=lambda value: value.isoformat())
-        files.create_text(f"_manifests/{self.number:012d}.json", text)
+        files.create_text(f"_manifests/{self.number // MANIFESTS_PER_SHELF:09d}/{self.number:012d}.json", text)
 
 
 def _contents(schema: dict, folders: list[dict], writes: int) -> Contents:

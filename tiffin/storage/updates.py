@@ -1,13 +1,13 @@
 """Keyed updates of stored tables that rewrite only the periods holding an affected row."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.lookups import lacking_keys, touched_by
 from tiffin.operators.merge import change_side, detect_changes, new_rows
+from tiffin.operators.sieve import is_large, sift, touched_by, untouched_by
 from tiffin.storage.warehouse import Load, Table, Tables
 
 
@@ -18,6 +18,17 @@ def days_of(table: Table, rows: DataFrame) -> list[date] | None:
     return rows.agg(F.collect_set(F.expr(table.dated_by).cast("date"))).first()[0]
 
 
+def find_rows(tables: Tables, table: Table, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The table's rows that agree with a row of ``batch`` in the columns ``on``.
+
+    Of a large table just those columns and the date are searched first, to learn which periods to read in full.
+    """
+    stored = tables.read(table)
+    if table.dated_by and is_large(stored):
+        stored = tables.read(table, days_of(table, touched_by(stored, batch, on)))
+    return touched_by(stored, batch, on)
+
+
 def reload(load: Load, table: Table, rows: DataFrame) -> None:
     """Replace all rows but keep the table's schema; rows that do not fit it fail the load."""
     load.replace(table, rows.to(load.read(table).schema) if load.has(table) else rows)
@@ -32,18 +43,22 @@ def append_new(load: Load, table: Table, batch: DataFrame) -> DataFrame:
         known = load.read(table, days_of(table, batch))
     else:
         # A source may send a known key again under another date, so every period has to be searched.
-        known = touched_by(load.read(table), batch, table.key)
+        known = sift(load.read(table), batch, table.key).near
     added = load.append_if_any(table, new_rows(known, batch, table.key))
     return batch.limit(0) if added is None else added
 
 
 def upsert(load: Load, table: Table, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Store ``merge(stored, batch)``, where ``stored`` is only the periods that hold a key of the batch."""
+    """Store ``merge(stored, batch)``, which must work key by key.
+
+    Only the periods that hold a key of the batch are rewritten, and their other rows are copied without a shuffle.
+    """
     if not load.has(table):
         load.replace(table, merge(batch.limit(0), batch))
         return
-    days = days_of(table, touched_by(load.read(table), batch, table.key))
-    load.replace(table, merge(load.read(table, days), batch), days)
+    days = days_of(table, touched_by(load.read(table), batch, table.key)) if table.dated_by else None
+    near, far = sift(load.read(table, days), batch, table.key)
+    load.replace(table, merge(near, batch).unionByName(far), days)
 
 
 def withdraw(load: Load, table: Table, rows: DataFrame) -> DataFrame:
@@ -51,7 +66,7 @@ def withdraw(load: Load, table: Table, rows: DataFrame) -> DataFrame:
     rows = load.hold(rows)
     days = days_of(table, rows)
     if days:
-        load.replace(table, lacking_keys(load.read(table, days), rows, table.key), days)
+        load.replace(table, untouched_by(load.read(table, days), rows, table.key), days)
     return rows
 
 
@@ -70,7 +85,7 @@ def apply_changes(load: Load, table: Table, before: DataFrame, after: DataFrame)
         return
     stale = change_side(changes, "old")
     days = days_of(table, stale)
-    kept = lacking_keys(load.read(table, days), stale, table.key)
+    kept = untouched_by(load.read(table, days), stale, table.key)
     load.replace(table, kept.unionByName(change_side(changes, "new")), days)
 
 

@@ -6,6 +6,8 @@ that dies earlier leaves only folders that nobody reads, so rows and cursor cann
 """
 
 import dataclasses
+import logging
+import time
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -23,6 +25,8 @@ from tiffin.storage.layout import gathered
 from tiffin.storage.manifest import Contents, Folder, Manifest, Progress
 from tiffin.storage.scratch import Scratch
 
+logger = logging.getLogger(__name__)
+
 GRAINS = ("month", "day")
 _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
@@ -226,6 +230,10 @@ class Warehouse(Tables):
         self._before_publish = before_publish
         self._publishing = Lock()
 
+    def exists(self) -> bool:
+        """Whether any job has published to this folder."""
+        return self.manifest.number > 0
+
     def progress(self, job: str) -> Progress:
         """The published cursor and run count of a job."""
         return self.manifest.jobs.get(job, Progress())
@@ -233,21 +241,16 @@ class Warehouse(Tables):
     @contextmanager
     def load(self, job: str) -> Iterator[Load]:
         """Run a job. Its tables and cursor are published together if the block ends without an error."""
+        started = time.monotonic()
         with Scratch(self.spark) as scratch:
             with self._publishing:
                 base, load = self._contents, Load(self, self.progress(job), scratch)
             yield load
         if self._before_publish:
             self._before_publish(job, load)
-        with self._publishing:
-            overtaken = [name for name in load.written if self._contents.get(name) is not base.get(name)]
-            if overtaken:
-                raise RuntimeError(f"another job wrote {', '.join(overtaken)} while {job} was running")
-            tables = {**self.manifest.tables, **load.written}
-            jobs = {**self.manifest.jobs, job: Progress(load.run, load.cursor, load.batch_no, load.seen)}
-            manifest = Manifest(self.manifest.number + 1, self.grain, tables, jobs)
-            manifest.publish(self.files)
-            self.manifest, self._contents = manifest, tables
+        self._publish(job, load, base)
+        seconds, written = time.monotonic() - started, ", ".join(sorted(load.written)) or "nothing"
+        logger.info("%s: run %d took %.1f s, wrote %s and stands at %s", job, load.run, seconds, written, load.cursor)
 
     def load_increment(
         self,
@@ -275,3 +278,14 @@ class Warehouse(Tables):
         with self.load(table.name) as load:
             load.replace(table, rows)
         return self.read(table)
+
+    def _publish(self, job: str, load: Load, base: dict[str, Contents]) -> None:
+        with self._publishing:
+            overtaken = [name for name in load.written if self._contents.get(name) is not base.get(name)]
+            if overtaken:
+                raise RuntimeError(f"another job wrote {', '.join(overtaken)} while {job} was running")
+            tables = {**self.manifest.tables, **load.written}
+            jobs = {**self.manifest.jobs, job: Progress(load.run, load.cursor, load.batch_no, load.seen)}
+            manifest = Manifest(self.manifest.number + 1, self.grain, tables, jobs)
+            manifest.publish(self.files)
+            self.manifest, self._contents = manifest, tables

@@ -12,6 +12,7 @@ from tiffin.functions.times import day, epoch_micros, months_apart
 from tiffin.operators.increments import high_water_mark
 from tiffin.operators.lookups import having_keys, lookup
 from tiffin.operators.merge import merge_additive, upsert_latest
+from tiffin.operators.sieve import sift
 from tiffin.plans.ledger import MONTHS_UNTIL_FREEZE, ledger_rows
 from tiffin.plans.orders import DELIVERY_COLUMNS, DELIVERY_ORDER
 from tiffin.plans.sales import parse_transactions, payments_total
@@ -70,11 +71,14 @@ def publish_daily_totals(
     order_days = closed_orders.selectExpr("order_key", "restaurant_id", "date(order_ts) AS sales_date").dropna()
 
     def publish(load: Load, events: DataFrame) -> None:
-        sales = lookup(parse_transactions(events).where("size(payments) > 0"), order_days, ["order_key"], "inner")
+        amounts = [payments_total(field).alias(field) for field in ("product_cost", "bonus_payment")]
+        paid = parse_transactions(events).where("size(payments) > 0")
+        paid = load.hold(paid.select("order_key", "event_ts", *amounts))
+        sales = lookup(paid, sift(order_days, paid, ["order_key"]).near, ["order_key"], "inner")
         totals = sales.where("date(event_ts) <= sales_date").groupBy(*OPEN_DAYS.key).agg(
             F.count("*").alias("transactions"),
-            amount_sum(payments_total("product_cost")).alias("total_sum"),
-            amount_sum(payments_total("bonus_payment")).alias("bonus_payment_sum"),
+            amount_sum("product_cost").alias("total_sum"),
+            amount_sum("bonus_payment").alias("bonus_payment_sum"),
         )
         if load.cursor is not None:
             still_open = totals.where(F.col("sales_date") >= day(load.cursor.date()))
@@ -110,7 +114,8 @@ def keep_ledger(
     )
 
     def restate(load: Load, batch: DataFrame) -> None:
-        dated = lookup(batch, orders.select("order_key", "order_ts"), ["order_key"], "inner")
+        placed = sift(orders.select("order_key", "order_ts"), batch, ["order_key"]).near
+        dated = lookup(batch, placed, ["order_key"], "inner")
         in_time = months_apart("order_ts", "arrival") < MONTHS_UNTIL_FREEZE
         accepted = load.hold(dated.where(in_time).drop("arrival"))
         days = days_of(PAID_DELIVERIES, accepted)

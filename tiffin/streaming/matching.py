@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.operators.lookups import touched_by
 from tiffin.plans.orders import merge_orders
 from tiffin.plans.sales import merge_sales
 from tiffin.plans.tables import DIM_ORDERS, FACT_SALES
 from tiffin.schemas import FINAL_STATUSES
 from tiffin.session import in_parallel
-from tiffin.storage.updates import append_new
+from tiffin.storage.updates import append_new, find_rows
 from tiffin.storage.warehouse import Load, Table, Warehouse
 from tiffin.streaming.batches import CATCH_UP, Trigger, interleave, start_batches, start_loading, strand
 
@@ -36,9 +35,9 @@ def match_deliveries(
             lambda: append_new(load, FINAL_VERSIONS, strand(batch, "version")),
             lambda: append_new(load, DELIVERY_ARRIVALS, strand(batch, "trip")),
         )
-        pairs = new_versions.join(touched_by(load.read(DELIVERY_ARRIVALS), new_versions, ["order_key"]), "order_key")
+        pairs = new_versions.join(find_rows(load, DELIVERY_ARRIVALS, new_versions, ["order_key"]), "order_key")
         if warehouse.has(FINAL_VERSIONS):
-            old_versions = touched_by(warehouse.read(FINAL_VERSIONS), new_trips, ["order_key"])
+            old_versions = find_rows(warehouse, FINAL_VERSIONS, new_trips, ["order_key"])
             pairs = pairs.union(old_versions.join(new_trips, "order_key"))
         load.append(ORDER_DELIVERIES, pairs.drop("order_ts"))
 
