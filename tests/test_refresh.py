@@ -15,7 +15,7 @@ from tiffin.plans.orders import reject_rows
 from tiffin.plans.refresh import refresh_warehouse
 from tiffin.plans.sales import with_product_details
 from tiffin.plans.settlement import refresh_settlement
-from tiffin.plans.staging import stage_deliveries
+from tiffin.plans.staging import Lookback, stage_deliveries
 from tiffin.plans.views import Views
 from tiffin.queries.star import order_rejects
 from tiffin.reports.sales import price_audit
@@ -107,6 +107,24 @@ def test_sales_follow_repaired_histories_and_accounts_that_change_hands(spark, t
     assert_equals_one_go(refresh_warehouse(sources, root, TODAY), sources, TODAY)
 
 
+def test_rows_that_show_up_behind_the_cursors_are_loaded_once_within_the_lookback(spark, tmp_path, built):
+    rows, root = awkward_tables(seed=1), str(tmp_path / "warehouse")
+    delayed = ("user_docs", "restaurant_docs", "order_docs", "bonus_outbox", "deliveries")
+    partly = write_sources(tmp_path / "partly", {**rows, **{name: rows[name][::2] for name in delayed}})
+    refresh_warehouse(Sources.in_folder(spark, partly), root, TODAY)
+
+    sources = Sources.in_folder(spark, write_sources(tmp_path / "whole", rows))
+    lookback = Lookback(documents=timedelta(days=1000), deliveries=timedelta(days=1000), events=10_000)
+    caught_up = refresh_warehouse(sources, root, TODAY, lookback=lookback)
+    assert_equals_one_go(caught_up, sources, TODAY)
+    for table in (tables.STG_ORDERS, tables.STG_BONUS_EVENTS, tables.DIM_TIMESTAMPS, tables.REJECTED_MENUS):
+        assert bag(caught_up.read(table).drop("load_run")) == bag(Warehouse(spark, built).read(table).drop("load_run"))
+
+    again = refresh_warehouse(sources, root, TODAY, lookback=lookback)
+    written = {table for table in tables.all_tables() if again.writes(table) > caught_up.writes(table)}
+    assert written == {tables.STG_BONUS_RANKS, tables.STG_BONUS_USERS}
+
+
 def test_a_run_without_new_rows_writes_only_the_snapshots_and_moves_no_cursor(spark, built, awkward_folder):
     before = Warehouse(spark, built).manifest
     after = refresh_warehouse(Sources.in_folder(spark, awkward_folder), built, TODAY).manifest

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.support import bag, frame
+from tests.support import bag
 from tiffin.plans.cursors import SOURCE_CURSORS, advanced_positions, source_positions, upsert_cursors
 from tiffin.plans.sales import bind_products, explode_payments
 from tiffin.queries.common import views_of

@@ -50,6 +50,13 @@ def test_an_empty_run_creates_the_table_and_leaves_the_cursor(warehouse, rows):
     assert bag(reopened(warehouse).read(LOG)) == bag([(0, JANUARY, 2)])
 
 
+def test_the_lookback_reaches_exactly_as_far_as_it_says(warehouse, rows):
+    stage_log(warehouse, LOG, rows((8, JANUARY), (10, JANUARY)), "id")
+    stage_log(warehouse, LOG, rows(*[(row_id, JANUARY) for row_id in range(12)]), "id", lookback=3)
+    assert bag(warehouse.read(LOG).select("id", "load_run")) == bag([(7, 2), (8, 1), (9, 2), (10, 1), (11, 2)])
+    assert warehouse.progress(LOG.name).cursor == 11
+
+
 def test_a_second_writer_is_refused(warehouse, rows):
     rival = reopened(warehouse)
     warehouse.store(LOG, rows((1, JANUARY)))

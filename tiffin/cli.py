@@ -11,6 +11,7 @@ from pathlib import Path
 from tiffin.plans.extract import LiveSystems, stage_live, stage_sources
 from tiffin.plans.publish import publish_marts
 from tiffin.plans.refresh import control_totals, transform
+from tiffin.plans.staging import Lookback
 from tiffin.plans.tables import FACT_SALES, all_tables
 from tiffin.queries.catalog import Query, all_queries
 from tiffin.reports.operations import set_aside_summary
@@ -21,6 +22,7 @@ from tiffin.sources.jdbc import Database
 from tiffin.sources.tables import Sources
 from tiffin.storage.maintenance import compact, superseded_folders
 from tiffin.storage.warehouse import GRAINS, Warehouse
+from tiffin.tariff import STANDARD_TARIFF, Tariff
 
 # The types of query parameters that can be set on the command line, and how their text is read.
 _PARAMETER_READERS = {date: date.fromisoformat, int: int, str | None: str}
@@ -37,7 +39,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _refresh(arguments: argparse.Namespace) -> None:
     spark = build_session()
     warehouse = Warehouse(spark, arguments.warehouse, arguments.grain)
-    lookback = timedelta(days=arguments.delivery_lookback_days)
+    lookback = Lookback(
+        documents=timedelta(days=arguments.document_lookback_days),
+        deliveries=timedelta(days=arguments.delivery_lookback_days),
+        events=arguments.event_lookback_ids,
+    )
     if arguments.sources:
         stage_sources(warehouse, Sources.in_folder(spark, arguments.sources), lookback)
     else:
@@ -47,7 +53,7 @@ def _refresh(arguments: argparse.Namespace) -> None:
             PagedFeed(**arguments.connections["delivery"]),
         )
         stage_live(warehouse, systems, arguments.now, lookback)
-    transform(warehouse, arguments.now.date(), strict=arguments.strict)
+    transform(warehouse, arguments.now.date(), arguments.tariff, arguments.strict)
     if arguments.totals:
         control_totals(warehouse).orderBy("table_name").show(truncate=False)
 
@@ -108,6 +114,13 @@ def _read_json(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def _read_tariff(path: str) -> Tariff:
+    try:
+        return Tariff.from_json(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tiffin", description="An incremental food-delivery warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -121,6 +134,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--now", type=datetime.fromisoformat, required=True, help="the run's date or time")
     refresh.add_argument("--grain", choices=GRAINS, default="month", help="period of a new warehouse's dated tables")
     refresh.add_argument("--delivery-lookback-days", type=float, default=0, help="how far back to poll deliveries")
+    refresh.add_argument("--document-lookback-days", type=float, default=0, help="how far back to poll documents")
+    refresh.add_argument("--event-lookback-ids", type=int, default=0, help="how many ids back to poll the outbox")
+    refresh.add_argument("--tariff", type=_read_tariff, default=STANDARD_TARIFF, help="JSON file of fees and pay tiers")
     refresh.add_argument("--strict", action="store_true", help="fail if any finished order cannot be loaded")
     refresh.add_argument("--totals", action="store_true", help="print control totals, which reads every table")
 

@@ -7,7 +7,6 @@ and otherwise shuffles both sides and splits oversized partitions.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 _UNLIMITED_PARTITIONS = 1 << 24
 

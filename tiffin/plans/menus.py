@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.functions.keys import surrogate_key
-from tiffin.functions.times import whole_second
+from tiffin.functions.times import moment, whole_second
 from tiffin.operators.history import (
     History,
     crowded_keys,
@@ -20,9 +21,9 @@ from tiffin.operators.history import (
 from tiffin.operators.lookups import having_keys, lacking_keys, lookup
 from tiffin.operators.merge import latest_per_key
 from tiffin.plans.integrity import check_no_overlaps
-from tiffin.plans.tables import DIM_PRODUCTS, DIM_RESTAURANTS, REJECTED_MENUS
+from tiffin.plans.tables import DIM_PRODUCTS, DIM_RESTAURANTS, REJECTED_MENUS, RESTAURANT_VERSIONS
 from tiffin.session import in_parallel, materialize
-from tiffin.storage.updates import apply_changes
+from tiffin.storage.updates import append_new, apply_changes
 from tiffin.storage.warehouse import Load, Table, Tables, Warehouse
 
 RESTAURANT = ("restaurant_id",)
@@ -119,6 +120,14 @@ class VersionedDimension:
         before = versions_in_reach(load.read(self.table), self.snapshots(docs), RESTAURANT, "update_ts")
         apply_changes(load, self.table, before, self.versions(docs, crowded, rewind(before)))
 
+    def extend(self, load: Load, docs: DataFrame, source: DataFrame | Table) -> None:
+        """Take in a batch of ``source``. Only a stored log hands out documents from behind the cursor."""
+        if isinstance(source, Table) and load.last_cursor is not None:
+            if not docs.where(F.col("update_ts") <= moment(load.last_cursor)).isEmpty():
+                self.repair(load, docs, load.read(source))
+                return
+        self.merge(load, docs)
+
     def repair(self, load: Load, late_docs: DataFrame, all_docs: DataFrame) -> None:
         """Take in documents that came out of order, by replaying their restaurants from that second on."""
         since = late_docs.groupBy("_id").agg(whole_second("min(update_ts)").alias("since"))
@@ -131,7 +140,7 @@ PRODUCTS = VersionedDimension(DIM_PRODUCTS, PRODUCT, ("product_name", "product_p
 
 def load_restaurants(warehouse: Warehouse, docs: DataFrame | Table) -> None:
     """Extend the history of restaurant names with the documents beyond the stored cursor."""
-    warehouse.load_increment(DIM_RESTAURANTS.name, docs, "update_ts", RESTAURANTS.merge)
+    warehouse.load_increment(DIM_RESTAURANTS.name, docs, "update_ts", partial(RESTAURANTS.extend, source=docs))
 
 
 def load_products(warehouse: Warehouse, docs: DataFrame | Table) -> None:
@@ -139,7 +148,7 @@ def load_products(warehouse: Warehouse, docs: DataFrame | Table) -> None:
 
     def merge(load: Load, batch: DataFrame) -> None:
         quarantine = partial(load.append, REJECTED_MENUS, menu_rejects(batch))
-        in_parallel(load.spark, partial(PRODUCTS.merge, load, batch), quarantine)
+        in_parallel(load.spark, partial(PRODUCTS.extend, load, batch, docs), quarantine)
 
     warehouse.load_increment(DIM_PRODUCTS.name, docs, "update_ts", merge)
 
@@ -155,3 +164,6 @@ def repair_history(
         dimension.repair(load, late_docs, all_docs)
         repaired = having_keys(load.read(dimension.table), name_snapshots(late_docs), RESTAURANT)
         check_no_overlaps(repaired, dimension.keys)
+        if load.has(RESTAURANT_VERSIONS):
+            # A later repair replays the staged log, and would undo documents that are missing from it.
+            append_new(load, RESTAURANT_VERSIONS, late_docs.withColumn("load_run", F.lit(None).cast("int")))

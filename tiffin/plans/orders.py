@@ -25,7 +25,7 @@ from tiffin.plans.tables import (
 )
 from tiffin.schemas import CLOSED, FINAL_STATUSES
 from tiffin.session import in_parallel
-from tiffin.storage.updates import apply_changes, find_rows, set_aside, withdraw
+from tiffin.storage.updates import apply_changes, find_rows, set_aside
 from tiffin.storage.warehouse import Load, Table, Warehouse
 
 STATE_COLUMNS = ("order_key", "update_ts", "order_status", "order_ts", "user_id", "restaurant_id")
@@ -125,10 +125,9 @@ def reject_rows(resolved: DataFrame) -> DataFrame:
     return rejected.selectExpr("order_key", findings, "update_ts").where("reason IS NOT NULL")
 
 
-def store_rejects(load: Load, resolved: DataFrame, strict: bool = False) -> None:
-    """Add to the table of rejected orders. In ``strict`` mode any reject fails the load, which publishes nothing."""
-    set_aside(load, REJECTED_ORDERS, reject_rows(resolved))
-    example = load.read(REJECTED_ORDERS).first() if strict else None
+def refuse_rejects(load: Load) -> None:
+    """Strict mode: fail the load, which then publishes nothing, if any order is rejected."""
+    example = load.read(REJECTED_ORDERS).first()
     if example:
         raise IntegrityError(f"orders cannot be loaded, for example {example.order_key}: {example.reason}")
 
@@ -148,18 +147,13 @@ def merge_orders(load: Load, docs: DataFrame | None, strict: bool = False) -> No
     the missing parent arrives. A warehouse without staged deliveries gets a dimension without their columns.
     """
     if load.has(DIM_ORDERS):
-        resolved = _update_stored(load, docs)
+        _update_stored(load, docs)
     else:
-        deliveries = load.read(STG_DELIVERIES) if load.has(STG_DELIVERIES) else None
-        resolved = _resolve(load, order_states(docs), deliveries, load.read(DIM_USERS))
-        resolved = load.append_accepted(DIM_ORDERS, resolved, is_loadable(), dimension_rows(resolved).columns)
+        _store_first(load, docs)
     for table in _INPUTS:
         load.catch_up(table)
-    in_parallel(
-        load.spark,
-        partial(set_aside, load, WAITING_ORDERS, _waiting(resolved)),
-        partial(store_rejects, load, resolved, strict),
-    )
+    if strict:
+        refuse_rejects(load)
 
 
 def backfill_deliveries(load: Load) -> None:
@@ -173,7 +167,18 @@ def backfill_deliveries(load: Load) -> None:
     )
 
 
-def _update_stored(load: Load, docs: DataFrame | None) -> DataFrame:
+def _store_first(load: Load, docs: DataFrame) -> None:
+    deliveries = load.read(STG_DELIVERIES) if load.has(STG_DELIVERIES) else None
+    resolved = _resolve(load, order_states(docs), deliveries, load.read(DIM_USERS))
+    written = load.append_accepted(DIM_ORDERS, resolved, is_loadable(), dimension_rows(resolved).columns)
+    in_parallel(
+        load.spark,
+        partial(set_aside, load, WAITING_ORDERS, _waiting(written)),
+        partial(set_aside, load, REJECTED_ORDERS, reject_rows(written)),
+    )
+
+
+def _update_stored(load: Load, docs: DataFrame | None) -> None:
     if load.has(STG_DELIVERIES) and "courier_id" not in load.read(DIM_ORDERS).columns:
         backfill_deliveries(load)
     keys = load.hold(_touched_keys(load, docs))
@@ -181,11 +186,11 @@ def _update_stored(load: Load, docs: DataFrame | None) -> DataFrame:
     def touched(table: Table, key: str = "order_key") -> DataFrame:
         return find_rows(load, table, keys.toDF(key), [key])
 
-    before, waited, _, deliveries = in_parallel(
+    before, waited, rejected, deliveries = in_parallel(
         load.spark,
         lambda: load.hold(touched(DIM_ORDERS)),
-        lambda: withdraw(load, WAITING_ORDERS, touched(WAITING_ORDERS)),
-        lambda: withdraw(load, REJECTED_ORDERS, touched(REJECTED_ORDERS)),
+        lambda: load.hold(touched(WAITING_ORDERS)),
+        lambda: load.hold(touched(REJECTED_ORDERS)),
         lambda: touched(STG_DELIVERIES, "order_id") if load.has(STG_DELIVERIES) else None,
     )
     states = before.selectExpr(*STATE_COLUMNS).union(waited.selectExpr(*STATE_COLUMNS))
@@ -193,8 +198,12 @@ def _update_stored(load: Load, docs: DataFrame | None) -> DataFrame:
         states = states.unionByName(order_states(docs))
     users = sift(load.read(DIM_USERS), states, ["user_id"]).near
     resolved = load.hold(_resolve(load, states, deliveries, users))
-    apply_changes(load, DIM_ORDERS, before, dimension_rows(resolved))
-    return resolved
+    in_parallel(
+        load.spark,
+        partial(apply_changes, load, DIM_ORDERS, before, dimension_rows(resolved)),
+        partial(set_aside, load, WAITING_ORDERS, _waiting(resolved), waited),
+        partial(set_aside, load, REJECTED_ORDERS, reject_rows(resolved), rejected),
+    )
 
 
 def _touched_keys(load: Load, docs: DataFrame | None) -> DataFrame:

@@ -1,7 +1,7 @@
 """One entry point for the whole warehouse: first build, periodic refresh and restart after a failure."""
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -52,7 +52,7 @@ def refresh_warehouse(
     *,
     tariff: Tariff = STANDARD_TARIFF,
     grain: str = "month",
-    delivery_lookback: timedelta = timedelta(0),
+    lookback: staging.Lookback = staging.NO_LOOKBACK,
     strict: bool = False,
     before_publish: Callable[[str, Load], None] | None = None,
 ) -> Warehouse:
@@ -62,7 +62,7 @@ def refresh_warehouse(
     increment, finishes a refresh that was cut short, or finds that there is nothing to do.
     """
     warehouse = Warehouse(sources.spark, folder, grain, before_publish)
-    stage_sources(warehouse, sources, delivery_lookback)
+    stage_sources(warehouse, sources, lookback)
     transform(warehouse, today, tariff, strict)
     return warehouse
 

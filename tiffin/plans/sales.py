@@ -4,6 +4,7 @@ A fact row repeats its order's status, time and restaurant, so the settlement an
 are a plain aggregate of the fact and never have to join the two largest tables.
 """
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -167,31 +168,41 @@ def merge_sales(load: Load, events: DataFrame | None) -> None:
     Afterwards every payment line is in exactly one of the fact, the pending and the rejected table.
     """
     if load.has(FACT_SALES):
-        parts = [partial(_lines_to_retry, load)]
-        if events is not None:
-            parts.append(lambda: load.hold(parse_transactions(events)))
-        transactions = reduce(DataFrame.unionByName, in_parallel(load.spark, *parts))
+        retried, new = in_parallel(
+            load.spark,
+            partial(_lines_to_retry, load),
+            lambda: [] if events is None else [load.hold(parse_transactions(events))],
+        )
+        transactions = reduce(DataFrame.unionByName, [*map(_as_transactions, retried.values()), *new])
         accounts, users, orders, versions = _parents_near(load, transactions)
     else:
-        transactions = parse_transactions(events)
+        retried, transactions = {}, parse_transactions(events)
         accounts, users, orders, versions = map(load.read, (STG_BONUS_USERS, DIM_USERS, DIM_ORDERS, DIM_PRODUCTS))
     for table in _INPUTS:
         load.catch_up(table)
-
     matched = match_orders(transactions, accounts, users, orders)
-    products = History.measured(versions, PRODUCT)
-    lines = bind_products(explode_payments(matched), products).selectExpr(*FACT_COLUMNS, "outcome", "event_value")
-    resolved = load.append_accepted(FACT_SALES, lines, F.expr("product_from IS NOT NULL"), FACT_COLUMNS)
+    _store_lines(load, bind_products(explode_payments(matched), History.measured(versions, PRODUCT)), retried)
+
+
+def _store_lines(load: Load, lines: DataFrame, retried: Mapping[Table, DataFrame]) -> None:
+    """Send each resolved line to the table of its outcome, and note the days whose sales changed."""
+    is_sold = F.expr("product_from IS NOT NULL")
+    lines = lines.selectExpr(*FACT_COLUMNS, "outcome", "event_value")
+    written = load.append_accepted(FACT_SALES, lines, is_sold, FACT_COLUMNS)
+    changed = written.where(is_sold).select("order_ts")
+    if retried:
+        changed = changed.union(retried[FACT_SALES].select("order_ts"))
 
-    def lines_with(outcomes: tuple[str, ...]) -> DataFrame:
-        return resolved.where(f"line_no IS NOT NULL AND outcome IN {outcomes}").selectExpr(*LINE_COLUMNS, "outcome")
+    def keep_back(table: Table, outcomes: tuple[str, ...]) -> None:
+        unsold = written.where(f"line_no IS NOT NULL AND outcome IN {outcomes}")
+        set_aside(load, table, unsold.selectExpr(*LINE_COLUMNS, "outcome"), retried.get(table))
 
     in_parallel(
         load.spark,
-        partial(set_aside, load, PENDING_SALES, lines_with(PENDING_OUTCOMES)),
-        partial(set_aside, load, REJECTED_SALES, lines_with(REJECTED_OUTCOMES)),
-        partial(set_aside, load, INVALID_TRANSACTIONS, invalid_transactions(resolved)),
-        partial(_note_days, load, resolved.where("product_from IS NOT NULL")),
+        partial(keep_back, PENDING_SALES, PENDING_OUTCOMES),
+        partial(keep_back, REJECTED_SALES, REJECTED_OUTCOMES),
+        partial(set_aside, load, INVALID_TRANSACTIONS, invalid_transactions(written)),
+        partial(load.append, TOUCHED_DAYS, changed.selectExpr("date(order_ts) AS order_date").distinct()),
     )
 
 
@@ -208,8 +219,8 @@ def _parents_near(load: Load, transactions: DataFrame) -> list[DataFrame]:
     return [accounts, *others]
 
 
-def _lines_to_retry(load: Load) -> DataFrame:
-    """Withdraw the lines whose order, product or account changed, and return them as transactions.
+def _lines_to_retry(load: Load) -> dict[Table, DataFrame]:
+    """Per table, the lines whose order, product or account changed. Those of the fact are withdrawn from it.
 
     Nothing else can change a line's fate, so lines that wait for good cost a run no more than a scan.
     """
@@ -224,31 +235,25 @@ def _lines_to_retry(load: Load) -> DataFrame:
             doubts.append(rows_to_rebind(load, FACT_SALES, PRODUCTS, product_changes))
         if account_changes is not None and not (reassigned := account_changes.where("change <> 'added'")).isEmpty():
             doubts.append(find_rows(load, FACT_SALES, reassigned, ["bonus_user_id"]))
-        withdrawn = _withdraw_any(load, FACT_SALES, doubts)
-        _note_days(load, withdrawn)
-        return withdrawn
+        return withdraw(load, FACT_SALES, _any_of(doubts)) if doubts else load.read(FACT_SALES, days=())
 
     def waiting(table: Table) -> DataFrame:
         causes = {"order_key": order_changes, "bonus_user_id": account_changes}
         if table == REJECTED_SALES:
             causes["product_id"] = product_changes
         doubts = [find_rows(load, table, rows, [key]) for key, rows in causes.items() if rows is not None]
-        return _withdraw_any(load, table, doubts)
+        return load.hold(_any_of(doubts)) if doubts else load.read(table, days=())
 
-    retried = in_parallel(load.spark, sold, partial(waiting, PENDING_SALES), partial(waiting, REJECTED_SALES))
-    return _as_transactions(reduce(DataFrame.union, [lines.selectExpr(*LINE_COLUMNS) for lines in retried]))
+    found = in_parallel(load.spark, sold, partial(waiting, PENDING_SALES), partial(waiting, REJECTED_SALES))
+    return dict(zip((FACT_SALES, PENDING_SALES, REJECTED_SALES), found))
 
 
-def _order_details(orders: DataFrame) -> DataFrame:
-    return orders.selectExpr("order_key", *ORDER_COLUMNS, "id AS order_sk", "update_ts AS order_update_ts")
+def _any_of(selections: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, selections).distinct()
 
 
-def _withdraw_any(load: Load, table: Table, doubts: list[DataFrame]) -> DataFrame:
-    return withdraw(load, table, reduce(DataFrame.union, doubts).distinct()) if doubts else load.read(table, days=())
-
-
-def _note_days(load: Load, lines: DataFrame) -> None:
-    load.append(TOUCHED_DAYS, lines.selectExpr("date(order_ts) AS order_date").distinct())
+def _order_details(orders: DataFrame) -> DataFrame:
+    return orders.selectExpr("order_key", *ORDER_COLUMNS, "id AS order_sk", "update_ts AS order_update_ts")
 
 
 def _as_transactions(lines: DataFrame) -> DataFrame:

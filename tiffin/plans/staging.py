@@ -1,5 +1,6 @@
 """Staging: copy what is new in each source into the warehouse, unjudged."""
 
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.documents import encode_document
 from tiffin.functions.times import moment
-from tiffin.operators.increments import Position, high_water_mark
-from tiffin.operators.merge import change_kind, detect_changes, latest_per_key, merge_replace
+from tiffin.operators.increments import Position, beyond, high_water_mark, position_literal
+from tiffin.operators.merge import change_kind, detect_changes, latest_per_key, new_rows, upsert_latest
 from tiffin.plans.tables import STG_BONUS_USERS, STG_COURIERS, STG_DELIVERIES
 from tiffin.storage.updates import append_new, upsert
 from tiffin.storage.warehouse import Load, Table, Warehouse
@@ -20,6 +21,22 @@ BEFORE_FIRST_DOCUMENT = datetime(1900, 1, 1)
 DELIVERY_FEED_START = datetime(2022, 1, 1)
 
 
+@dataclass(frozen=True)
+class Lookback:
+    """How far behind its cursor each kind of source is read again: in time, or for ``events`` in ids.
+
+    A row can become visible after newer ones, because its transaction was slow, a clock was behind or
+    a replica was down. One that does so within the lookback is still loaded, and loaded once.
+    """
+
+    documents: timedelta = timedelta(0)
+    deliveries: timedelta = timedelta(0)
+    events: int = 0
+
+
+NO_LOOKBACK = Lookback()
+
+
 def stage_accounts(warehouse: Warehouse, accounts: DataFrame) -> None:
     """Copy the loyalty accounts whole, and log those whose owner differs from before, so that their sales follow."""
     with warehouse.load(STG_BONUS_USERS.name) as load:
@@ -32,14 +49,26 @@ def stage_accounts(warehouse: Warehouse, accounts: DataFrame) -> None:
 
 
 def stage_log(
-    warehouse: Warehouse, table: Table, rows: DataFrame, column: str, start: Position | None = None
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    column: str,
+    start: Position | None = None,
+    lookback: timedelta | int = 0,
 ) -> None:
-    """Append the rows beyond the stored cursor in ``column`` as they are, marked with the run that took them."""
+    """Append the rows beyond the stored cursor in ``column`` as they are, marked with the run that took them.
 
-    def append(load: Load, batch: DataFrame) -> None:
-        load.append(table, batch.withColumn("load_run", F.lit(load.run)))
-
-    warehouse.load_increment(table.name, rows, column, append, start)
+    With a ``lookback``, that much of the source up to the cursor is read again for rows that the table lacks.
+    """
+    with warehouse.load(table.name) as load:
+        marked = rows.withColumn("load_run", F.lit(load.run))
+        if lookback and load.cursor is not None:
+            overlap = F.col(column).between(position_literal(load.cursor - lookback), position_literal(load.cursor))
+            reread = beyond(marked, column, start).where(overlap)
+            load.append_if_any(table, new_rows(load.read(table).where(overlap), reread, table.key))
+        batch = load.take(marked, column, start)
+        if batch is not None:
+            load.append(table, batch)
 
 
 def document_envelopes(docs: DataFrame) -> DataFrame:
@@ -56,7 +85,7 @@ def stage_documents(
 
     def merge(load: Load, batch: DataFrame) -> None:
         envelopes = document_envelopes(batch.drop("load_run")).withColumn("load_run", F.lit(load.run))
-        upsert(load, table, envelopes, partial(merge_replace, keys=table.key))
+        upsert(load, table, envelopes, partial(upsert_latest, keys=table.key, version=["update_ts"]))
 
     warehouse.load_increment(table.name, docs, "update_ts", merge, start)
 

@@ -15,10 +15,10 @@ STG_DELIVERIES = Table("stg", "stg_deliveries", ("delivery_id",), dated_by="orde
 LOAD_CURSORS = Table("stg", "load_cursors", ("workflow_key",))
 DUMP_COLLECTIONS = Table("stg", "dumped_collections", ("collection",))
 
-# Everything a poll returned. The tables above keep only the latest state, but history needs each version.
-USER_VERSIONS = Table("stg", "user_versions")
-RESTAURANT_VERSIONS = Table("stg", "restaurant_versions")
-ORDER_VERSIONS = Table("stg", "order_versions")
+# Everything a poll returned, copies too. The tables above keep only the latest state; history needs each version.
+USER_VERSIONS = Table("stg", "user_versions", ("_id", "update_ts"))
+RESTAURANT_VERSIONS = Table("stg", "restaurant_versions", ("_id", "update_ts"))
+ORDER_VERSIONS = Table("stg", "order_versions", ("_id", "update_ts"))
 COURIER_POLLS = Table("stg", "courier_polls")
 
 # Each source, and the table that holds all rows received from it.

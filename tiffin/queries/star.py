@@ -11,13 +11,14 @@ from tiffin.plans import tables
 from tiffin.plans.dimensions import load_calendar, load_couriers, load_users
 from tiffin.plans.ledger import restate_ledger
 from tiffin.plans.menus import load_products, load_restaurants
-from tiffin.plans.orders import DELIVERY_COLUMNS, load_orders, store_rejects
+from tiffin.plans.orders import DELIVERY_COLUMNS, load_orders, refuse_rejects, reject_rows
 from tiffin.plans.sales import invalid_transactions, load_sales, payment_lines
 from tiffin.plans.staging import stage_accounts, stage_deliveries
 from tiffin.queries.common import TODAY, new_warehouse, two_runs, views_of
 from tiffin.reports import operations
 from tiffin.session import in_parallel, materialize
 from tiffin.sources.tables import Sources
+from tiffin.storage.updates import set_aside
 from tiffin.storage.warehouse import Table, Warehouse
 
 # The columns by which people read the order dimension and the fact: source ids instead of surrogate keys.
@@ -77,7 +78,9 @@ def order_rejects(spark: SparkSession, folder: str, strict: bool = False) -> Dat
     """The finished orders whose date, customer or restaurant is missing or unknown; in ``strict`` mode, an error."""
     warehouse = new_warehouse(spark)
     with warehouse.load(tables.REJECTED_ORDERS.name) as load:
-        store_rejects(load, views_of(spark, folder).resolved_orders, strict)
+        set_aside(load, tables.REJECTED_ORDERS, reject_rows(views_of(spark, folder).resolved_orders))
+        if strict:
+            refuse_rejects(load)
     return warehouse.read(tables.REJECTED_ORDERS)
 
 

@@ -70,9 +70,21 @@ def withdraw(load: Load, table: Table, rows: DataFrame) -> DataFrame:
     return rows
 
 
-def set_aside(load: Load, table: Table, rows: DataFrame) -> None:
-    """Append rows that are a small part of a large result, in a few files rather than one per task."""
-    load.append(table, rows.hint("rebalance"))
+def set_aside(load: Load, table: Table, rows: DataFrame, retried: DataFrame | None = None) -> None:
+    """Store rows that cannot be loaded, in place of the table's rows that were ``retried``.
+
+    They are a small part of a large result, so they are gathered into a few files rather than one per task.
+    """
+    if retried is None:
+        load.append(table, rows.hint("rebalance"))
+    else:
+        exchange(load, table, retried, rows.hint("rebalance"))
+
+
+def exchange(load: Load, table: Table, old: DataFrame, new: DataFrame) -> None:
+    """Take the table's rows ``old`` out and put ``new`` in, in one write. Only the periods of ``old`` are rewritten."""
+    days = days_of(table, old)
+    load.replace(table, untouched_by(load.read(table, days), old, table.key).unionByName(new), days)
 
 
 def apply_changes(load: Load, table: Table, before: DataFrame, after: DataFrame) -> None:
@@ -81,12 +93,8 @@ def apply_changes(load: Load, table: Table, before: DataFrame, after: DataFrame)
     Inserted rows are merely appended. A period is rewritten only if a row of it changed or went away.
     """
     changes = load.append_if_any(table.changes, detect_changes(before, after, table.key))
-    if changes is None:
-        return
-    stale = change_side(changes, "old")
-    days = days_of(table, stale)
-    kept = untouched_by(load.read(table, days), stale, table.key)
-    load.replace(table, kept.unionByName(change_side(changes, "new")), days)
+    if changes is not None:
+        exchange(load, table, change_side(changes, "old"), change_side(changes, "new"))
 
 
 def logged_changes(tables: Tables, table: Table) -> DataFrame:

@@ -101,7 +101,7 @@ class Load(Tables):
     def __init__(self, base: Tables, progress: Progress, scratch: Scratch):
         super().__init__(base.spark, base.files, base.grain, dict(base._contents))
         self.run = progress.runs + 1
-        self.cursor = progress.cursor
+        self.cursor = self.last_cursor = progress.cursor
         self.batch_no = progress.batch_no
         self.seen = dict(progress.seen)
         self.written: dict[str, Contents] = {}
@@ -112,13 +112,14 @@ class Load(Tables):
 
         Without new rows the cursor stays and the result is none, except that a job's first run gets
         an empty batch from which to create its tables. The batch is bounded above, so rows that a
-        live source gains meanwhile are left for the next run. Of a source that is an append-only
-        warehouse table, only the folders added since the last run are opened.
+        live source gains meanwhile are left for the next run. A source that is an append-only
+        warehouse table gives all rows added since the last run, even those behind the cursor.
         """
-        rows = self.unseen(source) if isinstance(source, Table) else source
-        if rows is None:
-            return None
-        fresh = beyond(rows, column, start if self.cursor is None else self.cursor)
+        if isinstance(source, Table):
+            added = self.unseen(source)
+            self.advance(None if added is None else high_water_mark(added, column))
+            return added
+        fresh = beyond(source, column, start if self.cursor is None else self.cursor)
         newest = high_water_mark(fresh, column)
         if newest is None:
             return fresh.limit(0) if self.run == 1 else None

@@ -1,7 +1,6 @@
 """Keeping dimensions current from streams of documents."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.plans.dimensions import merge_users
@@ -26,12 +25,7 @@ def keep_history(
     received = Table("stg", f"{dimension.table.name}_documents")
 
     def extend(load: Load, batch: DataFrame) -> None:
-        oldest, newest = batch.agg(F.min("update_ts"), F.max("update_ts")).first()
         load.append(received, batch)
-        if oldest is None or load.cursor is None or oldest > load.cursor:
-            dimension.merge(load, batch)
-        else:
-            dimension.repair(load, batch, load.read(received))
-        load.advance(newest)
+        dimension.extend(load, load.take(received, "update_ts"), received)
 
     return start_loading(warehouse, dimension.table.name, docs, extend, trigger)

@@ -1,5 +1,6 @@
 """The commercial terms behind both marts."""
 
+import json
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -21,6 +22,19 @@ class Tariff:
     tip_share: Decimal
     tiers: tuple[Tier, ...]
 
+    def __post_init__(self):
+        thresholds = [tier.min_rating for tier in self.tiers]
+        if thresholds != [None, *sorted(set(thresholds) - {None})]:
+            raise ValueError("the first tier must have no min_rating, and each further one a higher min_rating")
+        if not all(0 <= share <= 1 for share in (self.fee_share, self.tip_share, *[tier.share for tier in self.tiers])):
+            raise ValueError("a share must lie between 0 and 1")
+
+    @classmethod
+    def from_json(cls, text: str) -> "Tariff":
+        """Read a JSON object with these fields, taking its numbers as exact decimals."""
+        terms = json.loads(text, parse_float=Decimal, parse_int=Decimal)
+        return cls(**{**terms, "tiers": tuple(Tier(**tier) for tier in terms.get("tiers", ()))})
+
 
 STANDARD_TARIFF = Tariff(
     fee_share=Decimal("0.25"),
