@@ -120,7 +120,9 @@ def keep_ledger(
         accepted = load.hold(dated.where(in_time).drop("arrival"))
         days = days_of(PAID_DELIVERIES, accepted)
         stored = load.read(PAID_DELIVERIES, days) if load.has(PAID_DELIVERIES) else accepted.limit(0)
-        load.replace(PAID_DELIVERIES, upsert_latest(stored, accepted, PAID_DELIVERIES.key, DELIVERY_ORDER), days)
+        near, far = sift(stored, accepted, PAID_DELIVERIES.key)
+        merged = upsert_latest(near, accepted, PAID_DELIVERIES.key, DELIVERY_ORDER)
+        load.replace(PAID_DELIVERIES, merged.unionByName(far), days)
 
         months = {touched.replace(day=1) for touched in days}
         whole_months = [period for period in load.periods(PAID_DELIVERIES) if period.replace(day=1) in months]
