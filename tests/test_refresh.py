@@ -13,7 +13,13 @@ from tiffin.plans.integrity import IntegrityError, check_warehouse
 from tiffin.plans.menus import PRODUCTS, RESTAURANTS, repair_history
 from tiffin.plans.orders import reject_rows
 from tiffin.plans.refresh import refresh_warehouse
-from tiffin.plans.sales import with_product_details
+from tiffin.plans.sales import (
+    PENDING_OUTCOMES,
+    REJECTED_OUTCOMES,
+    bind_products,
+    explode_payments,
+    with_product_details,
+)
 from tiffin.plans.settlement import refresh_settlement
 from tiffin.plans.staging import Lookback, stage_deliveries
 from tiffin.plans.views import Views
@@ -41,6 +47,7 @@ def visible(rows, cut):
 
 def assert_equals_one_go(warehouse, sources, today):
     views = Views(sources)
+    lines = bind_products(explode_payments(views.matched_transactions), views.products).where("line_no IS NOT NULL")
     expected = {
         tables.DIM_USERS: views.users,
         tables.DIM_COURIERS: views.couriers,
@@ -49,6 +56,8 @@ def assert_equals_one_go(warehouse, sources, today):
         tables.DIM_ORDERS: views.delivered_orders,
         tables.REJECTED_ORDERS: reject_rows(views.resolved_orders),
         tables.FACT_SALES: views.sales,
+        tables.PENDING_SALES: lines.where(F.col("outcome").isin(*PENDING_OUTCOMES)),
+        tables.REJECTED_SALES: lines.where(F.col("outcome").isin(*REJECTED_OUTCOMES)),
         tables.SETTLEMENT: views.settlement(today),
     }
 

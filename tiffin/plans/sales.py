@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiffin.operators.history import History
-from tiffin.operators.lookups import lookup
+from tiffin.operators.lookups import having_keys, lookup
 from tiffin.operators.merge import change_side, changed_in
 from tiffin.operators.payloads import spread, with_computed, with_payload
 from tiffin.operators.sieve import sift, touched_by
@@ -59,7 +59,7 @@ PRODUCT_COLUMNS = {
 PENDING_OUTCOMES = ("pending", "other_user")
 REJECTED_OUTCOMES = ("unknown_account", "unknown_user", "unknown_product")
 
-_INPUTS = (DIM_ORDERS.changes, DIM_PRODUCTS.changes, STG_BONUS_USERS.changes)
+_INPUTS = (DIM_ORDERS.changes, DIM_PRODUCTS.changes, STG_BONUS_USERS.changes, DIM_USERS)
 
 
 def parse_transactions(outbox: DataFrame) -> DataFrame:
@@ -220,11 +220,11 @@ def _parents_near(load: Load, transactions: DataFrame) -> list[DataFrame]:
 
 
 def _lines_to_retry(load: Load) -> dict[Table, DataFrame]:
-    """Per table, the lines whose order, product or account changed. Those of the fact are withdrawn from it.
+    """Per table, the lines whose order, product, account or customer changed. Those of the fact are withdrawn.
 
     Nothing else can change a line's fate, so lines that wait for good cost a run no more than a scan.
     """
-    order_changes, product_changes, account_changes = map(load.unseen, _INPUTS)
+    order_changes, product_changes, account_changes, users = map(load.unseen, _INPUTS)
 
     def sold() -> DataFrame:
         doubts = []
@@ -242,12 +242,23 @@ def _lines_to_retry(load: Load) -> dict[Table, DataFrame]:
         if table == REJECTED_SALES:
             causes["product_id"] = product_changes
         doubts = [find_rows(load, table, rows, [key]) for key, rows in causes.items() if rows is not None]
+        if table == REJECTED_SALES and users is not None:
+            doubts.append(_rejected_for_lack_of(load, users))
         return load.hold(_any_of(doubts)) if doubts else load.read(table, days=())
 
     found = in_parallel(load.spark, sold, partial(waiting, PENDING_SALES), partial(waiting, REJECTED_SALES))
     return dict(zip((FACT_SALES, PENDING_SALES, REJECTED_SALES), found))
 
 
+def _rejected_for_lack_of(load: Load, users: DataFrame) -> DataFrame:
+    """The lines that were rejected for an unknown customer who is now among ``users``."""
+    orphans = load.read(REJECTED_SALES).where("outcome = 'unknown_user'")
+    accounts = load.read(STG_BONUS_USERS).selectExpr("id AS bonus_user_id", "order_user_id AS user_id")
+    owners = touched_by(accounts, orphans, ["bonus_user_id"])
+    known = having_keys(owners, sift(users, owners, ["user_id"]).near, ["user_id"])
+    return having_keys(orphans, known, ["bonus_user_id"])
+
+
 def _any_of(selections: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, selections).distinct()
 
