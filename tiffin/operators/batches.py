@@ -36,7 +36,7 @@ def page_of(rows: DataFrame, key: str, offset: int, limit: int) -> DataFrame:
     """
     keys = rows.select(key).distinct().orderBy(key).offset(offset).limit(limit)
     position = F.row_number().over(Window.orderBy(key)).cast("bigint") + (offset - 1)
-    page = rows.join(F.broadcast(keys.withColumn("position", position)), key)
+    page = lookup(rows, keys.withColumn("position", position), [key], "inner")
     return page.select("position", *rows.columns).distinct().orderBy("position")
 
 

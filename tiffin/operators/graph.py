@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.lookups import lookup
 from tiffin.session import materialize
+from tiffin.storage.scratch import Scratch
 
 
 def links_through(members: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
@@ -23,12 +24,13 @@ def links_through(members: DataFrame, node: str, shared: Sequence[str]) -> DataF
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges of a ``node`` to a smaller ``parent``, one edge from each node to the smallest of its component.
 
-    That smallest node has no row of its own.
+    That smallest node has no row of its own. Only the result stays in scratch space, not a copy per pass.
     """
-    edges = materialize(edges)
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.hold(edges)
+        while not _are_stars(edges):
+            edges = scratch.hold(_small_star(_large_star(edges)))
+        return materialize(edges)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -65,7 +65,9 @@ def stage_log(
         if lookback and load.cursor is not None:
             overlap = F.col(column).between(position_literal(load.cursor - lookback), position_literal(load.cursor))
             reread = beyond(marked, column, start).where(overlap)
-            load.append_if_any(table, new_rows(load.read(table).where(overlap), reread, table.key))
+            # A log keeps its copies, and Spark cannot split a hot key on the right side of an anti join.
+            staged = load.read(table).where(overlap).select(*table.key).distinct()
+            load.append_if_any(table, new_rows(staged, reread, table.key))
         batch = load.take(marked, column, start)
         if batch is not None:
             load.append(table, batch)
