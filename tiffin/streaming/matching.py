@@ -1,16 +1,19 @@
 """Joining two streams whose partners may arrive any time apart."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tiffin.operators.pairs import join_many
 from tiffin.plans.orders import merge_orders
 from tiffin.plans.sales import merge_sales
 from tiffin.plans.tables import DIM_ORDERS, FACT_SALES
 from tiffin.schemas import FINAL_STATUSES
 from tiffin.session import in_parallel
 from tiffin.storage.updates import append_new, find_rows
-from tiffin.storage.warehouse import Load, Table, Warehouse
+from tiffin.storage.warehouse import Load, Table, Tables, Warehouse
 from tiffin.streaming.batches import CATCH_UP, Trigger, interleave, start_batches, start_loading, strand
 
 FINAL_VERSIONS = Table("stg", "final_order_versions", ("order_key", "update_ts"), dated_by="update_ts")
@@ -35,10 +38,15 @@ def match_deliveries(
             lambda: append_new(load, FINAL_VERSIONS, strand(batch, "version")),
             lambda: append_new(load, DELIVERY_ARRIVALS, strand(batch, "trip")),
         )
-        pairs = new_versions.join(find_rows(load, DELIVERY_ARRIVALS, new_versions, ["order_key"]), "order_key")
+
+        def with_partners(arrived: DataFrame, tables: Tables, table: Table) -> DataFrame:
+            return join_many(arrived, load.hold(find_rows(tables, table, arrived, ["order_key"])), ["order_key"])
+
+        halves = [partial(with_partners, new_versions, load, DELIVERY_ARRIVALS)]
         if warehouse.has(FINAL_VERSIONS):
-            old_versions = find_rows(warehouse, FINAL_VERSIONS, new_trips, ["order_key"])
-            pairs = pairs.union(old_versions.join(new_trips, "order_key"))
+            # The published table still lacks this batch's versions, so no pair is found from both sides.
+            halves.append(partial(with_partners, new_trips, warehouse, FINAL_VERSIONS))
+        pairs = reduce(DataFrame.unionByName, in_parallel(load.spark, *halves))
         load.append(ORDER_DELIVERIES, pairs.drop("order_ts"))
 
     return start_loading(warehouse, ORDER_DELIVERIES.name, interleave(version=versions, trip=trips), match, trigger)
