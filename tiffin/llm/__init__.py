@@ -9,5 +9,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task functions travel with their jobs, so executors need only NumPy, PyArrow and xxhash installed.
+# Task functions travel with their jobs, so executors need only NumPy, PyArrow, xxhash and zstandard.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

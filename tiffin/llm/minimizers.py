@@ -8,9 +8,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tiffin.llm.buffers import Strings, expand, scramble
+from tiffin.llm.buffers import GOLDEN, Strings, expand, scramble
 
-_SLICE_BYTES = 1 << 15
+_SLICE_BYTES = 15_000
 
 
 class Fragments(NamedTuple):
@@ -22,11 +22,15 @@ class Fragments(NamedTuple):
     anchor: np.ndarray
 
 
+def longest_fragment(window: int) -> int:
+    """The most bytes in a fragment: all the windows around one gram."""
+    return 2 * window - _gram_length(window)
+
+
 def cut_fragments(texts: Strings, window: int) -> Fragments:
-    """The fragments for windows of ``window`` bytes; none is much over one and a half times as long."""
-    gram = max(1, window // 2 - 1)
-    longest_run = window - gram + 1
-    starts, anchors = _anchor_changes(texts, window, gram)
+    """The fragments for windows of ``window`` bytes."""
+    longest_run = longest_fragment(window) - window + 1
+    starts, anchors = _anchor_changes(texts, window, _gram_length(window))
     text = np.searchsorted(texts.offsets, starts, side="right") - 1
     stops = np.minimum(np.append(starts[1:], len(texts.data)), texts.offsets[text + 1] - window + 1)
 
@@ -37,19 +41,25 @@ def cut_fragments(texts: Strings, window: int) -> Fragments:
     return Fragments(text[run], first - texts.offsets[text[run]], size, anchors[run])
 
 
+def _gram_length(window: int) -> int:
+    """Shorter grams would give fewer fragments, but more anchors that two texts share by chance."""
+    return max(1, window // 2 - 1)
+
+
 def _anchor_changes(texts: Strings, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions where a text begins or the anchor changes, and the anchor there."""
     starts, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for low in range(0, len(texts.data) - window + 1, _SLICE_BYTES):
         before = min(low, 1)
-        minima = _sliding_minima(_gram_hashes(texts.data[low - before : low + _SLICE_BYTES + window - 1], gram), window - gram + 1)
+        hashes = _gram_hashes(texts.data[low - before : low + _SLICE_BYTES + window - 1], gram)
+        minima = _sliding_minima(hashes, window - gram + 1)
         is_change = np.append(True, minima[1:] != minima[:-1])[before:]
         first, stop = np.searchsorted(texts.offsets, [low, low + len(is_change)])
         is_change[texts.offsets[first:stop] - low] = True
         changes = np.flatnonzero(is_change)
         starts.append(low + changes)
         anchors.append(scramble(minima[before + changes]))
-    return np.concatenate(starts), np.concatenate(anchors).view(np.int64)
+    return np.concatenate(starts), np.concatenate(anchors)
 
 
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
@@ -58,8 +68,10 @@ def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
     words = np.ndarray(len(data), "<u8", np.append(data, np.zeros(7, np.uint8)), strides=1).copy()
     hashes = np.zeros(count, np.uint64)
     for shift in range(0, gram, 8):
-        unread = np.uint64(8 * max(0, shift + 8 - gram))
-        hashes = scramble(hashes + (words[shift : shift + count] << unread))
+        surplus_bits = np.uint64(8 * max(0, shift + 8 - gram))
+        hashes += words[shift : shift + count] << surplus_bits if surplus_bits else words[shift : shift + count]
+        hashes ^= hashes >> np.uint64(32)
+        hashes *= GOLDEN
     return hashes
 
 

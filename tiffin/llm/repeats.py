@@ -1,72 +1,66 @@
 """Exact substring deduplication with a sharded suffix array.
 
-No machine could sort the suffixes of a whole corpus, and most of them repeat nowhere. The work is narrowed first:
-
-1. Texts are cut into overlapping fragments, each with an anchor that equal windows share (``minimizers``).
-   Only anchors and positions are shuffled, and a fragment whose anchor occurs once holds no repeat.
-2. The other fragments are cut out of their texts, and equal ones are folded into one row with a count. A passage
-   that a third of all documents share becomes a handful of rows.
-3. Fragments are sharded by anchor. Each shard gets an enhanced suffix array, whose interval tree yields the maximal
-   repeats with all their occurrences (``suffix_array``).
-4. A join carries these back to the documents.
+No machine could sort the suffixes of a whole corpus, and most of them repeat nowhere. So Spark groups the texts
+into blocks and the hash space into shards, both of bounded size, and shuffles between the two (``repeat_tasks``):
+
+1. Blocks cut their texts into overlapping fragments, each with an anchor that equal windows share (``minimizers``),
+   and announce just the anchors. Shards confirm those that occur twice; the other fragments hold no repeat.
+2. Blocks send the confirmed fragments to their shards. Equal ones are folded first, so a passage that a third of all
+   documents share leaves each block once.
+3. Shards build enhanced suffix arrays, whose interval trees yield the maximal repeats with all their occurrences
+   (``suffix_array``). Blocks translate these into positions in their documents.
+
+Hashes only route the work. Whether two passages are equal is always decided on their bytes.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.buffers import Strings, even_runs, run_starts, scramble
-from tiffin.llm.minimizers import cut_fragments
+from tiffin.llm.buffers import run_starts
+from tiffin.llm.parcels import PARCELS
+from tiffin.llm.repeat_tasks import Block, Occurrences, SharedPieces, analyse_pieces, confirm_anchors
 from tiffin.llm.rows import releasing_shuffles, row_key, with_fields, with_lookup
-from tiffin.llm.suffix_array import maximal_repeats
-from tiffin.operators.lookups import lookup
 from tiffin.session import materialize
-from tiffin.storage.scratch import Scratch
 
-BLOCK_BYTES = 1 << 22
-SHARD_FRAGMENTS = 4_000
-MAX_ANCHOR_FRAGMENTS = 10_000
+MAX_MIN_LENGTH = 2_000
+
+_KEY = "key struct<doc_id: long, version: int>"
+_SPANS = "array<struct<start: long, end: long>>"
 
-# What a task knows about an anchor from its own block of text.
-_ALONE, _FIRST_OF_SEVERAL, _FOLLOWER = 0, 1, 2
 
-_FRAGMENT_KEY = ["anchor", "digest"]
-_FRAGMENT_REPEATS = "anchor int, digest long, offset int, length int, repeat_id long, occurrences long, first_doc_id long"
+@dataclass(frozen=True)
+class Sharding:
+    """The sizes that bound a task's memory, which is up to about 40 times ``block_bytes``. They change no removal."""
 
+    block_bytes: int = 6 << 20
+    crowded_above: int = 10_000
 
-def find_repeats(documents: DataFrame, min_length: int = 50, max_anchor_fragments: int = MAX_ANCHOR_FRAGMENTS) -> DataFrame:
-    """One row per occurrence of each byte string of at least ``min_length`` that the texts hold more than once.
+
+def find_repeats(documents: DataFrame, min_length: int = 50, sharding: Sharding = Sharding()) -> DataFrame:
+    """One row per occurrence of each maximal repeat of at least ``min_length`` UTF-8 bytes.
 
     The rows with one ``repeat_id`` are all the ``occurrences`` of a group. Each has its document's ``key`` (see
-    ``rows.row_key``), the ``start`` and ``length`` in UTF-8 bytes, and the group's smallest id, ``first_doc_id``.
-    Repeats are maximal within fragments, so a long passage appears as a chain of overlapping groups. Together they
-    cover exactly the repeated windows of ``min_length`` bytes. No repeat crosses from one document into another.
+    ``rows.row_key``), the ``start`` and ``length`` in bytes, and the group's smallest id, ``first_doc_id``. Repeats are
+    maximal within fragments, so a long passage appears as a chain of overlapping groups. Together they cover exactly
+    the windows of ``min_length`` bytes that occur more than once, in one document or in several.
 
-    An anchor with over ``max_anchor_fragments`` different fragments would crowd its shard. Its suffixes are cut to
-    ``min_length`` and grouped by a shuffle instead, which covers the same bytes. Rows without an id take no part.
+    No repeat crosses from one document into another. Null texts and rows without an id take no part.
     """
-    if min_length < 1:
-        raise ValueError("min_length must be at least 1")
-    spark = documents.sparkSession
-    texts = documents.where("doc_id IS NOT NULL").select(row_key().alias("key"), F.col("text").cast("binary"))
-    with releasing_shuffles(spark), Scratch(spark) as scratch:
-        fragments = _shared_fragments(texts.select("key.*", "text"), min_length, scratch)
-        in_fragments = _repeats_of_fragments(fragments, min_length, max_anchor_fragments, scratch)
-        located = lookup(fragments.withColumn("digest", F.xxhash64("bytes")), in_fragments, _FRAGMENT_KEY, "inner")
-        return materialize(
-            located.selectExpr(
-                "repeat_id", "occurrences", "first_doc_id", "(doc_id, version) AS key", "start + offset AS start", "length"
-            )
-        )
-
-
-def remove_repeats(documents: DataFrame, min_length: int = 50, max_anchor_fragments: int = MAX_ANCHOR_FRAGMENTS) -> DataFrame:
-    """Cut out each byte within ``min_length`` bytes that also occur in a document with a smaller ``doc_id``.
+
+    def listed(rows: pa.Table, found: Occurrences) -> pa.Table:
+        return pa.table({"key": _keys(rows).take(found.row), **found._asdict()}).drop_columns("row")
+
+    schema = f"{_KEY}, start long, length long, repeat_id long, occurrences long, first_doc_id long"
+    return _summarise_blocks(documents, min_length, sharding, listed, schema)
+
+
+def remove_repeats(documents: DataFrame, min_length: int = 50, sharding: Sharding = Sharding()) -> DataFrame:
+    """Cut out each byte that lies in ``min_length`` bytes which also occur in a document with a smaller ``doc_id``.
 
     Adds ``removed_spans``, the maximal removed byte ranges, and ``kept_bytes``, the rest joined together. All is
     judged on the input, so cutting creates no new matches. A cut may fall inside a character; ``kept_text`` is the
@@ -75,145 +69,80 @@ def remove_repeats(documents: DataFrame, min_length: int = 50, max_anchor_fragme
     A null text counts as empty. Repeats within one document stay, as do those between rows with the same id. A row
     without an id loses nothing and takes nothing from others.
     """
-    later = find_repeats(documents, min_length, max_anchor_fragments).where("key.doc_id > first_doc_id")
-    ranges = later.groupBy("key").agg(F.expr("collect_list((start, start + length AS end)) AS removed_spans"))
-    cut = F.arrow_udf(_cut_out, "struct<removed_spans: array<struct<start: int, end: int>>, kept_bytes: binary, kept_text: string>")
-    return with_fields(with_lookup(documents, row_key(), ranges), cut(F.col("text").cast("binary"), "removed_spans"))
-
-
-def _shared_fragments(texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
-    """The position and ``bytes`` of every fragment whose anchor occurs more than once.
-
-    Each block of text sends one fragment per anchor to be counted. Its followers are known to be shared already
-    and are spread at random, so a frequent anchor does not gather its occurrences in one task.
-    """
-    anchors = texts.mapInArrow(
-        partial(_anchor_rows, window=window), "anchor long, doc_id long, version int, place long, role tinyint"
-    )
-    salt = F.when(F.col("role") == _FOLLOWER, F.hash("doc_id", "place"))
-    shared = (
-        anchors.withColumn("blocks", F.count("*").over(Window.partitionBy("anchor", salt)))
-        .where((F.col("blocks") > 1) | (F.col("role") != _ALONE))
-        .groupBy("doc_id", "version")
-        .agg(F.expr("sort_array(collect_list((place, hash(anchor) AS anchor))) AS places"))
-    )
-    with Scratch(texts.sparkSession) as inner:
-        return scratch.hold(
-            texts.join(inner.hold(shared), ["doc_id", "version"]).mapInArrow(
-                _fragment_rows, "anchor int, doc_id long, version int, start int, bytes binary"
-            )
-        )
-
-
-def _repeats_of_fragments(fragments: DataFrame, window: int, max_anchor_fragments: int, scratch: Scratch) -> DataFrame:
-    with Scratch(fragments.sparkSession) as inner:
-        counted = fragments.groupBy("anchor", "bytes").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
-        distinct = inner.hold(counted).withColumn("digest", F.xxhash64("bytes"))
-        crowded = inner.hold(distinct.groupBy("anchor").count().where(F.col("count") > max_anchor_fragments))
-        sharded = (
-            distinct.join(crowded, "anchor", "left_anti")
-            .repartition("anchor")
-            .sortWithinPartitions("anchor")
-            .mapInArrow(partial(_repeat_rows, window=window), _FRAGMENT_REPEATS)
-        )
-        return scratch.hold(sharded.unionByName(_equal_windows(distinct.join(crowded, "anchor", "left_semi"), window)))
-
-
-def _equal_windows(distinct: DataFrame, window: int) -> DataFrame:
-    windows = distinct.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("bytes") - window))).withColumn(
-        "bytes", F.substring("bytes", F.col("offset") + 1, window)
-    )
-    groups = windows.groupBy("bytes").agg(F.sum("copies").alias("occurrences"), F.min("doc_id").alias("first_doc_id"))
-    return lookup(windows, groups.where("occurrences > 1"), ["bytes"], "inner").selectExpr(
-        *_FRAGMENT_KEY, "offset", f"{window} AS length", "xxhash64(bytes) AS repeat_id", "occurrences", "first_doc_id"
-    )
-
-
-def _anchor_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """A ``place`` packs a fragment's start and size into one number, which keeps the largest shuffle narrow."""
-    for block in _text_blocks(batches):
-        fragments = cut_fragments(Strings.of(block["text"]), window)
-        _, firsts, counts = np.unique(fragments.anchor, return_index=True, return_counts=True)
-        roles = np.full(len(fragments.anchor), _FOLLOWER, np.int8)
-        roles[firsts] = np.where(counts > 1, _FIRST_OF_SEVERAL, _ALONE)
-        yield pa.record_batch({
-            "anchor": fragments.anchor,
-            "doc_id": block["doc_id"].take(fragments.text),
-            "version": block["version"].take(fragments.text),
-            "place": fragments.start << 32 | fragments.size,
-            "role": roles,
-        })
-
-
-def _fragment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _text_blocks(batches):
-        texts, entries = Strings.of(block["text"]), block["places"].flatten()
-        rows, places = block["places"].value_parent_indices().to_numpy(), entries.field("place").to_numpy()
-        positions = texts.offsets[rows] + (places >> 32)
-
-        # A repeated row is handed the places of its twins as well.
-        once = run_starts(positions)
-        rows, places, positions = rows[once], places[once], positions[once]
-        sizes = places & 0xFFFFFFFF
-        windows = sliding_window_view(np.append(texts.data, np.zeros(sizes.max(), np.uint8)), sizes.max())
-        content = windows[positions][np.arange(sizes.max()) < sizes[:, None]]
-        yield pa.record_batch({
-            "anchor": entries.field("anchor").take(once),
-            "doc_id": block["doc_id"].take(rows),
-            "version": block["version"].take(rows),
-            "start": (places >> 32).astype(np.int32),
-            "bytes": Strings(content, np.append(0, np.cumsum(sizes))).to_arrow(),
-        })
-
-
-def _repeat_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for shard in _shards(batches):
-        copies, doc_ids, digests = (shard[name].to_numpy() for name in ("copies", "doc_id", "digest"))
-        found = maximal_repeats(Strings.of(shard["bytes"]), copies, window)
-        groups = run_starts(found.repeat)
-        marks = scramble((digests[found.string] ^ (found.offset << 32 | found.length)).view(np.uint64)).view(np.int64)
-        yield pa.record_batch({
-            "anchor": shard["anchor"].take(found.string),
-            "digest": digests[found.string],
-            "offset": found.offset.astype(np.int32),
-            "length": found.length.astype(np.int32),
-            "repeat_id": np.add.reduceat(marks, groups)[found.repeat],
-            "occurrences": np.add.reduceat(copies[found.string], groups)[found.repeat],
-            "first_doc_id": np.minimum.reduceat(doc_ids[found.string], groups)[found.repeat],
-        })
-
-
-def _text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, stop in even_runs(Strings.of(batch["text"]).lengths, BLOCK_BYTES):
-            yield batch.slice(first, stop - first)
-
-
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup rows that are sorted by anchor into shards of whole anchors."""
-    unfinished = []
-    for batch in batches:
-        rows = pa.concat_batches([*unfinished, batch])
-        edges = np.append(run_starts(rows["anchor"].to_numpy()), len(rows))
-        shards = [rows[edges[first] : edges[stop]] for first, stop in even_runs(np.diff(edges), SHARD_FRAGMENTS)]
-        unfinished = shards[-1:]
-        yield from shards[:-1]
-    yield from unfinished
-
-
-def _cut_out(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-    """Merge each text's overlapping or touching ranges, and join what lies between them."""
-    entries, edges = ranges.flatten(), np.append(0, np.cumsum(ranges.value_lengths().fill_null(0))).tolist()
-    all_starts, all_ends = entries.field("start").to_numpy(), entries.field("end").to_numpy()
-    spans, kept = [], []
-    for value, first, stop in zip(texts, edges[:-1], edges[1:], strict=True):
-        text, starts, ends = value.as_py() or b"", [], []
-        if first < stop:
-            starts, ends = np.sort(all_starts[first:stop]), np.sort(all_ends[first:stop])
-            is_gap = starts[1:] > ends[:-1]
-            starts, ends = starts[np.append(True, is_gap)].tolist(), ends[np.append(is_gap, True)].tolist()
-        spans.append(list(zip(starts, ends, strict=True)))
-        kept.append(b"".join(text[low:high] for low, high in zip([0, *ends], [*starts, len(text)], strict=True)))
-    decoded = pa.array((text.decode(errors="ignore") for text in kept), pa.string(), size=len(kept))
-    columns = [pa.array(spans, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))), pa.array(kept, pa.binary()), decoded]
-    return pa.StructArray.from_arrays(columns, ["removed_spans", "kept_bytes", "kept_text"])
+    spans = _summarise_blocks(documents, min_length, sharding, _later_spans, f"{_KEY}, removed_spans {_SPANS}")
+    with releasing_shuffles(documents.sparkSession):
+        spans = materialize(spans)
+    marked = with_lookup(documents, row_key(), spans).withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
+    cut_out = F.arrow_udf(_cut_out, "struct<kept_bytes: binary, kept_text: string>")
+    return with_fields(marked, cut_out(F.col("text").cast("binary"), "removed_spans"))
+
+
+def _summarise_blocks(
+    documents: DataFrame,
+    window: int,
+    sharding: Sharding,
+    summarise: Callable[[pa.Table, Occurrences], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """What ``summarise`` makes of each block's rows and repeats. The three visits to the blocks share one shuffle."""
+    if not 1 <= window <= MAX_MIN_LENGTH:
+        raise ValueError(f"min_length must be from 1 to {MAX_MIN_LENGTH}")
+    texts = documents.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= window))
+    count = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // sharding.block_bytes
+    texts = texts.select(row_key().alias("key"), F.col("text").cast("binary"))
+    blocks = texts.select("key.*", "text", F.pmod(F.xxhash64("key"), F.lit(count)).alias("block")).groupBy("block")
+
+    def announce(rows: pa.Table) -> pa.Table:
+        return Block(rows, window, count).announce_anchors()
+
+    def confirm(announced: pa.Table) -> pa.Table:
+        return confirm_anchors(announced, sharding.crowded_above)
+
+    def send(rows: pa.Table, confirmed: pa.Table) -> pa.Table:
+        return SharedPieces(Block(rows, window, count), confirmed).send()
+
+    def analyse(sent: pa.Table) -> pa.Table:
+        return analyse_pieces(sent, window)
+
+    def locate(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        is_repeats = answers["is_repeats"].to_numpy()
+        pieces = SharedPieces(Block(rows, window, count), answers.filter(~is_repeats))
+        return summarise(rows, pieces.locate(answers.filter(is_repeats)))
+
+    confirmed = blocks.applyInArrow(announce, PARCELS).groupBy("receiver").applyInArrow(confirm, PARCELS)
+    sent = blocks.cogroup(confirmed.groupBy("receiver")).applyInArrow(send, PARCELS)
+    analysed = sent.groupBy("receiver").applyInArrow(analyse, PARCELS)
+    answers = confirmed.selectExpr("*", "false AS is_repeats").union(analysed.selectExpr("*", "true"))
+    return blocks.cogroup(answers.groupBy("receiver")).applyInArrow(locate, schema)
+
+
+def _later_spans(rows: pa.Table, found: Occurrences) -> pa.Table:
+    """Per document, the occurrences that an earlier document has too, merged where they overlap or touch."""
+    keys = _keys(rows)
+    identities = np.column_stack([keys.field(name).to_numpy() for name in ("doc_id", "version")])
+    is_first_of_key = np.isin(np.arange(len(keys)), np.unique(identities, axis=0, return_index=True)[1])
+    later = (identities[found.row, 0] > found.first_doc_id) & is_first_of_key[found.row]
+
+    starts = (found.row << 32 | found.start)[later]
+    starts, ends = np.sort(starts), np.sort(starts + found.length[later])
+    opens = starts > np.append(-1, ends)[:-1]
+    starts, ends = starts[opens], ends[np.roll(opens, -1)]
+    firsts = run_starts(starts >> 32)
+    spans = pa.StructArray.from_arrays([starts & 0xFFFFFFFF, ends & 0xFFFFFFFF], ["start", "end"])
+    listed = pa.ListArray.from_arrays(np.append(firsts, len(starts)).astype(np.int32), spans)
+    return pa.table({"key": keys.take(starts[firsts] >> 32), "removed_spans": listed})
+
+
+def _keys(rows: pa.Table) -> pa.StructArray:
+    return pa.StructArray.from_arrays([rows["doc_id"].to_numpy(), rows["version"].to_numpy()], ["doc_id", "version"])
+
+
+def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def rest(text: bytes, removed: list[dict]) -> bytes:
+        lows, highs = [0, *(span["end"] for span in removed)], [*(span["start"] for span in removed), len(text)]
+        return b"".join(text[low:high] for low, high in zip(lows, highs, strict=True))
+
+    rests = (rest(text.as_py() or b"", removed.as_py()) for text, removed in zip(texts, spans, strict=True))
+    kept = pa.array(rests, pa.binary(), size=len(texts))
+    decoded = pa.array((text.as_py().decode(errors="ignore") for text in kept), pa.string(), size=len(texts))
+    return pa.StructArray.from_arrays([kept, decoded], ["kept_bytes", "kept_text"])
