@@ -67,6 +67,8 @@ PAYLOADS = [
     (f"{GOOD}]}}", None),
     (f"{GOOD}{GOOD}", None),
     (f"{GOOD},{GOOD}", None),
+    (f'{GOOD}],"ended":true}} junk', None),
+    (f'{GOOD},"end of text"] junk', None),
     (GOOD[:-1], None),
     ("null", None),
     ("", None),
@@ -196,3 +198,9 @@ def test_staged_dumps_equal_a_line_by_line_reading(spark, awkward_folder):
 def test_a_key_written_twice_counts_once_by_its_last_value(spark):
     drift = payload_key_drift(outbox_of(spark, ['{"a":1,"a":"x"}', "{}", '{"a":1} x']))
     assert bag(drift.select("payload_key", "json_type", "events", "share")) == bag([("a", "string", 1, 0.5)])
+
+
+def test_a_dump_line_cannot_vouch_for_its_own_end(spark):
+    good = '{"_id":"a","update_ts":"2024-01-01 00:00:00"}'
+    lines = frame(spark, "line STRING", [(good,), (f'{good},"end of text"] junk',)])
+    assert bag(check_lines(lines).select("reason")) == bag([(None,), ("not_object",)])

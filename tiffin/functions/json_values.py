@@ -4,6 +4,8 @@ Spark's JSON readers are forgiving: they ignore text after the first value, read
 and ``"12"`` as a decimal. Money must not be guessed at, so here a value of the wrong type is null.
 """
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -19,12 +21,15 @@ from pyspark.sql.types import (
 
 from tiffin.functions.times import TIME_TEXT
 
+# Put behind a text to see whether the parser got that far. It is drawn anew in every process, so no text can forge it.
+END_MARK = token_hex(8)
+
 
 def json_value(text: str) -> Column:
     """The variant of a text column that holds exactly one well-formed JSON value, else null."""
     # The parser stops after the first value, so a mark is put behind the text and has to be found there.
-    framed = f"""try_parse_json('[' || {text} || ',"end of text"]')"""
-    is_whole = "try_variant_get(v, '$[1]', 'string') = 'end of text'"
+    framed = f"""try_parse_json('[' || {text} || ',"{END_MARK}"]')"""
+    is_whole = f"try_variant_get(v, '$[1]', 'string') = '{END_MARK}'"
     return F.expr(_let(framed, f"IF({is_whole}, variant_get(v, '$[0]'), NULL)"))
 
 

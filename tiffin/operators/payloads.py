@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, IntegralType, StringType, StructType
 
-from tiffin.functions.json_values import conform, json_value
+from tiffin.functions.json_values import END_MARK, conform, json_value
 from tiffin.session import bytes_per_core, prepare
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
@@ -37,12 +37,12 @@ def with_payload(rows: DataFrame, column: str, schema: StructType, name: str) ->
     fast, so it takes every payload that it cannot misread, and ``conform`` the few that remain.
     """
     prepare(rows.sparkSession)
-    frame = StructType().add("items", ArrayType(schema)).add("ended", "boolean").add("flaw", "string")
-    framed = f"""'{{"items":[' || {column} || '],"ended":true}}'"""
+    frame = StructType().add("items", ArrayType(schema)).add("ended", "string").add("flaw", "string")
+    framed = f"""'{{"items":[' || {column} || '],"ended":"{END_MARK}"}}'"""
     # Each pattern starts with a literal, which is searched far faster than one pattern of alternatives.
     risky = " OR ".join(f"{column} RLIKE r'{pattern}'" for pattern in (_ESCAPED_LETTER, *_misreadings(schema)))
     read = rows.withColumn("_read", F.from_json(F.expr(f"IF({risky}, NULL, {framed})"), frame, _STRICT_JSON))
-    flawless = "_read.flaw IS NULL AND _read.ended AND size(_read.items) = 1"
+    flawless = f"_read.flaw IS NULL AND _read.ended = '{END_MARK}' AND size(_read.items) = 1"
     sorted_out = read.selectExpr("*", f"IF({flawless}, NULL, {column}) AS _rest")
     payload = F.when(F.expr("_rest IS NULL"), F.expr("get(_read.items, 0)")).otherwise(conform("_value", schema))
     return sorted_out.withColumn("_value", json_value("_rest")).select(*rows.columns, payload.alias(name))
