@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.json_values import json_type
 from tiffin.functions.times import micros_between, month_start
+from tiffin.operators.lookups import lookup
 from tiffin.operators.ordered import with_earlier_max, with_slices
 from tiffin.operators.payloads import spread, with_computed, with_json
+from tiffin.session import materialize
 from tiffin.sources.tables import Sources
 
 # Source table, its column, and the table whose _id that column points to.
@@ -62,9 +64,12 @@ def payload_key_drift(outbox: DataFrame) -> DataFrame:
         F.expr("min(id) AS first_id"),
         F.expr("max(id) AS last_id"),
     )
-    share = "events / sum(payloads) OVER (PARTITION BY event_type, month) AS share"
-    shares = keys.selectExpr("event_type", "month", "payload_key", "json_type", "events", share, "first_id", "last_id")
-    return shares.where("payload_key IS NOT NULL")
+    keys = materialize(keys)
+    totals = keys.groupBy("event_type", "month").agg(F.expr("sum(payloads) AS total"))
+    shares = lookup(keys.where("payload_key IS NOT NULL"), totals, ["event_type", "month"])
+    return shares.selectExpr(
+        "event_type", "month", "payload_key", "json_type", "events", "events / total AS share", "first_id", "last_id"
+    )
 
 
 def late_events(outbox: DataFrame) -> DataFrame:
