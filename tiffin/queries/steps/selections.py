@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.times import day, moment
 from tiffin.operators.history import is_open
 from tiffin.operators.lookups import lacking_keys, lookup
+from tiffin.plans.dimensions import calendar_rows
 from tiffin.plans.ledger import courier_orders, first_open_month, ledger_month
 from tiffin.plans.menus import RESTAURANT
 from tiffin.plans.orders import DELIVERY_COLUMNS, chosen_deliveries, is_closed, is_final, with_delivery
@@ -59,7 +60,10 @@ def counted_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_parent_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The surrogate keys of every order's customer, restaurant version and instant, null where there is none."""
-    return views_of(spark, folder).resolved_orders.select("order_key", "user_sk", "restaurant_sk", "timestamp_sk")
+    views = views_of(spark, folder)
+    instants = calendar_rows(views.sources["order_docs"]).selectExpr("ts AS order_ts", "id AS timestamp_sk")
+    keyed = lookup(views.resolved_orders.drop("timestamp_sk"), instants, ["order_ts"])
+    return keyed.select("order_key", "user_sk", "restaurant_sk", "timestamp_sk")
 
 
 def transaction_customers(spark: SparkSession, folder: str) -> DataFrame:
