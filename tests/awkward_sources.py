@@ -48,6 +48,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             (4, "unreachable", Decimal("9"), None),
         ],
         "bonus_users": accounts,
+        "bonus_users_later": [(1, "u2"), (2, None), *accounts[3:-2], (12, "u3"), (99, "u2")],
         "bonus_outbox": _outbox(dice, orders, accounts),
         "user_docs": dice.versions(USERS, 3, lambda key, ts: (key, dice.choice(NAMES), _login(dice), ts)),
         "restaurant_docs": dice.versions(
@@ -58,7 +59,10 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             (dice.choice(COURIERS[: 2 + poll // 2]), dice.choice(NAMES), DAYS[poll]) for poll in [*range(9)] * 3
         ],
         "deliveries": deliveries + dice.sample(deliveries, 30),
-        "doc_exports": [(number, dice.choice(["orders", "orders", "a/b"]), _dump_line(dice)) for number in range(90)],
+        "doc_exports": [
+            *[(number, dice.choice(["orders", "orders", "a/b"]), _dump_line(dice)) for number in range(90)],
+            *_parent_dump_lines(_Dice(seed), first_id=90),
+        ],
         "api_pages": [_response(dice, number) for number in range(70)],
         "load_cursors": [
             ("outbox_last_id", "stg", dice.choice(['{"last_id": 40}', '{"last_id": "40"}'])),
@@ -185,6 +189,21 @@ def _dump_line(dice: _Dice) -> str | None:
     return dice.mostly(text, None, " \t", text[:30], f"[{text}]", json.dumps(document, indent=1))
 
 
+def _parent_dump_lines(dice: _Dice, first_id: int) -> list[tuple]:
+    def product() -> dict:
+        return {"_id": {"$oid": dice.choice(PRODUCTS)}, "name": "soup", "price": dice.choice([99.99, 1.005, "5", None])}
+
+    def line(keys: list[str], **fields) -> str:
+        document = {"_id": {"$oid": dice.choice(keys)}, "update_ts": str(dice.instant()), **fields}
+        return json.dumps({**document, "name": dice.mostly(dice.choice(NAMES), 5), **dice.choice([{}, {"tags": [1]}])})
+
+    lines = [("users", line([*USERS, "nobody"], login="a")) for _ in range(15)]
+    for _ in range(15):
+        menu = dice.mostly([dice.mostly(product(), None, "text") for _ in range(4)], {}, None)
+        lines.append(("restaurants", line([*RESTAURANTS, "nowhere"], menu=menu)))
+    return [(number, *entry) for number, entry in enumerate(lines, first_id)]
+
+
 def _response(dice: _Dice, response_id: int) -> tuple:
     def delivery() -> dict:
         fields = DELIVERY_RECORD.names

@@ -8,7 +8,7 @@ import pytest
 from tests.awkward_sources import awkward_tables
 from tests.support import write_sources
 from tiffin.cli import main
-from tiffin.operators import sieve
+from tiffin.operators import pruning
 from tiffin.queries.common import TODAY
 from tiffin.session import build_session
 from tiffin.storage.warehouse import Warehouse
@@ -40,6 +40,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -52,14 +54,14 @@ def awkward_folder(spark, tmp_path_factory) -> str:
 def built(spark, awkward_folder, tmp_path_factory) -> str:
     """The folder of a warehouse that holds the awkward sources."""
     root = str(tmp_path_factory.mktemp("built"))
-    main(["refresh", root, "--sources", awkward_folder, "--now", str(TODAY)])
+    main(["refresh", root, "--sources", awkward_folder, "--now", str(TODAY), "--grain", "month"])
     return root
 
 
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Send every stored table, however small, the way of the large ones."""
-    monkeypatch.setattr(sieve, "LARGE_BYTES_PER_CORE", -1)
+    monkeypatch.setattr(pruning, "LARGE_BYTES_PER_CORE", -1)
 
 
 @pytest.fixture

@@ -7,8 +7,11 @@ import pytest
 
 from tests.support import bag, plan_of
 from tiffin.cli import main
+from tiffin.plans import tables
 from tiffin.queries import audits, reports
 from tiffin.session import in_parallel
+from tiffin.sources.tables import read_table, table_path
+from tiffin.storage.warehouse import Warehouse
 
 
 def test_reports_give_the_same_on_a_warehouse_as_on_its_sources(spark, built, awkward_folder):
@@ -53,6 +56,19 @@ def test_the_status_shows_cursors_and_what_was_set_aside(spark, built, capsys):
     assert "unknown_product" in shown
 
 
+def test_a_new_warehouse_resumes_from_a_cursor_table_and_takes_dumps(spark, awkward_folder, tmp_path):
+    root, cursors = str(tmp_path), table_path(awkward_folder, "load_cursors")
+    options = ["--now", "2025-01-15", "--grain", "month", "--cursors", cursors, "--change-feed"]
+    main(["refresh", root, "--sources", awkward_folder, *options])
+    warehouse = Warehouse(spark, root)
+    unread = read_table(spark, awkward_folder, "order_docs").where("update_ts > '2024-12-01 00:00:00.5'")
+    assert bag(warehouse.read(tables.ORDER_VERSIONS).drop("load_run")) == bag(unread)
+    assert warehouse.read(tables.RESTAURANT_VERSIONS).isEmpty() and warehouse.read(tables.CHANGE_FEED).isEmpty()
+
+    main(["backfill", root, "--dumps", table_path(awkward_folder, "doc_exports")])
+    assert not Warehouse(spark, root).read(tables.RESTAURANT_VERSIONS).isEmpty()
+
+
 @pytest.mark.parametrize("command", ["status", "compact"])
 def test_a_folder_without_a_warehouse_is_refused_and_left_alone(spark, tmp_path, command):
     with pytest.raises(SystemExit, match="no warehouse"):

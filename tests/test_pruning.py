@@ -1,4 +1,4 @@
-"""Sifting a stored table must give what a plain join gives, without shuffling or fully reading the table."""
+"""Looking for a batch's keys must give what a plain join gives, without shuffling or fully reading the table."""
 
 from datetime import date
 from functools import partial
@@ -6,9 +6,10 @@ from functools import partial
 import pytest
 
 from tests.support import bag, plan_of
-from tiffin.operators.lookups import having_keys, lacking_keys
+from tiffin.operators import pruning
+from tiffin.operators.lookups import having_keys
 from tiffin.operators.merge import upsert_latest
-from tiffin.operators.sieve import is_large, sift, touched_by, untouched_by
+from tiffin.operators.pruning import is_large, narrowed, touched_by
 from tiffin.session import materialize
 from tiffin.storage.updates import find_rows, upsert
 from tiffin.storage.warehouse import Table
@@ -26,25 +27,29 @@ def year(spark):
     return spark.range(3660).selectExpr("id", "date_add(DATE '2024-01-01', int(id DIV 10)) AS day")
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
 @pytest.mark.parametrize("end", [60_000, 1, 0], ids=["many keys", "only a null key", "no rows"])
-def test_sifting_a_large_table_loses_no_row_and_lets_no_other_through(spark, as_if_large, stored, end):
+def test_a_large_table_loses_no_row_and_lets_no_other_through(spark, as_if_large, monkeypatch, stored, end, broadcast_bytes):
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_BYTES", broadcast_bytes)
     batch = spark.range(0, end, 7).selectExpr("nullif(string(id), '0') AS key")
     assert bag(touched_by(stored, batch, ["key"])) == bag(having_keys(stored, batch, ["key"]))
-    assert bag(untouched_by(stored, batch, ["key"])) == bag(lacking_keys(stored, batch, ["key"]))
 
 
-def test_few_other_rows_pass_and_the_key_range_reaches_the_scan(spark, as_if_large, stored):
-    near, far = sift(stored, spark.range(1000, 101_000, 100), ["id"])
-    assert 1000 <= near.count() < 1010
-    assert "GreaterThanOrEqual(id,1000), LessThanOrEqual(id,100900)" in plan_of(near)
-    for part in (near, far):
-        assert plan_of(part).count("Exchange hashpartitioning") == 1, "only the batch is shuffled"
+def test_keys_of_different_widths_match(spark, as_if_large, stored):
+    assert touched_by(stored, spark.range(10).selectExpr("int(id) AS id"), ["id"]).count() == 10
+    assert touched_by(stored.selectExpr("int(id) AS id"), spark.range(0, 2**40, 2**39), ["id"]).count() == 1
 
 
-def test_a_small_table_is_not_sifted(spark, stored):
+def test_nothing_is_shuffled_and_the_key_range_reaches_the_scan(spark, as_if_large, stored):
+    found = touched_by(stored, spark.range(1000, 101_000, 100), ["id"])
+    assert len(found.collect()) == 1000
+    assert "GreaterThanOrEqual(id,1000), LessThanOrEqual(id,100900)" in plan_of(found)
+    assert "Exchange hashpartitioning" not in plan_of(found)
+
+
+def test_a_small_table_is_not_cut_down(spark, stored):
     assert not is_large(stored)
-    near, far = sift(stored, spark.range(1), ["id"])
-    assert (near.count(), far.count()) == (200_000, 0)
+    assert narrowed(stored, spark.range(1), ["id"]).count() == 200_000
 
 
 def test_only_the_periods_that_hold_a_key_are_read_in_full(spark, as_if_large, warehouse, year):

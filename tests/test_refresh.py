@@ -7,19 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_sources import awkward_tables
+from tests.one_go import assert_equals_one_go
 from tests.support import at, bag, frame, purchase, write_sources
 from tiffin.plans import tables
 from tiffin.plans.integrity import IntegrityError, check_warehouse
 from tiffin.plans.menus import PRODUCTS, RESTAURANTS, repair_history
-from tiffin.plans.orders import reject_rows
 from tiffin.plans.refresh import refresh_warehouse
-from tiffin.plans.sales import (
-    PENDING_OUTCOMES,
-    REJECTED_OUTCOMES,
-    bind_products,
-    explode_payments,
-    with_product_details,
-)
+from tiffin.plans.sales import with_product_details
 from tiffin.plans.settlement import refresh_settlement
 from tiffin.plans.staging import Lookback, stage_deliveries
 from tiffin.plans.views import Views
@@ -45,32 +39,6 @@ def visible(rows, cut):
     return {**rows, **by_time, "bonus_outbox": [event for event in rows["bonus_outbox"] if event[0] < end]}
 
 
-def assert_equals_one_go(warehouse, sources, today):
-    views = Views(sources)
-    lines = bind_products(explode_payments(views.matched_transactions), views.products).where("line_no IS NOT NULL")
-    expected = {
-        tables.DIM_USERS: views.users,
-        tables.DIM_COURIERS: views.couriers,
-        tables.DIM_RESTAURANTS: views.restaurants.versions,
-        tables.DIM_PRODUCTS: views.products.versions,
-        tables.DIM_ORDERS: views.delivered_orders,
-        tables.REJECTED_ORDERS: reject_rows(views.resolved_orders),
-        tables.FACT_SALES: views.sales,
-        tables.PENDING_SALES: lines.where(F.col("outcome").isin(*PENDING_OUTCOMES)),
-        tables.REJECTED_SALES: lines.where(F.col("outcome").isin(*REJECTED_OUTCOMES)),
-        tables.SETTLEMENT: views.settlement(today),
-    }
-
-    def compare(table):
-        stored = warehouse.read(table)
-        assert bag(stored) == bag(expected[table].select(*stored.columns)), table.name
-
-    in_parallel(warehouse.spark, *[partial(compare, table) for table in expected])
-    places = (tables.FACT_SALES, tables.PENDING_SALES, tables.REJECTED_SALES)
-    placed = [line for table in places for line in warehouse.read(table).select("event_id", "line_no").collect()]
-    assert bag(placed) == bag(views.payment_lines.select("event_id", "line_no"))
-
-
 @pytest.mark.parametrize("seed, grain, large", [(2, "month", False), (3, "day", True)])
 def test_runs_that_split_seconds_equal_one_go(request, spark, tmp_path, seed, grain, large):
     if large:
@@ -80,7 +48,7 @@ def test_runs_that_split_seconds_equal_one_go(request, spark, tmp_path, seed, gr
         sources = Sources.in_folder(spark, write_sources(tmp_path / f"sources-{run}", visible(rows, cut)))
         warehouse = refresh_warehouse(sources, str(tmp_path / "warehouse"), cut.date(), grain=grain)
         assert_equals_one_go(warehouse, sources, cut.date())
-        compact(warehouse, tables.all_tables())
+        compact(warehouse)
     assert warehouse.read(tables.SETTLEMENT).count() > 10
 
 
@@ -130,7 +98,7 @@ def test_rows_that_show_up_behind_the_cursors_are_loaded_once_within_the_lookbac
         assert bag(caught_up.read(table).drop("load_run")) == bag(Warehouse(spark, built).read(table).drop("load_run"))
 
     again = refresh_warehouse(sources, root, TODAY, lookback=lookback)
-    written = {table for table in tables.all_tables() if again.writes(table) > caught_up.writes(table)}
+    written = {table for table in again.tables() if again.writes(table) > caught_up.writes(table)}
     assert written == {tables.STG_BONUS_RANKS, tables.STG_BONUS_USERS}
 
 
@@ -155,9 +123,9 @@ def test_one_new_order_is_appended_without_rewriting_or_retrying_anything(spark,
     def rewritten(table):
         return {folder.period for folder in before.folders(table) if folder not in after.folders(table)}
 
-    dated = [table for table in tables.all_tables() if table.dated_by]
+    dated = [table for table in after.tables() if table.dated_by]
     assert {table: rewritten(table) for table in dated if rewritten(table)} == {
-        tables.SETTLEMENT: {date(2025, 1, 1)},
+        tables.SETTLEMENT: {date(2025, 1, 14)},
         tables.LEDGER: {date(2024, 12, 1), date(2025, 1, 1)},
     }
     assert after.read(tables.SETTLEMENT).where("settlement_date = '2025-01-14' AND restaurant_id = 'r1'").count() == 1
@@ -184,7 +152,7 @@ def test_the_settlement_does_not_go_back_in_time(spark, built):
 
 def test_the_check_finds_repeated_keys_and_dangling_keys(spark, built, warehouse):
     sound = Warehouse(spark, built)
-    copied = [table for table in tables.all_tables() if sound.has(table)]
+    copied = sound.tables()
     in_parallel(spark, *[partial(warehouse.store, table, sound.read(table)) for table in copied])
     with warehouse.load("damage") as load:
         load.append(tables.FACT_SALES, sound.read(tables.FACT_SALES).limit(1).withColumn("product_sk", F.lit("none")))
@@ -197,10 +165,17 @@ def test_strict_mode_fails_on_any_rejected_order(spark, awkward_folder):
         order_rejects(spark, awkward_folder, strict=True)
 
 
-@pytest.mark.parametrize("lookback_days, staged", [(0, {"first", "tied"}), (2, {"first", "tied", "late"})])
-def test_deliveries_at_the_cursor_or_within_the_lookback_are_not_lost(spark, warehouse, lookback_days, staged):
-    days = {"first": "2024-01-03", "tied": "2024-01-03", "late": "2024-01-02"}
+@pytest.mark.parametrize(
+    "lookback, staged",
+    [
+        (None, {"first", "tied", "late", "last month"}),
+        (timedelta(days=2), {"first", "tied", "late"}),
+        (timedelta(0), {"first", "tied"}),
+    ],
+)
+def test_deliveries_at_the_cursor_or_within_the_lookback_are_not_lost(spark, warehouse, lookback, staged):
+    days = {"first": "2024-01-03", "tied": "2024-01-03", "late": "2024-01-02", "last month": "2023-12-01"}
     rows = [("o", at(day), name, *[None] * 6) for name, day in days.items()]
-    for count in (1, 3):
-        stage_deliveries(warehouse, frame(spark, "deliveries", rows[:count]), timedelta(days=lookback_days))
+    for count in (1, 4):
+        stage_deliveries(warehouse, frame(spark, "deliveries", rows[:count]), lookback)
     assert bag(warehouse.read(tables.STG_DELIVERIES).select("delivery_id")) == bag((name,) for name in staged)

@@ -1,6 +1,6 @@
 """Streams under replayed batches, disorder and lateness. Their final results are also compared with SQL."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 import pytest
@@ -13,10 +13,18 @@ from tiffin.plans.views import Views
 from tiffin.queries.star import order_parent_jobs, sale_parent_jobs
 from tiffin.session import in_parallel
 from tiffin.sources.tables import Sources, read_table
+from tiffin.storage.maintenance import compact
 from tiffin.storage.warehouse import Table, Warehouse
 from tiffin.streaming.batches import CATCH_UP, start_batches, start_loading
 from tiffin.streaming.dimensions import keep_history
-from tiffin.streaming.marts import DAILY_TOTALS, keep_ledger, publish_daily_totals
+from tiffin.streaming.marts import (
+    BONUS_FLOW,
+    DAILY_TOTALS,
+    keep_ledger,
+    late_bonus_flow,
+    publish_bonus_flow,
+    publish_daily_totals,
+)
 from tiffin.streaming.matching import keep_sales
 from tiffin.streaming.replay import in_any_order, in_order, replay
 
@@ -88,6 +96,19 @@ def test_a_day_is_published_when_any_event_passes_its_end_and_never_changes(spar
     assert bag(warehouse.read(DAILY_TOTALS)) == bag([("r", date(2024, 1, 2), 2, 200, 10, 140)])
 
 
+def test_bonus_that_comes_after_its_day_closed_is_reported_and_the_streams_tables_are_compacted(spark, warehouse):
+    def events(*days):
+        return frame(spark, "bonus_outbox", [(day, at(f"2024-01-{day}"), "bonus_transaction", purchase("o")) for day in days])
+
+    waves = [events(10, 10, 12, 20), events(10, 11, 19, 30)]
+    replay(partial(publish_bonus_flow, warehouse, lateness=timedelta(days=2)), waves)
+    compact(warehouse)
+    published = {10: 2, 12: 1, 19: 1, 20: 1}
+    assert bag(warehouse.read(BONUS_FLOW)) == bag((date(2024, 1, day), n, 5 * n, 0) for day, n in published.items())
+    assert bag(late_bonus_flow(warehouse)) == bag((date(2024, 1, day), 1, 5, 0) for day in (10, 11))
+    assert len(warehouse.folders(BONUS_FLOW)) == 1
+
+
 @pytest.mark.parametrize("grain", ["month", "day"])
 def test_a_second_delivery_moves_an_order_until_its_month_freezes(spark, tmp_path, grain):
     def delivery(order, courier, arrival):

@@ -1,4 +1,4 @@
-"""Publishing, cursors, partial rewrites and housekeeping."""
+"""Publishing, cursors, amendments and housekeeping."""
 
 from datetime import date
 from functools import partial
@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 from tiffin.operators.merge import merge_replace
 from tiffin.plans.staging import stage_log
 from tiffin.session import in_parallel
@@ -99,8 +99,8 @@ def test_storing_replaces_the_schema_and_reloading_keeps_it(spark, warehouse, ro
     assert bag(earlier) == bag([(1, JANUARY)])
 
 
-@pytest.mark.parametrize("grain, untouched", [("month", 1), ("day", 2)])
-def test_an_upsert_rewrites_only_the_periods_that_hold_its_keys(spark, tmp_path, rows, grain, untouched):
+@pytest.mark.parametrize("grain", ["month", "day"])
+def test_an_upsert_writes_only_its_own_rows(spark, tmp_path, rows, grain):
     warehouse = Warehouse(spark, str(tmp_path), grain)
     warehouse.store(DATED, rows((1, JANUARY), (2, LATE_JANUARY), (3, FEBRUARY)))
     before = set(warehouse.folders(DATED))
@@ -108,16 +108,45 @@ def test_an_upsert_rewrites_only_the_periods_that_hold_its_keys(spark, tmp_path,
     with warehouse.load("move") as load:
         upsert(load, DATED, rows((1, FEBRUARY), (4, MARCH)), partial(merge_replace, keys=["id"]))
     assert bag(warehouse.read(DATED)) == bag([(1, FEBRUARY), (2, LATE_JANUARY), (3, FEBRUARY), (4, MARCH)])
-    assert len(before & set(warehouse.folders(DATED))) == untouched
+    assert before < set(warehouse.folders(DATED))
+    assert warehouse.read_with_retracted(DATED).count() == 5
 
 
-def test_changes_are_logged_and_an_emptied_period_disappears(warehouse, rows):
+def test_changes_are_logged_and_an_emptied_period_disappears_in_compaction(warehouse, rows):
     stored = warehouse.store(DATED, rows((1, JANUARY), (2, FEBRUARY)))
     assert logged_changes(warehouse, DATED).count() == 0
     with warehouse.load("change") as load:
         apply_changes(load, DATED, stored, rows((2, FEBRUARY), (3, MARCH)))
-    assert warehouse.periods(DATED) == [date(2024, 2, 1), date(2024, 3, 1)]
     assert bag(logged_changes(warehouse, DATED)) == bag([(1, (JANUARY,), None), (3, None, (MARCH,))])
+    assert warehouse.read(DATED, [JANUARY]).count() == 0
+    assert "Join" not in plan_of(warehouse.read(DATED, [FEBRUARY, MARCH]))
+    compact(warehouse)
+    assert warehouse.periods(DATED) == [date(2024, 2, 1), date(2024, 3, 1)]
+
+
+@pytest.mark.parametrize("table, anywhere", [(LOG, False), (DATED, False), (DATED, True)])
+def test_a_key_can_leave_and_return_and_compaction_folds_its_retractions(warehouse, rows, table, anywhere):
+    warehouse.store(table, rows((1, JANUARY), (2, JANUARY), (3, MARCH)))
+    steps = [([(1, JANUARY)], []), ([], [(1, FEBRUARY)]), ([(1, FEBRUARY), (2, JANUARY)], [(1, LATE_JANUARY)])]
+    for old, new in steps:
+        with warehouse.load("amend") as load:
+            load.amend(table, rows(*old), rows(*new), anywhere)
+    expected = bag([(1, LATE_JANUARY), (3, MARCH)])
+    assert bag(reopened(warehouse).read(table)) == expected
+    untouched = {folder for folder in warehouse.folders(table) if folder.period == date(2024, 3, 1)}
+
+    compact(reopened(warehouse))
+    folded = reopened(warehouse)
+    assert bag(folded.read(table)) == bag(folded.read_with_retracted(table)) == expected
+    assert not any(folder.retracts for folder in folded.folders(table))
+    assert untouched <= set(folded.folders(table))
+
+
+def test_appended_rows_may_have_more_or_fewer_columns(spark, warehouse, rows):
+    with warehouse.load("append") as load:
+        load.append(LOG, rows((1, JANUARY)))
+        load.append(LOG, frame(spark, "note STRING, id BIGINT", [("new", 2)]))
+    assert bag(warehouse.read(LOG)) == bag([(1, JANUARY, None), (2, None, "new")])
 
 
 def test_a_dated_table_refuses_rows_without_a_date(warehouse, rows):
@@ -128,7 +157,7 @@ def test_a_dated_table_refuses_rows_without_a_date(warehouse, rows):
 def test_appending_a_known_key_is_no_write_whatever_its_date(warehouse, rows):
     for day in (JANUARY, JANUARY, MARCH):
         with warehouse.load("append") as load:
-            append_new(load, DATED, rows((1, day), (1, day)))
+            append_new(load, DATED, rows((1, day), (1, day)), anywhere=day == MARCH)
     assert warehouse.writes(DATED) == 1
     assert warehouse.read(DATED).count() == 1
 
@@ -151,7 +180,7 @@ def test_compaction_keeps_the_rows_and_each_followers_place(warehouse, rows):
     stage_log(warehouse, LOG, rows((3, JANUARY)), "id")
     before, merged_away = bag(warehouse.read(LOG)), [warehouse.files.url(f.path) for f in warehouse.folders(LOG)[:2]]
 
-    compact(warehouse, [LOG, DATED])
+    compact(warehouse)
     assert len(warehouse.folders(LOG)) == 2
     assert bag(reopened(warehouse).read(LOG)) == before
     assert follow() == [3]

@@ -8,13 +8,17 @@ from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+from tiffin.plans.change_feed import publish_changes
+from tiffin.plans.cursors import source_positions
+from tiffin.plans.dumps import backfill_versions
 from tiffin.plans.extract import LiveSystems, stage_live, stage_sources
 from tiffin.plans.publish import publish_marts
 from tiffin.plans.refresh import control_totals, transform
 from tiffin.plans.staging import Lookback
-from tiffin.plans.tables import FACT_SALES, all_tables
+from tiffin.plans.tables import CHANGE_FEED, FACT_SALES
 from tiffin.queries.catalog import Query, all_queries
 from tiffin.reports.operations import set_aside_summary
+from tiffin.schemas import SOURCE_TABLES
 from tiffin.session import build_session
 from tiffin.sources.document_store import DocumentStore
 from tiffin.sources.feed import PagedFeed
@@ -39,25 +43,31 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _refresh(arguments: argparse.Namespace) -> None:
     spark = build_session()
     warehouse = Warehouse(spark, arguments.warehouse, arguments.grain)
-    lookback = Lookback(
-        documents=timedelta(days=arguments.document_lookback_days),
-        deliveries=timedelta(days=arguments.delivery_lookback_days),
-        events=arguments.event_lookback_ids,
-    )
+    lookback = Lookback(arguments.document_lookback_days, arguments.delivery_lookback_days, arguments.event_lookback_ids)
+    starts = None
+    if arguments.cursors:
+        starts = source_positions(spark.read.schema(SOURCE_TABLES["load_cursors"]).parquet(arguments.cursors))
     if arguments.sources:
-        stage_sources(warehouse, Sources.in_folder(spark, arguments.sources), lookback)
+        stage_sources(warehouse, Sources.in_folder(spark, arguments.sources), arguments.now, lookback, starts)
     else:
         systems = LiveSystems(
             Database(**arguments.connections["loyalty"]),
             DocumentStore(**arguments.connections["documents"]),
             PagedFeed(**arguments.connections["delivery"]),
         )
-        stage_live(warehouse, systems, arguments.now, lookback)
+        stage_live(warehouse, systems, arguments.now, lookback, starts)
     transform(warehouse, arguments.now.date(), arguments.tariff, arguments.strict)
+    if arguments.change_feed:
+        publish_changes(warehouse)
     if arguments.totals:
         control_totals(warehouse).orderBy("table_name").show(truncate=False)
 
 
+def _backfill(arguments: argparse.Namespace) -> None:
+    warehouse = _existing(arguments.warehouse)
+    backfill_versions(warehouse, warehouse.spark.read.schema(SOURCE_TABLES["doc_exports"]).parquet(arguments.dumps))
+
+
 def _status(arguments: argparse.Namespace) -> None:
     warehouse = _existing(arguments.warehouse)
     print(f"{'job':24}{'runs':>8}  cursor")
@@ -73,7 +83,10 @@ def _publish(arguments: argparse.Namespace) -> None:
 
 def _compact(arguments: argparse.Namespace) -> None:
     warehouse = _existing(arguments.warehouse)
-    compact(warehouse, all_tables())
+    compact(warehouse)
+    if warehouse.has(CHANGE_FEED):
+        # The feed compares with the manifest it has reached, so it must move on before old folders may go.
+        publish_changes(warehouse)
     print(*superseded_folders(warehouse), sep="\n")
 
 
@@ -110,6 +123,10 @@ def _parameter(query: Query, setting: str) -> tuple[str, object]:
         raise SystemExit(f"{name}: {error}") from error
 
 
+def _days(text: str) -> timedelta:
+    return timedelta(days=float(text))
+
+
 def _read_json(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
@@ -132,14 +149,21 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--sources", help="folder of Parquet extracts")
     origin.add_argument("--connections", type=_read_json, help="JSON file that describes the live systems")
     refresh.add_argument("--now", type=datetime.fromisoformat, required=True, help="the run's date or time")
-    refresh.add_argument("--grain", choices=GRAINS, default="month", help="period of a new warehouse's dated tables")
-    refresh.add_argument("--delivery-lookback-days", type=float, default=0, help="how far back to poll deliveries")
-    refresh.add_argument("--document-lookback-days", type=float, default=0, help="how far back to poll documents")
+    refresh.add_argument("--grain", choices=GRAINS, default="day", help="period of a new warehouse's dated tables")
+    refresh.add_argument("--delivery-lookback-days", type=_days, help="poll less than the open ledger months")
+    refresh.add_argument("--document-lookback-days", type=_days, default="0", help="how far back to poll documents")
     refresh.add_argument("--event-lookback-ids", type=int, default=0, help="how many ids back to poll the outbox")
+    refresh.add_argument("--cursors", help="Parquet table of load positions from which a new warehouse resumes")
+    refresh.add_argument("--change-feed", action="store_true", help="from now on, publish each refresh's changed rows")
     refresh.add_argument("--tariff", type=_read_tariff, default=STANDARD_TARIFF, help="JSON file of fees and pay tiers")
     refresh.add_argument("--strict", action="store_true", help="fail if any finished order cannot be loaded")
     refresh.add_argument("--totals", action="store_true", help="print control totals, which reads every table")
 
+    backfill = commands.add_parser("backfill", help="stage dumped documents, which the next refresh then loads")
+    backfill.set_defaults(run=_backfill)
+    backfill.add_argument("warehouse")
+    backfill.add_argument("--dumps", required=True, help="Parquet table of dump lines")
+
     status = commands.add_parser("status", help="show each job's cursor and the rows that wait or are quarantined")
     status.set_defaults(run=_status)
     status.add_argument("warehouse")

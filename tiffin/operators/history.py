@@ -5,7 +5,7 @@ crowded with versions would make the first a single task and the second quadrati
 measured beforehand and take a way of their own.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +15,15 @@ from tiffin.functions.times import EARLIEST, whole_second
 from tiffin.operators.lookups import lacking_keys, lookup, splittable
 from tiffin.operators.merge import latest_per_key
 from tiffin.operators.ordered import with_neighbours, with_slices
-from tiffin.operators.sieve import sift, touched_by
+from tiffin.operators.pruning import narrowed, touched_by
 from tiffin.session import materialize
 
 OPEN_END = "TIMESTAMP_NTZ '2099-12-31'"
 CROWDED_ABOVE = 512
 
+# Stores rows that are read twice. A job passes its own, so that the copies go when it ends.
+Hold = Callable[[DataFrame], DataFrame]
+
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with too many rows for one window or for a range join."""
@@ -37,7 +40,9 @@ def is_open() -> Column:
     return F.expr(f"active_to = {OPEN_END}")
 
 
-def snapshot_spans(snapshots: DataFrame, keys: Sequence[str], ts: str, crowded: bool) -> DataFrame:
+def snapshot_spans(
+    snapshots: DataFrame, keys: Sequence[str], ts: str, crowded: bool, hold: Hold = materialize
+) -> DataFrame:
     """Give each snapshot of a key the span that lasts until its next one.
 
     Spans start on whole seconds. Of several snapshots in one second only the latest counts.
@@ -47,12 +52,14 @@ def snapshot_spans(snapshots: DataFrame, keys: Sequence[str], ts: str, crowded:
         # One shuffle then serves every aggregate and window whose keys include these.
         dated = dated.repartition(*keys)
     counted = latest_per_key(dated, [*keys, "active_from"], [ts]).drop(ts)
-    return _with_neighbours(counted, keys, ["active_from"], crowded).selectExpr(
+    return _with_neighbours(counted, keys, ["active_from"], crowded, hold).selectExpr(
         *counted.columns, f"coalesce(next.active_from, {OPEN_END}) AS active_to"
     )
 
 
-def merge_spans(spans: DataFrame, keys: Sequence[str], tracked: Sequence[str], crowded: bool) -> DataFrame:
+def merge_spans(
+    spans: DataFrame, keys: Sequence[str], tracked: Sequence[str], crowded: bool, hold: Hold = materialize
+) -> DataFrame:
     """Turn spans into versions by merging those that touch and agree in ``tracked``, nulls included.
 
     A gap between spans ends a version, so a key that leaves and returns unchanged opens a new one.
@@ -62,14 +69,14 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], tracked: Sequence[str], c
         return " AND ".join([touching, *[f"{side}.{name} <=> {name}" for name in tracked]])
 
     columns = [*tracked, "active_from", "active_to"]
-    marked = _with_neighbours(spans.selectExpr(*keys, *columns), keys, columns, crowded).selectExpr(
+    marked = _with_neighbours(spans.selectExpr(*keys, *columns), keys, columns, crowded, hold).selectExpr(
         *keys,
         *columns,
         f"NOT ({continues('previous', 'previous.active_to <=> active_from')}) AS _opens",
         f"NOT ({continues('next', 'next.active_from <=> active_to')}) AS _closes",
     )
     # With only the first and last span of each run left, a run ends in its own row or in the next.
-    ends = _with_neighbours(marked.where("_opens OR _closes"), keys, ["active_to"], crowded)
+    ends = _with_neighbours(marked.where("_opens OR _closes"), keys, ["active_to"], crowded, hold)
     active_to = "IF(_closes, active_to, next.active_to) AS active_to"
     return ends.where("_opens").selectExpr(*keys, *tracked, "active_from", active_to)
 
@@ -77,7 +84,7 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], tracked: Sequence[str], c
 def versions_in_reach(versions: DataFrame, snapshots: DataFrame, owner: Sequence[str], ts: str) -> DataFrame:
     """The versions that new ``snapshots`` of their owner can alter, with ``since``, the first snapshot's second."""
     since = snapshots.groupBy(*owner).agg(whole_second(f"min({ts})").alias("since"))
-    of_owners = lookup(sift(versions, snapshots, owner).near, since, owner, "inner")
+    of_owners = lookup(narrowed(versions, snapshots, owner), since, owner, "inner")
     return of_owners.where(f"active_to >= least(since, {OPEN_END})")
 
 
@@ -90,9 +97,9 @@ def rewind(in_reach: DataFrame) -> DataFrame:
     return in_reach.where("active_from < since").drop("active_to").withColumnRenamed("since", "active_to")
 
 
-def overlapping_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+def overlapping_versions(versions: DataFrame, keys: Sequence[str], hold: Hold = materialize) -> DataFrame:
     """The versions that last beyond the start of their key's next one."""
-    paired = _with_neighbours(versions, keys, ["active_from"], is_crowded(versions, keys))
+    paired = _with_neighbours(versions, keys, ["active_from"], is_crowded(versions, keys), hold)
     return paired.where("active_to > next.active_from").selectExpr(*versions.columns)
 
 
@@ -170,7 +177,9 @@ def _in_force(
     return found.selectExpr(*rows.columns, *columns.values())
 
 
-def _with_neighbours(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], crowded: bool) -> DataFrame:
+def _with_neighbours(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], crowded: bool, hold: Hold
+) -> DataFrame:
     if crowded:
-        rows = with_slices(materialize(rows), "active_from")
+        rows = with_slices(hold(rows), "active_from")
     return with_neighbours(rows, keys, "active_from", columns)

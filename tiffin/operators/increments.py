@@ -20,6 +20,11 @@ def beyond(rows: DataFrame, column: str, position: Position | None) -> DataFrame
     return rows if position is None else rows.where(F.col(column) > position_literal(position))
 
 
-def high_water_mark(rows: DataFrame, column: str) -> Position | None:
-    """The greatest value of ``column``, none for an empty batch."""
-    return rows.agg(F.max(column)).first()[0]
+def up_to(column: str, horizon: Position | None) -> Column:
+    """The value of ``column``, but null beyond ``horizon`` if there is one."""
+    return F.col(column) if horizon is None else F.when(F.col(column) <= position_literal(horizon), F.col(column))
+
+
+def high_water_mark(rows: DataFrame, column: str, horizon: Position | None = None) -> Position | None:
+    """The greatest value of ``column`` up to ``horizon``, none if there is none."""
+    return rows.agg(F.max(up_to(column, horizon))).first()[0]

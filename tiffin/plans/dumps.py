@@ -1,14 +1,22 @@
-"""Staging dumps of any document collection, whatever fields its documents have."""
+"""Staging dumps of any document collection, whatever fields its documents have, and backfilling from them."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tiffin.functions.documents import normalize_document
-from tiffin.operators.merge import upsert_latest
+from tiffin.operators.merge import latest_per_key, upsert_latest
 from tiffin.operators.payloads import spread
-from tiffin.plans.tables import DUMP_COLLECTIONS, REJECTED_DUMP_LINES, dump_table
+from tiffin.plans.tables import (
+    DUMP_COLLECTIONS,
+    REJECTED_BACKFILL_LINES,
+    REJECTED_DUMP_LINES,
+    STAGED_SOURCES,
+    dump_table,
+)
+from tiffin.schemas import COLLECTIONS, DUMPED_SOURCES, SOURCE_TABLES, WHOLE_DOCUMENT
 from tiffin.session import in_parallel
 from tiffin.sources.dumps import check_lines
 from tiffin.storage.updates import append_new, upsert
@@ -16,6 +24,9 @@ from tiffin.storage.warehouse import Load, Tables, Warehouse
 
 STAGED_DUMP = "collection STRING, object_id STRING, object_value STRING, update_ts TIMESTAMP_NTZ, line_id BIGINT"
 
+# Each collection becomes a table and a job of its own. So many names mean that the column holds something else.
+MAX_COLLECTIONS = 1_000
+
 
 def dump_envelopes(lines: DataFrame) -> DataFrame:
     """Per line either its document as staging keeps it, or a ``reason`` and the ``line`` as it came."""
@@ -69,5 +80,42 @@ def staged_dumps(tables: Tables) -> DataFrame:
     return staged
 
 
+def backfill_versions(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Add the dumped orders, restaurants and customers, however old, to the staged versions of a running warehouse.
+
+    The next ``transform`` carries them through histories, orders, sales and marts like any late document. A version
+    that is staged already stays as it is, and of several lines with one version the last counts. Bad lines and
+    those of other collections are quarantined. No source's cursor moves, and loading the lines again changes nothing.
+    """
+    with warehouse.load("dump_backfill") as load:
+
+        def backfill(source: str, collection: str) -> DataFrame:
+            own_lines = spread(lines.where(F.col("collection") == collection), "line_id")
+            good = F.col("reason").isNull()
+            checked = load.hold(
+                check_lines(own_lines, DUMPED_SOURCES[source]).select(
+                    "line_id",
+                    "collection",
+                    "reason",
+                    F.when(~good, F.col("line")).alias("line"),
+                    "document.*",
+                    F.when(good, normalize_document(F.col("value"))).alias(WHOLE_DOCUMENT),
+                )
+            )
+            versions = latest_per_key(checked.where(good), STAGED_SOURCES[source].key, ["line_id"])
+            declared = StructType.fromDDL(SOURCE_TABLES[source]).add(WHOLE_DOCUMENT, "string")
+            append_new(load, STAGED_SOURCES[source], versions.to(declared))
+            return rejected_lines(checked)
+
+        rejects = in_parallel(load.spark, *[partial(backfill, *pair) for pair in COLLECTIONS.items()])
+        others = lines.where(~F.col("collection").isin(*COLLECTIONS.values()))
+        rejects.append(rejected_lines(others.withColumn("reason", F.lit("unknown_collection"))))
+        quarantined = reduce(DataFrame.union, rejects).withColumn("line_hash", F.xxhash64("collection", "line"))
+        append_new(load, REJECTED_BACKFILL_LINES, quarantined)
+
+
 def _collections(rows: DataFrame) -> list[str]:
-    return sorted(rows.agg(F.collect_set("collection")).first()[0])
+    names = rows.select("collection").dropna().distinct().limit(MAX_COLLECTIONS + 1).collect()
+    if len(names) > MAX_COLLECTIONS:
+        raise ValueError(f"the dumps name more than {MAX_COLLECTIONS} collections")
+    return sorted(name for (name,) in names)

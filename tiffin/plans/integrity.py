@@ -6,8 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.history import overlapping_versions
+from tiffin.operators.history import Hold, overlapping_versions
+from tiffin.operators.pruning import narrowed
 from tiffin.plans import tables
+from tiffin.session import materialize
+from tiffin.storage.manifest import Folder
 from tiffin.storage.warehouse import Load, Table, Warehouse
 
 KEYED_TABLES = (
@@ -36,52 +39,68 @@ class IntegrityError(Exception):
     """Stored or incoming rows break a rule of the warehouse."""
 
 
-def check_no_overlaps(versions: DataFrame, keys: Sequence[str]) -> None:
+def check_no_overlaps(versions: DataFrame, keys: Sequence[str], hold: Hold = materialize) -> None:
     """Raise if two versions of one key are valid at the same time."""
-    example = overlapping_versions(versions, keys).first()
+    example = overlapping_versions(versions, keys, hold).first()
     if example:
         raise IntegrityError(f"versions overlap, for example {example}")
 
 
+def check_keys(load: Load, table: Table) -> None:
+    """For the job that loads ``table``: raise if a row that it is about to publish has a repeated or null key."""
+    _enforce(_key_rule(load, table, load.catch_up(table)))
+
+
 def check_warehouse(warehouse: Warehouse) -> None:
-    """Raise if a key is repeated or null, or a foreign key finds no row.
+    """Raise if a row written since the last passed check has a repeated or null key, or points to no row."""
+    with warehouse.load("integrity_check") as load:
+        _enforce(open_rules(warehouse, load))
+
+
+def open_rules(warehouse: Warehouse, load: Load) -> dict[str, DataFrame]:
+    """The mentions of each rule that unchecked rows could break, under the message for when they do.
 
-    Only the tables and periods written since the last passed check are examined, all in one Spark job.
-    Every rule has the same form: each value that is mentioned must have exactly one holder.
+    Every rule has the same form: each value that is mentioned must have exactly one holder. Of the rows that were
+    stored before, only those that share a value with a new row take part.
     """
-    with warehouse.load("integrity_check") as load:
-        rules = _rules(load)
-        if not rules:
-            return
-        numbered = [mentions.withColumn("rule_no", F.lit(number)) for number, mentions in enumerate(rules.values())]
-        values = reduce(DataFrame.union, numbered).groupBy("rule_no", "high", "low").agg(
-            F.sum("holders").alias("holders"), F.count("*").alias("rows")
-        )
-        broken = values.where("holders <> 1 OR high IS NULL").groupBy("rule_no").agg(F.sum("rows"))
-        failures = [f"{list(rules)[number]}: {rows} rows" for number, rows in broken.collect()]
-        if failures:
-            raise IntegrityError("; ".join(sorted(failures)))
-
-
-def _rules(load: Load) -> dict[str, DataFrame]:
-    """The mentions of each rule that new rows could break, under the message for when they do."""
-    written = {table: _periods_written(load, table) for table in KEYED_TABLES if load.is_behind(table)}
-    rules = {
-        f"{table.name} has a repeated or null key": _mentions(load.read(table, days), table.key, holders=1)
-        for table, days in written.items()
-    }
+    written = {table: load.catch_up(table) for table in KEYED_TABLES if load.is_behind(table)}
+    rules = {}
+    for table, folders in written.items():
+        checked_by_its_job = warehouse.progress(table.name).seen.get(table.name, 0)
+        rules |= _key_rule(load, table, [folder for folder in folders if folder.write_no > checked_by_its_job])
     for child, column, parent in FOREIGN_KEYS:
-        if child in written:
-            links = _mentions(load.read(child, written[child]).dropna(subset=column), [column], holders=0)
+        if written.get(child):
+            links = load.read_folders(child, written[child]).selectExpr(f"{column} AS id").dropna()
             # A dated parent shares its child's date, so the same periods hold it.
-            ids = _mentions(load.read(parent, written[child] if parent.dated_by else None), ["id"], holders=1)
-            rules[f"{child.name}.{column} does not resolve"] = links.union(ids)
+            periods = {folder.period for folder in written[child]} if parent.dated_by else None
+            ids = narrowed(load.read(parent, periods), links, ["id"])
+            mentions = _mentions(links, ["id"], holders=0).union(_mentions(ids, ["id"], holders=1))
+            rules[f"{child.name}.{column} does not resolve"] = mentions
     return rules
 
 
-def _periods_written(load: Load, table: Table) -> set | None:
-    periods = {folder.period for folder in load.catch_up(table)}
-    return periods if table.dated_by else None
+def _key_rule(load: Load, table: Table, unchecked: Sequence[Folder]) -> dict[str, DataFrame]:
+    if not unchecked:
+        return {}
+    rows, periods = load.read_folders(table, unchecked), {folder.period for folder in unchecked}
+    earlier = [folder for folder in load.folders(table) if folder.period in periods and folder not in unchecked]
+    if earlier:
+        rows = rows.union(narrowed(load.read_folders(table, earlier), rows, table.key))
+    return {f"{table.name} has a repeated or null key": _mentions(rows, table.key, holders=1)}
+
+
+def _enforce(rules: dict[str, DataFrame]) -> None:
+    """Examine all rules in one Spark job."""
+    if not rules:
+        return
+    numbered = [mentions.withColumn("rule_no", F.lit(number)) for number, mentions in enumerate(rules.values())]
+    values = reduce(DataFrame.union, numbered).groupBy("rule_no", "high", "low").agg(
+        F.sum("holders").alias("holders"), F.count("*").alias("rows")
+    )
+    broken = values.where("holders <> 1 OR high IS NULL").groupBy("rule_no").agg(F.sum("rows"))
+    failures = [f"{list(rules)[number]}: {rows} rows" for number, rows in broken.collect()]
+    if failures:
+        raise IntegrityError("; ".join(sorted(failures)))
 
 
 def _mentions(rows: DataFrame, key: Sequence[str], holders: int) -> DataFrame:

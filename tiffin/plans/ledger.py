@@ -68,17 +68,29 @@ def ledger_rows(orders: DataFrame, couriers: DataFrame, tariff: Tariff = STANDAR
 def restate_ledger(
     load: Load, orders: DataFrame, couriers: DataFrame, today: date, tariff: Tariff = STANDARD_TARIFF
 ) -> None:
-    """Build the whole ledger the first time; later, replace the open months and leave the frozen ones.
+    """Build the whole ledger the first time; later, replace the months from ``restated_from`` on.
 
     The job's cursor is the start of the first open month. That it is set marks the full build as done.
     """
-    built = load.cursor is not None
+    start = restated_from(load.cursor, today)
     load.advance(datetime.combine(first_open_month(today), time()))
-    if built:
-        recent = orders.where(F.col("order_ts") >= moment(load.cursor))
-        load.replace(LEDGER, ledger_rows(recent, couriers, tariff), load.periods(LEDGER, load.cursor.date()))
-    else:
+    if start is None:
         load.replace(LEDGER, ledger_rows(orders, couriers, tariff))
+    else:
+        recent = orders.where(F.col("order_ts") >= moment(start))
+        load.replace(LEDGER, ledger_rows(recent, couriers, tariff), load.periods(LEDGER, start))
+
+
+def restated_from(cursor: datetime | None, today: date) -> date | None:
+    """The first month that a run restates, none for the first build.
+
+    That is normally the first open month. But if a whole month went by without a run, the months that the last run
+    left open and those since then never had their last restatement, and get it now.
+    """
+    if cursor is None:
+        return None
+    was_open, is_open = cursor.date(), first_open_month(today)
+    return was_open if was_open < first_open_month(is_open) else max(was_open, is_open)
 
 
 def refresh_ledger(warehouse: Warehouse, today: date, tariff: Tariff = STANDARD_TARIFF) -> None:
@@ -87,5 +99,8 @@ def refresh_ledger(warehouse: Warehouse, today: date, tariff: Tariff = STANDARD_
         if load.is_behind(DIM_ORDERS, DIM_COURIERS):
             load.catch_up(DIM_ORDERS)
             load.catch_up(DIM_COURIERS)
-            days = None if load.cursor is None else load.periods(DIM_ORDERS, first_open_month(today))
+            start = restated_from(load.cursor, today)
+            days = None if start is None else load.periods(DIM_ORDERS, start)
             restate_ledger(load, load.read(DIM_ORDERS, days), load.read(DIM_COURIERS), today, tariff)
+        elif load.cursor is not None:
+            load.advance(datetime.combine(first_open_month(today), time()))

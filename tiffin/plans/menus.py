@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.keys import surrogate_key
-from tiffin.functions.times import moment, whole_second
+from tiffin.functions.times import whole_second
 from tiffin.operators.history import (
     History,
+    Hold,
     crowded_keys,
     is_crowded,
     merge_spans,
@@ -23,7 +24,7 @@ from tiffin.operators.merge import latest_per_key
 from tiffin.plans.integrity import check_no_overlaps
 from tiffin.plans.tables import DIM_PRODUCTS, DIM_RESTAURANTS, REJECTED_MENUS, RESTAURANT_VERSIONS
 from tiffin.session import in_parallel, materialize
-from tiffin.storage.updates import append_new, apply_changes
+from tiffin.storage.updates import append_new, apply_changes, reaches_back
 from tiffin.storage.warehouse import Load, Table, Tables, Warehouse
 
 RESTAURANT = ("restaurant_id",)
@@ -77,7 +78,9 @@ class VersionedDimension:
     snapshots: Callable[[DataFrame], DataFrame]
     unfold: Callable[[DataFrame], DataFrame]
 
-    def versions(self, docs: DataFrame, crowded: bool, earlier: DataFrame | None = None) -> DataFrame:
+    def versions(
+        self, docs: DataFrame, crowded: bool, earlier: DataFrame | None = None, hold: Hold = materialize
+    ) -> DataFrame:
         """The versions that ``docs`` describe, continuing the ``earlier`` spans if given.
 
         If some restaurants are ``crowded`` with documents, just those take the slower way.
@@ -85,13 +88,13 @@ class VersionedDimension:
         snapshots = self.snapshots(docs)
 
         def merged(pick: Callable[[DataFrame], DataFrame], in_slices: bool) -> DataFrame:
-            spans = self.unfold(snapshot_spans(pick(snapshots), RESTAURANT, "update_ts", in_slices))
+            spans = self.unfold(snapshot_spans(pick(snapshots), RESTAURANT, "update_ts", in_slices, hold))
             if earlier is not None:
                 spans = spans.union(pick(earlier).selectExpr(*spans.columns))
-            return merge_spans(spans, self.keys, self.tracked, in_slices)
+            return merge_spans(spans, self.keys, self.tracked, in_slices, hold)
 
         if crowded:
-            busy = materialize(crowded_keys(snapshots, RESTAURANT))
+            busy = hold(crowded_keys(snapshots, RESTAURANT))
             of_busy = merged(lambda rows: having_keys(rows, busy, RESTAURANT), in_slices=True)
             versions = of_busy.union(merged(lambda rows: lacking_keys(rows, busy, RESTAURANT), in_slices=False))
         else:
@@ -115,18 +118,17 @@ class VersionedDimension:
         """
         crowded = is_crowded(docs, ["_id"])
         if not load.has(self.table):
-            load.replace(self.table, self.versions(docs, crowded))
+            load.replace(self.table, self.versions(docs, crowded, hold=load.hold))
             return
         before = versions_in_reach(load.read(self.table), self.snapshots(docs), RESTAURANT, "update_ts")
-        apply_changes(load, self.table, before, self.versions(docs, crowded, rewind(before)))
+        apply_changes(load, self.table, before, self.versions(docs, crowded, rewind(before), load.hold))
 
     def extend(self, load: Load, docs: DataFrame, source: DataFrame | Table) -> None:
-        """Take in a batch of ``source``. Only a stored log hands out documents from behind the cursor."""
-        if isinstance(source, Table) and load.last_cursor is not None:
-            if not docs.where(F.col("update_ts") <= moment(load.last_cursor)).isEmpty():
-                self.repair(load, docs, load.read(source))
-                return
-        self.merge(load, docs)
+        """Take in a batch of ``source``, whether or not it is in time order."""
+        if reaches_back(load, docs, source, "update_ts"):
+            self.repair(load, docs, load.read(source))
+        else:
+            self.merge(load, docs)
 
     def repair(self, load: Load, late_docs: DataFrame, all_docs: DataFrame) -> None:
         """Take in documents that came out of order, by replaying their restaurants from that second on."""
@@ -163,7 +165,7 @@ def repair_history(
     with warehouse.load(f"{dimension.table.name}_repair") as load:
         dimension.repair(load, late_docs, all_docs)
         repaired = having_keys(load.read(dimension.table), name_snapshots(late_docs), RESTAURANT)
-        check_no_overlaps(repaired, dimension.keys)
+        check_no_overlaps(repaired, dimension.keys, load.hold)
         if load.has(RESTAURANT_VERSIONS):
             # A later repair replays the staged log, and would undo documents that are missing from it.
             append_new(load, RESTAURANT_VERSIONS, late_docs.withColumn("load_run", F.lit(None).cast("int")))

@@ -10,9 +10,9 @@ from tiffin.functions.times import whole_second
 from tiffin.operators.history import History
 from tiffin.operators.lookups import having_keys, lookup
 from tiffin.operators.merge import latest_per_key
-from tiffin.operators.sieve import sift
+from tiffin.operators.pruning import narrowed
 from tiffin.plans.integrity import IntegrityError
-from tiffin.plans.menus import RESTAURANTS
+from tiffin.plans.menus import RESTAURANT, RESTAURANTS
 from tiffin.plans.revisions import rows_to_rebind
 from tiffin.plans.tables import (
     DIM_COURIERS,
@@ -25,7 +25,7 @@ from tiffin.plans.tables import (
 )
 from tiffin.schemas import CLOSED, FINAL_STATUSES
 from tiffin.session import in_parallel
-from tiffin.storage.updates import apply_changes, find_rows, set_aside
+from tiffin.storage.updates import apply_changes, find_rows, rows_near, set_aside
 from tiffin.storage.warehouse import Load, Table, Warehouse
 
 STATE_COLUMNS = ("order_key", "update_ts", "order_status", "order_ts", "user_id", "restaurant_id")
@@ -33,6 +33,10 @@ PARENT_COLUMNS = ("user_sk", "restaurant_sk", "restaurant_from", "timestamp_sk")
 DELIVERY_COLUMNS = ("courier_id", "rate", "sum", "tip_sum")
 # Of an order's deliveries the greatest in this order counts, one without a time being the least.
 DELIVERY_ORDER = ("delivery_ts", "delivery_id")
+# A delivery record arrives once it is delivered, and never before its order was placed.
+ARRIVAL = "greatest(order_ts, delivery_ts)"
+# The columns by which people read the dimension: source ids instead of surrogate keys.
+ORDER_VIEW = ("order_key", "order_status", "user_id", "restaurant_id", "restaurant_from", "order_ts", *DELIVERY_COLUMNS)
 
 _INPUTS = (STG_DELIVERIES, DIM_RESTAURANTS.changes, DIM_RESTAURANTS, DIM_USERS, DIM_COURIERS)
 
@@ -169,7 +173,7 @@ def backfill_deliveries(load: Load) -> None:
 
 def _store_first(load: Load, docs: DataFrame) -> None:
     deliveries = load.read(STG_DELIVERIES) if load.has(STG_DELIVERIES) else None
-    resolved = _resolve(load, order_states(docs), deliveries, load.read(DIM_USERS))
+    resolved = _resolve(load, order_states(docs), deliveries, load.read(DIM_USERS), load.read(DIM_RESTAURANTS))
     written = load.append_accepted(DIM_ORDERS, resolved, is_loadable(), dimension_rows(resolved).columns)
     in_parallel(
         load.spark,
@@ -196,8 +200,12 @@ def _update_stored(load: Load, docs: DataFrame | None) -> None:
     states = before.selectExpr(*STATE_COLUMNS).union(waited.selectExpr(*STATE_COLUMNS))
     if docs is not None:
         states = states.unionByName(order_states(docs))
-    users = sift(load.read(DIM_USERS), states, ["user_id"]).near
-    resolved = load.hold(_resolve(load, states, deliveries, users))
+    users, restaurants = in_parallel(
+        load.spark,
+        partial(rows_near, load, DIM_USERS, states, ["user_id"]),
+        partial(rows_near, load, DIM_RESTAURANTS, states, RESTAURANT),
+    )
+    resolved = load.hold(_resolve(load, states, deliveries, users, restaurants))
     in_parallel(
         load.spark,
         partial(apply_changes, load, DIM_ORDERS, before, dimension_rows(resolved)),
@@ -215,18 +223,20 @@ def _touched_keys(load: Load, docs: DataFrame | None) -> DataFrame:
     if (new_versions := load.unseen(DIM_RESTAURANTS.changes)) is not None:
         keys.append(rows_to_rebind(load, DIM_ORDERS, RESTAURANTS, new_versions).select("order_key"))
     for source_id, dimension, _ in _AWAITED:
-        if load.is_behind(dimension):
+        if (arrived := load.unseen(dimension)) is not None:
             awaiting = waiting.selectExpr("order_key", f"awaited_{source_id} AS {source_id}")
-            parents = sift(load.read(dimension), awaiting, [source_id]).near
+            parents = narrowed(arrived, awaiting, [source_id])
             keys.append(having_keys(awaiting, parents, [source_id]).select("order_key"))
     return reduce(DataFrame.union, keys).toDF("order_key").distinct()
 
 
-def _resolve(load: Load, states: DataFrame, deliveries: DataFrame | None, users: DataFrame) -> DataFrame:
+def _resolve(
+    load: Load, states: DataFrame, deliveries: DataFrame | None, users: DataFrame, restaurants: DataFrame
+) -> DataFrame:
     orders = latest_states(states)
     if deliveries is not None:
         orders = with_delivery(orders, deliveries, load.read(DIM_COURIERS))
-    return with_parents(orders, users, RESTAURANTS.stored(load))
+    return with_parents(orders, users, History.measured(restaurants, RESTAURANT))
 
 
 def _waiting(resolved: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """One entry point for the whole warehouse: first build, periodic refresh and restart after a failure."""
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime, time
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.pay import amount_sum
 from tiffin.plans import staging, tables
+from tiffin.plans.change_feed import publish_changes
 from tiffin.plans.dimensions import load_calendar, load_couriers, load_users
 from tiffin.plans.extract import stage_sources
 from tiffin.plans.integrity import check_warehouse
@@ -23,27 +24,6 @@ from tiffin.sources.tables import Sources
 from tiffin.storage.warehouse import Load, Warehouse
 from tiffin.tariff import STANDARD_TARIFF, Tariff
 
-# The tables reported after a refresh, each with the column that is totalled, if any.
-CONTROL_AMOUNTS = {
-    tables.STG_BONUS_RANKS: None,
-    tables.STG_BONUS_USERS: None,
-    tables.STG_BONUS_EVENTS: None,
-    tables.STG_USERS: None,
-    tables.STG_RESTAURANTS: None,
-    tables.STG_ORDERS: None,
-    tables.STG_COURIERS: None,
-    tables.STG_DELIVERIES: "sum",
-    tables.DIM_USERS: None,
-    tables.DIM_RESTAURANTS: None,
-    tables.DIM_TIMESTAMPS: None,
-    tables.DIM_COURIERS: None,
-    tables.DIM_PRODUCTS: "product_price",
-    tables.DIM_ORDERS: "sum",
-    tables.FACT_SALES: "total_sum",
-    tables.SETTLEMENT: "restaurant_reward_sum",
-    tables.LEDGER: "courier_reward_sum",
-}
-
 
 def refresh_warehouse(
     sources: Sources,
@@ -51,8 +31,8 @@ def refresh_warehouse(
     today: date,
     *,
     tariff: Tariff = STANDARD_TARIFF,
-    grain: str = "month",
-    lookback: staging.Lookback = staging.NO_LOOKBACK,
+    grain: str = "day",
+    lookback: staging.Lookback = staging.DEFAULT_LOOKBACK,
     strict: bool = False,
     before_publish: Callable[[str, Load], None] | None = None,
 ) -> Warehouse:
@@ -62,7 +42,7 @@ def refresh_warehouse(
     increment, finishes a refresh that was cut short, or finds that there is nothing to do.
     """
     warehouse = Warehouse(sources.spark, folder, grain, before_publish)
-    stage_sources(warehouse, sources, lookback)
+    stage_sources(warehouse, sources, datetime.combine(today, time()), lookback)
     transform(warehouse, today, tariff, strict)
     return warehouse
 
@@ -71,6 +51,7 @@ def transform(warehouse: Warehouse, today: date, tariff: Tariff = STANDARD_TARIF
     """Carry what is new in staging through the dimensions and the fact to the marts.
 
     Each job waits only for those whose tables it reads. No mart is touched unless the star passes its check.
+    A change feed that was started is continued last.
     """
     side_by_side = partial(in_parallel, warehouse.spark)
 
@@ -98,15 +79,17 @@ def transform(warehouse: Warehouse, today: date, tariff: Tariff = STANDARD_TARIF
         staging.stage_courier_roster(warehouse, tables.COURIER_POLLS)
 
     side_by_side(marts, latest_documents)
+    if warehouse.has(tables.CHANGE_FEED):
+        publish_changes(warehouse)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """The row count of each main table and the total of its key amount, read from what is stored."""
     no_amount = F.lit(None).cast(AMOUNT)
-    names = F.explode(F.lit([table.name for table in CONTROL_AMOUNTS]))
+    names = F.explode(F.lit([table.name for table in tables.CONTROL_AMOUNTS]))
     # One row that counts for nothing per table, so that an empty table is reported too.
     parts = [warehouse.spark.range(0, 1, numPartitions=1).select(names, F.lit(0), no_amount)]
-    for table, column in CONTROL_AMOUNTS.items():
+    for table, column in tables.CONTROL_AMOUNTS.items():
         amount = F.col(column).cast(AMOUNT) if column else no_amount
         parts.append(warehouse.read(table).select(F.lit(table.name), F.lit(1), amount))
     rows = reduce(DataFrame.union, parts).toDF("table_name", "rows", "amount")

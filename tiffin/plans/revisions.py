@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.history import revised_keys
 from tiffin.operators.lookups import lookup
-from tiffin.operators.sieve import sift
+from tiffin.operators.pruning import narrowed
 from tiffin.plans.menus import VersionedDimension
 from tiffin.storage.warehouse import Load, Table
 
@@ -19,5 +19,5 @@ def rows_to_rebind(load: Load, table: Table, dimension: VersionedDimension, chan
     earliest = revisions.agg(F.min(F.col("since").cast("date"))).first()[0]
     if earliest is None:
         return load.read(table, days=())
-    stored = sift(load.read(table, load.periods(table, earliest)), revisions, dimension.keys).near
+    stored = narrowed(load.read(table, load.periods(table, earliest)), revisions, dimension.keys)
     return lookup(stored, revisions, dimension.keys, "inner").where("order_ts >= since").selectExpr(*stored.columns)

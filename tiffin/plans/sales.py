@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiffin.operators.history import History
-from tiffin.operators.lookups import having_keys, lookup
+from tiffin.operators.lookups import having_keys, lacking_keys, lookup
 from tiffin.operators.merge import change_side, changed_in
 from tiffin.operators.payloads import spread, with_computed, with_payload
-from tiffin.operators.sieve import sift, touched_by
+from tiffin.operators.pruning import narrowed, touched_by
+from tiffin.plans.integrity import check_keys
 from tiffin.plans.menus import PRODUCT, PRODUCTS
 from tiffin.plans.revisions import rows_to_rebind
 from tiffin.plans.tables import (
@@ -26,12 +27,13 @@ from tiffin.plans.tables import (
     INVALID_TRANSACTIONS,
     PENDING_SALES,
     REJECTED_SALES,
+    RESOLVED_EVENTS,
     STG_BONUS_USERS,
     TOUCHED_DAYS,
 )
 from tiffin.schemas import AMOUNT, PAYMENT, TRANSACTION, TRANSACTION_EVENT
 from tiffin.session import in_parallel
-from tiffin.storage.updates import days_of, find_rows, set_aside, withdraw
+from tiffin.storage.updates import days_of, find_rows, rows_near, set_aside, withdraw
 from tiffin.storage.warehouse import Load, Table, Warehouse
 
 # Payload field to fact column.
@@ -46,6 +48,20 @@ PAYMENT_COLUMNS = {
 LINE_COLUMNS = ("event_id", "line_no", "event_ts", "bonus_user_id", "order_key", *PAYMENT_COLUMNS.values())
 ORDER_COLUMNS = ("order_status", "order_ts", "user_id", "restaurant_id", "restaurant_from")
 FACT_COLUMNS = (*LINE_COLUMNS, *ORDER_COLUMNS, "order_sk", "product_sk", "product_from")
+# The columns by which people read the fact: source ids instead of surrogate keys.
+SALES_VIEW = (
+    "event_id",
+    "line_no",
+    "order_key",
+    "restaurant_id",
+    "product_id",
+    "product_from",
+    "count",
+    "price",
+    "total_sum",
+    "bonus_payment",
+    "bonus_grant",
+)
 
 # Product dimension column to the name it has on a sold line.
 PRODUCT_COLUMNS = {
@@ -165,8 +181,16 @@ def load_sales(warehouse: Warehouse, outbox: DataFrame | Table) -> None:
 def merge_sales(load: Load, events: DataFrame | None) -> None:
     """Load new events, and resolve earlier lines again, stored or set aside, wherever a parent of theirs changed.
 
-    Afterwards every payment line is in exactly one of the fact, the pending and the rejected table.
+    Afterwards every payment line is in exactly one of the fact, the pending and the rejected table. An event
+    that was resolved before is skipped, so a stream and a refresh may both bring it.
     """
+    if events is not None and load.has(RESOLVED_EVENTS):
+        events = lacking_keys(events, rows_near(load, RESOLVED_EVENTS, events, ["id"]), ["id"])
+    jobs = [] if events is None else [partial(load.append, RESOLVED_EVENTS, events.selectExpr("bigint(id) AS id"))]
+    in_parallel(load.spark, partial(_resolve_lines, load, events), *jobs)
+
+
+def _resolve_lines(load: Load, events: DataFrame | None) -> None:
     if load.has(FACT_SALES):
         retried, new = in_parallel(
             load.spark,
@@ -185,7 +209,10 @@ def merge_sales(load: Load, events: DataFrame | None) -> None:
 
 
 def _store_lines(load: Load, lines: DataFrame, retried: Mapping[Table, DataFrame]) -> None:
-    """Send each resolved line to the table of its outcome, and note the days whose sales changed."""
+    """Send each resolved line to the table of its outcome, and note the days whose sales changed.
+
+    A line that would be in the fact twice fails the load before anything is published.
+    """
     is_sold = F.expr("product_from IS NOT NULL")
     lines = lines.selectExpr(*FACT_COLUMNS, "outcome", "event_value")
     written = load.append_accepted(FACT_SALES, lines, is_sold, FACT_COLUMNS)
@@ -199,6 +226,7 @@ def _store_lines(load: Load, lines: DataFrame, retried: Mapping[Table, DataFrame
 
     in_parallel(
         load.spark,
+        partial(check_keys, load, FACT_SALES),
         partial(keep_back, PENDING_SALES, PENDING_OUTCOMES),
         partial(keep_back, REJECTED_SALES, REJECTED_OUTCOMES),
         partial(set_aside, load, INVALID_TRANSACTIONS, invalid_transactions(written)),
@@ -208,15 +236,19 @@ def _store_lines(load: Load, lines: DataFrame, retried: Mapping[Table, DataFrame
 
 def _parents_near(load: Load, transactions: DataFrame) -> list[DataFrame]:
     """Accounts, customers, orders and product versions, each cut down to about those that an increment refers to."""
-    accounts = sift(load.read(STG_BONUS_USERS), transactions.selectExpr("bonus_user_id AS id"), ["id"]).near
+
+    def owners() -> list[DataFrame]:
+        accounts = rows_near(load, STG_BONUS_USERS, transactions.selectExpr("bonus_user_id AS id"), ["id"])
+        return [accounts, rows_near(load, DIM_USERS, accounts.selectExpr("order_user_id AS user_id"), ["user_id"])]
+
     product_ids = transactions.selectExpr("explode(payments.product_id) AS product_id")
-    others = in_parallel(
+    accounts_and_users, *others = in_parallel(
         load.spark,
-        lambda: sift(load.read(DIM_USERS), accounts.selectExpr("order_user_id AS user_id"), ["user_id"]).near,
-        lambda: find_rows(load, DIM_ORDERS, transactions, ["order_key"]),
-        lambda: sift(load.read(DIM_PRODUCTS), product_ids, ["product_id"]).near,
+        owners,
+        partial(find_rows, load, DIM_ORDERS, transactions, ["order_key"]),
+        partial(rows_near, load, DIM_PRODUCTS, product_ids, ["product_id"]),
     )
-    return [accounts, *others]
+    return [*accounts_and_users, *others]
 
 
 def _lines_to_retry(load: Load) -> dict[Table, DataFrame]:
@@ -255,7 +287,7 @@ def _rejected_for_lack_of(load: Load, users: DataFrame) -> DataFrame:
     orphans = load.read(REJECTED_SALES).where("outcome = 'unknown_user'")
     accounts = load.read(STG_BONUS_USERS).selectExpr("id AS bonus_user_id", "order_user_id AS user_id")
     owners = touched_by(accounts, orphans, ["bonus_user_id"])
-    known = having_keys(owners, sift(users, owners, ["user_id"]).near, ["user_id"])
+    known = having_keys(owners, narrowed(users, owners, ["user_id"]), ["user_id"])
     return having_keys(orphans, known, ["bonus_user_id"])
 
 

@@ -1,7 +1,7 @@
 """Staging: copy what is new in each source into the warehouse, unjudged."""
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from tiffin.functions.documents import encode_document
 from tiffin.functions.times import moment
 from tiffin.operators.increments import Position, beyond, high_water_mark, position_literal
-from tiffin.operators.merge import change_kind, detect_changes, latest_per_key, new_rows, upsert_latest
+from tiffin.operators.lookups import lacking_keys
+from tiffin.operators.merge import change_kind, detect_changes, latest_per_key, upsert_latest
+from tiffin.plans.ledger import first_open_month
 from tiffin.plans.tables import STG_BONUS_USERS, STG_COURIERS, STG_DELIVERIES
-from tiffin.storage.updates import append_new, upsert
+from tiffin.schemas import WHOLE_DOCUMENT
+from tiffin.storage.updates import append_new, reaches_back, upsert
 from tiffin.storage.warehouse import Load, Table, Warehouse
 
 # The positions from which the source systems are first asked for rows.
@@ -27,14 +30,19 @@ class Lookback:
 
     A row can become visible after newer ones, because its transaction was slow, a clock was behind or
     a replica was down. One that does so within the lookback is still loaded, and loaded once.
+
+    Deliveries do so all the time, since they are polled by the time of their order but appear once delivered.
+    With no ``deliveries`` span given, the open ledger months are read again, which holds every one still payable.
     """
 
     documents: timedelta = timedelta(0)
-    deliveries: timedelta = timedelta(0)
+    deliveries: timedelta | None = None
     events: int = 0
 
 
-NO_LOOKBACK = Lookback()
+DEFAULT_LOOKBACK = Lookback()
+# For sources that show every row in the order of its cursor.
+NO_LOOKBACK = Lookback(deliveries=timedelta(0))
 
 
 def stage_accounts(warehouse: Warehouse, accounts: DataFrame) -> None:
@@ -55,39 +63,58 @@ def stage_log(
     column: str,
     start: Position | None = None,
     lookback: timedelta | int = 0,
+    now: datetime | None = None,
 ) -> None:
     """Append the rows beyond the stored cursor in ``column`` as they are, marked with the run that took them.
 
     With a ``lookback``, that much of the source up to the cursor is read again for rows that the table lacks.
+    In a log that is dated by ``column``, a row dated after ``now`` is staged, once, but does not move the cursor.
     """
     with warehouse.load(table.name) as load:
         marked = rows.withColumn("load_run", F.lit(load.run))
         if lookback and load.cursor is not None:
             overlap = F.col(column).between(position_literal(load.cursor - lookback), position_literal(load.cursor))
-            reread = beyond(marked, column, start).where(overlap)
-            # A log keeps its copies, and Spark cannot split a hot key on the right side of an anti join.
-            staged = load.read(table).where(overlap).select(*table.key).distinct()
-            load.append_if_any(table, new_rows(staged, reread, table.key))
-        batch = load.take(marked, column, start)
-        if batch is not None:
+            _append_unstaged(load, table, beyond(marked, column, start).where(overlap), column, load.cursor - lookback)
+        is_dated = table.dated_by == column
+        batch = load.take(marked, column, start, now if is_dated else None)
+        if batch is not None and is_dated and load.has(table):
+            _append_unstaged(load, table, batch, column, load.last_cursor or datetime.min)
+        elif batch is not None:
             load.append(table, batch)
 
 
+def _append_unstaged(load: Load, table: Table, rows: DataFrame, column: str, since: Position) -> None:
+    """Append those of ``rows``, all from ``since`` on, whose key the log lacks. Earlier periods are not opened."""
+    staged = load.read(table, load.periods(table, since.date()) if table.dated_by == column else None)
+    load.append_if_any(table, lacking_keys(rows, staged.where(F.col(column) >= position_literal(since)), table.key))
+
+
 def document_envelopes(docs: DataFrame) -> DataFrame:
-    """The latest version of each document as key, JSON text and update time."""
-    latest = latest_per_key(docs, ["_id"], ["update_ts"])
-    object_value = encode_document(F.struct(*docs.columns), docs.schema)
+    """The latest version of each document as key, JSON text and update time.
+
+    The text is that of the whole document where the source supplied it, and else made of the typed columns.
+    """
+    latest, typed = latest_per_key(docs, ["_id"], ["update_ts"]), docs.drop(WHOLE_DOCUMENT)
+    object_value = encode_document(F.struct(*typed.columns), typed.schema)
+    if WHOLE_DOCUMENT in docs.columns:
+        object_value = F.coalesce(WHOLE_DOCUMENT, object_value)
     return latest.select(F.col("_id").alias("object_id"), object_value.alias("object_value"), "update_ts")
 
 
 def stage_documents(
     warehouse: Warehouse, table: Table, docs: DataFrame | Table, start: datetime | None = None
 ) -> None:
-    """Upsert the documents that changed after the stored cursor, keeping the latest of each as JSON."""
+    """Upsert the documents that changed after the stored cursor, keeping the latest of each as JSON.
+
+    A batch beyond the cursor is newer than all that is stored, so it replaces its keys without looking for them.
+    """
 
     def merge(load: Load, batch: DataFrame) -> None:
         envelopes = document_envelopes(batch.drop("load_run")).withColumn("load_run", F.lit(load.run))
-        upsert(load, table, envelopes, partial(upsert_latest, keys=table.key, version=["update_ts"]))
+        if load.has(table) and not reaches_back(load, batch, docs, "update_ts"):
+            load.amend(table, envelopes.select(*table.key), envelopes, anywhere=True)
+        else:
+            upsert(load, table, envelopes, partial(upsert_latest, keys=table.key, version=["update_ts"]))
 
     warehouse.load_increment(table.name, docs, "update_ts", merge, start)
 
@@ -102,23 +129,36 @@ def stage_courier_roster(warehouse: Warehouse, polls: DataFrame | Table) -> None
     """Replace the staged couriers with the newest snapshot, if a newer one has arrived."""
 
     def replace(load: Load, batch: DataFrame) -> None:
-        load.replace(STG_COURIERS, courier_roster(batch, load.cursor))
+        if load.cursor != load.last_cursor or not load.has(STG_COURIERS):
+            load.replace(STG_COURIERS, courier_roster(batch, load.cursor))
 
     warehouse.load_increment(STG_COURIERS.name, polls, "polled_ts", replace)
 
 
-def append_deliveries(load: Load, deliveries: DataFrame) -> None:
-    """Append the deliveries that staging lacks, however old, and move the cursor to the newest order time."""
-    load.advance(high_water_mark(append_new(load, STG_DELIVERIES, deliveries), "order_ts"))
+def append_deliveries(load: Load, deliveries: DataFrame, now: datetime | None = None, anywhere: bool = False) -> None:
+    """Append the deliveries that staging lacks, however old, and move the cursor to the newest order up to ``now``.
 
+    A record never changes, so it is looked for on the day of its order, unless ``anywhere`` is set.
+    """
+    load.advance(high_water_mark(append_new(load, STG_DELIVERIES, deliveries, anywhere), "order_ts", now))
 
-def stage_deliveries(warehouse: Warehouse, deliveries: DataFrame, lookback: timedelta = timedelta(0)) -> None:
-    """Stage the deliveries of orders placed from the stored cursor on.
 
-    The cursor's own instant is read again, since more deliveries may share it. A ``lookback`` widens
-    that overlap for a feed that shows deliveries some time after their order.
-    """
+def delivery_poll_start(cursor: datetime, lookback: timedelta | None) -> datetime:
+    """The order time from which deliveries are read: ``lookback`` before the cursor, or the first open ledger month."""
+    return datetime.combine(first_open_month(cursor.date()), time()) if lookback is None else cursor - lookback
+
+
+def stage_deliveries(
+    warehouse: Warehouse, deliveries: DataFrame, lookback: timedelta | None = None, now: datetime | None = None
+) -> None:
+    """Stage the new deliveries of the orders placed from ``delivery_poll_start`` on, that instant included."""
     with warehouse.load(STG_DELIVERIES.name) as load:
         if load.cursor is not None:
-            deliveries = deliveries.where(F.col("order_ts") >= moment(load.cursor - lookback))
-        append_deliveries(load, deliveries)
+            deliveries = deliveries.where(F.col("order_ts") >= moment(delivery_poll_start(load.cursor, lookback)))
+        append_deliveries(load, deliveries, now)
+
+
+def recover_deliveries(warehouse: Warehouse, deliveries: DataFrame, now: datetime | None = None) -> None:
+    """Stage every one of ``deliveries`` that polling has missed, however far behind the cursor it lies."""
+    with warehouse.load(STG_DELIVERIES.name) as load:
+        append_deliveries(load, deliveries, now)

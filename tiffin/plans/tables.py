@@ -16,10 +16,10 @@ LOAD_CURSORS = Table("stg", "load_cursors", ("workflow_key",))
 DUMP_COLLECTIONS = Table("stg", "dumped_collections", ("collection",))
 
 # Everything a poll returned, copies too. The tables above keep only the latest state; history needs each version.
-USER_VERSIONS = Table("stg", "user_versions", ("_id", "update_ts"))
-RESTAURANT_VERSIONS = Table("stg", "restaurant_versions", ("_id", "update_ts"))
-ORDER_VERSIONS = Table("stg", "order_versions", ("_id", "update_ts"))
-COURIER_POLLS = Table("stg", "courier_polls")
+USER_VERSIONS = Table("stg", "user_versions", ("_id", "update_ts"), dated_by="update_ts")
+RESTAURANT_VERSIONS = Table("stg", "restaurant_versions", ("_id", "update_ts"), dated_by="update_ts")
+ORDER_VERSIONS = Table("stg", "order_versions", ("_id", "update_ts"), dated_by="update_ts")
+COURIER_POLLS = Table("stg", "courier_polls", ("_id", "polled_ts"), dated_by="polled_ts")
 
 # Each source, and the table that holds all rows received from it.
 STAGED_SOURCES = {
@@ -43,7 +43,9 @@ FACT_SALES = Table("dds", "fact_product_sales", ("event_id", "line_no"), dated_b
 WAITING_ORDERS = Table("dds", "waiting_orders", ("order_key",), dated_by="update_ts")
 PENDING_SALES = Table("dds", "pending_sales", ("event_id", "line_no"), dated_by="event_ts")
 # The order days on which a run added or withdrew sales, and which therefore have to be settled again.
-TOUCHED_DAYS = Table("dds", "touched_sales_days")
+TOUCHED_DAYS = Table("dds", "touched_sales_days", transient=True)
+# The id of every event that was resolved into sales, whether by a refresh or by a stream.
+RESOLVED_EVENTS = Table("dds", "resolved_events", ("id",))
 
 SETTLEMENT = Table("cdm", "settlement_report", ("restaurant_id", "settlement_date"), dated_by="settlement_date")
 LEDGER = Table(
@@ -52,17 +54,35 @@ LEDGER = Table(
     ("courier_id", "settlement_year", "settlement_month"),
     dated_by="make_date(settlement_year, settlement_month, 1)",
 )
+CHANGE_FEED = Table("cdm", "change_feed")
 
 REJECTED_MENUS = Table("quarantine", "rejected_menus")
 REJECTED_ORDERS = Table("quarantine", "rejected_orders", ("order_key", "reason"), dated_by="update_ts")
 REJECTED_SALES = Table("quarantine", "rejected_sales", ("event_id", "line_no"), dated_by="event_ts")
 INVALID_TRANSACTIONS = Table("quarantine", "invalid_transactions", ("event_id",))
 REJECTED_DUMP_LINES = Table("quarantine", "rejected_dump_lines")
-
-
-def all_tables() -> list[Table]:
-    """Every table named above."""
-    return [value for value in globals().values() if isinstance(value, Table)]
+REJECTED_BACKFILL_LINES = Table("quarantine", "rejected_backfill_lines", ("line_id", "line_hash"))
+
+# The tables reported after a refresh, each with the column that is totalled, if any.
+CONTROL_AMOUNTS = {
+    STG_BONUS_RANKS: None,
+    STG_BONUS_USERS: None,
+    STG_BONUS_EVENTS: None,
+    STG_USERS: None,
+    STG_RESTAURANTS: None,
+    STG_ORDERS: None,
+    STG_COURIERS: None,
+    STG_DELIVERIES: "sum",
+    DIM_USERS: None,
+    DIM_RESTAURANTS: None,
+    DIM_TIMESTAMPS: None,
+    DIM_COURIERS: None,
+    DIM_PRODUCTS: "product_price",
+    DIM_ORDERS: "sum",
+    FACT_SALES: "total_sum",
+    SETTLEMENT: "restaurant_reward_sum",
+    LEDGER: "courier_reward_sum",
+}
 
 
 def dump_table(collection: str) -> Table:

@@ -14,6 +14,7 @@ from tiffin.plans.dimensions import courier_rows, user_rows
 from tiffin.plans.ledger import ledger_rows
 from tiffin.plans.menus import PRODUCT, PRODUCTS, RESTAURANTS, known_products
 from tiffin.plans.settlement import settle
+from tiffin.schemas import WHOLE_DOCUMENT
 from tiffin.sources.tables import Sources
 from tiffin.storage.warehouse import Warehouse
 
@@ -165,4 +166,4 @@ class StoredViews(Views):
     def _staged(self, source: str) -> DataFrame:
         if source not in tables.STAGED_SOURCES:
             raise LookupError(f"a warehouse keeps no copy of {source}; read it from a folder of extracts")
-        return self.warehouse.read(tables.STAGED_SOURCES[source]).drop("load_run")
+        return self.warehouse.read(tables.STAGED_SOURCES[source]).drop("load_run", WHOLE_DOCUMENT)

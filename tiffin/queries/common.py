@@ -7,6 +7,8 @@ from importlib.resources.abc import Traversable
 
 from pyspark.sql import SparkSession
 
+from tiffin.plans.refresh import refresh_warehouse
+from tiffin.plans.staging import NO_LOOKBACK
 from tiffin.plans.views import StoredViews, Views
 from tiffin.session import scratch_folder
 from tiffin.sources.tables import Sources
@@ -41,6 +43,16 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
+def refreshed(sources: Sources, today: date, root: str | None = None, **options) -> Warehouse:
+    """The warehouse in ``root``, or a new one in shared scratch space, after a refresh from extracts.
+
+    A rehearsal loads months at once, so its periods are months. Extracts show every row by the time of its cursor,
+    so nothing behind it is read again.
+    """
+    root = root or scratch_folder(sources.spark, "warehouse")
+    return refresh_warehouse(sources, root, today, grain="month", lookback=NO_LOOKBACK, **options)
+
+
 def has_sql(name: str) -> bool:
     """Whether plain SQL can state the result of the query function ``name``."""
     return bool(_sql_files(name))

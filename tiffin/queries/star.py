@@ -11,9 +11,9 @@ from tiffin.plans import tables
 from tiffin.plans.dimensions import load_calendar, load_couriers, load_users
 from tiffin.plans.ledger import restate_ledger
 from tiffin.plans.menus import load_products, load_restaurants
-from tiffin.plans.orders import DELIVERY_COLUMNS, load_orders, refuse_rejects, reject_rows
-from tiffin.plans.sales import invalid_transactions, load_sales, payment_lines
-from tiffin.plans.staging import stage_accounts, stage_deliveries
+from tiffin.plans.orders import ORDER_VIEW, load_orders, refuse_rejects, reject_rows
+from tiffin.plans.sales import SALES_VIEW, invalid_transactions, load_sales, payment_lines
+from tiffin.plans.staging import NO_LOOKBACK, stage_accounts, stage_deliveries
 from tiffin.queries.common import TODAY, new_warehouse, two_runs, views_of
 from tiffin.reports import operations
 from tiffin.session import in_parallel, materialize
@@ -21,22 +21,6 @@ from tiffin.sources.tables import Sources
 from tiffin.storage.updates import set_aside
 from tiffin.storage.warehouse import Table, Warehouse
 
-# The columns by which people read the order dimension and the fact: source ids instead of surrogate keys.
-ORDER_VIEW = ("order_key", "order_status", "user_id", "restaurant_id", "restaurant_from", "order_ts", *DELIVERY_COLUMNS)
-SALES_VIEW = (
-    "event_id",
-    "line_no",
-    "order_key",
-    "restaurant_id",
-    "product_id",
-    "product_from",
-    "count",
-    "price",
-    "total_sum",
-    "bonus_payment",
-    "bonus_grant",
-)
-
 
 def dim_users(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension after two runs, with what the second one did to each row."""
@@ -149,7 +133,7 @@ def delivery_jobs(warehouse: Warehouse, sources: Sources) -> list[Callable[[], N
     """The loads of couriers and deliveries."""
     return [
         partial(load_couriers, warehouse, sources["couriers"]),
-        partial(stage_deliveries, warehouse, sources["deliveries"]),
+        partial(stage_deliveries, warehouse, sources["deliveries"], NO_LOOKBACK.deliveries),
     ]
 
 

@@ -12,16 +12,18 @@ from tiffin.operators.increments import Position, beyond
 from tiffin.operators.lookups import having_keys, lacking_keys
 from tiffin.plans.cursors import source_positions
 from tiffin.plans.dimensions import calendar_rows, courier_rows, user_rows
+from tiffin.plans.feeds import delivery_records, stage_courier_pages
 from tiffin.plans.ledger import first_open_month
 from tiffin.plans.menus import PRODUCT, RESTAURANT, RESTAURANTS, name_snapshots
 from tiffin.plans.orders import is_closed, latest_states, order_states
-from tiffin.plans.staging import document_envelopes
-from tiffin.plans.tables import LEDGER
+from tiffin.plans.staging import document_envelopes, stage_deliveries
+from tiffin.plans.tables import LEDGER, STG_COURIERS, STG_DELIVERIES
 from tiffin.plans.views import Views
-from tiffin.queries.common import LAST_RUN, TODAY, two_runs, views_of
+from tiffin.queries.common import LAST_RUN, TODAY, new_warehouse, two_runs, views_of
 from tiffin.queries.cursors import DOCUMENTS_PER_BATCH
 from tiffin.sources.pages import PAGE_SIZE
 from tiffin.sources.tables import read_table
+from tiffin.storage.updates import append_new
 
 
 def unread_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,6 +48,23 @@ def first_courier_page(spark: SparkSession, folder: str) -> DataFrame:
     return page_of(views_of(spark, folder).couriers.drop("id"), "courier_id", 0, PAGE_SIZE)
 
 
+def paged_couriers(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot that the courier feed's saved pages form, each poll read up to its first empty page."""
+    warehouse = new_warehouse(spark)
+    stage_courier_pages(warehouse, read_table(spark, folder, "api_pages"))
+    return warehouse.read(STG_COURIERS)
+
+
+def paged_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """What the delivery feed's saved pages add, from the stored cursor on, to a staging table that reaches up to it."""
+    warehouse, position = new_warehouse(spark), moment(_position(spark, folder, "deliveries"))
+    stage_deliveries(warehouse, read_table(spark, folder, "deliveries").where(F.col("order_ts") <= position))
+    with warehouse.load(STG_DELIVERIES.name) as load:
+        records = delivery_records(load, read_table(spark, folder, "api_pages"))
+        added = append_new(load, STG_DELIVERIES, records.where(F.col("order_ts") >= position), anywhere=True)
+    return added
+
+
 def outbox_high_water(spark: SparkSession, folder: str) -> DataFrame:
     """One row: the greatest id and the greatest time in the outbox."""
     return read_table(spark, folder, "bonus_outbox").selectExpr("max(id) AS last_id", "max(event_ts) AS last_ts")

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.plans import tables
 from tiffin.plans.menus import PRODUCTS
-from tiffin.plans.orders import is_closed
+from tiffin.plans.orders import ARRIVAL, is_closed
+from tiffin.plans.sales import SALES_VIEW
 from tiffin.queries.common import new_warehouse, views_of
-from tiffin.queries.star import SALES_VIEW, order_parent_jobs, sale_parent_jobs
+from tiffin.queries.star import order_parent_jobs, sale_parent_jobs
 from tiffin.session import in_parallel, materialize, scratch_folder
 from tiffin.sources.tables import Sources, read_table
 from tiffin.storage.warehouse import Warehouse
@@ -90,7 +91,7 @@ def stream_courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
     orders, couriers = views.orders.select("order_key", "order_ts"), views.couriers
     orders, couriers = in_parallel(spark, partial(materialize, orders), partial(materialize, couriers))
     job = partial(marts.keep_ledger, orders=orders, couriers=couriers)
-    return _run(new_warehouse(spark), job, in_order(views.sources["deliveries"], marts.ARRIVAL)).read(tables.LEDGER)
+    return _run(new_warehouse(spark), job, in_order(views.sources["deliveries"], ARRIVAL)).read(tables.LEDGER)
 
 
 def _run(warehouse: Warehouse, job: Callable[..., StreamingQuery], *inputs: Sequence[DataFrame]) -> Warehouse:

@@ -22,10 +22,13 @@ TRANSACTION_EVENT = "bonus_transaction"
 
 # Source table of documents, and the name of its collection in the document store and in dumps.
 COLLECTIONS = {"order_docs": "orders", "restaurant_docs": "restaurants", "user_docs": "users"}
+# A column that a source of documents may add to the declared ones: each document with all its fields, as JSON.
+WHOLE_DOCUMENT = "whole_document"
 
 SOURCE_TABLES = {
     "bonus_ranks": "id BIGINT, name STRING, bonus_percent DECIMAL(5,2), min_payment DECIMAL(14,2)",
     "bonus_users": "id BIGINT, order_user_id STRING",
+    "bonus_users_later": "id BIGINT, order_user_id STRING",
     "bonus_outbox": "id BIGINT, event_ts TIMESTAMP_NTZ, event_type STRING, event_value STRING",
     "user_docs": "_id STRING, name STRING, login STRING, update_ts TIMESTAMP_NTZ",
     "restaurant_docs": (
@@ -110,3 +113,15 @@ DUMPED_ORDER = StructType(
         StructField("restaurant", _LINK),
     ]
 )
+
+DUMPED_USER = StructType([*DUMPED_DOCUMENT.fields, StructField("name", StringType()), StructField("login", StringType())])
+
+_DUMPED_PRODUCT = StructType(
+    [StructField("_id", StringType(), metadata=_ID), StructField("name", StringType()), StructField("price", MONEY)]
+)
+
+DUMPED_RESTAURANT = StructType(
+    [*DUMPED_DOCUMENT.fields, StructField("name", StringType()), StructField("menu", ArrayType(_DUMPED_PRODUCT))]
+)
+
+DUMPED_SOURCES = {"order_docs": DUMPED_ORDER, "restaurant_docs": DUMPED_RESTAURANT, "user_docs": DUMPED_USER}

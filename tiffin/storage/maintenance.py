@@ -1,28 +1,28 @@
 """Housekeeping for a warehouse that is refreshed many times a day. Run it between refreshes, say nightly."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from datetime import date
 
+from pyspark.sql import functions as F
+
+from tiffin.operators.pruning import touched_by
 from tiffin.storage.manifest import Folder
-from tiffin.storage.warehouse import Table, Warehouse
+from tiffin.storage.warehouse import Load, Table, Warehouse
 
 
-def compact(warehouse: Warehouse, tables: Iterable[Table]) -> None:
-    """Merge the small folders that runs have appended, and let go of change logs that every job has read.
+def compact(warehouse: Warehouse) -> None:
+    """Tidy every table as far as the jobs that follow it have read it. No table's rows change, except as below.
 
-    A merged folder is not merged again, so each row is copied at most once. No table's rows change.
+    Periods with retracted rows are rewritten without them, so reading needs no join any more. Elsewhere the small
+    folders that runs have appended are merged, once. Transient tables, such as change logs, are let go of.
     """
     with warehouse.load("compaction") as load:
-        for table in tables:
-            by_period = defaultdict(list)
-            for folder in _read_by_all(warehouse, table):
-                if not folder.merged:
-                    by_period[folder.period].append(folder)
-            for folders in by_period.values():
-                if len(folders) > 1:
-                    load.merge_folders(table, folders)
-            if warehouse.has(table.changes):
-                load.release(table.changes, _read_by_all(warehouse, table.changes))
+        for table in warehouse.tables():
+            settled = _read_by_all(warehouse, table)
+            if not table.transient:
+                _merge_periods(load, table, settled)
+            if spent := [folder for folder in settled if folder.retracts or table.transient]:
+                load.release(table, spent)
 
 
 def superseded_folders(warehouse: Warehouse) -> list[str]:
@@ -39,6 +39,24 @@ def superseded_folders(warehouse: Warehouse) -> list[str]:
     return [files.url(path) for path in superseded if path not in live]
 
 
+def _merge_periods(load: Load, table: Table, folders: list[Folder]) -> None:
+    amended, by_period = _amended_periods(load, table, folders), defaultdict(list)
+    for folder in folders:
+        if not folder.retracts and (folder.period in amended or not folder.merged):
+            by_period[folder.period].append(folder)
+    for period, parts in by_period.items():
+        if len(parts) > 1 or period in amended:
+            load.merge_folders(table, parts)
+
+
+def _amended_periods(load: Load, table: Table, folders: list[Folder]) -> set[date | None]:
+    periods = {folder.period for folder in folders if folder.retracts}
+    if table.dated_by is None or None not in periods:
+        return periods
+    hit = touched_by(load.read_with_retracted(table), load.retracted_keys(table, folders), table.key)
+    return set(hit.agg(F.collect_set(load.period_column(table))).first()[0])
+
+
 def _read_by_all(warehouse: Warehouse, table: Table) -> list[Folder]:
     followers = [job.seen[table.name] for job in warehouse.manifest.jobs.values() if table.name in job.seen]
     slowest = min(followers, default=warehouse.writes(table))

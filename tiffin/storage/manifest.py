@@ -11,26 +11,48 @@ from tiffin.storage.files import Files
 MANIFESTS_PER_SHELF = 1000
 
 
+@dataclass(frozen=True)
+class Table:
+    """A warehouse table. One that is ``dated_by`` a non-null SQL expression is stored in a folder per period.
+
+    The rows of a ``transient`` table are needed only until every job that follows it has read them.
+    """
+
+    layer: str
+    name: str
+    key: tuple[str, ...] = ()
+    dated_by: str | None = None
+    transient: bool = False
+
+    @property
+    def changes(self) -> "Table":
+        """The log of this table's changed rows, from which later jobs learn what to redo."""
+        return Table(self.layer, f"{self.name}_changes", transient=True)
+
+
 @dataclass(frozen=True)
 class Folder:
     """Parquet files from the table's ``write_no``-th write; of a dated table, those of one ``period``.
 
-    A ``merged`` folder holds the rows of earlier writes as well.
+    A ``merged`` folder holds the rows of earlier writes as well. One that ``retracts`` holds no rows, but the keys
+    of earlier rows that no longer count: those of its period or, if it has none, of any.
     """
 
     path: str
     write_no: int
     period: date | None
     merged: bool = False
+    retracts: bool = False
 
 
 @dataclass(frozen=True)
 class Contents:
-    """What a table consists of after ``writes`` writes."""
+    """What a ``table`` consists of after ``writes`` writes. Older manifests do not describe the table."""
 
     schema: dict
     folders: tuple[Folder, ...]
     writes: int
+    table: Table | None = None
 
 
 @dataclass(frozen=True)
@@ -57,25 +79,36 @@ class Manifest:
         """Read the current manifest, if the warehouse has any."""
         newest_per_shelf = (files.last_path(f"{shelf}/*.json") for shelf in reversed(files.paths("_manifests/*")))
         path = next(filter(None, newest_per_shelf), None)
-        if path is None:
-            return None
+        return None if path is None else cls._read(files, path)
+
+    @classmethod
+    def numbered(cls, files: Files, number: int) -> "Manifest":
+        """Read an earlier manifest."""
+        return cls._read(files, _path(number))
+
+    def publish(self, files: Files) -> None:
+        """Store this manifest. ``FileExistsError`` means that another process has written to the warehouse."""
+        files.create_text(_path(self.number), json.dumps(asdict(self), default=lambda value: value.isoformat()))
+
+    @classmethod
+    def _read(cls, files: Files, path: str) -> "Manifest":
         stored = json.loads(files.read_text(path))
         tables = {name: _contents(**table) for name, table in stored["tables"].items()}
         jobs = {name: _progress(**job) for name, job in stored["jobs"].items()}
         return cls(stored["number"], stored["grain"], tables, jobs)
 
-    def publish(self, files: Files) -> None:
-        """Store this manifest. ``FileExistsError`` means that another process has written to the warehouse."""
-        text = json.dumps(asdict(self), default=lambda value: value.isoformat())
-        files.create_text(f"_manifests/{self.number // MANIFESTS_PER_SHELF:09d}/{self.number:012d}.json", text)
+
+def _path(number: int) -> str:
+    return f"_manifests/{number // MANIFESTS_PER_SHELF:09d}/{number:012d}.json"
 
 
-def _contents(schema: dict, folders: list[dict], writes: int) -> Contents:
-    return Contents(schema, tuple(_folder(**folder) for folder in folders), writes)
+def _contents(schema: dict, folders: list[dict], writes: int, table: dict | None = None) -> Contents:
+    described = table and Table(**{**table, "key": tuple(table["key"])})
+    return Contents(schema, tuple(_folder(**folder) for folder in folders), writes, described)
 
 
-def _folder(path: str, write_no: int, period: str | None, merged: bool) -> Folder:
-    return Folder(path, write_no, date.fromisoformat(period) if period else None, merged)
+def _folder(period: str | None, **others) -> Folder:
+    return Folder(period=date.fromisoformat(period) if period else None, **others)
 
 
 def _progress(runs: int, cursor: int | str | None, batch_no: int, seen: dict[str, int]) -> Progress:

@@ -1,13 +1,14 @@
-"""Keyed updates of stored tables that rewrite only the periods holding an affected row."""
+"""Keyed updates of stored tables that write only the affected rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.increments import position_literal
 from tiffin.operators.merge import change_side, detect_changes, new_rows
-from tiffin.operators.sieve import is_large, sift, touched_by, untouched_by
+from tiffin.operators.pruning import is_large, narrowed, touched_by
 from tiffin.storage.warehouse import Load, Table, Tables
 
 
@@ -29,44 +30,63 @@ def find_rows(tables: Tables, table: Table, batch: DataFrame, on: Sequence[str])
     return touched_by(stored, batch, on)
 
 
+def rows_near(load: Load, table: Table, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The table as a lookup partner for ``batch``: whole if it is small, else just the batch's rows, found once."""
+    stored = load.read(table)
+    return load.hold(touched_by(stored, batch, on)) if is_large(stored) else stored
+
+
+def reaches_back(load: Load, batch: DataFrame, source: DataFrame | Table, column: str) -> bool:
+    """Whether a batch that was taken from ``source`` has rows at or behind the cursor. Only a stored log gives such."""
+    if not isinstance(source, Table) or load.last_cursor is None:
+        return False
+    return not batch.where(F.col(column) <= position_literal(load.last_cursor)).isEmpty()
+
+
 def reload(load: Load, table: Table, rows: DataFrame) -> None:
     """Replace all rows but keep the table's schema; rows that do not fit it fail the load."""
     load.replace(table, rows.to(load.read(table).schema) if load.has(table) else rows)
 
 
-def append_new(load: Load, table: Table, batch: DataFrame) -> DataFrame:
-    """Append the rows whose key the table lacks and return them. Within the batch, equal keys must be copies."""
+def append_new(load: Load, table: Table, batch: DataFrame, anywhere: bool = False) -> DataFrame:
+    """Append the rows whose key the table lacks and return them.
+
+    Rows with equal keys must be copies, so only the batch's own days are searched. For a source that may send a
+    known key again under another date, ``anywhere`` searches all periods.
+    """
     if not load.has(table):
         load.append(table, batch.distinct())
         return load.read(table)
-    if table.dated_by in table.key:
-        known = load.read(table, days_of(table, batch))
-    else:
-        # A source may send a known key again under another date, so every period has to be searched.
-        known = sift(load.read(table), batch, table.key).near
+    known = narrowed(load.read(table, None if anywhere else days_of(table, batch)), batch, table.key)
     added = load.append_if_any(table, new_rows(known, batch, table.key))
     return batch.limit(0) if added is None else added
 
 
-def upsert(load: Load, table: Table, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Store ``merge(stored, batch)``, which must work key by key.
+def upsert(
+    load: Load,
+    table: Table,
+    batch: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    days: Collection[date] | None = None,
+) -> None:
+    """Store ``merge(stored, batch)`` in place of the stored rows with a key of the batch; ``merge`` works key by key.
 
-    Only the periods that hold a key of the batch are rewritten, and their other rows are copied without a shuffle.
+    A caller who knows the ``days`` on which those rows can lie spares the search of all others.
     """
     if not load.has(table):
         load.replace(table, merge(batch.limit(0), batch))
         return
-    days = days_of(table, touched_by(load.read(table), batch, table.key)) if table.dated_by else None
-    near, far = sift(load.read(table, days), batch, table.key)
-    load.replace(table, merge(near, batch).unionByName(far), days)
+    if days is None:
+        stored = load.hold(find_rows(load, table, batch, table.key))
+    else:
+        stored = load.hold(touched_by(load.read(table, days), batch, table.key))
+    load.amend(table, stored, merge(stored, batch))
 
 
 def withdraw(load: Load, table: Table, rows: DataFrame) -> DataFrame:
-    """Take some of its ``rows`` out of a dated table and return them."""
+    """Take some of its ``rows`` out of a table and return them."""
     rows = load.hold(rows)
-    days = days_of(table, rows)
-    if days:
-        load.replace(table, untouched_by(load.read(table, days), rows, table.key), days)
+    load.amend(table, rows)
     return rows
 
 
@@ -78,23 +98,14 @@ def set_aside(load: Load, table: Table, rows: DataFrame, retried: DataFrame | No
     if retried is None:
         load.append(table, rows.hint("rebalance"))
     else:
-        exchange(load, table, retried, rows.hint("rebalance"))
-
-
-def exchange(load: Load, table: Table, old: DataFrame, new: DataFrame) -> None:
-    """Take the table's rows ``old`` out and put ``new`` in, in one write. Only the periods of ``old`` are rewritten."""
-    days = days_of(table, old)
-    load.replace(table, untouched_by(load.read(table, days), old, table.key).unionByName(new), days)
+        load.amend(table, retried, rows.hint("rebalance"))
 
 
 def apply_changes(load: Load, table: Table, before: DataFrame, after: DataFrame) -> None:
-    """Turn the stored rows ``before`` into ``after``, and record the differences in the table's change log.
-
-    Inserted rows are merely appended. A period is rewritten only if a row of it changed or went away.
-    """
+    """Turn the stored rows ``before`` into ``after``. Only the differences are written, also to the change log."""
     changes = load.append_if_any(table.changes, detect_changes(before, after, table.key))
     if changes is not None:
-        exchange(load, table, change_side(changes, "old"), change_side(changes, "new"))
+        load.amend(table, change_side(changes, "old"), change_side(changes, "new"))
 
 
 def logged_changes(tables: Tables, table: Table) -> DataFrame:

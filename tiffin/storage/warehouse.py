@@ -3,12 +3,14 @@
 Spark writes every batch of rows to a new Parquet folder and never touches an old one. When a job
 has written everything, one new manifest names those folders together with the job's cursor. A job
 that dies earlier leaves only folders that nobody reads, so rows and cursor cannot disagree.
+
+To change a row, a job appends the new one and the key of the old one, which readers drop with an anti join.
 """
 
 import dataclasses
 import logging
 import time
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from threading import Lock
@@ -16,34 +18,21 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tiffin.operators.increments import Position, beyond, high_water_mark, position_literal
-from tiffin.session import prepare
+from tiffin.operators.increments import Position, beyond, high_water_mark, position_literal, up_to
+from tiffin.session import in_parallel, prepare
 from tiffin.storage.files import Files
 from tiffin.storage.layout import gathered
-from tiffin.storage.manifest import Contents, Folder, Manifest, Progress
+from tiffin.storage.manifest import Contents, Folder, Manifest, Progress, Table
 from tiffin.storage.scratch import Scratch
 
 logger = logging.getLogger(__name__)
 
 GRAINS = ("month", "day")
 _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclasses.dataclass(frozen=True)
-class Table:
-    """A warehouse table. One that is ``dated_by`` a non-null SQL expression is stored in a folder per period."""
-
-    layer: str
-    name: str
-    key: tuple[str, ...] = ()
-    dated_by: str | None = None
-
-    @property
-    def changes(self) -> "Table":
-        """The log of this table's changed rows, from which later jobs learn what to redo."""
-        return Table(self.layer, f"{self.name}_changes")
+# Stored with every row of a keyed table, so that a retraction spares the rows written with it or later.
+_WRITE_NO = StructField("_write_no", IntegerType())
 
 
 class Tables:
@@ -59,6 +48,10 @@ class Tables:
         """Whether the table was ever written, even without rows."""
         return table.name in self._contents
 
+    def tables(self) -> list[Table]:
+        """Every table that was ever written."""
+        return [contents.table for contents in self._contents.values() if contents.table]
+
     def writes(self, table: Table) -> int:
         """How often the table has been written."""
         return self._contents[table.name].writes if self.has(table) else 0
@@ -69,7 +62,8 @@ class Tables:
 
     def periods(self, table: Table, start: date = date.min) -> list[date]:
         """The first days of a dated table's periods, from the one that holds ``start`` on."""
-        return sorted({folder.period for folder in self.folders(table) if folder.period >= self._period(start)})
+        periods = {folder.period for folder in self.folders(table) if not folder.retracts}
+        return sorted(period for period in periods if period >= self._period(start))
 
     def period_column(self, table: Table) -> Column:
         """The first day of the period in which a row of a dated table is stored."""
@@ -81,11 +75,42 @@ class Tables:
         return self.read_folders(table, self._holding(table, days))
 
     def read_folders(self, table: Table, folders: Sequence[Folder]) -> DataFrame:
-        """The rows in some of the table's folders."""
+        """The rows in some of the table's folders, less those retracted since. Other periods skip the join."""
+        schema, retracting = self._schema(table), [folder for folder in self.folders(table) if folder.retracts]
+        newest = {folder.period: folder.write_no for folder in sorted(retracting, key=lambda one: one.write_no)}
+        intact, amended = [], []
+        for folder in folders:
+            if not folder.retracts:
+                is_amended = folder.write_no < max(newest.get(folder.period, 0), newest.get(None, 0))
+                (amended if is_amended else intact).append(folder)
+        if not amended:
+            return self._scan(schema, intact)
+        periods = {None, *(folder.period for folder in amended)}
+        keys = self.retracted_keys(table, [folder for folder in retracting if folder.period in periods])
+        same_key = " AND ".join(f"`{name}` = `_gone_{name}`" for name in table.key)
+        rows = self._scan([*schema, _WRITE_NO], amended).join(
+            keys.toDF(*(f"_gone_{name}" for name in keys.columns)),
+            F.expr(f"{same_key} AND coalesce({_WRITE_NO.name}, 0) < _gone_{_WRITE_NO.name}"),
+            "left_anti",
+        )
+        return rows.drop(_WRITE_NO.name).union(self._scan(schema, intact)) if intact else rows.drop(_WRITE_NO.name)
+
+    def retracted_keys(self, table: Table, folders: Sequence[Folder]) -> DataFrame:
+        """The keys that those of ``folders`` which retract name, and the number of the write that named each."""
+        fields = [*(self._schema(table)[name] for name in table.key), _WRITE_NO]
+        return self._scan(fields, [folder for folder in folders if folder.retracts])
+
+    def read_with_retracted(self, table: Table) -> DataFrame:
+        """All rows in the table's folders, also those that no longer count."""
+        return self._scan(self._schema(table), [folder for folder in self.folders(table) if not folder.retracts])
+
+    def _schema(self, table: Table) -> StructType:
         if not self.has(table):
             raise LookupError(f"{table.name} has not been loaded into {self.files.root}")
-        schema = StructType.fromJson(self._contents[table.name].schema)
-        return self.files.scan(schema, [folder.path for folder in folders])
+        return StructType.fromJson(self._contents[table.name].schema)
+
+    def _scan(self, fields: Iterable[StructField], folders: Sequence[Folder]) -> DataFrame:
+        return self.files.scan(StructType(list(fields)), [folder.path for folder in folders])
 
     def _period(self, day: date) -> date:
         return day.replace(day=1) if self.grain == "month" else day
@@ -107,23 +132,27 @@ class Load(Tables):
         self.written: dict[str, Contents] = {}
         self.hold = scratch.hold
 
-    def take(self, source: DataFrame | Table, column: str, start: Position | None = None) -> DataFrame | None:
+    def take(
+        self, source: DataFrame | Table, column: str, start: Position | None = None, horizon: Position | None = None
+    ) -> DataFrame | None:
         """Move the cursor over the rows beyond it, or at first beyond ``start``, and return those rows.
 
         Without new rows the cursor stays and the result is none, except that a job's first run gets
         an empty batch from which to create its tables. The batch is bounded above, so rows that a
         live source gains meanwhile are left for the next run. A source that is an append-only
         warehouse table gives all rows added since the last run, even those behind the cursor.
+
+        Rows beyond ``horizon`` are returned but do not move the cursor, so the next run gets them again.
         """
         if isinstance(source, Table):
             added = self.unseen(source)
             self.advance(None if added is None else high_water_mark(added, column))
             return added
         fresh = beyond(source, column, start if self.cursor is None else self.cursor)
-        newest = high_water_mark(fresh, column)
+        newest, reached = fresh.agg(F.max(column), F.max(up_to(column, horizon))).first()
         if newest is None:
             return fresh.limit(0) if self.run == 1 else None
-        self.cursor = newest
+        self.advance(reached)
         return fresh.where(F.col(column) <= position_literal(newest))
 
     def advance(self, position: Position | None) -> None:
@@ -152,17 +181,30 @@ class Load(Tables):
         self._record(table, rows.schema, kept, self._write(table, rows, self._new_path(table)))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to the table."""
-        self.replace(table, rows, days=())
+        """Add ``rows`` to the table. A column that either side lacks reads as null there."""
+        self._extend(table, rows.schema, self._write(table, rows, self._new_path(table)))
 
     def append_if_any(self, table: Table, rows: DataFrame) -> DataFrame | None:
         """Add ``rows`` and return them as stored. If there are none, the table does not count as written."""
-        added = self._write(table, rows, self._new_path(table))
-        stored = self.files.scan(rows.schema, [folder.path for folder in added])
-        if not added or (table.dated_by is None and stored.isEmpty()):
+        added = self._write_if_any(table, rows)
+        if not added:
             return None
-        self._record(table, rows.schema, self.folders(table), added)
-        return stored
+        self._extend(table, rows.schema, added)
+        return self._scan(rows.schema, added)
+
+    def amend(self, table: Table, old: DataFrame, new: DataFrame | None = None, anywhere: bool = False) -> None:
+        """Retract the stored rows ``old`` and add ``new``, as one write. Nothing stored is read or rewritten.
+
+        With ``anywhere``, ``old`` needs only the key, and names rows that may be in any period or in none.
+        """
+
+        def retract() -> list[Folder]:
+            written = self._write_if_any(dataclasses.replace(table, dated_by=None) if anywhere else table, old, table.key)
+            return [dataclasses.replace(folder, retracts=True) for folder in written]
+
+        retracting, added = in_parallel(self.spark, retract, lambda: [] if new is None else self._write_if_any(table, new))
+        if retracting or added:
+            self._extend(table, self._schema(table) if new is None else new.schema, [*retracting, *added])
 
     def append_accepted(self, table: Table, rows: DataFrame, accepted: Column, columns: Sequence[str]) -> DataFrame:
         """Add the ``columns`` of the ``accepted`` rows to a dated table, and return all ``rows`` as written.
@@ -179,8 +221,8 @@ class Load(Tables):
         """Copy some folders into one. It is as old as the newest of them, so no job takes its rows for new."""
         rows = self.read_folders(table, folders)
         newest = max(folder.write_no for folder in folders)
-        copies = self._write(table, rows, self._new_path(table))
-        self.release(table, folders, [dataclasses.replace(folder, write_no=newest, merged=True) for folder in copies])
+        copies = self._write(table, rows, self._new_path(table), write_no=newest)
+        self.release(table, folders, [dataclasses.replace(folder, merged=True) for folder in copies])
 
     def release(self, table: Table, folders: Sequence[Folder], instead: Sequence[Folder] = ()) -> None:
         """Take folders out of the table, without that counting as a write. Their files stay."""
@@ -191,21 +233,39 @@ class Load(Tables):
     def _new_path(self, table: Table) -> str:
         return f"{table.layer}/{table.name}/{self.writes(table) + 1:08d}-{uuid4().hex[:12]}"
 
-    def _write(self, table: Table, rows: DataFrame, path: str, accepted: Column | None = None) -> list[Folder]:
-        write_no = self.writes(table) + 1
+    def _write_if_any(self, table: Table, rows: DataFrame, columns: Sequence[str] = ("*",)) -> list[Folder]:
+        written = self._write(table, rows, self._new_path(table), columns=columns)
+        return [] if table.dated_by is None and self._scan([_WRITE_NO], written).isEmpty() else written
+
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        path: str,
+        accepted: Column | None = None,
+        columns: Sequence[str] = ("*",),
+        write_no: int | None = None,
+    ) -> list[Folder]:
+        write_no = write_no or self.writes(table) + 1
+        stored = [*columns, F.lit(write_no).alias(_WRITE_NO.name)] if table.key else columns
         if table.dated_by is None:
-            rows.write.parquet(self.files.url(path))
+            rows.select(*stored).write.parquet(self.files.url(path))
             return [Folder(path, write_no, None)]
         period = self.period_column(table)
-        dated = rows.withColumn("period", period if accepted is None else F.when(accepted, period))
+        dated = rows.select(*stored, (period if accepted is None else F.when(accepted, period)).alias("period"))
         gathered(dated, "period", self.grain == "day").write.partitionBy("period").parquet(self.files.url(path))
         folders = {folder.rpartition("=")[2]: folder for folder in self.files.paths(f"{path}/period=*")}
         if folders.pop(_NO_PERIOD, None) and accepted is None:
             raise ValueError(f"rows of {table.name} have no {table.dated_by}")
         return [Folder(folder, write_no, date.fromisoformat(name)) for name, folder in folders.items()]
 
+    def _extend(self, table: Table, schema: StructType, added: Sequence[Folder]) -> None:
+        stored = self._schema(table) if self.has(table) else []
+        fields = {field.name: field for field in (*stored, *schema)}
+        self._record(table, StructType(list(fields.values())), self.folders(table), added)
+
     def _record(self, table: Table, schema: StructType, kept: Sequence[Folder], added: Sequence[Folder]) -> None:
-        contents = Contents(schema.toNullable().jsonValue(), (*kept, *added), self.writes(table) + 1)
+        contents = Contents(schema.toNullable().jsonValue(), (*kept, *added), self.writes(table) + 1, table)
         self._contents[table.name] = self.written[table.name] = contents
 
 
@@ -239,6 +299,10 @@ class Warehouse(Tables):
         """The published cursor and run count of a job."""
         return self.manifest.jobs.get(job, Progress())
 
+    def as_of(self, manifest_no: int) -> Tables:
+        """The tables as an earlier manifest published them, readable as long as their folders are retained."""
+        return Tables(self.spark, self.files, self.grain, Manifest.numbered(self.files, manifest_no).tables)
+
     @contextmanager
     def load(self, job: str) -> Iterator[Load]:
         """Run a job. Its tables and cursor are published together if the block ends without an error."""

@@ -3,7 +3,7 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,48 +12,67 @@ from tiffin.functions.times import day, epoch_micros, months_apart
 from tiffin.operators.increments import high_water_mark
 from tiffin.operators.lookups import having_keys, lookup
 from tiffin.operators.merge import merge_additive, upsert_latest
-from tiffin.operators.sieve import sift
+from tiffin.operators.pruning import narrowed
 from tiffin.plans.ledger import MONTHS_UNTIL_FREEZE, ledger_rows
-from tiffin.plans.orders import DELIVERY_COLUMNS, DELIVERY_ORDER
+from tiffin.plans.orders import ARRIVAL, DELIVERY_COLUMNS, DELIVERY_ORDER
 from tiffin.plans.sales import parse_transactions, payments_total
 from tiffin.plans.tables import LEDGER
 from tiffin.session import in_parallel
-from tiffin.storage.updates import days_of
-from tiffin.storage.warehouse import Load, Table, Warehouse
-from tiffin.streaming.batches import CATCH_UP, Trigger, start_loading
+from tiffin.storage.updates import days_of, upsert
+from tiffin.storage.warehouse import Load, Table, Tables, Warehouse
+from tiffin.streaming.batches import CATCH_UP, Trigger, interleave, start_loading, strand
 from tiffin.tariff import STANDARD_TARIFF, Tariff
 
 BONUS_FLOW = Table("cdm", "daily_bonus_flow", ("event_date",))
+BONUS_RECEIVED = Table("dds", "received_bonus_flow")
 DAILY_TOTALS = Table("cdm", "daily_totals", ("restaurant_id", "sales_date"))
 OPEN_DAYS = Table("dds", "open_daily_totals", ("restaurant_id", "sales_date"))
 PAID_DELIVERIES = Table("dds", "paid_deliveries", ("order_key",), dated_by="order_ts")
 
-# A delivery record arrives once it is delivered, and never before its order was placed.
-ARRIVAL = "greatest(order_ts, delivery_ts)"
-
 
 def publish_bonus_flow(
     warehouse: Warehouse, outbox: DataFrame, lateness: timedelta, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
     """Append the bonus spent and granted on each day once, when transactions have moved ``lateness`` past its end.
 
-    The day is the event's own, so a watermarked window holds the open days and drops what comes later still.
+    The day is the event's own, so a watermarked window holds the open days. What comes later still is not published,
+    but each batch also stores its totals per day, and ``late_bonus_flow`` reports the difference.
     """
+    amounts = [payments_total("bonus_payment").alias("bonus_spent"), payments_total("bonus_grant").alias("bonus_granted")]
+    paid = parse_transactions(outbox).where("size(payments) > 0").select("event_ts", F.expr("1L AS transactions"), *amounts)
     # A watermark needs an instant. Reading the wall clock as UTC keeps the windows on its midnights.
-    instant = F.timestamp_micros(epoch_micros("event_ts"))
-    timed = parse_transactions(outbox).where("size(payments) > 0").withColumn("instant", instant)
     days = (
-        timed.withWatermark("instant", f"{lateness.total_seconds()} seconds")
+        paid.withColumn("instant", F.timestamp_micros(epoch_micros("event_ts")))
+        .withWatermark("instant", f"{lateness.total_seconds()} seconds")
         .groupBy(F.window("instant", "1 day"))
-        .agg(
-            F.count("*").alias("transactions"),
-            amount_sum(payments_total("bonus_payment")).alias("bonus_spent"),
-            amount_sum(payments_total("bonus_grant")).alias("bonus_granted"),
-        )
+        .agg(*_flow_totals())
         .selectExpr("date_from_unix_date(int(unix_seconds(window.start) DIV 86400)) AS event_date", "*")
         .drop("window")
     )
-    return start_loading(warehouse, BONUS_FLOW.name, days, lambda load, rows: load.append(BONUS_FLOW, rows), trigger)
+
+    def publish(load: Load, batch: DataFrame) -> None:
+        batch = load.hold(batch)
+        received = strand(batch, "paid").groupBy(F.expr("date(event_ts) AS event_date")).agg(*_flow_totals())
+        in_parallel(
+            load.spark,
+            partial(load.append, BONUS_FLOW, strand(batch, "closed")),
+            partial(load.append, BONUS_RECEIVED, received),
+        )
+
+    return start_loading(warehouse, BONUS_FLOW.name, interleave(closed=days, paid=paid), publish, trigger)
+
+
+def late_bonus_flow(tables: Tables) -> DataFrame:
+    """Per day up to the last one that ``publish_bonus_flow`` closed: the transactions and bonus that came too late."""
+    published = tables.read(BONUS_FLOW)
+    closed = tables.read(BONUS_RECEIVED).where(F.col("event_date") <= high_water_mark(published, "event_date"))
+    deducted = published.selectExpr("event_date", "-transactions", "-bonus_spent", "-bonus_granted")
+    return closed.union(deducted).groupBy("event_date").agg(*_flow_totals()).where("transactions > 0")
+
+
+def _flow_totals() -> list[Column]:
+    amounts = [amount_sum(name).alias(name) for name in ("bonus_spent", "bonus_granted")]
+    return [F.sum("transactions").alias("transactions"), *amounts]
 
 
 def publish_daily_totals(
@@ -74,7 +93,7 @@ def publish_daily_totals(
         amounts = [payments_total(field).alias(field) for field in ("product_cost", "bonus_payment")]
         paid = parse_transactions(events).where("size(payments) > 0")
         paid = load.hold(paid.select("order_key", "event_ts", *amounts))
-        sales = lookup(paid, sift(order_days, paid, ["order_key"]).near, ["order_key"], "inner")
+        sales = lookup(paid, narrowed(order_days, paid, ["order_key"]), ["order_key"], "inner")
         totals = sales.where("date(event_ts) <= sales_date").groupBy(*OPEN_DAYS.key).agg(
             F.count("*").alias("transactions"),
             amount_sum("product_cost").alias("total_sum"),
@@ -114,15 +133,13 @@ def keep_ledger(
     )
 
     def restate(load: Load, batch: DataFrame) -> None:
-        placed = sift(orders.select("order_key", "order_ts"), batch, ["order_key"]).near
+        placed = narrowed(orders.select("order_key", "order_ts"), batch, ["order_key"])
         dated = lookup(batch, placed, ["order_key"], "inner")
         in_time = months_apart("order_ts", "arrival") < MONTHS_UNTIL_FREEZE
         accepted = load.hold(dated.where(in_time).drop("arrival"))
         days = days_of(PAID_DELIVERIES, accepted)
-        stored = load.read(PAID_DELIVERIES, days) if load.has(PAID_DELIVERIES) else accepted.limit(0)
-        near, far = sift(stored, accepted, PAID_DELIVERIES.key)
-        merged = upsert_latest(near, accepted, PAID_DELIVERIES.key, DELIVERY_ORDER)
-        load.replace(PAID_DELIVERIES, merged.unionByName(far), days)
+        keep_latest = partial(upsert_latest, keys=PAID_DELIVERIES.key, version=DELIVERY_ORDER)
+        upsert(load, PAID_DELIVERIES, accepted, keep_latest, days)
 
         months = {touched.replace(day=1) for touched in days}
         whole_months = [period for period in load.periods(PAID_DELIVERIES) if period.replace(day=1) in months]
