@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, in_order, prose, stored, with_ids
-from tests.support import bag, plan_of
+from tests.support import bag
 from tiffin.llm import minimizers, repeat_tasks
 from tiffin.llm.buffers import Strings
 from tiffin.llm.minimizers import cut_fragments, longest_fragment
@@ -68,7 +68,9 @@ def test_the_interval_tree_yields_exactly_the_maximal_repeats_with_all_occurrenc
 
     found = maximal_repeats(Strings.of(pa.array(texts, pa.string())), np.array(list(copies.values())), min_length)
     rows = zip(*(column.tolist() for column in found))
-    assert sorted(sorted(row[1:] for row in group) for _, group in groupby(rows, lambda row: row[0])) == sorted(expected)
+    assert sorted(
+        sorted(row[1:] for row in group) for _, group in groupby(rows, lambda row: row[0])
+    ) == sorted(expected)
 
 
 @pytest.mark.parametrize("window", [1, 7, 50])
@@ -85,7 +87,9 @@ def test_fragments_hold_every_window_once_and_equal_windows_share_an_anchor(monk
 
 
 @pytest.mark.parametrize(
-    "length, sharding", [(50, Sharding()), (50, Sharding(2000, 10_000)), (50, Sharding(3000, 3)), (9, Sharding(5000, 20))]
+    "length, sharding", [
+        (50, Sharding()), (50, Sharding(2000, 10_000)), (50, Sharding(3000, 3)), (9, Sharding(5000, 20))
+    ]
 )
 def test_removal_equals_brute_force_however_the_work_is_sharded(spark, length, sharding):
     texts = patchwork(1, 150)
@@ -103,26 +107,40 @@ def test_fifty_bytes_go_and_forty_nine_stay_and_no_match_crosses_documents(spark
 
 def test_a_group_lists_every_occurrence_not_just_neighbours(spark):
     texts = [text.encode() for text in patchwork(2, 40)]
-    repeats = find_repeats(documents(spark, [text.decode() for text in texts]), sharding=Sharding(1500))
     groups = defaultdict(list)
-    for row in repeats.collect():
+    for row in find_repeats(documents(spark, [text.decode() for text in texts]), sharding=Sharding(1500)).collect():
         groups[row.repeat_id].append(row)
-    assert len(groups) > 20 and plan_of(repeats).count("- Exchange hashpartitioning(block") == 1
+    assert len(groups) > 20
     for members in groups.values():
         (repeated,) = {texts[row.key.doc_id][row.start : row.start + row.length] for row in members}
         places = [(n, at) for n, text in enumerate(texts) for at in range(len(text)) if text.startswith(repeated, at)]
-        assert sorted((row.key.doc_id, row.start) for row in members) == places or len(set(repeated)) < 10
-        assert {(row.occurrences, row.first_doc_id) for row in members} == {
-            (len(members), min(row.key.doc_id for row in members))
-        }
+        is_periodic = len(set(repeated)) < 10
+        assert sorted((row.key.doc_id, row.start) for row in members) == places or is_periodic
+        first = min(row.key.doc_id for row in members)
+        assert {(row.occurrences, row.first_doc_id) for row in members} == {(len(members), first)}
+
+
+@pytest.mark.parametrize("sharding", [Sharding(), Sharding(2000, crowded_above=1)])
+def test_a_long_passage_and_a_more_frequent_quote_from_it_are_two_maximal_repeats(spark, sharding):
+    passage = prose(1, 300, syllables="abcdefgh")
+    quote = passage[500:570]
+    texts = [f"<{passage}>", f"[[{passage}]", f"({quote})", f"{passage}!"]
+    found = find_repeats(documents(spark, texts), sharding=sharding).select(
+        "length", "occurrences", "key.doc_id", "start"
+    )
+    whole = [(len(passage), 3, *place) for place in ((0, 1), (1, 2), (3, 0))]
+    assert bag(found) == bag(whole + [(70, 4, *place) for place in ((0, 501), (1, 502), (2, 1), (3, 500))])
 
 
 def test_a_phrase_in_every_document_does_not_gather_in_one_shard():
-    texts = [f"{prose(seed, 8)}{'one phrase that every single document has':=^49}{prose(-seed, 8)}" for seed in range(1, 2000)]
+    phrase = "one phrase that every single document has".center(49, "=")
+    texts = [f"{prose(seed, 8)}{phrase}{prose(seed + 0.5, 8)}" for seed in range(2000)]
     rows = pa.table({"block": [0] * len(texts), "doc_id": range(len(texts)), "text": texts})
     block = repeat_tasks.Block(rows, window=50, shards=40)
     announced = block.announce_anchors()
-    confirmed = pa.concat_tables(repeat_tasks.confirm_anchors(announced[at : at + 1], 100) for at in range(len(announced)))
+    confirmed = pa.concat_tables(
+        repeat_tasks.confirm_anchors(announced[at : at + 1], 100) for at in range(len(announced))
+    )
     loads = np.bincount(repeat_tasks.SharedPieces(block, confirmed).receivers)
     assert loads.max() < 2 * loads.mean()
 

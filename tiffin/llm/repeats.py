@@ -25,6 +25,7 @@ from tiffin.llm.buffers import run_starts
 from tiffin.llm.parcels import PARCELS
 from tiffin.llm.repeat_tasks import Block, Occurrences, SharedPieces, analyse_pieces, confirm_anchors
 from tiffin.llm.rows import releasing_shuffles, row_key, with_fields, with_lookup
+from tiffin.operators.lookups import lookup
 from tiffin.session import materialize
 
 MAX_MIN_LENGTH = 2_000
@@ -42,12 +43,14 @@ class Sharding:
 
 
 def find_repeats(documents: DataFrame, min_length: int = 50, sharding: Sharding = Sharding()) -> DataFrame:
-    """One row per occurrence of each maximal repeat of at least ``min_length`` UTF-8 bytes.
+    """One row per occurrence of each repeated passage of at least ``min_length`` UTF-8 bytes.
 
     The rows with one ``repeat_id`` are all the ``occurrences`` of a group. Each has its document's ``key`` (see
-    ``rows.row_key``), the ``start`` and ``length`` in bytes, and the group's smallest id, ``first_doc_id``. Repeats are
-    maximal within fragments, so a long passage appears as a chain of overlapping groups. Together they cover exactly
-    the windows of ``min_length`` bytes that occur more than once, in one document or in several.
+    ``rows.row_key``), the ``start`` and ``length`` in bytes, and the group's smallest id, ``first_doc_id``. The groups
+    cover exactly the windows of ``min_length`` bytes that occur more than once, in one document or in several.
+
+    A passage is one maximal repeat however long it is. It is reported in parts only where a long stretch inside it is
+    more frequent, which then is a group of its own, or where the text is periodic.
 
     No repeat crosses from one document into another. Null texts and rows without an id take no part.
     """
@@ -56,7 +59,7 @@ def find_repeats(documents: DataFrame, min_length: int = 50, sharding: Sharding
         return pa.table({"key": _keys(rows).take(found.row), **found._asdict()}).drop_columns("row")
 
     schema = f"{_KEY}, start long, length long, repeat_id long, occurrences long, first_doc_id long"
-    return _summarise_blocks(documents, min_length, sharding, listed, schema)
+    return _stitched(_summarise_blocks(documents, min_length, sharding, listed, schema))
 
 
 def remove_repeats(documents: DataFrame, min_length: int = 50, sharding: Sharding = Sharding()) -> DataFrame:
@@ -70,9 +73,8 @@ def remove_repeats(documents: DataFrame, min_length: int = 50, sharding: Shardin
     without an id loses nothing and takes nothing from others.
     """
     spans = _summarise_blocks(documents, min_length, sharding, _later_spans, f"{_KEY}, removed_spans {_SPANS}")
-    with releasing_shuffles(documents.sparkSession):
-        spans = materialize(spans)
-    marked = with_lookup(documents, row_key(), spans).withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
+    marked = with_lookup(documents, row_key(), spans)
+    marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
     cut_out = F.arrow_udf(_cut_out, "struct<kept_bytes: binary, kept_text: string>")
     return with_fields(marked, cut_out(F.col("text").cast("binary"), "removed_spans"))
 
@@ -84,7 +86,7 @@ def _summarise_blocks(
     summarise: Callable[[pa.Table, Occurrences], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """What ``summarise`` makes of each block's rows and repeats. The three visits to the blocks share one shuffle."""
+    """Store what ``summarise`` makes of each block's rows and repeats. All visits to the blocks share one shuffle."""
     if not 1 <= window <= MAX_MIN_LENGTH:
         raise ValueError(f"min_length must be from 1 to {MAX_MIN_LENGTH}")
     texts = documents.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= window))
@@ -113,7 +115,32 @@ def _summarise_blocks(
     sent = blocks.cogroup(confirmed.groupBy("receiver")).applyInArrow(send, PARCELS)
     analysed = sent.groupBy("receiver").applyInArrow(analyse, PARCELS)
     answers = confirmed.selectExpr("*", "false AS is_repeats").union(analysed.selectExpr("*", "true"))
-    return blocks.cogroup(answers.groupBy("receiver")).applyInArrow(locate, schema)
+    with releasing_shuffles(documents.sparkSession):
+        return materialize(blocks.cogroup(answers.groupBy("receiver")).applyInArrow(locate, schema))
+
+
+def _stitched(parts: DataFrame) -> DataFrame:
+    """Join up the groups that the ends of fragments cut a long repeat into.
+
+    Groups are parts of one repeat if their occurrences lie in the same ``pattern`` relative to the first, and their
+    first occurrences overlap. Only those first occurrences meet in a window, one document at a time.
+    """
+    firsts = parts.groupBy("repeat_id").agg(F.expr("min((key, start, length)) AS first"))
+    patterns = (
+        lookup(parts, firsts, ["repeat_id"], "inner")
+        .groupBy("repeat_id", "first")
+        .agg(F.expr("sum(cast(xxhash64(key, start - first.start) AS decimal(20))) AS pattern"))
+        .selectExpr("repeat_id", "pattern", "first.key", "first.start", "first.start + first.length AS end")
+    )
+    along = "PARTITION BY key, pattern ORDER BY start, repeat_id"
+    opens = f"(start <= max(end) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) IS NOT TRUE"
+    wholes = (
+        patterns.selectExpr("*", f"{opens} AS opens")
+        .selectExpr("*", f"count_if(opens) OVER ({along}) AS passage")
+        .groupBy("key", "pattern", "passage")
+        .agg(F.expr("min(repeat_id) FILTER (WHERE opens) AS repeat_id"), F.expr("max(end) - min(start) AS length"))
+    )
+    return lookup(parts.drop("length"), wholes, ["repeat_id"], "inner").select(*parts.columns)
 
 
 def _later_spans(rows: pa.Table, found: Occurrences) -> pa.Table:
