@@ -72,8 +72,11 @@ def test_odd_items_have_defined_results(spark):
 
 
 def test_a_partitions_sketch_misses_no_more_often_than_it_is_tuned_to():
-    size, dice = SizePartition.tuned(span=32, fewest_shingles=20, threshold=0.8, miss_rate=0.05).sketch_size, random.Random(1)
-    misses = [sum(min(dice.sample(range(64), drawn)) >= 16 for _ in range(20_000)) / 20_000 for drawn in (size, size - 1)]
+    size = SizePartition.tuned(span=32, fewest_shingles=20, threshold=0.8, miss_rate=0.05).sketch_size
+    dice = random.Random(1)
+    misses = [
+        sum(min(dice.sample(range(64), drawn)) >= 16 for _ in range(20_000)) / 20_000 for drawn in (size, size - 1)
+    ]
     assert misses[0] <= 0.05 < misses[1]
 
 
@@ -108,7 +111,9 @@ def test_templates_are_found_exactly_where_brute_force_finds_them(spark, banding
 
 
 def test_every_common_notice_names_its_own_license_and_no_relative(spark):
-    texts = [f"{prose(seed, seed)}\n/* {notice.upper()} */ {prose(-seed)}" for seed, (*_, notice) in enumerate(TEMPLATES)]
+    texts = [
+        f"{prose(seed, seed)}\n/* {notice.upper()} */ {prose(-seed)}" for seed, (*_, notice) in enumerate(TEMPLATES)
+    ]
     texts += ["The MIT campus. Some rights reserved. A license to drive.", "All rights reserved. CC0 1.0 Universal"]
     expected = [(name, [(name, 1.0)]) for name, *_ in TEMPLATES]
     expected += [(None, []), ("CC0-1.0", [("CC0-1.0", 1.0), ("Proprietary", 1.0)])]
@@ -121,7 +126,9 @@ def test_without_templates_no_license_is_found(spark):
 
 
 def test_the_license_query_finds_every_notice_in_the_sample(spark, sample):
-    marks = {"MIT": "MIT L", "Apache-2.0": "Apache", "GPL-3.0": "GNU", "CC-BY-NC-4.0": "BY-NC", "Proprietary": "All rights"}
+    marks = {
+        "MIT": "MIT L", "Apache-2.0": "Apache", "GPL-3.0": "GNU", "CC-BY-NC-4.0": "BY-NC", "Proprietary": "All rights"
+    }
     texts = [text for _, text in stored(sample, "documents", "doc_id", "text")]
     expected = [next((name for name, mark in marks.items() if mark in text), None) for text in texts]
     assert any(expected) and in_order(license_notices(spark, sample), "license") == expected

@@ -21,7 +21,9 @@ PAGES = {
     "quote": ("<blockquote><p>a<p>b</blockquote>", "  a\n\n  b"),
     "implied paragraph ends": ("<p><b>a<p>b<ul><li>c</ul>d</p>e", "a\n\nb\n\n* c\n\nd\n\ne"),
     "misnested": ("<b><p>a</b>b</p>c</i>d", "ab\n\ncd"),
-    "nested lists": ("<ol start=9><li>a<ul><li>b<li>c</ul><li>d<br>e<li value=2>f</ol>", "9. a\n   * b\n   * c\n10. d\n    e\n2. f"),
+    "nested lists": (
+        "<ol start=9><li>a<ul><li>b<li>c</ul><li>d<br>e<li value=2>f</ol>", "9. a\n   * b\n   * c\n10. d\n    e\n2. f"
+    ),
     "reversed list": ("<ol reversed><li>a<li>b</ol>", "2. a\n1. b"),
     "definitions": ("<dl><dt>a<dd>b<dt>c<dd>d</dl>", "a\n  b\nc\n  d"),
     "implied cells": ("<table><td>a<td>bb<tr><th>ccc<td>d</table>", "a    bb\nccc  d"),
@@ -31,17 +33,24 @@ PAGES = {
         "wide cell  x\na  b       c\n   d       e",
     ),
     "wide characters": ("<table><tr><td>日本<td>a<tr><td>b<br>c<td>d</table>", "日本  a\nb     d\nc"),
-    "caption and stray text": ("<table><caption>Sums</caption><thead><tr><td>a</tr>stray<tbody><tr><td>b</table>", "Sums\nstray\na\nb"),
+    "caption and stray text": (
+        "<table><caption>Sums</caption><thead><tr><td>a</tr>stray<tbody><tr><td>b</table>", "Sums\nstray\na\nb"
+    ),
     "nested table": ("<table><tr><td><table><tr><td>a<td>b</table><td>c</table>", "a  b  c"),
     "layout table": ("<table><tr><td>menu<td>" + "x<br>" * 9 + "</table>", "menu" + "\nx" * 9),
-    "scripts": ("<head><script>if (a<b) x='</p>'</script><style>p{}</style>a<!-- <p>b --><noscript>c</noscript>d", "ad"),
+    "scripts": (
+        "<head><script>if (a<b) x='</p>'</script><style>p{}</style>a<!-- <p>b --><noscript>c</noscript>d", "ad"
+    ),
     "quoted bracket": ("<a title='a>b' href=\"x\">link</a>", "link"),
-    "hidden": ("a<p hidden>b<p style='color:red; DISPLAY: none'>c</p><template><p>d</template><dialog>e</dialog>f", "af"),
+    "hidden": (
+        "a<p hidden>b<p style='color:red; DISPLAY: none'>c</p><template><p>d</template><dialog>e</dialog>f", "af"
+    ),
     "hidden row": ("<table><tr hidden><td>long one<tr><td>a<td>b</table>", "a  b"),
     "visibility": ("<p style='visibility:hidden'>a <b style='visibility:visible'>b</b> c", "b"),
     "details": ("<details><summary>a</summary>b</details><details open><summary>c</summary>d</details>", "a\nc\nd"),
     "style sheet": (
-        "<style>/* x */ .ad, i {display:none} #keep{display:inline} @media print {b{display:none}} u{display:block}</style>"
+        "<style>/* x */ .ad, i {display:none} #keep{display:inline}"
+        "@media print {b{display:none}} u{display:block}</style>"
         "<span class='big ad'>a</span><span class=ad id=keep>b</span><i>c</i><b>d</b><u>e</u>",
         "bd\ne",
     ),
@@ -66,7 +75,9 @@ def test_no_tag_soup_loses_or_repeats_visible_text(tags):
     assert sorted(map(int, re.findall(r"w(\d+)w", text))) == list(range(len(tags)))
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<table><tr><td colspan=999999 rowspan=999999>"])
+@pytest.mark.parametrize(
+    "opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<table><tr><td colspan=999999 rowspan=999999>"]
+)
 def test_runaway_nesting_keeps_all_text(opening):
     assert render(f"{opening}x " * 2000)[1].count("x") == 2000
 

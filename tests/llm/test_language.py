@@ -47,7 +47,9 @@ def test_predictions_equal_plain_naive_bayes(spark, model):
             seen = [grams(example) for label, example in TRAINING if label == lang]
             counts = sum(seen, Counter())
             total = counts.total() + 0.1 * 2**20
-            evidence[lang] = log(len(seen)) + sum(n * log((counts[gram] + 0.1) / total) for gram, n in grams(text).items())
+            evidence[lang] = log(len(seen)) + sum(
+                n * log((counts[gram] + 0.1) / total) for gram, n in grams(text).items()
+            )
         best = max(evidence, key=evidence.get)
         return best, pytest.approx(1 / sum(exp(value - evidence[best]) for value in evidence.values()), abs=1e-4)
 
@@ -77,5 +79,7 @@ def test_a_model_too_large_to_broadcast_is_refused(spark):
 
 def test_held_out_documents_of_the_sample_get_their_language(spark, sample):
     truth = dict(stored(sample, "documents", "doc_id", "lang"))
-    right = [row.lang_pred == truth[row.doc_id] for row in language_predictions(spark, sample).collect() if row.held_out]
+    right = [
+        row.lang_pred == truth[row.doc_id] for row in language_predictions(spark, sample).collect() if row.held_out
+    ]
     assert len(right) > 200 and sum(right) >= 0.98 * len(right)

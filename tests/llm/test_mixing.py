@@ -15,7 +15,9 @@ from tiffin.llm.pfair import earliest_deadline_first, whole_shares
 from tiffin.llm.queries import source_mix
 
 COLUMNS = "doc_id BIGINT, source STRING, text STRING"
-ROWS = [(number, ["web", "web", "web", "books", None, "unwanted"][number % 6], "x" * (number % 37)) for number in range(300)]
+ROWS = [
+    (number, ["web", "web", "web", "books", None, "unwanted"][number % 6], "x" * (number % 37)) for number in range(300)
+]
 
 
 def greatest_lag(order, weights):

@@ -52,7 +52,9 @@ def test_attention_finds_the_one_bad_passage_from_document_labels_alone(spark):
     texts = [prose(seed, 660) if seed % 2 else with_spam(seed) for seed in range(60)]
     model = train_quality_model(documents(spark, texts), frame(spark, LABELS, [(seed, seed % 2) for seed in range(60)]))
     buried = prose(102, 3000) + with_spam(103)
-    scored = in_order(model.score(documents(spark, [prose(101, 660), with_spam(100), buried])), "predicted", "attention")
+    scored = in_order(
+        model.score(documents(spark, [prose(101, 660), with_spam(100), buried])), "predicted", "attention"
+    )
     assert [predicted for predicted, _ in scored] == [1, 0, 0]
     weights = scored[1][1]
     assert sum(weights) == pytest.approx(1) and abs(np.argmax(weights) - len(weights) / 2) <= 1

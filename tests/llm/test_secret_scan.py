@@ -68,13 +68,16 @@ def test_only_the_rule_without_mandatory_trigrams_scans_ordinary_prose():
 
 def test_each_kind_is_found_at_its_code_points_even_at_the_end_of_a_long_text(spark):
     lead = f"😀 {prose(1, 30_000)} "
-    found = in_order(find_secrets(documents(spark, [lead + text for text in EXAMPLES.values()])), "secrets", "redacted_text")
+    found = in_order(
+        find_secrets(documents(spark, [lead + text for text in EXAMPLES.values()])), "secrets", "redacted_text"
+    )
     assert list(EXAMPLES) == [rule.kind for rule in RULES]
     assert found == [([(kind, len(lead), len(lead + text))], lead + MASK) for kind, text in EXAMPLES.items()]
 
 
 def test_short_matches_are_dropped_but_still_consume_their_text(spark):
-    texts = ["token=1234567", "token=secret: 12345678", "AKIA" + "X" * 11, "f" * 31, "F" * 32, "toKen=12345678", "", None]
+    texts = ["token=1234567", "token=secret: 12345678", "to\u212aen=12345678"]
+    texts += ["AKIA" + "X" * 11, "f" * 31, "F" * 32, "", None]
     assert in_order(find_secrets(documents(spark, texts)), "secrets", "redacted_text") == [([], text) for text in texts]
 
 

@@ -31,7 +31,9 @@ def groups_by_brute_force(rows):
     return [(doc_id, prints[doc_id], component[doc_id]) for doc_id in prints]
 
 
-@pytest.mark.parametrize("text", ["", " \n", "One", "two\x0bWORDS", "a b c d", "ÄB\xa0c\x1cd e\x85f g", "a b " * 20_000 + "c"])
+@pytest.mark.parametrize(
+    "text", ["", " \n", "One", "two\x0bWORDS", "a b c d", "ÄB\xa0c\x1cd e\x85f g", "a b " * 20_000 + "c"]
+)
 def test_fingerprints_follow_their_definition(text):
     assert simhash(text.encode(), 3) == plain_fingerprint(text)
 
@@ -67,10 +69,14 @@ def test_groups_follow_chains_of_small_edits(spark):
 
 def test_exactly_one_row_of_each_group_stays_whatever_the_ids(spark):
     first, second, third = prose(1), prose(2), prose(3)
-    rows = [(None, first), (7, first), (5, first), (5, first), (5, second), (None, third), (None, third), (9, None), (8, "")]
+    rows = [
+        (None, first), (7, first), (5, first), (5, first), (5, second), (None, third), (None, third), (9, None), (8, "")
+    ]
     assert bag(drop_near_duplicates(with_ids(spark, rows))) == bag([(5, first), (5, second), (None, third), (8, "")])
 
 
 def test_the_query_equals_brute_force_on_the_sample(spark, small_sample):
     expected = groups_by_brute_force(stored(small_sample, "documents", "doc_id", "text"))
-    assert bag(near_duplicates(spark, small_sample)) == bag((doc, f"{value:016x}", group) for doc, value, group in expected)
+    assert bag(near_duplicates(spark, small_sample)) == bag(
+        (doc, f"{value:016x}", group) for doc, value, group in expected
+    )

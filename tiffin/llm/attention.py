@@ -48,7 +48,8 @@ def initial_weights(features: int, random: np.random.Generator) -> Weights:
         return random.normal(0, inputs**-0.5, (inputs, outputs))
 
     content, gate = layer(HIDDEN, GATES), layer(HIDDEN, GATES)
-    return Weights(layer(features, HIDDEN), np.zeros(HIDDEN), content, gate, np.zeros(GATES), np.zeros(HIDDEN), np.zeros(1))
+    encoder, unit_bias = layer(features, HIDDEN), np.zeros(1)
+    return Weights(encoder, np.zeros(HIDDEN), content, gate, np.zeros(GATES), np.zeros(HIDDEN), unit_bias)
 
 
 def forward(weights: Weights, instances: np.ndarray, sizes: np.ndarray) -> Activations:
@@ -60,7 +61,8 @@ def forward(weights: Weights, instances: np.ndarray, sizes: np.ndarray) -> Activ
     attention = np.exp(energy - np.repeat(np.maximum.reduceat(energy, starts), sizes))
     attention /= np.repeat(np.add.reduceat(attention, starts), sizes)
     pooled = np.add.reduceat(attention[:, None] * hidden, starts)
-    return Activations(hidden, content, gate, attention, pooled, _sigmoid(pooled @ weights.output + weights.output_bias))
+    scores = _sigmoid(pooled @ weights.output + weights.output_bias)
+    return Activations(hidden, content, gate, attention, pooled, scores)
 
 
 def gradients(weights: Weights, instances: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> Weights:

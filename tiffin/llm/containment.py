@@ -36,7 +36,7 @@ def verify(
     ``targets`` has one row of ``target`` and ``shingles`` per known text. Only documents with a candidate are
     shingled again, and each of them once, however many candidates it has.
     """
-    candidates = materialize(candidates.select("key", "target").distinct())
+    candidates = as_index(candidates.select("key", "target").distinct())
     distinct = F.array_distinct("shingles")
     postings = targets.select("target", F.size(distinct).alias("size"), F.explode(distinct).alias("shingle"))
     suspects = keyed_texts(documents).join(candidates.select("key"), "key", "left_semi")

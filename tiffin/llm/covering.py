@@ -53,7 +53,7 @@ class HammingCode:
         return reduce(add, (F.bit_count(word.bitwiseAND(bits)) % 2 * (1 << check) for check, bits in enumerate(checks)))
 
     def offsets(self, spark: SparkSession, radius: int) -> DataFrame:
-        """Every ``offset`` of at most ``radius`` bits. XOR with one gives a codeword just if the syndromes are equal."""
+        """Every ``offset`` of at most ``radius`` bits. It turns the words with its ``syndrome`` into codewords."""
         flips = [bits for count in range(radius + 1) for bits in combinations(range(1, self.length + 1), count)]
         return spark.createDataFrame(pa.table({
             "syndrome": pa.array([reduce(xor, bits, 0) for bits in flips], pa.int32()),
@@ -73,7 +73,8 @@ def near_pairs(fingerprints: DataFrame, max_distance: int, code: HammingCode | N
         reached = words.join(F.broadcast(code.offsets(fingerprints.sparkSession, radius)), "syndrome")
         return reached.selectExpr("word ^ offset AS anchor", f"fingerprint AS {name}")
 
-    # Residents are a small fraction of the rows for which a partition is sized, so they are hashed and nothing is sorted.
+    # Residents are a small fraction of the rows in a partition, so they are hashed and nothing is sorted.
     residents = at_anchors(COVERING_RADIUS, "high").hint("shuffle_hash")
     visitors = at_anchors(COVERING_RADIUS + max_distance, "low")
-    return visitors.join(residents, "anchor").where(f"low < high AND bit_count(low ^ high) <= {max_distance}").drop("anchor")
+    is_near = f"low < high AND bit_count(low ^ high) <= {max_distance}"
+    return visitors.join(residents, "anchor").where(is_near).drop("anchor")

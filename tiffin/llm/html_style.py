@@ -7,7 +7,8 @@ from tiffin.llm.html_tree import BLOCKS, Element
 
 # Elements whose content a browser with scripting does not show.
 NEVER_SHOWN = frozenset(
-    "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title video".split()
+    "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title "
+    "video".split()
 )
 _PREFORMATTED = frozenset(("pre", "textarea", "xmp"))
 _ON_OWN_LINES = BLOCKS | {"caption", "legend", "optgroup", "option", "textarea"}
@@ -32,7 +33,8 @@ class Styles:
                 if simple := _SIMPLE_SELECTOR.fullmatch(selector.strip()):
                     tag, name = (simple[1] or "").lower(), simple[2] or ""
                     specificity = bool(tag) + {"": 0, ".": 10, "#": 100}[name[:1]]
-                    self._rules[tag + name].update({key: (specificity, order, value) for key, value in declared.items()})
+                    for key, value in declared.items():
+                        self._rules[tag + name][key] = (specificity, order, value)
 
     def of(self, element: Element) -> dict[str, str]:
         """The element's own ``display``, and its ``visibility`` and ``white-space`` if it does not inherit them."""

@@ -123,7 +123,9 @@ class _Layout:
         self._add_children(element, inherited, flow)
         return flow.finished()
 
-    def _shown_children(self, element: Element, inherited: _Inherited) -> Iterator[tuple[Element | str, str, _Inherited]]:
+    def _shown_children(
+        self, element: Element, inherited: _Inherited
+    ) -> Iterator[tuple[Element | str, str, _Inherited]]:
         """Each child that is rendered, with its ``display`` and what it passes on."""
         is_folded = element.tag == "details" and "open" not in element.attributes
         for child in element.children:
@@ -189,7 +191,8 @@ def _markers_of(block: Element) -> _Markers:
     if block.tag != "ol":
         return _Markers()
     if "reversed" in block.attributes:
-        return _Markers(_number(block, "start", sum(getattr(child, "tag", None) == "li" for child in block.children)), -1)
+        items = sum(getattr(child, "tag", None) == "li" for child in block.children)
+        return _Markers(_number(block, "start", items), -1)
     return _Markers(_number(block, "start", 1))
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.buffers import run_starts
@@ -66,8 +66,8 @@ class NGrams:
             cells.append((owners[:size] | hashes >> (32 - self.bits))[owners[:size] == owners[reach : reach + size]])
         cells = np.sort(np.concatenate(cells))
         starts = run_starts(cells)
-        distinct = cells[starts]
-        return np.array(rows)[distinct >> self.bits], distinct & ((1 << self.bits) - 1), np.diff(starts, append=len(cells))
+        piece_numbers, buckets = cells[starts] >> self.bits, cells[starts] & ((1 << self.bits) - 1)
+        return np.array(rows)[piece_numbers], buckets, np.diff(starts, append=len(cells))
 
 
 @dataclass(frozen=True)
@@ -101,8 +101,8 @@ class LanguageModel:
             best = pa.array(languages).take(evidence.argmax(axis=1))
             return pa.StructArray.from_arrays([best, scores], ["lang_pred", "score"])
 
-        text = F.col("text")
-        return with_fields(documents, F.when(text.rlike(r"\p{L}"), likeliest(text.cast("binary"))).otherwise(undetermined))
+        predicted = likeliest(F.col("text").cast("binary"))
+        return with_fields(documents, F.when(_has_letter(), predicted).otherwise(undetermined))
 
 
 def train_language_model(labelled: DataFrame, ngrams: NGrams = NGrams(), smoothing: float = 0.1) -> LanguageModel:
@@ -112,7 +112,7 @@ def train_language_model(labelled: DataFrame, ngrams: NGrams = NGrams(), smoothi
     languages times buckets exceed ``MAX_MODEL_CELLS``, which bounds what is collected and broadcast.
     """
     buckets = 1 << ngrams.bits
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
     usable = usable.select(F.col("lang").cast("string"), F.col("text").cast("binary"))
     documents = dict(sorted(usable.groupBy("lang").count().limit(MAX_MODEL_CELLS // buckets + 1).collect()))
     if len(documents) * buckets > MAX_MODEL_CELLS:
@@ -136,3 +136,7 @@ def train_language_model(labelled: DataFrame, ngrams: NGrams = NGrams(), smoothi
     priors = np.array(list(documents.values()), float)
     log_likelihoods = np.log(counts / counts.sum(axis=0)).astype(np.float32)
     return LanguageModel(ngrams, tuple(numbers), np.log(priors / priors.sum()), log_likelihoods)
+
+
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")

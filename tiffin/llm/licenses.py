@@ -68,18 +68,22 @@ def find_licenses(documents: DataFrame, templates: DataFrame | None = None, band
     """
     check_rates(banding.threshold, banding.miss_rate)
     templates = common_templates(documents.sparkSession) if templates is None else templates
-    named = templates.where("license IS NOT NULL").select("license", F.coalesce("family", "license").alias("family"), "text")
+    named = templates.where("license IS NOT NULL").selectExpr("license", "coalesce(family, license) AS family", "text")
     targets = materialize(shingled(named.distinct().withColumn("target", F.xxhash64("*")), banding.shingle_words))
+    candidates = _candidates(documents, targets, banding)
+    matches = verify(documents, targets, candidates, banding.shingle_words, banding.threshold)
+    found = materialize(_best_per_family(matches.join(targets.select("target", "license", "family"), "target")))
+    return with_lookup(documents, row_key(), found).withColumn("licenses", F.coalesce("licenses", F.array()))
 
+
+def _candidates(documents: DataFrame, targets: DataFrame, banding: Banding) -> DataFrame:
+    """A row for each band in which a window of a document collides with a window of a template."""
     bands = _bands_by_width(targets, banding)
-    width = F.least(F.size("shingles"), F.lit(banding.window))
-    index = _band_keys(targets.where("size(shingles) > 0"), "target", _windows(width, 1), bands, banding)
+    every_window = _windows(F.least(F.size("shingles"), F.lit(banding.window)), stride=1)
+    index = _band_keys(targets.where("size(shingles) > 0"), "target", every_window, bands, banding)
     windows = F.concat(*(_windows(F.lit(width), _stride(width)) for width in bands))
     probes = _band_keys(shingled(keyed_texts(documents), banding.shingle_words), "key", windows, bands, banding)
-    matches = verify(documents, targets, probes.join(as_index(index), "band_key"), banding.shingle_words, banding.threshold)
-
-    found = _best_per_family(matches.join(targets.select("target", "license", "family"), "target"))
-    return with_lookup(documents, row_key(), materialize(found)).withColumn("licenses", F.coalesce("licenses", F.array()))
+    return probes.join(as_index(index), "band_key")
 
 
 def _bands_by_width(targets: DataFrame, banding: Banding) -> dict[int, int]:

@@ -122,7 +122,8 @@ def _repeated_words(words: Column, width: int) -> Column:
         return _total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(width))))
 
     def window(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *(words[start + k] for k in range(width))).alias("words"), start.alias("start"))
+        joined = F.concat_ws(" ", *(words[start + k] for k in range(width)))
+        return F.struct(joined.alias("words"), start.alias("start"))
 
     windows = F.transform(positions(F.size(words) - (width - 1)), window)
     may_repeat = bind(shingle_hashes(words, width), lambda hashes: F.size(F.array_distinct(hashes)) < F.size(hashes))

@@ -13,7 +13,7 @@ PARCELS = "receiver long, sender long, content binary"
 
 @dataclass(frozen=True)
 class ParcelFormat:
-    """Parcels of fixed-width NumPy records. Those with text shrink far more if ``compressed`` than in Spark's shuffle."""
+    """Parcels of fixed-width NumPy records. Text shrinks far more if ``compressed`` here than in Spark's shuffle."""
 
     record: np.dtype
     compressed: bool = False

@@ -14,8 +14,8 @@ from tiffin.llm.suffix_array import maximal_repeats
 
 PIECES_PER_ARRAY = 2_000
 
-# An anchor travels as 28 bits of its hash, which suffice within a shard: a collision only costs needless work.
-# The other four bits hold the binary logarithm of its count on the way there, and whether it is crowded on the way back.
+# An anchor travels as 28 bits of its hash, which suffice within a shard: a collision only costs needless work. The
+# other four bits hold the binary logarithm of its count on the way there, and whether it is crowded on the way back.
 _ANCHORS = ParcelFormat(np.dtype("<u4"))
 _NOTE_BITS = 4
 _NOTE = (1 << _NOTE_BITS) - 1
@@ -76,7 +76,8 @@ class SharedPieces:
         answers, shards = _ANCHORS.unpack(confirmed)
         addresses = shards << 32 | answers >> _NOTE_BITS << _NOTE_BITS
         self.shared = np.flatnonzero(_is_among(block.addresses, addresses))
-        starts, sizes = (block.texts.offsets[fragments.text] + fragments.start)[self.shared], fragments.size[self.shared]
+        starts = (block.texts.offsets[fragments.text] + fragments.start)[self.shared]
+        sizes = fragments.size[self.shared]
 
         # Equal fragments are folded first, so that a large group of copies is cut into windows only once.
         examples, self.kinds = _distinct(self._keys(starts, sizes, block.addresses[self.shared]))
@@ -158,7 +159,8 @@ def analyse_pieces(sent: pa.Table, window: int) -> pa.Table:
 
 def _piece_format(window: int) -> ParcelFormat:
     key = [("drawer", "u1"), ("size", "<u2"), ("bytes", "u1", (longest_fragment(window),))]
-    return ParcelFormat(np.dtype([("key", key), ("copies", ">i4"), ("first", ">i8"), ("piece", ">i4")]), compressed=True)
+    record = np.dtype([("key", key), ("copies", ">i4"), ("first", ">i8"), ("piece", ">i4")])
+    return ParcelFormat(record, compressed=True)
 
 
 def _addresses(hashes: np.ndarray, shards: int) -> np.ndarray:

@@ -24,7 +24,7 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret. A match counts if its ``group`` (0 is the whole match) has at least ``min_length`` characters."""
+    """A kind of secret. A match counts if its ``group``, by default all of it, has ``min_length`` characters."""
 
     kind: str
     pattern: str
@@ -39,14 +39,18 @@ class Rule:
 
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2),
+    Rule(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2
+    ),
     Rule("access", r"AKIA[A-Z0-9]+", 16),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 
 # The published formats of some common keys and tokens.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[\w+/=:,\s]|-(?!-))*+(?:-----END [A-Z ]{0,40}-----)?"),
+    Rule(
+        "private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[\w+/=:,\s]|-(?!-))*+(?:-----END [A-Z ]{0,40}-----)?"
+    ),
     Rule("github_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("stripe_key", r"\b[sr]k_live_[A-Za-z0-9]{16,}"),

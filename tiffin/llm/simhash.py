@@ -58,7 +58,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     rows = documents.select(row_key().alias("key"), fingerprint(F.col("text").cast("binary")).alias("fingerprint"))
     with releasing_shuffles(spark), Scratch(spark) as scratch:
         rows = materialize(rows)
-        distinct = scratch.hold(rows.groupBy("fingerprint").agg(F.min("key.doc_id").alias("first"), F.count("*").alias("n")))
+        folded = rows.groupBy("fingerprint").agg(F.min("key.doc_id").alias("first"), F.count("*").alias("n"))
+        distinct = scratch.hold(folded)
         links = near_pairs(distinct, max_distance).selectExpr("high AS node", "low AS parent")
         roots = connected_components(links).toDF("fingerprint", "root")
         grouped = distinct.join(roots, "fingerprint", "left").withColumn("group", F.coalesce("root", "fingerprint"))
@@ -66,7 +67,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
         duplicated = lookup(grouped, names.where("members > 1"), ["group"], "inner")
         duplicated = materialize(duplicated.select("fingerprint", "group", "component_id"))
     return lookup(rows, duplicated, ["fingerprint"]).selectExpr(
-        "key", "fingerprint", "coalesce(group, fingerprint) AS group", "coalesce(component_id, key.doc_id) AS component_id"
+        "key",
+        "fingerprint",
+        "coalesce(group, fingerprint) AS group",
+        "coalesce(component_id, key.doc_id) AS component_id",
     )
 
 

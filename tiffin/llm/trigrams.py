@@ -121,7 +121,8 @@ def _joined(heads: set[str] | None, tails: set[str] | None) -> set[str] | None:
 
 
 def _any_spelling(spellings: set[str]) -> Query:
-    return _any_of(Query(True, frozenset(_codes(np.frombuffer(text.encode(), np.uint8)).tolist())) for text in spellings)
+    codes = (_codes(np.frombuffer(text.encode(), np.uint8)).tolist() for text in spellings)
+    return _any_of(Query(True, frozenset(trigrams)) for trigrams in codes)
 
 
 def _any_of(queries: Iterable[Query]) -> Query:
