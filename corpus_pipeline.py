@@ -5,6 +5,7 @@ Each stage takes the session, the documents that the stage before it kept, and t
 give no rows. This module belongs to ``tiffin.llm``, whose operators define the results for odd rows.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from tiffin.llm.queries import quality_model, read_table
 from tiffin.llm.rows import releasing_shuffles
 from tiffin.llm.secret_scan import redact_secrets
 from tiffin.llm.simhash import drop_near_duplicates
-from tiffin.session import materialize, prepare
+from tiffin.session import build_session, materialize, prepare
 from tiffin.storage.scratch import Scratch
 
 
@@ -64,21 +65,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` in ``sf_dir``.
 
     Each result is written as Parquet to the shared scratch folder and read back, so a lost executor repeats a task
-    of one stage only. Just the last result stays there.
+    of one stage only. The last result goes to the new folder ``output``, or else stays in the scratch folder.
     """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     with releasing_shuffles(spark), Scratch(spark) as scratch:
         for _, stage in filters:
             docs = scratch.hold(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir), output)
+
+
+def main() -> None:
+    """Run the pipeline from the command line or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the documents in training order")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.corpus, arguments.output)
 
 
 def _keep_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], passes: Column) -> DataFrame:
     """The unchanged rows that pass. They travel packed, so that ``judge`` replaces none of their columns."""
     judged = judge(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("given"))).where(passes)
     return judged.select(*("text" if name == "text" else F.col("given")[name].alias(name) for name in docs.columns))
+
+
+if __name__ == "__main__":
+    main()
