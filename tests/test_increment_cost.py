@@ -72,7 +72,9 @@ def test_three_changed_documents_write_a_handful_of_rows_and_rewrite_no_dimensio
 def test_the_change_feed_turns_a_copy_of_the_old_tables_into_the_new_ones(three_changes):
     before, after, *_ = three_changes
     feed = after.read(tables.CHANGE_FEED)
-    assert {"dim_users", "dim_products", "dim_orders", "settlement_report"} <= {row.table_name for row in feed.collect()}
+    assert {
+        "dim_users", "dim_products", "dim_orders", "settlement_report"
+    } <= {row.table_name for row in feed.collect()}
     for table in FOLLOWED:
         old, new = (published_columns(table, state.read(table)) for state in (before, after))
         assert bag(apply_feed(old, table, feed)) == bag(new), table.name

@@ -95,14 +95,21 @@ def test_the_months_of_an_outage_are_paid(spark, warehouse):
     couriers = frame(spark, "courier_id STRING, name STRING", [("c", None)])
     for count, today in ((2, date(2024, 9, 20)), (7, TODAY)):
         with warehouse.load(tables.LEDGER.name) as load:
-            restate_ledger(load, frame(spark, schema, [("c", at(day), 5, 100, 0) for day in days[:count]]), couriers, today)
+            restate_ledger(
+                load, frame(spark, schema, [("c", at(day), 5, 100, 0) for day in days[:count]]), couriers, today
+            )
     months = warehouse.read(tables.LEDGER).select("settlement_month", "orders_count")
     assert bag(months) == bag([(7, 1), (9, 2), (10, 1), (11, 1), (1, 1)])
 
 
 @pytest.mark.parametrize(
     "last_run, first_restated",
-    [("2025-03-01", "2025-02-01"), ("2025-01-14", "2024-12-01"), ("2024-12-01", "2024-12-01"), ("2024-11-30", "2024-10-01")],
+    [
+        ("2025-03-01", "2025-02-01"),
+        ("2025-01-14", "2024-12-01"),
+        ("2024-12-01", "2024-12-01"),
+        ("2024-11-30", "2024-10-01"),
+    ],
 )
 def test_frozen_months_reopen_only_after_a_whole_month_without_a_run(last_run, first_restated):
     cursor = at(str(first_open_month(at(last_run).date())))

@@ -29,7 +29,9 @@ def year(spark):
 
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
 @pytest.mark.parametrize("end", [60_000, 1, 0], ids=["many keys", "only a null key", "no rows"])
-def test_a_large_table_loses_no_row_and_lets_no_other_through(spark, as_if_large, monkeypatch, stored, end, broadcast_bytes):
+def test_a_large_table_loses_no_row_and_lets_no_other_through(
+    spark, as_if_large, monkeypatch, stored, end, broadcast_bytes
+):
     monkeypatch.setattr(pruning, "MAX_BROADCAST_BYTES", broadcast_bytes)
     batch = spark.range(0, end, 7).selectExpr("nullif(string(id), '0') AS key")
     assert bag(touched_by(stored, batch, ["key"])) == bag(having_keys(stored, batch, ["key"]))

@@ -101,7 +101,9 @@ def test_lateness_counts_calendar_days_to_the_first_final_version(run):
 def test_spending_exactly_the_minimum_reaches_the_rank_with_the_lowest_id(run):
     ranks = [(2, "twin", 4, 200), (1, "silver", 3, 200), (3, "gold", 5, Decimal("200.01")), (4, "none", 9, None)]
     events = [(number, LONG_AGO, "bonus_transaction", purchase("o")) for number in (1, 2)]
-    assigned = run(reports.loyalty_rank_assignment, bonus_ranks=ranks, bonus_outbox=events, bonus_users=[(1, "u"), (2, "u")])
+    assigned = run(
+        reports.loyalty_rank_assignment, bonus_ranks=ranks, bonus_outbox=events, bonus_users=[(1, "u"), (2, "u")]
+    )
     assert bag(assigned) == bag([(1, 200, 1, "silver", 3, Decimal("0.01")), (2, 0, None, None, None, 200)])
 
 
@@ -117,7 +119,9 @@ def test_the_margin_bears_the_pay_for_cancelled_orders(run):
 
 
 def test_an_order_has_an_instant_key_only_if_the_calendar_holds_that_instant(run):
-    docs = [order("final", "2024-03-05"), order("same second", "2024-03-05", "OPEN"), order("open", "2024-03-06", "OPEN")]
+    docs = [
+        order("final", "2024-03-05"), order("same second", "2024-03-05", "OPEN"), order("open", "2024-03-06", "OPEN")
+    ]
     (instant,) = run(star.dim_timestamps, order_docs=docs).collect()
     keys = dict(run(order_parent_keys, order_docs=docs).select("order_key", "timestamp_sk").collect())
     assert keys == {"final": instant.id, "same second": instant.id, "open": None}

@@ -98,7 +98,9 @@ def test_a_day_is_published_when_any_event_passes_its_end_and_never_changes(spar
 
 def test_bonus_that_comes_after_its_day_closed_is_reported_and_the_streams_tables_are_compacted(spark, warehouse):
     def events(*days):
-        return frame(spark, "bonus_outbox", [(day, at(f"2024-01-{day}"), "bonus_transaction", purchase("o")) for day in days])
+        return frame(
+            spark, "bonus_outbox", [(day, at(f"2024-01-{day}"), "bonus_transaction", purchase("o")) for day in days]
+        )
 
     waves = [events(10, 10, 12, 20), events(10, 11, 19, 30)]
     replay(partial(publish_bonus_flow, warehouse, lateness=timedelta(days=2)), waves)

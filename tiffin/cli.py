@@ -43,7 +43,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _refresh(arguments: argparse.Namespace) -> None:
     spark = build_session()
     warehouse = Warehouse(spark, arguments.warehouse, arguments.grain)
-    lookback = Lookback(arguments.document_lookback_days, arguments.delivery_lookback_days, arguments.event_lookback_ids)
+    lookback = Lookback(
+        arguments.document_lookback_days, arguments.delivery_lookback_days, arguments.event_lookback_ids
+    )
     starts = None
     if arguments.cursors:
         starts = source_positions(spark.read.schema(SOURCE_TABLES["load_cursors"]).parquet(arguments.cursors))

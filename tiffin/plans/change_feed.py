@@ -67,12 +67,13 @@ def apply_feed(copy: DataFrame, table: Table, feed: DataFrame) -> DataFrame:
 def _feed_rows(before: Tables, after: Tables, table: Table) -> DataFrame:
     old, new = (published_columns(table, rows) for rows in _differing_rows(before, after, table))
     amount = tables.CONTROL_AMOUNTS[table]
+    amounts = {side: F.col(f"{side}.{amount}") if amount else F.lit(None) for side in ("old", "new")}
     whole_row = F.to_json(F.struct(*table.key, "new.*"), {"ignoreNullFields": "false"})
     return detect_changes(old, new, table.key).select(
         F.lit(table.name).alias("table_name"),
         *_key_texts(table),
         change_kind("inserted", "deleted", "updated").alias("change"),
-        *(F.expr(f"{side}.{amount}" if amount else "NULL").cast(AMOUNT).alias(f"{side}_amount") for side in ("old", "new")),
+        *(value.cast(AMOUNT).alias(f"{side}_amount") for side, value in amounts.items()),
         F.when(F.col("new").isNotNull(), whole_row).alias("new_row"),
     )
 

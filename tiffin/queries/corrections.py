@@ -59,7 +59,8 @@ def dump_backfill(spark: SparkSession, folder: str, today: date = TODAY) -> Data
         transform(warehouse, today)
 
     def extended(source: str, table: Table) -> DataFrame:
-        further = F.array_except(F.json_object_keys("object_value"), F.lit(StructType.fromDDL(SOURCE_TABLES[source]).names))
+        declared = StructType.fromDDL(SOURCE_TABLES[source]).names
+        further = F.array_except(F.json_object_keys("object_value"), F.lit(declared))
         return warehouse.read(table).agg(F.lit(table.name), F.count_if(F.size(further) > 0))
 
     counts = reduce(DataFrame.union, [extended(*pair) for pair in _LATEST_DOCUMENTS.items()])

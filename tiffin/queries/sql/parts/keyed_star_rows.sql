@@ -2,7 +2,8 @@
 SELECT 'dim_users' AS table_name, user_id AS key_1, '' AS key_2, '' AS key_3,
        json_array(user_name, user_login) AS content, NULL::DECIMAL(19,4) AS amount
 FROM ({{latest_users}})
-UNION ALL SELECT 'dim_restaurants', restaurant_id, active_from::VARCHAR, '', to_json(t), NULL FROM ({{dim_restaurants}}) t
+UNION ALL SELECT 'dim_restaurants', restaurant_id, active_from::VARCHAR, '', to_json(t), NULL
+FROM ({{dim_restaurants}}) t
 UNION ALL SELECT 'dim_timestamps', ts::VARCHAR, '', '', to_json(t), NULL FROM ({{dim_timestamps}}) t
 UNION ALL SELECT 'dim_couriers', courier_id, '', '', to_json(t), NULL FROM ({{dim_couriers}}) t
 UNION ALL SELECT 'dim_products', restaurant_id, product_id, active_from::VARCHAR, to_json(t), product_price

@@ -114,7 +114,9 @@ DUMPED_ORDER = StructType(
     ]
 )
 
-DUMPED_USER = StructType([*DUMPED_DOCUMENT.fields, StructField("name", StringType()), StructField("login", StringType())])
+DUMPED_USER = StructType(
+    [*DUMPED_DOCUMENT.fields, StructField("name", StringType()), StructField("login", StringType())]
+)
 
 _DUMPED_PRODUCT = StructType(
     [StructField("_id", StringType(), metadata=_ID), StructField("name", StringType()), StructField("price", MONEY)]

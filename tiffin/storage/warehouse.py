@@ -199,10 +199,13 @@ class Load(Tables):
         """
 
         def retract() -> list[Folder]:
-            written = self._write_if_any(dataclasses.replace(table, dated_by=None) if anywhere else table, old, table.key)
-            return [dataclasses.replace(folder, retracts=True) for folder in written]
+            layout = dataclasses.replace(table, dated_by=None) if anywhere else table
+            return [dataclasses.replace(folder, retracts=True) for folder in self._write_if_any(layout, old, table.key)]
 
-        retracting, added = in_parallel(self.spark, retract, lambda: [] if new is None else self._write_if_any(table, new))
+        def add() -> list[Folder]:
+            return [] if new is None else self._write_if_any(table, new)
+
+        retracting, added = in_parallel(self.spark, retract, add)
         if retracting or added:
             self._extend(table, self._schema(table) if new is None else new.schema, [*retracting, *added])
 

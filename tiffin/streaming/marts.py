@@ -38,8 +38,12 @@ def publish_bonus_flow(
     The day is the event's own, so a watermarked window holds the open days. What comes later still is not published,
     but each batch also stores its totals per day, and ``late_bonus_flow`` reports the difference.
     """
-    amounts = [payments_total("bonus_payment").alias("bonus_spent"), payments_total("bonus_grant").alias("bonus_granted")]
-    paid = parse_transactions(outbox).where("size(payments) > 0").select("event_ts", F.expr("1L AS transactions"), *amounts)
+    paid = parse_transactions(outbox).where("size(payments) > 0").select(
+        "event_ts",
+        F.expr("1L AS transactions"),
+        payments_total("bonus_payment").alias("bonus_spent"),
+        payments_total("bonus_grant").alias("bonus_granted"),
+    )
     # A watermark needs an instant. Reading the wall clock as UTC keeps the windows on its midnights.
     days = (
         paid.withColumn("instant", F.timestamp_micros(epoch_micros("event_ts")))
