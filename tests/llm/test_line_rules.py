@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.corpora import documents, in_order, prose, stored, words
+from tests.llm.corpora import documents, in_order, stored, words
 from tests.support import plan_of
 from tiffin.llm.line_rules import clean_lines
 from tiffin.llm.queries import line_cleaning

@@ -139,6 +139,7 @@ def _stitched(parts: DataFrame) -> DataFrame:
         .selectExpr("*", f"count_if(opens) OVER ({along}) AS passage")
         .groupBy("key", "pattern", "passage")
         .agg(F.expr("min(repeat_id) FILTER (WHERE opens) AS repeat_id"), F.expr("max(end) - min(start) AS length"))
+        .select("repeat_id", "length")
     )
     return lookup(parts.drop("length"), wholes, ["repeat_id"], "inner").select(*parts.columns)
 
