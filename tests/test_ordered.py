@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, bag, frame
+from tiffin.operators import batches
 from tiffin.operators.batches import oldest_batch, page_of, with_batch_numbers
 from tiffin.operators.graph import connected_components, links_through
 from tiffin.operators.ordered import SLICE, with_earlier_max, with_earlier_sum, with_neighbours, with_slices
@@ -71,7 +72,9 @@ def test_batch_numbers_equal_taking_one_batch_after_another(spark, size):
     assert bag(numbered.drop("ts")) == bag(expected)
 
 
-def test_pages_hold_every_row_once_in_code_point_order(spark):
+@pytest.mark.parametrize("deep_above", [100, 0])
+def test_pages_hold_every_row_once_in_code_point_order(spark, monkeypatch, deep_above):
+    monkeypatch.setattr(batches, "DEEP_PAGE_ABOVE", deep_above)
     keys = ["b", "B", " a", "a", "😀", "￮", ""]
     rows = frame(spark, "key STRING", [(key,) for key in keys * 2])
     pages = [tuple(row) for offset in (0, 3, 6, 9) for row in page_of(rows, "key", offset, 3).collect()]

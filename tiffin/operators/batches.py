@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.times import day, moment
 from tiffin.operators.lookups import lookup
-from tiffin.operators.ordered import with_earlier_sum, with_slices
+from tiffin.operators.ordered import SLICE, with_earlier_sum, with_slices
 from tiffin.session import materialize
 
 BLOCK_FANOUT = 8
+DEEP_PAGE_ABOVE = 100_000
 _BITMAP_BITS = 32768
 
 
@@ -32,12 +33,18 @@ def oldest_batch(changes: DataFrame, ts: str, size: int) -> DataFrame:
 def page_of(rows: DataFrame, key: str, offset: int, limit: int) -> DataFrame:
     """One page of ``rows`` sorted by ``key``, with each row's ``position`` from 0. Equal keys must be copies.
 
-    Only the keys are ranked, each task keeping its first few; the page's rows are fetched afterwards.
+    Only the keys are ranked; the page's rows are fetched afterwards. For an early page each task keeps its first
+    few keys. For a deep one those would be too many for one task, so ranges of keys are numbered side by side.
     """
-    keys = rows.select(key).distinct().orderBy(key).offset(offset).limit(limit)
-    position = F.row_number().over(Window.orderBy(key)).cast("bigint") + (offset - 1)
-    page = lookup(rows, keys.withColumn("position", position), [key], "inner")
-    return page.select("position", *rows.columns).distinct().orderBy("position")
+    keys = rows.select(key).distinct()
+    if offset + limit <= DEEP_PAGE_ABOVE:
+        position = F.row_number().over(Window.orderBy(key)).cast("bigint") + (offset - 1)
+        keys = keys.orderBy(key).offset(offset).limit(limit).withColumn("position", position)
+    else:
+        ranges = materialize(keys.repartitionByRange(key).withColumn(SLICE, F.spark_partition_id()))
+        numbered = with_earlier_sum(ranges, [], [key], F.lit(1), "position")
+        keys = numbered.where(F.col("position").between(offset, offset + limit - 1))
+    return lookup(rows, keys, [key], "inner").select("position", *rows.columns).distinct().orderBy("position")
 
 
 def with_batch_numbers(changes: DataFrame, ts: str, size: int, start: datetime) -> DataFrame:
