@@ -36,7 +36,11 @@ _SPANS = "array<struct<start: long, end: long>>"
 
 @dataclass(frozen=True)
 class Sharding:
-    """The sizes that bound a task's memory, which is up to about 40 times ``block_bytes``. They change no removal."""
+    """The sizes that bound a task's memory. They change no removal.
+
+    A block needs up to about 40 times ``block_bytes``. A passage that is in every block sends its shard a hundred
+    bytes per block, so beyond a few terabytes let ``block_bytes`` grow with the square root of the corpus.
+    """
 
     block_bytes: int = 6 << 20
     crowded_above: int = 10_000
