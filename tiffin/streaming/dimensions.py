@@ -22,7 +22,7 @@ def keep_history(
 
     The documents are also kept, so that a batch which reaches back in time can be replayed in its place.
     """
-    received = Table("stg", f"{dimension.table.name}_documents")
+    received = Table("stg", f"{dimension.table.name}_documents", dated_by="update_ts")
 
     def extend(load: Load, batch: DataFrame) -> None:
         load.append(received, batch)
