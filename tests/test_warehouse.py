@@ -50,6 +50,12 @@ def test_an_empty_run_creates_the_table_and_leaves_the_cursor(warehouse, rows):
     assert bag(reopened(warehouse).read(LOG)) == bag([(0, JANUARY, 2)])
 
 
+def test_a_run_with_nothing_to_do_adds_no_manifest(warehouse, rows):
+    for _ in range(3):
+        stage_log(warehouse, LOG, rows((1, JANUARY)), "id")
+    assert reopened(warehouse).manifest.number == 1
+
+
 def test_the_lookback_reaches_exactly_as_far_as_it_says(warehouse, rows):
     stage_log(warehouse, LOG, rows((8, JANUARY), (10, JANUARY)), "id")
     stage_log(warehouse, LOG, rows(*[(row_id, JANUARY) for row_id in range(12)]), "id", lookback=3)
@@ -178,7 +184,8 @@ def test_compaction_keeps_the_rows_and_each_followers_place(warehouse, rows):
         stage_log(warehouse, LOG, rows((row_id, JANUARY)), "id")
     assert follow() == [1, 2]
     stage_log(warehouse, LOG, rows((3, JANUARY)), "id")
-    before, merged_away = bag(warehouse.read(LOG)), [warehouse.files.url(f.path) for f in warehouse.folders(LOG)[:2]]
+    before = bag(warehouse.read(LOG))
+    merged_away = [str(Path(warehouse.files.url(folder.path)).parent) for folder in warehouse.folders(LOG)[:2]]
 
     compact(warehouse)
     assert len(warehouse.folders(LOG)) == 2

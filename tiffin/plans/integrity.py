@@ -24,15 +24,16 @@ KEYED_TABLES = (
     tables.FACT_SALES,
 )
 
-# Child table, its column, and the table whose id that column holds.
-FOREIGN_KEYS = (
-    (tables.DIM_ORDERS, "user_sk", tables.DIM_USERS),
-    (tables.DIM_ORDERS, "restaurant_sk", tables.DIM_RESTAURANTS),
-    (tables.DIM_ORDERS, "timestamp_sk", tables.DIM_TIMESTAMPS),
-    (tables.DIM_ORDERS, "courier_sk", tables.DIM_COURIERS),
-    (tables.FACT_SALES, "order_sk", tables.DIM_ORDERS),
-    (tables.FACT_SALES, "product_sk", tables.DIM_PRODUCTS),
-)
+# Per child table, each column that holds the id of another table.
+FOREIGN_KEYS = {
+    tables.DIM_ORDERS: {
+        "user_sk": tables.DIM_USERS,
+        "restaurant_sk": tables.DIM_RESTAURANTS,
+        "timestamp_sk": tables.DIM_TIMESTAMPS,
+        "courier_sk": tables.DIM_COURIERS,
+    },
+    tables.FACT_SALES: {"order_sk": tables.DIM_ORDERS, "product_sk": tables.DIM_PRODUCTS},
+}
 
 
 class IntegrityError(Exception):
@@ -46,13 +47,13 @@ def check_no_overlaps(versions: DataFrame, keys: Sequence[str], hold: Hold = mat
         raise IntegrityError(f"versions overlap, for example {example}")
 
 
-def check_keys(load: Load, table: Table) -> None:
-    """For the job that loads ``table``: raise if a row that it is about to publish has a repeated or null key."""
-    _enforce(_key_rule(load, table, load.catch_up(table)))
+def check_own_rows(load: Load, table: Table) -> None:
+    """For the job that loads ``table``: raise if a row that it is about to publish breaks a rule."""
+    _enforce(_rules(load, table, load.catch_up(table)))
 
 
 def check_warehouse(warehouse: Warehouse) -> None:
-    """Raise if a row written since the last passed check has a repeated or null key, or points to no row."""
+    """Raise if a row that has passed no check yet has a repeated or null key, or points to no row."""
     with warehouse.load("integrity_check") as load:
         _enforce(open_rules(warehouse, load))
 
@@ -63,30 +64,29 @@ def open_rules(warehouse: Warehouse, load: Load) -> dict[str, DataFrame]:
     Every rule has the same form: each value that is mentioned must have exactly one holder. Of the rows that were
     stored before, only those that share a value with a new row take part.
     """
-    written = {table: load.catch_up(table) for table in KEYED_TABLES if load.is_behind(table)}
     rules = {}
-    for table, folders in written.items():
+    for table in KEYED_TABLES:
         checked_by_its_job = warehouse.progress(table.name).seen.get(table.name, 0)
-        rules |= _key_rule(load, table, [folder for folder in folders if folder.write_no > checked_by_its_job])
-    for child, column, parent in FOREIGN_KEYS:
-        if written.get(child):
-            links = load.read_folders(child, written[child]).selectExpr(f"{column} AS id").dropna()
-            # A dated parent shares its child's date, so the same periods hold it.
-            periods = {folder.period for folder in written[child]} if parent.dated_by else None
-            ids = narrowed(load.read(parent, periods), links, ["id"])
-            mentions = _mentions(links, ["id"], holders=0).union(_mentions(ids, ["id"], holders=1))
-            rules[f"{child.name}.{column} does not resolve"] = mentions
+        unchecked = [folder for folder in load.catch_up(table) if folder.write_no > checked_by_its_job]
+        rules |= _rules(load, table, unchecked)
     return rules
 
 
-def _key_rule(load: Load, table: Table, unchecked: Sequence[Folder]) -> dict[str, DataFrame]:
+def _rules(load: Load, table: Table, folders: Sequence[Folder]) -> dict[str, DataFrame]:
+    unchecked = {folder for folder in folders if not folder.retracts}
     if not unchecked:
         return {}
-    rows, periods = load.read_folders(table, unchecked), {folder.period for folder in unchecked}
+    rows, periods = load.read_folders(table, folders), {folder.period for folder in unchecked}
     earlier = [folder for folder in load.folders(table) if folder.period in periods and folder not in unchecked]
-    if earlier:
-        rows = rows.union(narrowed(load.read_folders(table, earlier), rows, table.key))
-    return {f"{table.name} has a repeated or null key": _mentions(rows, table.key, holders=1)}
+    keyed = rows.union(narrowed(load.read_folders(table, earlier), rows, table.key)) if earlier else rows
+    rules = {f"{table.name} has a repeated or null key": _mentions(keyed, table.key, holders=1)}
+    for column, parent in FOREIGN_KEYS.get(table, {}).items():
+        links = rows.selectExpr(f"{column} AS id").dropna()
+        # A dated parent shares its child's date, so the same periods hold it.
+        ids = narrowed(load.read(parent, periods if parent.dated_by else None), links, ["id"])
+        mentions = _mentions(links, ["id"], holders=0).union(_mentions(ids, ["id"], holders=1))
+        rules[f"{table.name}.{column} does not resolve"] = mentions
+    return rules
 
 
 def _enforce(rules: dict[str, DataFrame]) -> None:

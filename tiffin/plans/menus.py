@@ -24,7 +24,7 @@ from tiffin.operators.merge import latest_per_key
 from tiffin.plans.integrity import check_no_overlaps
 from tiffin.plans.tables import DIM_PRODUCTS, DIM_RESTAURANTS, REJECTED_MENUS, RESTAURANT_VERSIONS
 from tiffin.session import in_parallel, materialize
-from tiffin.storage.updates import append_new, apply_changes, oldest_late
+from tiffin.storage.updates import append_new, apply_changes
 from tiffin.storage.warehouse import Load, Table, Tables, Warehouse
 
 RESTAURANT = ("restaurant_id",)
@@ -125,11 +125,10 @@ class VersionedDimension:
 
     def extend(self, load: Load, docs: DataFrame, source: DataFrame | Table) -> None:
         """Take in a batch of ``source``, whether or not it is in time order. A stored log must be dated."""
-        late = oldest_late(load, docs, source, "update_ts")
-        if late is None:
+        if load.oldest_late is None:
             self.merge(load, docs)
         else:
-            self.repair(load, docs, load.read(source, load.periods(source, late.date())))
+            self.repair(load, docs, load.read(source, load.periods(source, load.oldest_late.date())))
 
     def repair(self, load: Load, late_docs: DataFrame, all_docs: DataFrame) -> None:
         """Take in documents that came out of order, by replaying their restaurants from that second on."""

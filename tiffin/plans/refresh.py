@@ -63,12 +63,14 @@ def transform(warehouse: Warehouse, today: date, tariff: Tariff = STANDARD_TARIF
         )
         load_orders(warehouse, tables.ORDER_VERSIONS, strict)
 
-    def fact() -> None:
-        side_by_side(orders, partial(load_products, warehouse, tables.RESTAURANT_VERSIONS))
-        load_sales(warehouse, tables.STG_BONUS_EVENTS)
-
     def marts() -> None:
-        side_by_side(fact, partial(load_calendar, warehouse, tables.ORDER_VERSIONS))
+        side_by_side(
+            orders,
+            partial(load_products, warehouse, tables.RESTAURANT_VERSIONS),
+            partial(load_calendar, warehouse, tables.ORDER_VERSIONS),
+        )
+        # The fact is checked by its own job. The last check takes note of that, or examines what another job wrote.
+        side_by_side(partial(load_sales, warehouse, tables.STG_BONUS_EVENTS), partial(check_warehouse, warehouse))
         check_warehouse(warehouse)
         side_by_side(*[partial(job, warehouse, today, tariff) for job in (refresh_settlement, refresh_ledger)])
 

@@ -16,7 +16,7 @@ from tiffin.operators.lookups import having_keys, lacking_keys, lookup
 from tiffin.operators.merge import change_side, changed_in
 from tiffin.operators.payloads import spread, with_computed, with_payload
 from tiffin.operators.pruning import narrowed, touched_by
-from tiffin.plans.integrity import check_keys
+from tiffin.plans.integrity import check_own_rows
 from tiffin.plans.menus import PRODUCT, PRODUCTS
 from tiffin.plans.revisions import rows_to_rebind
 from tiffin.plans.tables import (
@@ -211,7 +211,7 @@ def _resolve_lines(load: Load, events: DataFrame | None) -> None:
 def _store_lines(load: Load, lines: DataFrame, retried: Mapping[Table, DataFrame]) -> None:
     """Send each resolved line to the table of its outcome, and note the days whose sales changed.
 
-    A line that would be in the fact twice fails the load before anything is published.
+    A line that would be in the fact twice, or point to nothing, fails the load before anything is published.
     """
     is_sold = F.expr("product_from IS NOT NULL")
     lines = lines.selectExpr(*FACT_COLUMNS, "outcome", "event_value")
@@ -226,7 +226,7 @@ def _store_lines(load: Load, lines: DataFrame, retried: Mapping[Table, DataFrame
 
     in_parallel(
         load.spark,
-        partial(check_keys, load, FACT_SALES),
+        partial(check_own_rows, load, FACT_SALES),
         partial(keep_back, PENDING_SALES, PENDING_OUTCOMES),
         partial(keep_back, REJECTED_SALES, REJECTED_OUTCOMES),
         partial(set_aside, load, INVALID_TRANSACTIONS, invalid_transactions(written)),

@@ -15,7 +15,7 @@ from tiffin.operators.merge import change_kind, detect_changes, latest_per_key,
 from tiffin.plans.ledger import first_open_month
 from tiffin.plans.tables import STG_BONUS_USERS, STG_COURIERS, STG_DELIVERIES
 from tiffin.schemas import WHOLE_DOCUMENT
-from tiffin.storage.updates import append_new, oldest_late, upsert
+from tiffin.storage.updates import append_new, upsert
 from tiffin.storage.warehouse import Load, Table, Warehouse
 
 # The positions from which the source systems are first asked for rows.
@@ -111,7 +111,7 @@ def stage_documents(
 
     def merge(load: Load, batch: DataFrame) -> None:
         envelopes = document_envelopes(batch.drop("load_run")).withColumn("load_run", F.lit(load.run))
-        if load.has(table) and oldest_late(load, batch, docs, "update_ts") is None:
+        if load.has(table) and load.oldest_late is None:
             load.amend(table, envelopes.select(*table.key), envelopes, anywhere=True)
         else:
             upsert(load, table, envelopes, partial(upsert_latest, keys=table.key, version=["update_ts"]))

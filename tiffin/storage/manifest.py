@@ -1,7 +1,7 @@
 """The manifest: one small JSON file that names the folders of every table and the progress of every job."""
 
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from datetime import date, datetime
 
 from tiffin.operators.increments import Position
@@ -47,12 +47,12 @@ class Folder:
 
 @dataclass(frozen=True)
 class Contents:
-    """What a ``table`` consists of after ``writes`` writes. Older manifests do not describe the table."""
+    """What a ``table`` consists of after ``writes`` writes."""
 
     schema: dict
     folders: tuple[Folder, ...]
     writes: int
-    table: Table | None = None
+    table: Table
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ class Manifest:
 
     def publish(self, files: Files) -> None:
         """Store this manifest. ``FileExistsError`` means that another process has written to the warehouse."""
-        files.create_text(_path(self.number), json.dumps(asdict(self), default=lambda value: value.isoformat()))
+        files.create_text(_path(self.number), json.dumps(self, default=_plain))
 
     @classmethod
     def _read(cls, files: Files, path: str) -> "Manifest":
@@ -98,12 +98,18 @@ class Manifest:
         return cls(stored["number"], stored["grain"], tables, jobs)
 
 
+def _plain(value) -> str | dict:
+    return value.isoformat() if isinstance(value, date) else vars(value)
+
+
 def _path(number: int) -> str:
     return f"_manifests/{number // MANIFESTS_PER_SHELF:09d}/{number:012d}.json"
 
 
 def _contents(schema: dict, folders: list[dict], writes: int, table: dict | None = None) -> Contents:
-    described = table and Table(**{**table, "key": tuple(table["key"])})
+    if table is None:
+        raise ValueError("this warehouse was written by version 0.1, whose layout differs; build it anew")
+    described = Table(**{**table, "key": tuple(table["key"])})
     return Contents(schema, tuple(_folder(**folder) for folder in folders), writes, described)
 
 

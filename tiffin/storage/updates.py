@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.increments import Position, up_to
 from tiffin.operators.merge import change_side, detect_changes, new_rows
 from tiffin.operators.pruning import is_large, narrowed, touched_by
 from tiffin.storage.warehouse import Load, Table, Tables
@@ -36,13 +35,6 @@ def rows_near(load: Load, table: Table, batch: DataFrame, on: Sequence[str]) ->
     return load.hold(touched_by(stored, batch, on)) if is_large(stored) else stored
 
 
-def oldest_late(load: Load, batch: DataFrame, source: DataFrame | Table, column: str) -> Position | None:
-    """The oldest position in a batch of ``source`` that is not beyond the cursor. Only a stored log gives such."""
-    if not isinstance(source, Table) or load.last_cursor is None:
-        return None
-    return batch.agg(F.min(up_to(column, load.last_cursor))).first()[0]
-
-
 def reload(load: Load, table: Table, rows: DataFrame) -> None:
     """Replace all rows but keep the table's schema; rows that do not fit it fail the load."""
     load.replace(table, rows.to(load.read(table).schema) if load.has(table) else rows)

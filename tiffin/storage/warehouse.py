@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tiffin.operators.increments import Position, beyond, high_water_mark, position_literal, up_to
+from tiffin.operators.increments import Position, beyond, position_literal, up_to
 from tiffin.session import in_parallel, prepare
 from tiffin.storage.files import Files
 from tiffin.storage.layout import gathered
@@ -31,6 +31,9 @@ logger = logging.getLogger(__name__)
 
 GRAINS = ("month", "day")
 _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
+_ANY_PERIOD = "any"
+# It is the manifest that says a write succeeded.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 # Stored with every row of a keyed table, so that a retraction spares the rows written with it or later.
 _WRITE_NO = StructField("_write_no", IntegerType())
 
@@ -50,7 +53,7 @@ class Tables:
 
     def tables(self) -> list[Table]:
         """Every table that was ever written."""
-        return [contents.table for contents in self._contents.values() if contents.table]
+        return [contents.table for contents in self._contents.values()]
 
     def writes(self, table: Table) -> int:
         """How often the table has been written."""
@@ -90,7 +93,7 @@ class Tables:
         same_key = " AND ".join(f"`{name}` = `_gone_{name}`" for name in table.key)
         rows = self._scan([*schema, _WRITE_NO], amended).join(
             keys.toDF(*(f"_gone_{name}" for name in keys.columns)),
-            F.expr(f"{same_key} AND coalesce({_WRITE_NO.name}, 0) < _gone_{_WRITE_NO.name}"),
+            F.expr(f"{same_key} AND {_WRITE_NO.name} < _gone_{_WRITE_NO.name}"),
             "left_anti",
         )
         return rows.drop(_WRITE_NO.name).union(self._scan(schema, intact)) if intact else rows.drop(_WRITE_NO.name)
@@ -127,6 +130,7 @@ class Load(Tables):
         super().__init__(base.spark, base.files, base.grain, dict(base._contents))
         self.run = progress.runs + 1
         self.cursor = self.last_cursor = progress.cursor
+        self.oldest_late: Position | None = None
         self.batch_no = progress.batch_no
         self.seen = dict(progress.seen)
         self.written: dict[str, Contents] = {}
@@ -140,14 +144,13 @@ class Load(Tables):
         Without new rows the cursor stays and the result is none, except that a job's first run gets
         an empty batch from which to create its tables. The batch is bounded above, so rows that a
         live source gains meanwhile are left for the next run. A source that is an append-only
-        warehouse table gives all rows added since the last run, even those behind the cursor.
+        warehouse table gives all rows added since the last run, even those that are not beyond the
+        cursor; ``oldest_late`` is then the position of the oldest of these.
 
         Rows beyond ``horizon`` are returned but do not move the cursor, so the next run gets them again.
         """
         if isinstance(source, Table):
-            added = self.unseen(source)
-            self.advance(None if added is None else high_water_mark(added, column))
-            return added
+            return self._take_unseen(source, column)
         fresh = beyond(source, column, start if self.cursor is None else self.cursor)
         newest, reached = fresh.agg(F.max(column), F.max(up_to(column, horizon))).first()
         if newest is None:
@@ -178,15 +181,15 @@ class Load(Tables):
         """Store ``rows`` in place of what ``read(table, days)`` returns. The table takes their schema."""
         replaced = set(self._holding(table, days))
         kept = [folder for folder in self.folders(table) if folder not in replaced]
-        self._record(table, rows.schema, kept, self._write(table, rows, self._new_path(table)))
+        self._record(table, rows.schema, kept, self._write(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to the table. A column that either side lacks reads as null there."""
-        self._extend(table, rows.schema, self._write(table, rows, self._new_path(table)))
+        self._extend(table, rows.schema, self._write(table, rows))
 
     def append_if_any(self, table: Table, rows: DataFrame) -> DataFrame | None:
         """Add ``rows`` and return them as stored. If there are none, the table does not count as written."""
-        added = self._write_if_any(table, rows)
+        added = self._write(table, rows)
         if not added:
             return None
         self._extend(table, rows.schema, added)
@@ -200,10 +203,10 @@ class Load(Tables):
 
         def retract() -> list[Folder]:
             layout = dataclasses.replace(table, dated_by=None) if anywhere else table
-            return [dataclasses.replace(folder, retracts=True) for folder in self._write_if_any(layout, old, table.key)]
+            return [dataclasses.replace(folder, retracts=True) for folder in self._write(layout, old, table.key)]
 
         def add() -> list[Folder]:
-            return [] if new is None else self._write_if_any(table, new)
+            return [] if new is None else self._write(table, new)
 
         retracting, added = in_parallel(self.spark, retract, add)
         if retracting or added:
@@ -216,7 +219,7 @@ class Load(Tables):
         second computation nor a second copy of the accepted ones.
         """
         path = self._new_path(table)
-        added = self._write(table, rows, path, accepted)
+        added = self._write(table, rows, path=path, accepted=accepted)
         self._record(table, StructType([rows.schema[name] for name in columns]), self.folders(table), added)
         return self.spark.read.schema(rows.schema).parquet(self.files.url(path)).drop("period")
 
@@ -224,43 +227,50 @@ class Load(Tables):
         """Copy some folders into one. It is as old as the newest of them, so no job takes its rows for new."""
         rows = self.read_folders(table, folders)
         newest = max(folder.write_no for folder in folders)
-        copies = self._write(table, rows, self._new_path(table), write_no=newest)
+        copies = self._write(table, rows, write_no=newest)
         self.release(table, folders, [dataclasses.replace(folder, merged=True) for folder in copies])
 
     def release(self, table: Table, folders: Sequence[Folder], instead: Sequence[Folder] = ()) -> None:
         """Take folders out of the table, without that counting as a write. Their files stay."""
-        kept = [folder for folder in self.folders(table) if folder not in folders]
+        released = set(folders)
+        kept = [folder for folder in self.folders(table) if folder not in released]
         contents = dataclasses.replace(self._contents[table.name], folders=(*kept, *instead))
         self._contents[table.name] = self.written[table.name] = contents
 
+    def _take_unseen(self, log: Table, column: str) -> DataFrame | None:
+        added = self.unseen(log)
+        if added is None:
+            return self.read(log, days=()) if self.run == 1 and self.has(log) else None
+        oldest, newest = added.agg(F.min(column), F.max(column)).first()
+        if oldest is not None and self.cursor is not None and oldest <= self.cursor:
+            self.oldest_late = oldest
+        self.advance(newest)
+        return added
+
     def _new_path(self, table: Table) -> str:
         return f"{table.layer}/{table.name}/{self.writes(table) + 1:08d}-{uuid4().hex[:12]}"
 
-    def _write_if_any(self, table: Table, rows: DataFrame, columns: Sequence[str] = ("*",)) -> list[Folder]:
-        written = self._write(table, rows, self._new_path(table), columns=columns)
-        return [] if table.dated_by is None and self._scan([_WRITE_NO], written).isEmpty() else written
-
     def _write(
         self,
         table: Table,
         rows: DataFrame,
-        path: str,
-        accepted: Column | None = None,
         columns: Sequence[str] = ("*",),
+        path: str | None = None,
+        accepted: Column | None = None,
         write_no: int | None = None,
     ) -> list[Folder]:
-        write_no = write_no or self.writes(table) + 1
-        stored = [*columns, F.lit(write_no).alias(_WRITE_NO.name)] if table.key else columns
-        if table.dated_by is None:
-            rows.select(*stored).write.parquet(self.files.url(path))
-            return [Folder(path, write_no, None)]
-        period = self.period_column(table)
-        dated = rows.select(*stored, (period if accepted is None else F.when(accepted, period)).alias("period"))
-        gathered(dated, "period", self.grain == "day").write.partitionBy("period").parquet(self.files.url(path))
+        """Write a folder for each period that has rows. An undated table has one period, so no rows give no folder."""
+        path, write_no = path or self._new_path(table), write_no or self.writes(table) + 1
+        period = self.period_column(table) if table.dated_by else F.lit(_ANY_PERIOD)
+        marks = [F.lit(write_no).alias(_WRITE_NO.name)] if table.key else []
+        rows = rows.select(*columns, *marks, (period if accepted is None else F.when(accepted, period)).alias("period"))
+        if table.dated_by:
+            rows = gathered(rows, "period", self.grain == "day")
+        rows.write.partitionBy("period").options(**_WRITE_OPTIONS).parquet(self.files.url(path))
         folders = {folder.rpartition("=")[2]: folder for folder in self.files.paths(f"{path}/period=*")}
         if folders.pop(_NO_PERIOD, None) and accepted is None:
             raise ValueError(f"rows of {table.name} have no {table.dated_by}")
-        return [Folder(folder, write_no, date.fromisoformat(name)) for name, folder in folders.items()]
+        return [Folder(folders[name], write_no, table.dated_by and date.fromisoformat(name)) for name in folders]
 
     def _extend(self, table: Table, schema: StructType, added: Sequence[Folder]) -> None:
         stored = self._schema(table) if self.has(table) else []
@@ -308,7 +318,10 @@ class Warehouse(Tables):
 
     @contextmanager
     def load(self, job: str) -> Iterator[Load]:
-        """Run a job. Its tables and cursor are published together if the block ends without an error."""
+        """Run a job. Its tables and cursor are published together if the block ends without an error.
+
+        A run that found nothing to do publishes nothing and is not counted.
+        """
         started = time.monotonic()
         with Scratch(self.spark) as scratch:
             with self._publishing:
@@ -348,12 +361,14 @@ class Warehouse(Tables):
         return self.read(table)
 
     def _publish(self, job: str, load: Load, base: dict[str, Contents]) -> None:
+        progress = Progress(load.run, load.cursor, load.batch_no, load.seen)
+        if not load.written and dataclasses.replace(progress, runs=load.run - 1) == self.progress(job):
+            return
         with self._publishing:
             overtaken = [name for name in load.written if self._contents.get(name) is not base.get(name)]
             if overtaken:
                 raise RuntimeError(f"another job wrote {', '.join(overtaken)} while {job} was running")
             tables = {**self.manifest.tables, **load.written}
-            jobs = {**self.manifest.jobs, job: Progress(load.run, load.cursor, load.batch_no, load.seen)}
-            manifest = Manifest(self.manifest.number + 1, self.grain, tables, jobs)
+            manifest = Manifest(self.manifest.number + 1, self.grain, tables, {**self.manifest.jobs, job: progress})
             manifest.publish(self.files)
             self.manifest, self._contents = manifest, tables

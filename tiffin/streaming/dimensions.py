@@ -26,6 +26,7 @@ def keep_history(
 
     def extend(load: Load, batch: DataFrame) -> None:
         load.append(received, batch)
-        dimension.extend(load, load.take(received, "update_ts"), received)
+        if (stored := load.take(received, "update_ts")) is not None:
+            dimension.extend(load, stored, received)
 
     return start_loading(warehouse, dimension.table.name, docs, extend, trigger)
