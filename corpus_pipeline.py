@@ -1,8 +1,9 @@
 """From raw documents to a training order: filter, deduplicate, decontaminate, redact and mix.
 
-Each stage takes the session, the documents that the stage before it kept, and the folder with the ``labels`` and
-``benchmark`` tables. All but the last return the columns they were given, whatever those are called. No documents
-give no rows. This module belongs to ``tiffin.llm``, whose operators define the results for odd rows.
+Each stage takes the session, the documents that the stage before it kept, and the corpus folder, from which it
+may read the labelled documents or the benchmark. All but the last return the columns they were given, whatever
+those are called. Texts are judged whole at any length, and no documents give no rows. This module belongs to
+``tiffin.llm``, whose operators define the results for odd rows in full.
 """
 
 import argparse
@@ -22,8 +23,11 @@ from tiffin.storage.scratch import Scratch
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. Without any label it has no opinion, and all stay."""
-    model = quality_model(spark, docs, sf_dir)
+    """Drop the documents that the classifier rejects. Without any label it has no opinion, and all stay.
+
+    Only the text is judged: a null one like an empty one, and repeated rows alike.
+    """
+    model = quality_model(spark, sf_dir)
     return _keep_where(docs, model.score, F.col("predicted") == 1) if model.examples else docs
 
 
@@ -34,7 +38,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Null and empty texts contain none."""
+    """Drop the documents that contain a benchmark item. Null and empty texts contain none; repeated rows fare alike."""
     benchmark = read_table(spark, sf_dir, "benchmark")
     return _keep_where(docs, lambda texts: find_leaks(texts, benchmark), ~F.col("contaminated"))
 
@@ -48,7 +52,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Whole documents in training order, by the ``slot`` and ``position`` at which each begins.
 
     Sources are weighted by the square root of their size. A large one leaves documents out, a small one repeats
-    some in a further ``epoch``, and null or empty texts have no place.
+    some in a further ``epoch``, and null or empty texts have no place. A null source is a source of its own, repeated
+    rows each get a place, and given columns named like the four that are added are replaced.
     """
     plan = mix_sources(docs.select("doc_id", "source", F.struct("*").alias("given")), size=F.length("given.text"))
     placing = ["slot", "position", "epoch", "target_weight"]

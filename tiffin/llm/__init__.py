@@ -2,7 +2,8 @@
 
 The operators take a DataFrame with ``doc_id`` (an integer) and ``text``. Unless they say otherwise they return
 one row per input row, with the input's columns followed by their own. An input column that has the name of a
-result column is replaced, and no other name is reserved. Nothing else in the library depends on this package.
+result column is replaced, and no other name is reserved. Texts are processed whole, however long, and an empty
+table gives an empty result. Nothing else in the library depends on this package.
 """
 
 import sys

@@ -61,6 +61,7 @@ def find_leaks(
     Null and wordless texts match nothing, on either side. An item shorter than one shingle matches only a document
     of just those words. Repeated documents each get the same answer, and an ``item_id`` given twice, or null, is
     listed once with its best containment. An empty benchmark leaves every document clean.
+    No rows give no rows, and input columns named like the results are replaced.
     """
     check_rates(threshold, miss_rate)
     items = materialize(_sized_items(benchmark, shingle_words))

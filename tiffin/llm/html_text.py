@@ -32,6 +32,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Null HTML gives a null title and text. Empty HTML gives an empty text, and a page without a title a null one.
     Broken markup is repaired, never refused. Each row is rendered alone and whole.
+    No rows give no rows, and input columns named like the results are replaced.
     """
 
     @F.arrow_udf("struct<title: string, text: string>")

@@ -84,6 +84,7 @@ class LanguageModel:
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text if no language was learned.
         Of equally likely languages the first by name wins. Each row is judged alone.
+        No rows give no rows, and input columns named like the results are replaced.
         """
         undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
         if not self.languages:

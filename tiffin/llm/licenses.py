@@ -65,6 +65,7 @@ def find_licenses(documents: DataFrame, templates: DataFrame | None = None, band
     A null or wordless text has no licenses and a null ``license``. Of equally good matches the first name is the
     best. Repeated documents each get the same answer. Templates without a license or a word are ignored, one without
     a family is its own, and one shorter than a shingle matches only a document of just those words.
+    No rows give no rows, and input columns named like the results are replaced.
     """
     check_rates(banding.threshold, banding.miss_rate)
     templates = common_templates(documents.sparkSession) if templates is None else templates

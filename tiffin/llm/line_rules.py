@@ -59,6 +59,7 @@ def clean_lines(documents: DataFrame, limits: Thresholds = Thresholds()) -> Data
     equal an earlier line) and ``n_repeat_words`` (words in a window that the text holds more than once).
 
     A null text counts as empty: all counts are 0 and it is not kept. Each row is judged alone, at any length.
+    No rows give no rows, and input columns named like the results are replaced.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))

@@ -52,6 +52,7 @@ def mix_sources(
 
     A null source is a source like any other, named ``None``. Documents of null or zero size and sources without a
     weight are not reached, and weights of absent sources are ignored. Repeated rows are placed one after another.
+    No rows give no rows, and input columns named like the results are replaced.
     """
     size = F.greatest((F.length("text") if size is None else size).cast("long"), F.lit(0))
     rows = documents.select(F.struct("*").alias("row"), F.col("source").cast("string"), size.alias("size"))

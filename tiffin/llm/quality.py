@@ -32,6 +32,7 @@ class QualityModel:
         """Add ``score``, from 0 to 1, ``predicted``, 1 from ``threshold`` on, and each passage's ``attention``.
 
         Only the text is read, and all of it. A null text scores like an empty one, and equal texts score alike.
+        No rows give no rows, and input columns named like the results are replaced.
         """
 
         @F.arrow_udf("struct<score: double, attention: array<float>>")

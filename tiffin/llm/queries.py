@@ -27,15 +27,15 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def quality_model(spark: SparkSession, documents: DataFrame, folder: str) -> QualityModel:
-    """The quality classifier, trained on the labels of those ``documents`` that are not held out."""
-    return train_quality_model(documents, read_table(spark, folder, "labels").where(~held_out()))
+def quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """The quality classifier, trained on the folder's labelled documents that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~held_out())
+    return train_quality_model(read_table(spark, folder, "documents"), labels)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's quality from its passages."""
-    documents = read_table(spark, folder, "documents")
-    scored = quality_model(spark, documents, folder).score(documents)
+    scored = quality_model(spark, folder).score(read_table(spark, folder, "documents"))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 

@@ -71,6 +71,7 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     every rule over every whole text.
 
     A null text has no secrets and stays null. Each row is scanned alone, so repeated rows get the same answer.
+    No rows give no rows, and input columns named like the results are replaced.
     """
     found = with_fields(documents, _scan(rules))
     return found.withColumn("redacted_text", F.coalesce("redacted_text", "text"))
