@@ -13,10 +13,15 @@ PARCELS = "receiver long, sender long, content binary"
 
 @dataclass(frozen=True)
 class ParcelFormat:
-    """Parcels of fixed-width NumPy records. Text shrinks far more if ``compressed`` here than in Spark's shuffle."""
+    """Parcels of fixed-width NumPy records.
+
+    ``compressed`` ones shrink far more than in Spark's shuffle, because like is put next to like: first the leading
+    ``text_bytes`` of all records, then their other bytes, position by position.
+    """
 
     record: np.dtype
     compressed: bool = False
+    text_bytes: int = 0
 
     def records(self, **columns: np.ndarray) -> np.ndarray:
         """Records from one array per field."""
@@ -32,7 +37,8 @@ class ParcelFormat:
         offsets = np.append(starts, len(order)) * self.record.itemsize
         contents = Strings(records.take(order).view(np.uint8), offsets).to_arrow()
         if self.compressed:
-            contents = pa.array(map(zstandard.ZstdCompressor(1).compress, contents.to_pylist()), pa.binary())
+            compress = zstandard.ZstdCompressor().compress
+            contents = pa.array((compress(self._regrouped(content.as_py())) for content in contents), pa.binary())
         addresses = {"receiver": receivers[order[starts]].astype(np.int64), "sender": np.full(len(starts), sender)}
         return pa.table({**addresses, "content": contents})
 
@@ -40,7 +46,17 @@ class ParcelFormat:
         """The records in ``parcels``, and the sender of each."""
         contents = parcels["content"].combine_chunks()
         if self.compressed:
-            contents = pa.array(map(zstandard.ZstdDecompressor().decompress, contents.to_pylist()), pa.binary())
+            decompress = zstandard.ZstdDecompressor().decompress
+            contents = pa.array((self._restored(decompress(content.as_py())) for content in contents), pa.binary())
         joined = Strings.of(contents)
         senders = np.repeat(parcels["sender"].to_numpy(), joined.lengths // self.record.itemsize)
         return joined.data.view(self.record), senders
+
+    def _regrouped(self, content: bytes) -> bytes:
+        rows = np.frombuffer(content, np.uint8).reshape(-1, self.record.itemsize)
+        return rows[:, : self.text_bytes].tobytes() + rows[:, self.text_bytes :].T.tobytes()
+
+    def _restored(self, content: bytes) -> bytes:
+        count = len(content) // self.record.itemsize
+        texts, others = np.split(np.frombuffer(content, np.uint8), [count * self.text_bytes])
+        return np.hstack([texts.reshape(count, self.text_bytes), others.reshape(-1, count).T]).tobytes()

@@ -133,10 +133,11 @@ class SharedPieces:
         return scramble(hashes)
 
 
-def analyse_pieces(sent: pa.Table, window: int) -> pa.Table:
+def analyse_pieces(sent: pa.Table, window: int, only_earliest: bool) -> pa.Table:
     """In a shard: find the maximal repeats among the pieces, and report them to each block that holds one.
 
-    Equal windows are in pieces of the same ``drawer``, so a few drawers at a time get a suffix array.
+    Equal windows are in pieces of the same ``drawer``, so a few drawers at a time get a suffix array. A frequent
+    piece lies in hundreds of nested repeats; ``only_earliest`` reports just those that decide what is removed.
     """
     records, blocks = _piece_format(window).unpack(sent)
     examples, kinds = _distinct(records["key"])
@@ -148,7 +149,8 @@ def analyse_pieces(sent: pa.Table, window: int) -> pa.Table:
         repeat, string, offset, length = maximal_repeats(strings, copies[low:high], window)
         totals, firsts = _totals(repeat, copies[low + string], first[low + string])
         summary = {"repeat": numbered + repeat, "copies": totals[repeat], "first": firsts[repeat]}
-        found.append(_REPEATS.records(piece=low + string, offset=offset, length=length, **summary))
+        repeats = _REPEATS.records(piece=low + string, offset=offset, length=length, **summary)
+        found.append(_earliest(repeats, string * padded.shape[1] + offset, window) if only_earliest else repeats)
         numbered += len(totals)
     found = np.concatenate(found)
     holders, matches = _equal_pairs(kinds, found["piece"])
@@ -157,10 +159,19 @@ def analyse_pieces(sent: pa.Table, window: int) -> pa.Table:
     return _REPEATS.pack(answers, blocks[holders], sent["receiver"][0].as_py())
 
 
+def _earliest(repeats: np.ndarray, positions: np.ndarray, window: int) -> np.ndarray:
+    """For each window of each piece, the repeat around it that has the earliest document; of those, the longest."""
+    by_merit = np.lexsort((-repeats["length"].astype(np.int64), repeats["first"]))
+    ranks, shifts = expand(repeats["length"][by_merit].astype(np.int64) - window + 1)
+    best = np.full(positions.max(initial=0) + shifts.max(initial=0) + 1, len(repeats))
+    np.minimum.at(best, positions[by_merit][ranks] + shifts, ranks)
+    return repeats.take(by_merit[np.bincount(best, minlength=len(repeats))[: len(repeats)] > 0])
+
+
 def _piece_format(window: int) -> ParcelFormat:
     key = [("drawer", "u1"), ("size", "<u2"), ("bytes", "u1", (longest_fragment(window),))]
-    record = np.dtype([("key", key), ("copies", ">i4"), ("first", ">i8"), ("piece", ">i4")])
-    return ParcelFormat(record, compressed=True)
+    record = np.dtype([("key", key), ("copies", "<i4"), ("first", "<i8"), ("piece", "<i4")])
+    return ParcelFormat(record, compressed=True, text_bytes=record["key"].itemsize)
 
 
 def _addresses(hashes: np.ndarray, shards: int) -> np.ndarray:

@@ -63,7 +63,7 @@ def find_repeats(documents: DataFrame, min_length: int = 50, sharding: Sharding
         return pa.table({"key": _keys(rows).take(found.row), **found._asdict()}).drop_columns("row")
 
     schema = f"{_KEY}, start long, length long, repeat_id long, occurrences long, first_doc_id long"
-    return _stitched(_summarise_blocks(documents, min_length, sharding, listed, schema))
+    return _stitched(_summarise_blocks(documents, min_length, sharding, listed, schema, only_earliest=False))
 
 
 def remove_repeats(documents: DataFrame, min_length: int = 50, sharding: Sharding = Sharding()) -> DataFrame:
@@ -76,7 +76,8 @@ def remove_repeats(documents: DataFrame, min_length: int = 50, sharding: Shardin
     A null text counts as empty. Repeats within one document stay, as do those between rows with the same id. A row
     without an id loses nothing and takes nothing from others.
     """
-    spans = _summarise_blocks(documents, min_length, sharding, _later_spans, f"{_KEY}, removed_spans {_SPANS}")
+    schema = f"{_KEY}, removed_spans {_SPANS}"
+    spans = _summarise_blocks(documents, min_length, sharding, _later_spans, schema, only_earliest=True)
     marked = with_lookup(documents, row_key(), spans)
     marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
     cut_out = F.arrow_udf(_cut_out, "struct<kept_bytes: binary, kept_text: string>")
@@ -89,6 +90,7 @@ def _summarise_blocks(
     sharding: Sharding,
     summarise: Callable[[pa.Table, Occurrences], pa.Table],
     schema: str,
+    only_earliest: bool,
 ) -> DataFrame:
     """Store what ``summarise`` makes of each block's rows and repeats. All visits to the blocks share one shuffle."""
     if not 1 <= window <= MAX_MIN_LENGTH:
@@ -108,7 +110,7 @@ def _summarise_blocks(
         return SharedPieces(Block(rows, window, count), confirmed).send()
 
     def analyse(sent: pa.Table) -> pa.Table:
-        return analyse_pieces(sent, window)
+        return analyse_pieces(sent, window, only_earliest)
 
     def locate(rows: pa.Table, answers: pa.Table) -> pa.Table:
         is_repeats = answers["is_repeats"].to_numpy()
