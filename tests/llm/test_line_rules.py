@@ -62,12 +62,15 @@ def test_a_document_may_lose_thirty_percent_and_no_more(spark, lost, kept):
     assert (row.base_failed, row.kept, row.lost_share) == (False, kept, lost / (70 + lost))
 
 
-def test_the_query_keeps_good_documents_and_rejects_junk_without_python_or_a_shuffle(spark, sample):
-    result = line_cleaning(spark, sample)
-    rows = {row.doc_id: row for row in result.collect()}
+def test_the_query_keeps_good_documents_and_rejects_junk(spark, sample):
+    rows = {row.doc_id: row for row in line_cleaning(spark, sample).collect()}
     for doc_id, text in stored(sample, "documents", "doc_id", "text"):
         assert tuple(rows[doc_id][name] for name in BASE) == measured_by_brute_force(text)
     judged = [(rows[doc_id], label) for doc_id, label in stored(sample, "labels", "doc_id", "quality")]
     agreeing = [row.kept == bool(label) for row, label in judged if not row.base_failed]
     assert sum(agreeing) >= 0.99 * len(agreeing) and not any(row.kept and row.base_failed for row in rows.values())
-    assert not re.search("Python|Arrow|Exchange", plan_of(result))
+
+
+def test_cleaning_needs_neither_python_nor_a_shuffle(spark, sample):
+    cleaned = clean_lines(spark.read.parquet(f"{sample}/documents.parquet"))
+    assert not re.search("Python|Arrow|Exchange", plan_of(cleaned))

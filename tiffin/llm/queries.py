@@ -13,13 +13,17 @@ from tiffin.llm.quality import QualityModel, train_quality_model
 from tiffin.llm.repeats import remove_repeats
 from tiffin.llm.secret_scan import BASE_RULES, find_secrets
 from tiffin.llm.simhash import near_duplicate_groups
+from tiffin.operators.payloads import spread
 from tiffin.session import materialize, prepare
 from tiffin.sources.tables import table_path
 
+_TEXT_IDS = {"documents": "doc_id", "pages": "page_id"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the tables ``documents``, ``labels``, ``benchmark`` and ``pages``."""
-    return prepare(spark).read.parquet(table_path(folder, name))
+    """One of the tables ``documents``, ``labels``, ``benchmark`` and ``pages``; few files of texts are shared out."""
+    table = prepare(spark).read.parquet(table_path(folder, name))
+    return spread(table, _TEXT_IDS[name]) if name in _TEXT_IDS else table
 
 
 def held_out() -> Column:
