@@ -81,17 +81,14 @@ class Tables:
         """The rows in some of the table's folders, less those retracted since. Other periods skip the join."""
         schema, retracting = self._schema(table), [folder for folder in self.folders(table) if folder.retracts]
         newest = {folder.period: folder.write_no for folder in sorted(retracting, key=lambda one: one.write_no)}
-        intact, amended = [], []
-        for folder in folders:
-            if not folder.retracts:
-                is_amended = folder.write_no < max(newest.get(folder.period, 0), newest.get(None, 0))
-                (amended if is_amended else intact).append(folder)
+        stored = [folder for folder in folders if not folder.retracts]
+        amended = {one.period for one in stored if one.write_no < max(newest.get(one.period, 0), newest.get(None, 0))}
+        intact = [folder for folder in stored if folder.period not in amended]
         if not amended:
             return self._scan(schema, intact)
-        periods = {None, *(folder.period for folder in amended)}
-        keys = self.retracted_keys(table, [folder for folder in retracting if folder.period in periods])
+        keys = self.retracted_keys(table, [one for one in retracting if one.period is None or one.period in amended])
         same_key = " AND ".join(f"`{name}` = `_gone_{name}`" for name in table.key)
-        rows = self._scan([*schema, _WRITE_NO], amended).join(
+        rows = self._scan([*schema, _WRITE_NO], [folder for folder in stored if folder.period in amended]).join(
             keys.toDF(*(f"_gone_{name}" for name in keys.columns)),
             F.expr(f"{same_key} AND {_WRITE_NO.name} < _gone_{_WRITE_NO.name}"),
             "left_anti",
