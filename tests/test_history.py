@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -79,6 +80,16 @@ def test_batches_that_split_a_second_give_the_same_history_and_keys(spark, wareh
     assert bag(warehouse.read(DIM_PRODUCTS)) == bag(in_one_go)
 
 
+def test_a_job_on_crowded_keys_leaves_nothing_in_scratch_space(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(history, "CROWDED_ABOVE", 1)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    docs = [("r", None, at(f"2024-01-0{day}"), menu(dish=day)) for day in (1, 2, 3)]
+    load_products(warehouse, frame(spark, "restaurant_docs", docs))
+    assert warehouse.read(DIM_PRODUCTS).count() == 3
+    assert set(scratch.iterdir()) == before
+
+
 def test_a_later_document_of_the_same_second_undoes_the_earlier_one(spark, warehouse):
     docs = [
         ("r", None, at("2024-01-01"), menu(kept=1, repriced=1)),
