@@ -8,7 +8,7 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -75,14 +75,18 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Exactly one unchanged row of each group: that with the smallest id, where a null id comes last."""
-    kept, rank = spare_name(), spare_name()
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    keepers = groups.groupBy("group").agg(F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key")).alias(kept))
-    return (
-        documents.withColumn(kept, row_key())
-        .withColumn(rank, F.row_number().over(Window.partitionBy(kept).orderBy(F.lit(0))))
-        .where(F.col(rank) == 1)
-        .join(keepers, kept, "left_semi")
-        .drop(kept, rank)
-    )
+    """Exactly one unchanged row of each group: that with the smallest id, where a null id comes last.
+
+    The texts meet only the keys of the copies, in one anti join. A kept row that is there twice is added back once.
+    """
+    rows = near_duplicate_groups(documents, shingle_words, max_distance)
+    keeper = F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key")).alias("keeper")
+    crowds = rows.groupBy("group").agg(keeper, F.count("*").alias("members")).where("members > 1")
+    counted = lookup(rows, crowds, ["group"], "inner").groupBy("key", F.expr("key = keeper AS stays")).count()
+    copies = materialize(counted.where("NOT stays OR count > 1"))
+
+    key = spare_name()
+    keyed = documents.withColumn(key, row_key())
+    single = keyed.join(copies.select(F.col("key").alias(key)), key, "left_anti")
+    repeated = keyed.join(materialize(copies.where("stays").select(F.col("key").alias(key))), key, "left_semi")
+    return single.union(repeated.dropDuplicates([key])).drop(key)
