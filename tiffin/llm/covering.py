@@ -67,7 +67,10 @@ def near_pairs(fingerprints: DataFrame, max_distance: int, code: HammingCode | N
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
     code = code or HammingCode.suiting(fingerprints.count())
     word = code.fold(F.col("fingerprint"))
-    words = fingerprints.select("fingerprint", word.alias("word"), code.syndrome(word).alias("syndrome"))
+    # A task multiplies its rows a hundredfold, so the few files of fingerprints are first dealt out to many.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
+    words = dealt.withColumns({"word": word, "syndrome": code.syndrome(word)})
 
     def at_anchors(radius: int, name: str) -> DataFrame:
         reached = words.join(F.broadcast(code.offsets(fingerprints.sparkSession, radius)), "syndrome")
