@@ -125,7 +125,6 @@ def test_one_new_order_is_appended_without_rewriting_or_retrying_anything(spark,
 
     dated = [table for table in after.tables() if table.dated_by]
     assert {table: rewritten(table) for table in dated if rewritten(table)} == {
-        tables.SETTLEMENT: {date(2025, 1, 14)},
         tables.LEDGER: {date(2024, 12, 1), date(2025, 1, 1)},
     }
     assert after.read(tables.SETTLEMENT).where("settlement_date = '2025-01-14' AND restaurant_id = 'r1'").count() == 1

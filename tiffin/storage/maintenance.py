@@ -2,10 +2,12 @@
 
 from collections import defaultdict
 from datetime import date
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from tiffin.operators.pruning import touched_by
+from tiffin.session import in_parallel
 from tiffin.storage.manifest import Folder
 from tiffin.storage.warehouse import Load, Table, Warehouse
 
@@ -17,12 +19,8 @@ def compact(warehouse: Warehouse) -> None:
     folders that runs have appended are merged, once. Transient tables, such as change logs, are let go of.
     """
     with warehouse.load("compaction") as load:
-        for table in warehouse.tables():
-            settled = _read_by_all(warehouse, table)
-            if not table.transient:
-                _merge_periods(load, table, settled)
-            if spent := [folder for folder in settled if folder.retracts or table.transient]:
-                load.release(table, spent)
+        jobs = [partial(_tidy, load, table, _read_by_all(warehouse, table)) for table in warehouse.tables()]
+        in_parallel(warehouse.spark, *jobs)
 
 
 def superseded_folders(warehouse: Warehouse) -> list[str]:
@@ -39,14 +37,21 @@ def superseded_folders(warehouse: Warehouse) -> list[str]:
     return [files.url(path) for path in superseded if path not in live]
 
 
+def _tidy(load: Load, table: Table, settled: list[Folder]) -> None:
+    if not table.transient:
+        _merge_periods(load, table, settled)
+    if spent := [folder for folder in settled if folder.retracts or table.transient]:
+        load.release(table, spent)
+
+
 def _merge_periods(load: Load, table: Table, folders: list[Folder]) -> None:
     amended, by_period = _amended_periods(load, table, folders), defaultdict(list)
     for folder in folders:
         if not folder.retracts and (folder.period in amended or not folder.merged):
             by_period[folder.period].append(folder)
-    for period, parts in by_period.items():
-        if len(parts) > 1 or period in amended:
-            load.merge_folders(table, parts)
+    untidy = [folder for period, parts in by_period.items() if len(parts) > 1 or period in amended for folder in parts]
+    if untidy:
+        load.merge_folders(table, untidy)
 
 
 def _amended_periods(load: Load, table: Table, folders: list[Folder]) -> set[date | None]:

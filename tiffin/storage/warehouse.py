@@ -221,7 +221,7 @@ class Load(Tables):
         return self.spark.read.schema(rows.schema).parquet(self.files.url(path)).drop("period")
 
     def merge_folders(self, table: Table, folders: Sequence[Folder]) -> None:
-        """Copy some folders into one. It is as old as the newest of them, so no job takes its rows for new."""
+        """Copy some folders into one per period. These are as old as the newest, so no job takes their rows for new."""
         rows = self.read_folders(table, folders)
         newest = max(folder.write_no for folder in folders)
         copies = self._write(table, rows, write_no=newest)
