@@ -2,6 +2,8 @@
 
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import pairwise
+from math import ceil
 
 import pytest
 from hypothesis import given, settings
@@ -9,9 +11,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, plan_of
-from tiffin.llm import mixing
+from tiffin.llm import mixing, pfair
 from tiffin.llm.mixing import mix_sources, temperature_weights
-from tiffin.llm.pfair import earliest_deadline_first, whole_shares
+from tiffin.llm.pfair import FairOrder, assign_slots
 from tiffin.llm.queries import source_mix
 
 COLUMNS = "doc_id BIGINT, source STRING, text STRING"
@@ -29,20 +31,58 @@ def greatest_lag(order, weights):
     return max(lags)
 
 
+def slot_by_slot(shares, slots):
+    """The source of each slot, chosen among all sources straight from the definition."""
+    weights = {source: Fraction(share, sum(shares)) for source, share in enumerate(shares) if share}
+    placed, order = Counter(), []
+    for slot in range(slots):
+        released = [source for source, weight in weights.items() if placed[source] // weight <= slot]
+        order.append(min(released, key=lambda source: ceil((placed[source] + 1) / weights[source])))
+        placed[order[-1]] += 1
+    return order
+
+
+def uncut(weights, slots):
+    return [turn.number for _, turn in FairOrder(weights).fill(range(slots), [0] * len(weights))]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(0, 30), min_size=1, max_size=9).filter(any))
 def test_no_source_is_ever_a_whole_block_from_its_share(shares):
-    order = [source for source, _ in earliest_deadline_first(shares)]
-    assert greatest_lag(order * 2, {source: Fraction(share, sum(shares)) for source, share in enumerate(shares)}) < 1
+    order = uncut(shares, 2 * sum(shares))
+    assert greatest_lag(order, {source: Fraction(share, sum(shares)) for source, share in enumerate(shares)}) < 1
 
 
 def test_release_times_hold_back_a_heavy_source():
-    assert [source for source, _ in earliest_deadline_first([4, 1, 1, 1, 1])] == [0, 1, 0, 2, 0, 3, 0, 4]
+    assert uncut([4, 1, 1, 1, 1], 8) == [0, 1, 0, 2, 0, 3, 0, 4]
+
 
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(st.integers(0, 9) | st.integers(0, 900), min_size=1, max_size=9).filter(any),
+    st.lists(st.integers(0, 120), min_size=1, max_size=12),
+)
+def test_cutting_the_run_anywhere_changes_no_slot(shares, cuts):
+    fair, placed, order = FairOrder(shares), [0] * len(shares), []
+    for stretch in (range(*ends) for ends in pairwise([0, *sorted(cuts)])):
+        gaps = fair.gaps(stretch)
+        assert len(gaps) < 2 * len(shares)
+        order += [turn.number for _, turn in fair.fill(stretch, placed)]
+        placed = fair.placed_after(stretch, placed, gaps)
+        assert placed == [order.count(source) for source in range(len(shares))]
+    assert order == slot_by_slot(shares, max(cuts))
 
-def test_shares_are_exact_where_the_period_allows_and_else_rounded():
-    assert whole_shares([0.5, 0.3, 0.2], 1000) == [5, 3, 2]
-    assert whole_shares([2**0.5, 1, 1e-9], 100) == [59, 41, 0]
+
+def test_weights_are_never_rounded():
+    assert FairOrder([0.5, 0.3, 0.2]).shares == [5, 3, 2]
+    assert FairOrder([1, Fraction(1, 3), 1e-9]).shares == [3 * 10**9, 10**9, 3]
+
+
+def test_a_rare_source_gets_its_blocks_in_a_long_run(spark):
+    weights = [0.7, 0.299995, 0.000005, 1e-30]
+    slots, blocks = assign_slots(spark, FairOrder(weights), 250_000)
+    assert blocks[2] >= 1 and all(abs(count - 250_000 * weight) <= 1 for count, weight in zip(blocks, weights))
+    assert slots.toArrow().sort_by("slot")["number"].to_pylist() == uncut(weights, 250_000)
 
 
 def test_temperature_lifts_small_sources_but_not_without_bound():
@@ -86,6 +126,15 @@ def test_the_plan_depends_on_the_seed_but_not_on_partitions(spark):
     assert plan(2, seed=1) == plan(17, seed=1) != plan(2, seed=2)
 
 
+def test_stretches_and_pages_do_not_change_the_plan(spark, monkeypatch):
+    whole = bag(mix_sources(frame(spark, COLUMNS, ROWS), block_size=4))
+    monkeypatch.setattr(pfair, "MIN_STRETCH_SLOTS", 7)
+    monkeypatch.setattr(mixing, "PAGE_BLOCKS", 3)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert bag(mix_sources(frame(session, COLUMNS, ROWS), block_size=4)) == whole
+
+
 def test_blocks_can_be_counted_in_documents(spark):
     mixed = mix_sources(frame(spark, COLUMNS, ROWS), {"web": 1, "books": 1}, F.lit(1), block_size=1, total_blocks=100)
     placed = mixed.where("slot IS NOT NULL").orderBy("slot").collect()
@@ -96,7 +145,9 @@ def test_blocks_can_be_counted_in_documents(spark):
 def test_bad_weights_and_too_many_sources_are_refused(spark, monkeypatch):
     with pytest.raises(ValueError, match="not negative"):
         mix_sources(frame(spark, COLUMNS, ROWS), {"web": -1})
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 3)
+    with pytest.raises(ValueError, match="block_size"):
+        mix_sources(frame(spark, COLUMNS, ROWS), block_size=0)
+    monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
     with pytest.raises(ValueError, match="at most 3 sources"):
         mix_sources(frame(spark, COLUMNS, ROWS))
 

@@ -1,11 +1,10 @@
 """Mixing sources to target weights, evenly over the whole length of a training run.
 
 Each source's documents are shuffled, laid end to end and cut into blocks of equal size. The blocks are interleaved
-by ``pfair``. That order is periodic, so one bounded period is worked out and every row finds its slot by arithmetic
-and a lookup. Offsets within a source are summed slice by slice, so a large source is no hot key.
+by ``pfair``, and every document looks up the slots of the blocks it lies in. Offsets within a source are summed slice
+by slice, so a large source is no hot key.
 """
 
-from collections import Counter
 from collections.abc import Callable, Mapping
 from math import isfinite
 
@@ -13,12 +12,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.pfair import earliest_deadline_first, whole_shares
+from tiffin.llm.pfair import FairOrder, assign_slots
 from tiffin.llm.rows import spare_name, with_fields
+from tiffin.operators.lookups import lookup
 from tiffin.operators.ordered import SLICE, with_earlier_sum
+from tiffin.session import materialize
 
-# Bounds the number of sources and the slots of one period, and with them both tables that are broadcast.
-MAX_PERIOD = 1 << 16
+# Bounds the table of sources, which is collected and broadcast.
+MAX_SOURCES = 1 << 16
+
+# Slots are looked up by pages of this many blocks, so that a long document is not shuffled once per piece.
+PAGE_BLOCKS = 256
 
 Weights = Mapping[str | None, float]
 
@@ -42,9 +46,9 @@ def mix_sources(
     """Plan a run of ``total_blocks`` blocks, by default as many as the weighted sources hold together.
 
     ``weights`` maps each ``source`` to its weight, or is a function from the sources' sizes to such a map. ``size``
-    measures a document, by default in characters. Weights are scaled to add up to 1 and honoured to one part in
-    ``MAX_PERIOD``; ``target_weight`` is the outcome. In every prefix of the run, each source is less than one block
-    from that share. A source that runs out starts over in a further ``epoch``.
+    measures a document, by default in characters. Weights are scaled to add up to 1, which gives ``target_weight``.
+    In every prefix of the run, each source is less than one block from that share, however long the run and however
+    small the weight. A source that runs out starts over in a further ``epoch``.
 
     The result has a row for each piece of a document in a block, from ``piece_start`` to ``piece_end``. Order by
     ``slot`` and ``position`` to read the run. ``block`` counts the source's own blocks, and ``release`` <= ``slot`` <
@@ -54,6 +58,8 @@ def mix_sources(
     weight are not reached, and weights of absent sources are ignored. Repeated rows are placed one after another.
     No rows give no rows, and input columns named like the results are replaced.
     """
+    if block_size < 1 or (total_blocks or 0) < 0:
+        raise ValueError("block_size must be positive and total_blocks not negative")
     size = F.greatest((F.length("text") if size is None else size).cast("long"), F.lit(0))
     rows = documents.select(F.struct("*").alias("row"), F.col("source").cast("string"), size.alias("size"))
     sizes = _source_sizes(rows)
@@ -61,44 +67,31 @@ def mix_sources(
     if not all(isfinite(weight) and weight >= 0 for weight in wanted.values()):
         raise ValueError("weights must be finite and not negative")
     sizes = {source: total for source, total in sizes.items() if wanted.get(source)}
-    shares = whole_shares([wanted[source] for source in sizes], MAX_PERIOD)
-    cycle = earliest_deadline_first(shares)
-    period = max(1, len(cycle))
-    periods, rest = divmod(-(-sum(sizes.values()) // block_size) if total_blocks is None else total_blocks, period)
-    in_rest = Counter(number for number, _ in cycle[:rest])
-    quotas = [(periods * share + in_rest[number]) * block_size for number, share in enumerate(shares)]
-
-    spark = documents.sparkSession
-    sources = _longs(number=range(len(sizes)), total=sizes.values(), share=shares, quota=quotas)
-    sources = spark.createDataFrame(sources.append_column("name", pa.array(list(sizes), pa.string())))
-    turns = _longs(number=(number for number, _ in cycle), turn=(turn for _, turn in cycle), phase=range(len(cycle)))
+    order, spark = FairOrder([wanted[source] for source in sizes]), documents.sparkSession
+    run_length = -(-sum(sizes.values()) // block_size) if total_blocks is None else total_blocks
+    slots, blocks = assign_slots(spark, order, run_length)
+
+    sources = spark.createDataFrame(pa.table({
+        "name": pa.array(list(sizes), pa.string()),
+        "number": pa.array(range(len(sizes)), pa.int64()),
+        "total": pa.array(list(sizes.values()), pa.int64()),
+        "quota": pa.array([count * block_size for count in blocks], pa.int64()),
+        "weight": pa.array([share / order.total for share in order.shares], pa.float64()),
+    }))
     weighted = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")), "left")
-    placed = (
-        _pieces(_with_offsets(weighted, seed), block_size)
-        .withColumn("turn", F.expr("block % share"))
-        .join(F.broadcast(spark.createDataFrame(turns)), ["number", "turn"], "left")
-        .withColumns({
-            "slot": F.expr(f"block div share * {period} + phase"),
-            "release": F.expr(f"block * {period} div share"),
-            "deadline": F.expr(f"((block + 1) * {period} + share - 1) div share"),
-            "target_weight": F.zeroifnull("share") / period,
-        })
-    )
+    placed = _pieces(_with_offsets(weighted, seed), slots, block_size)
+    placed = placed.withColumn("target_weight", F.zeroifnull("weight"))
     result = spare_name()
     return with_fields(placed.select("row.*", F.struct(*_RESULT).alias(result)), F.col(result)).drop(result)
 
 
 def _source_sizes(rows: DataFrame) -> dict[str | None, int]:
-    totals = rows.where("size > 0").groupBy("source").sum("size").orderBy("source").limit(MAX_PERIOD + 1).collect()
-    if len(totals) > MAX_PERIOD:
-        raise ValueError(f"at most {MAX_PERIOD} sources can be mixed; group the small ones first")
+    totals = rows.where("size > 0").groupBy("source").sum("size").orderBy("source").limit(MAX_SOURCES + 1).collect()
+    if len(totals) > MAX_SOURCES:
+        raise ValueError(f"at most {MAX_SOURCES} sources can be mixed; group the small ones first")
     return dict(totals)
 
 
-def _longs(**columns) -> pa.Table:
-    return pa.table({name: pa.array(list(values), pa.int64()) for name, values in columns.items()})
-
-
 def _with_offsets(rows: DataFrame, seed: int) -> DataFrame:
     """Add each document's ``offset`` in the shuffled order of its source. The number of slices does not affect it."""
     slice_bits = (4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
@@ -108,18 +101,34 @@ def _with_offsets(rows: DataFrame, seed: int) -> DataFrame:
     return with_earlier_sum(sliced, ["number"], ["draw"], F.col("size"), "offset")
 
 
-def _pieces(rows: DataFrame, block_size: int) -> DataFrame:
+def _pieces(rows: DataFrame, slots: DataFrame, block_size: int) -> DataFrame:
     """Repeat each document for the epochs that its source's quota reaches, and cut it where blocks end."""
     epochs = "CASE WHEN size > 0 AND offset < quota THEN sequence(0L, (quota - offset - 1) div total) END"
-    return (
+    on_pages = (
         rows.selectExpr("*", f"explode_outer({epochs}) AS epoch")
         .selectExpr("*", "offset + epoch * total AS low")
         .selectExpr("*", "least(low + size, quota) AS high")
-        .selectExpr("*", f"explode_outer(sequence(low div {block_size}, (high - 1) div {block_size})) AS block")
-        .selectExpr("*", f"greatest(low, block * {block_size}) - low AS piece_start")
+        .selectExpr("*", f"low div {block_size} AS first", f"(high - 1) div {block_size} AS last")
+        .selectExpr("*", f"explode_outer(sequence(first div {PAGE_BLOCKS}, last div {PAGE_BLOCKS})) AS page")
+        # Documents that are not reached scatter over pages that do not exist, so that they are no hot key.
+        .withColumn("page", F.expr("coalesce(page, ~shiftrightunsigned(draw, 1))"))
+    )
+    blocks = f"sequence(greatest(first, page * {PAGE_BLOCKS}), least(last, (page + 1) * {PAGE_BLOCKS} - 1))"
+    return (
+        lookup(on_pages, materialize(_pages(slots)), ["number", "page"])
+        .selectExpr("*", f"explode_outer(CASE WHEN page >= 0 THEN {blocks} END) AS block")
+        .selectExpr("*", f"turns[int(block % {PAGE_BLOCKS})] AS turn", f"greatest(low, block * {block_size}) AS begin")
         .selectExpr(
             "*",
+            "turn.*",
+            "begin - low AS piece_start",
             f"least(high, (block + 1) * {block_size}) - low AS piece_end",
-            f"(low + piece_start) % {block_size} AS position",
+            f"begin % {block_size} AS position",
         )
     )
+
+
+def _pages(slots: DataFrame) -> DataFrame:
+    """The ``turns`` of each page of a source's blocks. Its blocks take their slots in order."""
+    turns = F.sort_array(F.collect_list(F.struct("slot", "release", "deadline")))
+    return slots.groupBy("number", F.expr(f"block div {PAGE_BLOCKS} AS page")).agg(turns.alias("turns"))

@@ -1,41 +1,120 @@
-"""Proportionate-fair interleaving (Baruah et al., Algorithmica 1996) of sources with fixed shares.
+"""Proportionate-fair interleaving (Baruah et al., Algorithmica 1996) of sources with fixed weights.
 
 A source of weight ``w`` may not place its block ``j``, counted from 0, before slot ``floor(j / w)``, and must place it
 before slot ``ceil((j + 1) / w)``. Giving each slot to the released block with the earliest deadline meets every
 deadline. After any number of slots, each source is then less than one block from its exact share.
+
+Each choice depends on all before it, and yet the run can be cut into stretches that tasks fill side by side. Nearly
+all blocks of a stretch are released and due inside it, and the slots that these leave free do not depend on the past.
+At most two blocks per source reach over the stretch's ends, and they compete for just those gaps. So a short pass
+over the gaps tells where every source stands at each cut, and the order is the same as without any cut.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
-from heapq import heappop, heappush
+from heapq import heappop, heappush, merge
+from itertools import batched, pairwise
 from math import lcm
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+MIN_STRETCH_SLOTS = 1 << 15
+
+# Bounds stretches times sources, and with that the gaps that are collected: fewer than two per source and stretch.
+MAX_CUT_CELLS = 1 << 21
+
+_SLOTS_PER_BATCH = 1 << 14
+_LAST_DEADLINE = (1 << 63) - 1
+_COLUMNS = ("slot", "deadline", "number", "block", "release")
+
+
+class Turn(NamedTuple):
+    """The ``block`` of the source with this ``number``. Turns sort by urgency, and of equals the first source leads."""
+
+    deadline: int
+    number: int
+    block: int
+    release: int
+
+
+class FairOrder:
+    """The order for some weights, which are scaled to add up to 1 and never rounded."""
+
+    def __init__(self, weights: Sequence[float]):
+        exact = [Fraction(str(weight)) for weight in weights]
+        scale = lcm(*(weight.denominator for weight in exact))
+        self.shares = [int(weight * scale) for weight in exact]
+        self.total = sum(self.shares)
+
+    def fill(self, stretch: range, placed: Sequence[int]) -> Iterator[tuple[int, Turn]]:
+        """Each slot of a stretch with its turn, given how many blocks each source has ``placed`` before."""
+        return self._earliest_deadline_first(stretch, map(range, placed, self._released_before(stretch.stop)))
+
+    def gaps(self, stretch: range) -> list[int]:
+        """The slots left free by the blocks that are both released and due within the stretch."""
+        inner = map(range, self._released_before(stretch.start), self._due_by(stretch.stop))
+        return [slot for slot, turn in self._earliest_deadline_first(stretch, inner) if turn is None]
+
+    def placed_after(self, stretch: range, placed: Sequence[int], gaps: Sequence[int]) -> list[int]:
+        """Where ``fill`` leaves each source, worked out from the stretch's ``gaps`` alone."""
+        after = list(map(max, placed, self._due_by(stretch.stop)))
+        left_over = map(range, placed, self._released_before(stretch.start))
+        early = map(range, after, self._released_before(stretch.stop))
+        crossing = [sorted({*first, *last}) for first, last in zip(left_over, early, strict=True)]
+        for _, turn in self._earliest_deadline_first(gaps, crossing):
+            after[turn.number] = max(after[turn.number], turn.block + 1)
+        return after
+
+    def _due_by(self, slot: int) -> list[int]:
+        return [slot * share // self.total for share in self.shares]
+
+    def _released_before(self, slot: int) -> list[int]:
+        return [-(-slot * share // self.total) for share in self.shares]
+
+    def _releases(self, number: int, blocks: Iterable[int]) -> Iterator[tuple[int, Turn]]:
+        share = self.shares[number]
+        for block in blocks:
+            release, deadline = block * self.total // share, -(-(block + 1) * self.total // share)
+            yield release, Turn(min(deadline, _LAST_DEADLINE), number, block, release)
+
+    def _earliest_deadline_first(
+        self, slots: Iterable[int], blocks_by_source: Iterable[Iterable[int]]
+    ) -> Iterator[tuple[int, Turn | None]]:
+        releases = merge(*(self._releases(number, blocks) for number, blocks in enumerate(blocks_by_source)))
+        upcoming, released = next(releases, None), []
+        for slot in slots:
+            while upcoming and upcoming[0] <= slot:
+                heappush(released, upcoming[1])
+                upcoming = next(releases, None)
+            yield slot, heappop(released) if released else None
+
+
+def assign_slots(spark: SparkSession, order: FairOrder, slots: int) -> tuple[DataFrame, list[int]]:
+    """A row per ``slot`` of a run with the fields of its ``Turn``, and how many blocks each source places in all."""
+    slots = slots if order.total else 0
+    count = max(1, min(slots // MIN_STRETCH_SLOTS, MAX_CUT_CELLS // max(1, len(order.shares))))
+
+    def cut(at: int) -> int:
+        return slots * at // count
+
+    def find_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gaps = [order.gaps(range(cut(at), cut(at + 1))) for at in batch["id"].to_pylist()]
+            yield batch.append_column("gaps", pa.array(gaps, pa.list_(pa.int64())))
 
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in (row for batch in batches for row in batch.to_pylist()):
+            turns = order.fill(range(stretch["start"], stretch["stop"]), stretch["placed"])
+            for rows in batched(((slot, *turn) for slot, turn in turns), _SLOTS_PER_BATCH):
+                yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)], _COLUMNS)
 
-def whole_shares(weights: Sequence[float], max_period: int) -> list[int]:
-    """Slots per period for each weight: exact if ``max_period`` allows, else rounded by largest remainder."""
-    exact = [Fraction(str(weight)) for weight in weights]
-    total = sum(exact)
-    exact = [weight / total for weight in exact]
-    period = 1
-    for weight in exact:
-        period = min(lcm(period, weight.denominator), max_period)
-    shares = [int(weight * period) for weight in exact]
-    by_remainder = sorted(range(len(exact)), key=lambda source: shares[source] - exact[source] * period)
-    for source in by_remainder[: period - sum(shares)]:
-        shares[source] += 1
-    return shares
-
-
-def earliest_deadline_first(shares: Sequence[int]) -> list[tuple[int, int]]:
-    """The source and block of each slot in one period. No source is ahead or behind at its end, so it repeats."""
-    period = sum(shares)
-    waiting = [(0, source, 0) for source, share in enumerate(shares) if share]
-    released, slots = [], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source, block = heappop(waiting)
-            heappush(released, (-(-(block + 1) * period // shares[source]), source, block))
-        _, source, block = heappop(released)
-        slots.append((source, block))
-        heappush(waiting, ((block + 1) * period // shares[source], source, block + 1))
-    return slots
+    tasks = min(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    found = spark.range(count, numPartitions=tasks).mapInArrow(find_gaps, "id long, gaps array<long>").toArrow()
+    cuts, placed = [cut(at) for at in range(count + 1)], [[0] * len(order.shares)]
+    for ends, gaps in zip(pairwise(cuts), found.sort_by("id")["gaps"], strict=True):
+        placed.append(order.placed_after(range(*ends), placed[-1], gaps.as_py()))
+    starts = pa.table({"start": cuts[:-1], "stop": cuts[1:], "placed": pa.array(placed[:-1], pa.list_(pa.int64()))})
+    schema = ", ".join(f"{name} long" for name in _COLUMNS)
+    return spark.createDataFrame(starts).repartition(tasks, "start").mapInArrow(fill, schema), placed[-1]
