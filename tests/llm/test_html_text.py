@@ -18,6 +18,12 @@ PAGES = {
     "inline": ("un<b>broken</b> <i> word </i> .", "unbroken word ."),
     "references": ("a&nbsp;&amp;&#x41;&copy 1 < 2 &unknown;", "a &A© 1 < 2 &unknown;"),
     "preformatted": ("x<pre>\n a  b\n\n  <b>c</b>\n</pre>y", "x\n\n a  b\n\n  c\n\ny"),
+    "lines kept but not spaces": ("<div style='white-space:pre-line'>a   b \n  c</div>", "a b\nc"),
+    "spaces kept by style": (
+        "<div style='white-space:break-spaces'>a  <b style='white-space:inherit'>b  c</b>"
+        "<i style='white-space:normal'>  d\ne</i></div>",
+        "a  b  c d e",
+    ),
     "quote": ("<blockquote><p>a<p>b</blockquote>", "  a\n\n  b"),
     "implied paragraph ends": ("<p><b>a<p>b<ul><li>c</ul>d</p>e", "a\n\nb\n\n* c\n\nd\n\ne"),
     "misnested": ("<b><p>a</b>b</p>c</i>d", "ab\n\ncd"),
@@ -36,6 +42,7 @@ PAGES = {
     "caption and stray text": (
         "<table><caption>Sums</caption><thead><tr><td>a</tr>stray<tbody><tr><td>b</table>", "Sums\nstray\na\nb"
     ),
+    "foot written first": ("<table><tfoot><td>sum<tbody><td>row<thead><th>head</table>", "head\nrow\nsum"),
     "nested table": ("<table><tr><td><table><tr><td>a<td>b</table><td>c</table>", "a  b  c"),
     "layout table": ("<table><tr><td>menu<td>" + "x<br>" * 9 + "</table>", "menu" + "\nx" * 9),
     "scripts": (

@@ -22,6 +22,14 @@ _SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "t
 _WHITE_SPACE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 _NUMBER = re.compile(r"\s*+(-?\d{1,9})")
 
+# The values of the CSS property white-space, by what they preserve.
+_KEEPING_SPACES = frozenset(("pre", "pre-wrap", "break-spaces"))
+_KEEPING_LINES = _KEEPING_SPACES | {"pre-line"}
+_WHITE_SPACE_MODES = _KEEPING_LINES | {"normal", "nowrap"}
+
+# A table shows its caption and head first and its foot last, wherever they are written.
+_TABLE_PART_RANKS = {"caption": -2, "thead": -1, "tfoot": 1}
+
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Add the ``title`` and the visible ``text`` of each row's ``html``. This is a projection, with no shuffle.
@@ -66,7 +74,7 @@ class _Markers:
 
 class _Inherited(NamedTuple):
     is_visible: bool = True
-    keeps_spaces: bool = False
+    white_space: str = "normal"
     markers: _Markers | None = None
 
 
@@ -78,13 +86,13 @@ class _Flow:
     pieces: list[str] = field(default_factory=list)
     owes_margin: bool = False
 
-    def write(self, text: str, keeps_spaces: bool) -> None:
-        if keeps_spaces:
+    def write(self, text: str, white_space: str) -> None:
+        if white_space in _KEEPING_LINES:
             *whole_lines, text = text.split("\n")
             for line in whole_lines:
-                self.pieces.append(line)
+                self.write(line, white_space)
                 self.break_line()
-        else:
+        if white_space not in _KEEPING_SPACES:
             text = _WHITE_SPACE.sub(" ", text)
             if not self.pieces or self.pieces[-1].endswith(" "):
                 text = text.lstrip(" ")
@@ -137,8 +145,8 @@ class _Layout:
                 style, passed = self._styles.of(child), inherited
                 if style.get("visibility") in ("visible", "hidden", "collapse"):
                     passed = passed._replace(is_visible=style["visibility"] == "visible")
-                if "white-space" in style:
-                    passed = passed._replace(keeps_spaces=style["white-space"].startswith("pre"))
+                if style.get("white-space") in _WHITE_SPACE_MODES:
+                    passed = passed._replace(white_space=style["white-space"])
                 if style["display"] != "none":
                     yield child, style["display"], passed
 
@@ -148,7 +156,7 @@ class _Layout:
 
     def _add(self, node: Element | str, display: str, inherited: _Inherited, flow: _Flow) -> None:
         if isinstance(node, str):
-            flow.write(node, inherited.keeps_spaces)
+            flow.write(node, inherited.white_space)
         elif node.tag == "br":
             flow.break_line()
         elif display.startswith(("inline", "contents")) and node.tag != "table":
@@ -176,8 +184,9 @@ class _Layout:
     def _table_rows(self, part: Element, inherited: _Inherited, flow: _Flow) -> list[list[Cell]]:
         """The rows of a table or a part of one. Captions and content outside any cell go before the table."""
         rows = [[]] if part.tag == "tr" else []
-        for child, display, passed in self._shown_children(part, inherited):
-            tag = getattr(child, "tag", None)
+        children = self._shown_children(part, inherited)
+        for child, display, passed in sorted(children, key=lambda shown: _TABLE_PART_RANKS.get(_tag(shown[0]), 0)):
+            tag = _tag(child)
             if tag in CELLS and part.tag == "tr":
                 spans = (max(1, _number(child, name, 1)) for name in ("colspan", "rowspan"))
                 rows[0].append(Cell(self.lines_of(child, passed._replace(markers=None)), *spans))
@@ -188,11 +197,15 @@ class _Layout:
         return rows
 
 
+def _tag(node: Element | str) -> str | None:
+    return None if isinstance(node, str) else node.tag
+
+
 def _markers_of(block: Element) -> _Markers:
     if block.tag != "ol":
         return _Markers()
     if "reversed" in block.attributes:
-        items = sum(getattr(child, "tag", None) == "li" for child in block.children)
+        items = sum(_tag(child) == "li" for child in block.children)
         return _Markers(_number(block, "start", items), -1)
     return _Markers(_number(block, "start", 1))
 
