@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import prose
+from tests.llm.corpora import prose, with_ids
 from tests.support import bag, frame
 from tiffin.llm.decontamination import find_leaks
 from tiffin.llm.html_text import extract_text
@@ -70,7 +70,8 @@ def results(request, spark, small_sample):
         rows = OPERATORS[name](docs) if name in OPERATORS else STAGES[name](spark, docs, small_sample)
         return rows.dtypes, rows.collect()
 
-    names = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    cases = [item for item in request.session.items if item.module is request.module and "results" in item.fixturenames]
+    names = {item.callspec.params["name"] for item in cases}
     with ThreadPoolExecutor(4) as pool:
         yield {(name, kind): pool.submit(run, name, docs) for name in sorted(names) for kind, docs in inputs.items()}
 
@@ -97,3 +98,12 @@ def test_extra_columns_change_no_result_and_are_not_doubled(results, name):
 def test_a_stage_returns_the_columns_it_was_given(results, name):
     columns, _ = results[name, "clashing"].result()
     assert [column for column, _ in columns] == ["doc_id", "text", "lang", "source", "n_chars", *CLASHING]
+
+
+def test_texts_without_ids_are_told_apart_even_if_a_short_hash_confuses_them(spark):
+    texts = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("text"))
+    alike = texts.groupBy(F.hash("text")).agg(F.min("text").alias("leaked"), F.max("text").alias("clean"))
+    leaked, clean = alike.where("leaked < clean").select("leaked", "clean").first()
+    benchmark = frame(spark, "item_id BIGINT, text STRING", [(1, leaked)])
+    checked = find_leaks(with_ids(spark, [(None, leaked), (None, clean)]), benchmark)
+    assert dict(checked.select("text", "contaminated").collect()) == {leaked: True, clean: False}

@@ -30,7 +30,7 @@ from tiffin.session import materialize
 
 MAX_MIN_LENGTH = 2_000
 
-_KEY = "key struct<doc_id: long, version: int>"
+_KEY = "key struct<doc_id: long, version: long>"
 _SPANS = "array<struct<start: long, end: long>>"
 
 

@@ -17,7 +17,7 @@ def spare_name() -> str:
 
 def row_key() -> Column:
     """What tells documents apart even if an id is null or repeated. Rows with the same id and text share it."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"))
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"))
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
