@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.decontamination import find_leaks
-from tiffin.llm.mixing import mix_sources
+from tiffin.llm.mixing import training_order
 from tiffin.llm.queries import quality_model, read_table
 from tiffin.llm.rows import releasing_shuffles
 from tiffin.llm.secret_scan import redact_secrets
@@ -55,10 +55,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     some in a further ``epoch``, and null or empty texts have no place. A null source is a source of its own, repeated
     rows each get a place, and given columns named like the four that are added are replaced.
     """
-    plan = mix_sources(docs.select("doc_id", "source", F.struct("*").alias("given")), size=F.length("given.text"))
-    placing = ["slot", "position", "epoch", "target_weight"]
-    given = [F.col("given")[name].alias(name) for name in docs.columns if name.lower() not in placing]
-    return plan.where("piece_start = 0").select(*given, *placing).orderBy("slot", "position")
+    prepare(spark)
+    return training_order(docs)
 
 
 STAGES = [

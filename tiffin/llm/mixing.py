@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.pfair import FairOrder, assign_slots
-from tiffin.llm.rows import spare_name, with_fields
+from tiffin.llm.rows import row_key, spare_name, with_fields
 from tiffin.operators.lookups import lookup
 from tiffin.operators.ordered import SLICE, with_earlier_sum
 from tiffin.session import materialize
@@ -27,6 +27,7 @@ PAGE_BLOCKS = 256
 Weights = Mapping[str | None, float]
 
 _RESULT = ("slot", "position", "block", "release", "deadline", "epoch", "piece_start", "piece_end", "target_weight")
+_PLACE = ("slot", "position", "epoch", "target_weight")
 
 
 def temperature_weights(sizes: Mapping[str | None, int], exponent: float = 0.5, max_boost: float = 4) -> Weights:
@@ -85,6 +86,38 @@ def mix_sources(
     return with_fields(placed.select("row.*", F.struct(*_RESULT).alias(result)), F.col(result)).drop(result)
 
 
+def training_order(documents: DataFrame, **settings) -> DataFrame:
+    """Whole documents, sorted by the ``slot`` and ``position`` at which each begins in the run of ``mix_sources``.
+
+    ``settings`` are that function's, but for ``size``. ``epoch`` and ``target_weight`` are added too, and input columns
+    with one of these four names are replaced. A document has a row for each epoch that reaches it, so none if it is
+    null or empty, and each of several equal rows has places of its own. No rows give no rows.
+
+    The run is planned on hashes and lengths. Texts are shuffled only to meet their places and to be sorted.
+    """
+    key = _whole_row_key().alias("key")
+    stand_ins = F.xxhash64("text").alias("text"), F.length("text").alias("characters")
+    outlines = materialize(documents.select(key, "doc_id", "source", *stand_ins))
+    plan = mix_sources(outlines, size=F.col("characters"), **settings)
+    repeated = materialize(outlines.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1"))
+    places = materialize(lookup(plan.where("piece_start = 0").select("key", *_PLACE), repeated, ["key"]))
+
+    # Equal rows share their key, so they are folded into one before they meet all their places.
+    keyed = documents.select(key, F.struct("*").alias("row"))
+    folded = keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    single = places.where("copies IS NULL").hint("shuffle_hash").join(keyed, "key")
+    placed = single.unionByName(lookup(places.where("copies > 1"), folded, ["key"], "inner"))
+    given = [F.col("row")[name].alias(name) for name in documents.columns if name.lower() not in _PLACE]
+    return placed.select(*given, *_PLACE).orderBy("slot", "position")
+
+
+def _whole_row_key() -> Column:
+    """Equal for rows that agree in every column. The other columns go by their JSON, as Spark hashes no maps."""
+    exact = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    others = F.to_json(F.struct("*").dropFields("text"), {"timestampFormat": f"{exact}Z", "timestampNTZFormat": exact})
+    return row_key().withField("others", F.xxhash64(others))
+
+
 def _source_sizes(rows: DataFrame) -> dict[str | None, int]:
     totals = rows.where("size > 0").groupBy("source").sum("size").orderBy("source").limit(MAX_SOURCES + 1).collect()
     if len(totals) > MAX_SOURCES:
