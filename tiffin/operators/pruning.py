@@ -4,8 +4,9 @@ The match is always Spark's own semi join. The size of the two sides decides onl
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.increments import position_literal
@@ -14,7 +15,8 @@ from tiffin.session import bytes_per_core
 
 # Below this, shuffling the table is quicker than measuring the batch.
 LARGE_BYTES_PER_CORE = 8 << 20
-MAX_BROADCAST_BYTES = 256 << 20
+# A broadcast is built in the session's own process, anew for every action, and a refresh has a dozen at a time.
+MAX_BROADCAST_BYTES = 32 << 20
 _HASH_ENTRY_BYTES = 64
 
 
@@ -23,23 +25,47 @@ def is_large(stored: DataFrame) -> bool:
     return bytes_per_core(stored) > LARGE_BYTES_PER_CORE
 
 
-def touched_by(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in ``batch``.
+@dataclass(frozen=True)
+class BatchKeys:
+    """The keys of a batch, measured once for any number of searches.
 
-    For a large table the batch is measured first. The range of its keys is pushed down to the scan, so where keys
-    grow with time, as document ids and log positions tend to, Parquet skips the older row groups unread. Its keys
-    are broadcast if they fit ``MAX_BROADCAST_BYTES``; otherwise both sides are shuffled.
+    ``in_range`` is pushed down to the scan, so where keys grow with time, as document ids and log positions tend to,
+    Parquet skips the older row groups unread. The keys are ``few`` if the distinct ones fit ``MAX_BROADCAST_BYTES``.
     """
-    if not is_large(stored):
-        return having_keys(stored, batch, on)
-    key_bytes = sum(F.octet_length(F.col(name).cast("string")) for name in on) + _HASH_ENTRY_BYTES
-    low, high, size = batch.agg(F.min(on[0]), F.max(on[0]), F.sum(key_bytes)).first()
-    in_range = stored.where(F.col(on[0]).between(position_literal(low), position_literal(high)))
-    if (size or 0) > MAX_BROADCAST_BYTES:
-        return having_keys(in_range, batch, on)
-    return in_range.join(F.broadcast(batch.select(*on).dropna()), list(on), "left_semi").select(*stored.columns)
+
+    keys: DataFrame
+    in_range: Column
+    few: bool
+
+    @classmethod
+    def measured(cls, batch: DataFrame, on: Sequence[str]) -> "BatchKeys":
+        """Find the range and the size of the keys that ``batch`` has in the columns ``on``."""
+        keys = batch.select(*on).dropna()
+        key_bytes = sum(F.octet_length(F.col(name).cast("string")) for name in on) + _HASH_ENTRY_BYTES
+        distinct_bytes = F.approx_count_distinct(F.xxhash64(*on)) * F.avg(key_bytes)
+        low, high, size = keys.agg(F.min(on[0]), F.max(on[0]), distinct_bytes).first()
+        in_range = F.col(on[0]).between(position_literal(low), position_literal(high))
+        return cls(keys, in_range, (size or 0) <= MAX_BROADCAST_BYTES)
+
+    def found_in(self, stored: DataFrame) -> DataFrame:
+        """The stored rows with one of the keys. Few keys are broadcast, each once; else both sides are shuffled."""
+        candidates, on = stored.where(self.in_range), self.keys.columns
+        if not self.few:
+            return having_keys(candidates, self.keys, on)
+        return candidates.join(F.broadcast(self.keys.distinct()), on, "left_semi").select(*stored.columns)
+
+
+def touched_by(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in ``batch``. For a large table the batch is measured first."""
+    return BatchKeys.measured(batch, on).found_in(stored) if is_large(stored) else having_keys(stored, batch, on)
 
 
 def narrowed(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A join partner for ``batch`` that gives the same matches as ``stored``: a small table whole, a large one cut."""
-    return touched_by(stored, batch, on) if is_large(stored) else stored
+    """A join partner for ``batch`` that gives the same matches as ``stored``: a small table whole, a large one cut.
+
+    Many keys cut it only to their range, since searching for them would take the very shuffle that is to be saved.
+    """
+    if not is_large(stored):
+        return stored
+    keys = BatchKeys.measured(batch, on)
+    return keys.found_in(stored) if keys.few else stored.where(keys.in_range)

@@ -245,7 +245,7 @@ def _parents_near(load: Load, transactions: DataFrame) -> list[DataFrame]:
     accounts_and_users, *others = in_parallel(
         load.spark,
         owners,
-        partial(find_rows, load, DIM_ORDERS, transactions, ["order_key"]),
+        partial(rows_near, load, DIM_ORDERS, transactions, ["order_key"]),
         partial(rows_near, load, DIM_PRODUCTS, product_ids, ["product_id"]),
     )
     return [*accounts_and_users, *others]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.merge import change_side, detect_changes, new_rows
-from tiffin.operators.pruning import is_large, narrowed, touched_by
+from tiffin.operators.pruning import BatchKeys, is_large, narrowed, touched_by
 from tiffin.storage.warehouse import Load, Table, Tables
 
 
@@ -24,15 +24,23 @@ def find_rows(tables: Tables, table: Table, batch: DataFrame, on: Sequence[str])
     Of a large table just those columns and the date are searched first, to learn which periods to read in full.
     """
     stored = tables.read(table)
-    if table.dated_by and is_large(stored):
-        stored = tables.read(table, days_of(table, touched_by(stored, batch, on)))
-    return touched_by(stored, batch, on)
+    return _search(tables, table, BatchKeys.measured(batch, on)) if is_large(stored) else touched_by(stored, batch, on)
 
 
 def rows_near(load: Load, table: Table, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The table as a lookup partner for ``batch``: whole if it is small, else just the batch's rows, found once."""
+    """The table as a lookup partner for ``batch``: whole if it is small, else just the batch's rows, found once.
+
+    A batch with too many keys to broadcast gets all rows in their range, so that only the lookup shuffles them.
+    """
     stored = load.read(table)
-    return load.hold(touched_by(stored, batch, on)) if is_large(stored) else stored
+    if not is_large(stored):
+        return stored
+    keys = BatchKeys.measured(batch, on)
+    return load.hold(_search(load, table, keys)) if keys.few else stored.where(keys.in_range)
+
+
+def _search(tables: Tables, table: Table, keys: BatchKeys) -> DataFrame:
+    return keys.found_in(tables.read(table, days_of(table, keys.found_in(tables.read(table)))))
 
 
 def reload(load: Load, table: Table, rows: DataFrame) -> None:
