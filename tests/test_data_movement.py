@@ -4,7 +4,8 @@ import pytest
 
 from tests.support import plan_of
 from tiffin.operators import pruning
-from tiffin.session import materialize, prepare
+from tiffin.session import bytes_per_core, materialize, prepare
+from tiffin.storage.warehouse import Warehouse
 
 
 @pytest.fixture(scope="module")
@@ -20,3 +21,13 @@ def test_a_million_keys_are_not_broadcast(shuffling, as_if_large):
     found, partner = pruning.touched_by(stored, batch, ["id"]), pruning.narrowed(stored, batch, ["id"])
     assert "Broadcast" not in plan_of(found) and "Exchange" not in plan_of(partner)
     assert found.count() == partner.count() == 5
+
+
+def test_keys_are_not_broadcast_just_because_their_files_are_small(spark, tmp_path):
+    session = prepare(spark.newSession())
+    keys = materialize(session.range(100_000), str(tmp_path / "keys"))
+    file_bytes = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 2 * file_bytes)
+    with Warehouse(session, str(tmp_path / "warehouse")).load("job"):
+        assert "Broadcast" not in plan_of(session.range(10**9).join(keys, "id", "left_anti"))
+    assert bytes_per_core(keys) * spark.sparkContext.defaultParallelism == pytest.approx(file_bytes)

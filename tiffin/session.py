@@ -24,12 +24,16 @@ SKEW_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
+# Spark decides by file size whether to broadcast a scan, but a few megabytes of Parquet can hold millions of keys.
+_COMPRESSION_FACTOR = "spark.sql.sources.fileCompressionFactor"
+SIZE_DEFAULTS = {_COMPRESSION_FACTOR: "4"}
+
 MAX_CONCURRENT_JOBS = 16
 
 
-def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings that the jobs rely on to a session made elsewhere. Its own skew settings stay."""
-    unset = {name: value for name, value in SKEW_DEFAULTS.items() if spark.conf.get(name, None) is None}
+def prepare(spark: SparkSession, defaults: Mapping[str, str] = SKEW_DEFAULTS) -> SparkSession:
+    """Apply the runtime settings that the jobs rely on to a session made elsewhere. ``defaults`` fill only gaps."""
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in {**REQUIRED_SETTINGS, **unset}.items():
         spark.conf.set(name, value)
     return spark
@@ -47,8 +51,8 @@ def is_local(spark: SparkSession) -> bool:
 
 def bytes_per_core(scan: DataFrame) -> float:
     """Each core's share of a scan, by the size of its files. A source of unknown size counts as huge."""
-    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) / scan.sparkSession.sparkContext.defaultParallelism
+    spark, size = scan.sparkSession, scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) / float(spark.conf.get(_COMPRESSION_FACTOR)) / spark.sparkContext.defaultParallelism
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tiffin.operators.increments import Position, beyond, position_literal, up_to
-from tiffin.session import in_parallel, prepare
+from tiffin.session import SIZE_DEFAULTS, in_parallel, prepare
 from tiffin.storage.files import Files
 from tiffin.storage.layout import gathered
 from tiffin.storage.manifest import Contents, Folder, Manifest, Progress, Table
@@ -320,6 +320,7 @@ class Warehouse(Tables):
         A run that found nothing to do publishes nothing and is not counted.
         """
         started = time.monotonic()
+        prepare(self.spark, SIZE_DEFAULTS)
         with Scratch(self.spark) as scratch:
             with self._publishing:
                 base, load = self._contents, Load(self, self.progress(job), scratch)
