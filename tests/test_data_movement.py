@@ -1,9 +1,16 @@
 """What a load broadcasts, shuffles and writes must be no more than it needs."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import plan_of
+from tests.support import bag, frame, plan_of
 from tiffin.operators import pruning
+from tiffin.operators.merge import new_rows
+from tiffin.plans import tables
+from tiffin.queries.common import two_runs
+from tiffin.queries.star import load_fact
 from tiffin.session import bytes_per_core, materialize, prepare
 from tiffin.storage.warehouse import Warehouse
 
@@ -16,6 +23,35 @@ def shuffling(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def two_loads(shuffling, awkward_folder, tmp_path_factory):
+    """A warehouse after a first load and an increment of orders and sales, and all that they wrote, by folder."""
+    warehouse = Warehouse(shuffling, str(tmp_path_factory.mktemp("two-loads")))
+    written, write = {}, DataFrameWriter.parquet
+
+    def watched(writer, folder, *arguments, **options):
+        written[folder] = writer._df
+        write(writer, folder, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched)
+        for sources in two_runs(shuffling, awkward_folder):
+            load_fact(warehouse, sources)
+    return warehouse, written
+
+
+@pytest.fixture(scope="module")
+def load_shuffles(two_loads):
+    return [columns for rows in two_loads[1].values() for columns in shuffles_of(rows)]
+
+
+def shuffles_of(rows) -> list[set[str]]:
+    """The columns of each shuffle that a join or an aggregate of the plan needs."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: .*ENSURE_REQUIREMENTS", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def test_a_million_keys_are_not_broadcast(shuffling, as_if_large):
     stored, batch = materialize(shuffling.range(-5, 5)), shuffling.range(1_000_000)
     found, partner = pruning.touched_by(stored, batch, ["id"]), pruning.narrowed(stored, batch, ["id"])
@@ -31,3 +67,18 @@ def test_keys_are_not_broadcast_just_because_their_files_are_small(spark, tmp_pa
     with Warehouse(session, str(tmp_path / "warehouse")).load("job"):
         assert "Broadcast" not in plan_of(session.range(10**9).join(keys, "id", "left_anti"))
     assert bytes_per_core(keys) * spark.sparkContext.defaultParallelism == pytest.approx(file_bytes)
+
+
+def test_new_rows_are_shuffled_once(shuffling):
+    batch = frame(shuffling, "id INT, address STRING", [(1, "a"), (2, "b"), (2, "b"), (None, "c"), (None, "c")])
+    fresh = new_rows(frame(shuffling, "id INT", [(1,), (None,)]), batch, ["id"])
+    assert sum("address" in columns for columns in shuffles_of(fresh)) == 1
+    assert bag(fresh) == bag([(2, "b"), (None, "c")])
+
+
+def test_orders_get_the_keys_of_their_parents_without_shuffling_them(two_loads, load_shuffles):
+    assert load_shuffles and not any({"user_sk", "restaurant_sk"} & columns for columns in load_shuffles)
+    orders, users, restaurants = map(two_loads[0].read, (tables.DIM_ORDERS, tables.DIM_USERS, tables.DIM_RESTAURANTS))
+    assert set(bag(orders.select("user_sk", "user_id"))) <= set(bag(users.select("id", "user_id")))
+    versions = restaurants.select("id", "restaurant_id", "active_from")
+    assert set(bag(orders.select("restaurant_sk", "restaurant_id", "restaurant_from"))) <= set(bag(versions))

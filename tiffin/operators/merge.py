@@ -23,8 +23,11 @@ def upsert_latest(target: DataFrame, batch: DataFrame, keys: Sequence[str], vers
 
 
 def new_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows to append: one per key that ``target`` lacks. Rows that share a key must be copies."""
-    return batch.distinct().join(target.select(*keys), list(keys), "left_anti").select(*batch.columns)
+    """The rows to append: one per key that ``target`` lacks. Rows that share a key must be copies.
+
+    Copies are dropped after the join, whose shuffle has already brought them together.
+    """
+    return batch.join(target.select(*keys), list(keys), "left_anti").select(*batch.columns).distinct()
 
 
 def merge_replace(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

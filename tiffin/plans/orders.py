@@ -38,12 +38,21 @@ ARRIVAL = "greatest(order_ts, delivery_ts)"
 # The columns by which people read the dimension: source ids instead of surrogate keys.
 ORDER_VIEW = ("order_key", "order_status", "user_id", "restaurant_id", "restaurant_from", "order_ts", *DELIVERY_COLUMNS)
 
+# Each surrogate key and what it is the digest of. Digests would double a row, so they are added after the last shuffle.
+_DIGESTS = {
+    "id": ("order_key",),
+    "user_sk": ("user_id",),
+    "restaurant_sk": ("restaurant_id", "restaurant_from"),
+    "timestamp_sk": ("order_ts",),
+    "courier_sk": ("courier_id",),
+}
+
 _INPUTS = (STG_DELIVERIES, DIM_RESTAURANTS.changes, DIM_RESTAURANTS, DIM_USERS, DIM_COURIERS)
 
 # The parents that an order can wait for: source id, dimension, and the id if that dimension lacks it.
 _AWAITED = (
-    ("user_id", DIM_USERS, "IF(user_sk IS NULL, user_id, NULL)"),
-    ("restaurant_id", DIM_RESTAURANTS, "IF(restaurant_sk IS NULL, restaurant_id, NULL)"),
+    ("user_id", DIM_USERS, "IF(user_known IS NULL, user_id, NULL)"),
+    ("restaurant_id", DIM_RESTAURANTS, "IF(restaurant_from IS NULL, restaurant_id, NULL)"),
     ("courier_id", DIM_COURIERS, "unknown_courier_id"),
 )
 
@@ -60,7 +69,7 @@ def is_closed() -> Column:
 
 def is_loadable() -> Column:
     """Whether a resolved order belongs in the dimension."""
-    required = ("order_status", "order_ts", "user_sk", "restaurant_from")
+    required = ("order_status", "order_ts", "user_known", "restaurant_from")
     return is_final() & F.expr(" AND ".join(f"{name} IS NOT NULL" for name in required))
 
 
@@ -83,11 +92,10 @@ def latest_states(states: DataFrame) -> DataFrame:
 
 def with_parents(orders: DataFrame, users: DataFrame, restaurants: History) -> DataFrame:
     """Add the order's own key and those of its customer, restaurant version and instant, null where unknown."""
-    with_user = lookup(orders, users.selectExpr("user_id", "id AS user_sk"), ["user_id"])
-    version = {"id": "restaurant_sk", "active_from": "restaurant_from"}
+    with_user = lookup(orders, users.selectExpr("user_id", "true AS user_known"), ["user_id"])
+    with_version = restaurants.as_of(with_user, "order_ts", {"active_from": "restaurant_from"})
     # The calendar holds every instant of a finished order under the digest of that instant, so it needs no join.
-    keys = {"id": surrogate_key("order_key"), "timestamp_sk": surrogate_key("order_ts")}
-    return restaurants.as_of(with_user, "order_ts", version).withColumns(keys)
+    return _with_digests(with_version).withColumn("user_sk", F.expr("IF(user_known, user_sk, NULL)"))
 
 
 def chosen_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -99,21 +107,20 @@ def chosen_deliveries(deliveries: DataFrame) -> DataFrame:
 def with_delivery(orders: DataFrame, deliveries: DataFrame, couriers: DataFrame) -> DataFrame:
     """Add courier, rating, amount and tip. All four are null unless ``delivery_state`` is 'filled'."""
     delivered = orders.join(chosen_deliveries(deliveries).drop("delivery_ts"), "order_key", "left")
-    found = lookup(delivered, couriers.selectExpr("courier_id", "id AS courier_sk"), ["courier_id"])
+    found = lookup(delivered, couriers.selectExpr("courier_id", "id AS courier_sk", "true AS known"), ["courier_id"])
     return found.selectExpr(
         *orders.columns,
-        """CASE WHEN courier_sk IS NOT NULL THEN 'filled'
+        """CASE WHEN known THEN 'filled'
                 WHEN delivery_id IS NULL THEN 'no_delivery' ELSE 'unknown_courier' END AS delivery_state""",
-        "IF(courier_sk IS NULL, courier_id, NULL) AS unknown_courier_id",
+        "IF(known, NULL, courier_id) AS unknown_courier_id",
         "courier_sk",
-        *[f"IF(courier_sk IS NULL, NULL, {name}) AS {name}" for name in DELIVERY_COLUMNS],
+        *[f"IF(known, {name}, NULL) AS {name}" for name in DELIVERY_COLUMNS],
     )
 
 
 def dimension_rows(resolved: DataFrame) -> DataFrame:
     """The loadable orders with the dimension's columns, of which the delivery ones are optional."""
-    delivery = [name for name in ("courier_sk", *DELIVERY_COLUMNS) if name in resolved.columns]
-    return resolved.where(is_loadable()).selectExpr("id", *STATE_COLUMNS, *PARENT_COLUMNS, *delivery)
+    return _as_stored(resolved.where(is_loadable()))
 
 
 def reject_rows(resolved: DataFrame) -> DataFrame:
@@ -121,7 +128,7 @@ def reject_rows(resolved: DataFrame) -> DataFrame:
     findings = """
         stack(3,
             IF(order_ts IS NULL, 'no_date', NULL), NULL,
-            CASE WHEN user_id IS NULL THEN 'no_user' WHEN user_sk IS NULL THEN 'unknown_user' END, user_id,
+            CASE WHEN user_id IS NULL THEN 'no_user' WHEN user_known IS NULL THEN 'unknown_user' END, user_id,
             CASE WHEN restaurant_id IS NULL THEN 'no_restaurant'
                  WHEN restaurant_from IS NULL THEN 'unknown_restaurant' END, restaurant_id
         ) AS (reason, missing_id)"""
@@ -162,7 +169,8 @@ def merge_orders(load: Load, docs: DataFrame | None, strict: bool = False) -> No
 
 def backfill_deliveries(load: Load) -> None:
     """Add the delivery columns to a dimension stored without them and fill them in; its other columns stay."""
-    filled = load.hold(with_delivery(load.read(DIM_ORDERS), load.read(STG_DELIVERIES), load.read(DIM_COURIERS)))
+    orders = load.read(DIM_ORDERS).selectExpr("*", "true AS user_known")
+    filled = load.hold(with_delivery(orders, load.read(STG_DELIVERIES), load.read(DIM_COURIERS)))
     load.catch_up(STG_DELIVERIES)
     in_parallel(
         load.spark,
@@ -192,7 +200,7 @@ def _update_stored(load: Load, docs: DataFrame | None) -> None:
 
     before, waited, rejected, deliveries = in_parallel(
         load.spark,
-        lambda: load.hold(touched(DIM_ORDERS)),
+        lambda: load.hold(touched(DIM_ORDERS).drop(*_DIGESTS)),
         lambda: load.hold(touched(WAITING_ORDERS)),
         lambda: load.hold(touched(REJECTED_ORDERS)),
         lambda: touched(STG_DELIVERIES, "order_id") if load.has(STG_DELIVERIES) else None,
@@ -205,10 +213,10 @@ def _update_stored(load: Load, docs: DataFrame | None) -> None:
         partial(rows_near, load, DIM_USERS, states, ["user_id"]),
         partial(rows_near, load, DIM_RESTAURANTS, states, RESTAURANT),
     )
-    resolved = load.hold(_resolve(load, states, deliveries, users, restaurants))
+    resolved = load.hold(_resolve(load, states, deliveries, users, restaurants).drop(*_DIGESTS))
     in_parallel(
         load.spark,
-        partial(apply_changes, load, DIM_ORDERS, before, dimension_rows(resolved)),
+        partial(apply_changes, load, DIM_ORDERS, before, dimension_rows(resolved).drop(*_DIGESTS), _as_stored),
         partial(set_aside, load, WAITING_ORDERS, _waiting(resolved), waited),
         partial(set_aside, load, REJECTED_ORDERS, reject_rows(resolved), rejected),
     )
@@ -239,6 +247,16 @@ def _resolve(
     return with_parents(orders, users, History.measured(restaurants, RESTAURANT))
 
 
+def _with_digests(orders: DataFrame) -> DataFrame:
+    columns = set(orders.columns)
+    return orders.withColumns({name: surrogate_key(*key) for name, key in _DIGESTS.items() if columns.issuperset(key)})
+
+
+def _as_stored(loadable: DataFrame) -> DataFrame:
+    delivery = ("courier_sk", *DELIVERY_COLUMNS) if "courier_id" in loadable.columns else ()
+    return _with_digests(loadable).selectExpr("id", *STATE_COLUMNS, *PARENT_COLUMNS, *delivery)
+
+
 def _waiting(resolved: DataFrame) -> DataFrame:
     if "unknown_courier_id" not in resolved.columns:
         resolved = resolved.selectExpr("*", "string(NULL) AS unknown_courier_id")

@@ -58,7 +58,8 @@ def with_missed(deliveries: DataFrame, interval: timedelta = timedelta(minutes=1
     arrived, length = epoch_micros(ARRIVAL), interval // timedelta(microseconds=1)
     polled = deliveries.withColumn("poll", arrived - F.pmod(arrived, F.lit(length)))
     polls = materialize(polled.groupBy("poll").agg(F.max("order_ts").alias("newest")))
-    cursors = with_earlier_max(with_slices(polls, "poll"), [], ["poll"], F.col("newest"), "cursor")
+    # Stored, the cursors show the planner how few they are, so the deliveries are not shuffled to meet them.
+    cursors = materialize(with_earlier_max(with_slices(polls, "poll"), [], ["poll"], F.col("newest"), "cursor"))
     return lookup(polled, cursors, ["poll"]).selectExpr(*deliveries.columns, "(order_ts <= cursor) IS TRUE AS missed")
 
 

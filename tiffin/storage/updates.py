@@ -101,11 +101,20 @@ def set_aside(load: Load, table: Table, rows: DataFrame, retried: DataFrame | No
         load.amend(table, retried, rows.hint("rebalance"))
 
 
-def apply_changes(load: Load, table: Table, before: DataFrame, after: DataFrame) -> None:
-    """Turn the stored rows ``before`` into ``after``. Only the differences are written, also to the change log."""
+def apply_changes(
+    load: Load,
+    table: Table,
+    before: DataFrame,
+    after: DataFrame,
+    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Turn the stored rows ``before`` into ``after``. Only the differences are written, also to the change log.
+
+    Columns that follow from the others need not be compared or logged: ``complete`` adds them to the rows to store.
+    """
     changes = load.append_if_any(table.changes, detect_changes(before, after, table.key))
     if changes is not None:
-        load.amend(table, change_side(changes, "old"), change_side(changes, "new"))
+        load.amend(table, change_side(changes, "old"), complete(change_side(changes, "new")))
 
 
 def logged_changes(tables: Tables, table: Table) -> DataFrame:
