@@ -82,3 +82,8 @@ def test_orders_get_the_keys_of_their_parents_without_shuffling_them(two_loads,
     assert set(bag(orders.select("user_sk", "user_id"))) <= set(bag(users.select("id", "user_id")))
     versions = restaurants.select("id", "restaurant_id", "active_from")
     assert set(bag(orders.select("restaurant_sk", "restaurant_id", "restaurant_from"))) <= set(bag(versions))
+
+
+def test_withdrawn_sales_leave_their_product_version_behind(two_loads, load_shuffles):
+    assert any(folder.retracts for folder in two_loads[0].folders(tables.FACT_SALES))
+    assert not any({"line_no", "product_from"} <= columns for columns in load_shuffles)

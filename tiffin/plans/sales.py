@@ -267,7 +267,9 @@ def _lines_to_retry(load: Load) -> dict[Table, DataFrame]:
             doubts.append(rows_to_rebind(load, FACT_SALES, PRODUCTS, product_changes))
         if account_changes is not None and not (reassigned := account_changes.where("change <> 'added'")).isEmpty():
             doubts.append(find_rows(load, FACT_SALES, reassigned, ["bonus_user_id"]))
-        return withdraw(load, FACT_SALES, _any_of(doubts)) if doubts else load.read(FACT_SALES, days=())
+        # All that a line had from its parents is looked up again; only its order's time is needed to retract it.
+        lines = [rows.select(*LINE_COLUMNS, "order_ts") for rows in doubts]
+        return withdraw(load, FACT_SALES, _any_of(lines)) if lines else load.read(FACT_SALES, days=())
 
     def waiting(table: Table) -> DataFrame:
         causes = {"order_key": order_changes, "bonus_user_id": account_changes}
