@@ -87,3 +87,8 @@ def test_orders_get_the_keys_of_their_parents_without_shuffling_them(two_loads,
 def test_withdrawn_sales_leave_their_product_version_behind(two_loads, load_shuffles):
     assert any(folder.retracts for folder in two_loads[0].folders(tables.FACT_SALES))
     assert not any({"line_no", "product_from"} <= columns for columns in load_shuffles)
+
+
+def test_payloads_are_not_joined_to_all_resolved_events(two_loads):
+    parsed = [rows for rows in two_loads[1].values() if "payments" in rows.columns]
+    assert parsed and not any(tables.RESOLVED_EVENTS.name in path for rows in parsed for path in rows.inputFiles())

@@ -185,7 +185,8 @@ def merge_sales(load: Load, events: DataFrame | None) -> None:
     that was resolved before is skipped, so a stream and a refresh may both bring it.
     """
     if events is not None and load.has(RESOLVED_EVENTS):
-        events = lacking_keys(events, rows_near(load, RESOLVED_EVENTS, events, ["id"]), ["id"])
+        # Repeats are found by id alone. They are normally few, and then dropping them shuffles no payload.
+        events = lacking_keys(events, load.hold(find_rows(load, RESOLVED_EVENTS, events, ["id"])), ["id"])
     jobs = [] if events is None else [partial(load.append, RESOLVED_EVENTS, events.selectExpr("bigint(id) AS id"))]
     in_parallel(load.spark, partial(_resolve_lines, load, events), *jobs)
 
