@@ -68,3 +68,11 @@ def test_an_upsert_into_a_large_table_equals_the_plain_merge(spark, as_if_large,
     with warehouse.load("merge") as load:
         upsert(load, DATED, batch, keep_latest)
     assert bag(warehouse.read(DATED)) == bag(keep_latest(year, batch))
+
+
+def test_a_key_that_a_batch_repeats_counts_once(spark, as_if_large, monkeypatch, stored):
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_BYTES", 10_000)
+    keys = pruning.BatchKeys.measured(spark.range(100_000).selectExpr("id % 10 AS id"), ["id"])
+    found = keys.found_in(stored)
+    assert keys.few and "HashAggregate" in plan_of(found).partition("BroadcastExchange")[2]
+    assert found.count() == 10
