@@ -9,9 +9,11 @@ from tests.support import bag, frame, plan_of
 from tiffin.operators import pruning
 from tiffin.operators.merge import new_rows
 from tiffin.plans import tables
+from tiffin.plans.dimensions import calendar_rows
 from tiffin.queries.common import two_runs
 from tiffin.queries.star import load_fact
 from tiffin.session import bytes_per_core, materialize, prepare
+from tiffin.sources.tables import read_table
 from tiffin.storage.warehouse import Warehouse
 
 
@@ -92,3 +94,7 @@ def test_withdrawn_sales_leave_their_product_version_behind(two_loads, load_shuf
 def test_payloads_are_not_joined_to_all_resolved_events(two_loads):
     parsed = [rows for rows in two_loads[1].values() if "payments" in rows.columns]
     assert parsed and not any(tables.RESOLVED_EVENTS.name in path for rows in parsed for path in rows.inputFiles())
+
+
+def test_the_calendar_shuffles_only_its_instants(shuffling, awkward_folder):
+    assert shuffles_of(calendar_rows(read_table(shuffling, awkward_folder, "order_docs")).distinct()) == [{"ts"}]

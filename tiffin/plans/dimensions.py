@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.keys import surrogate_key
 from tiffin.functions.times import whole_second
 from tiffin.operators.merge import latest_per_key, merge_replace, upsert_latest
+from tiffin.operators.payloads import with_computed
 from tiffin.plans.tables import DIM_COURIERS, DIM_TIMESTAMPS, DIM_USERS
 from tiffin.schemas import FINAL_STATUSES
 from tiffin.storage.updates import append_new, upsert
@@ -61,7 +62,8 @@ def calendar_rows(order_docs: DataFrame) -> DataFrame:
     """One row per second in which a finished order was placed, with its calendar parts."""
     finished = order_docs.where(F.col("final_status").isin(*FINAL_STATUSES) & F.col("date").isNotNull())
     instants = finished.select(whole_second("date").alias("ts")).distinct()
-    return instants.select(surrogate_key("ts").alias("id"), "ts").selectExpr("*", *calendar_columns("ts"))
+    # Through a plain column, the optimizer would merge this distinct into a later one and shuffle whole rows.
+    return with_computed(instants, "id", surrogate_key("ts")).selectExpr("id", "ts", *calendar_columns("ts"))
 
 
 def load_calendar(warehouse: Warehouse, order_docs: DataFrame | Table) -> None:
