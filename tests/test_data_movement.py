@@ -1,7 +1,9 @@
 """What a load broadcasts, shuffles and writes must be no more than it needs."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -98,3 +100,8 @@ def test_payloads_are_not_joined_to_all_resolved_events(two_loads):
 
 def test_the_calendar_shuffles_only_its_instants(shuffling, awkward_folder):
     assert shuffles_of(calendar_rows(read_table(shuffling, awkward_folder, "order_docs")).distinct()) == [{"ts"}]
+
+
+def test_tables_are_stored_with_a_codec_that_shortens_digests(two_loads):
+    footers = map(pq.read_metadata, Path(two_loads[0].files.root).rglob("*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}

@@ -28,6 +28,9 @@ SKEW_DEFAULTS = {
 _COMPRESSION_FACTOR = "spark.sql.sources.fileCompressionFactor"
 SIZE_DEFAULTS = {_COMPRESSION_FACTOR: "4"}
 
+# Ids and digests are hexadecimal text, which Snappy cannot shorten and Zstandard halves.
+PARQUET_CODEC = "zstd"
+
 MAX_CONCURRENT_JOBS = 16
 
 
@@ -66,14 +69,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them back.
 
     Unlike a cache, the copy outlives any executor and gives the planner the true size of the rows.
     """
     spark = rows.sparkSession
     folder = folder or scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=codec)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

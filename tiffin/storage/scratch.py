@@ -14,9 +14,9 @@ class Scratch(Files):
     def __init__(self, spark: SparkSession):
         super().__init__(spark, scratch_folder(spark, "job"))
 
-    def hold(self, rows: DataFrame) -> DataFrame:
+    def hold(self, rows: DataFrame, codec: str | None = None) -> DataFrame:
         """Compute ``rows`` once, for several uses inside the block."""
-        return materialize(rows, self.url(uuid4().hex))
+        return materialize(rows, self.url(uuid4().hex), codec)
 
     def __enter__(self) -> "Scratch":
         return self

@@ -13,6 +13,7 @@ import time
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 from threading import Lock
 from uuid import uuid4
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tiffin.operators.increments import Position, beyond, position_literal, up_to
-from tiffin.session import SIZE_DEFAULTS, in_parallel, prepare
+from tiffin.session import PARQUET_CODEC, SIZE_DEFAULTS, in_parallel, prepare
 from tiffin.storage.files import Files
 from tiffin.storage.layout import gathered
 from tiffin.storage.manifest import Contents, Folder, Manifest, Progress, Table
@@ -33,7 +34,7 @@ GRAINS = ("month", "day")
 _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 _ANY_PERIOD = "any"
 # It is the manifest that says a write succeeded.
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", "compression": PARQUET_CODEC}
 # Stored with every row of a keyed table, so that a retraction spares the rows written with it or later.
 _WRITE_NO = StructField("_write_no", IntegerType())
 
@@ -131,7 +132,7 @@ class Load(Tables):
         self.batch_no = progress.batch_no
         self.seen = dict(progress.seen)
         self.written: dict[str, Contents] = {}
-        self.hold = scratch.hold
+        self.hold = partial(scratch.hold, codec=PARQUET_CODEC)
 
     def take(
         self, source: DataFrame | Table, column: str, start: Position | None = None, horizon: Position | None = None

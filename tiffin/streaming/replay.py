@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.operators.increments import position_literal
-from tiffin.session import in_parallel
+from tiffin.session import PARQUET_CODEC, in_parallel
 from tiffin.storage.scratch import Scratch
 
 WAVES = 3
@@ -40,6 +40,10 @@ def replay(start: Callable[..., StreamingQuery], *inputs: Sequence[DataFrame]) -
         inboxes = [scratch.url(f"inbox-{number}") for number in range(len(inputs))]
         for wave in zip(*inputs):
             arrivals = dict(zip(inboxes, wave))
-            in_parallel(spark, *[partial(rows.write.parquet, inbox, "append") for inbox, rows in arrivals.items()])
+            in_parallel(spark, *[partial(_land, rows, inbox) for inbox, rows in arrivals.items()])
             streams = [spark.readStream.schema(rows.schema).parquet(inbox) for inbox, rows in arrivals.items()]
             start(*streams).awaitTermination()
+
+
+def _land(rows: DataFrame, inbox: str) -> None:
+    rows.write.parquet(inbox, "append", compression=PARQUET_CODEC)
