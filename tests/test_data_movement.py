@@ -12,8 +12,9 @@ from tiffin.operators import pruning
 from tiffin.operators.merge import new_rows
 from tiffin.plans import tables
 from tiffin.plans.dimensions import calendar_rows
-from tiffin.queries.common import two_runs
+from tiffin.queries.common import TODAY, two_runs
 from tiffin.queries.star import load_fact
+from tiffin.reports.corrections import reassigned_sales
 from tiffin.session import bytes_per_core, materialize, prepare
 from tiffin.sources.tables import read_table
 from tiffin.storage.warehouse import Warehouse
@@ -105,3 +106,10 @@ def test_the_calendar_shuffles_only_its_instants(shuffling, awkward_folder):
 def test_tables_are_stored_with_a_codec_that_shortens_digests(two_loads):
     footers = map(pq.read_metadata, Path(two_loads[0].files.root).rglob("*.parquet"))
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_reassigned_sales_are_compared_without_their_surrogate_keys(two_loads, capsys):
+    sales, accounts = map(two_loads[0].read, (tables.FACT_SALES, tables.STG_BONUS_USERS))
+    reassigned_sales((sales, sales), (accounts, accounts), TODAY).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "total_sum" in plan and "_sk" not in plan

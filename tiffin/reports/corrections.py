@@ -27,7 +27,9 @@ def reassigned_sales(
 
     ``sales`` and ``accounts`` are each the table before and after. A line whose order is not settled changes nothing.
     """
-    lines = pair_rows(*sales, FACT_SALES.key).where("old IS NULL OR new IS NULL")
+    shown = ("order_key", "restaurant_id", "product_id", "product_from", "total_sum")
+    needed = (*FACT_SALES.key, *shown, "bonus_user_id", "bonus_payment", "order_status", "order_ts")
+    lines = pair_rows(*(fact.select(*needed) for fact in sales), FACT_SALES.key).where("old IS NULL OR new IS NULL")
     moved = lines.withColumns({"change": change_kind("loaded", "withdrawn", None), "line": F.coalesce("new", "old")})
     owners = detect_changes(*accounts, ["id"]).select(
         F.col("id").alias("bonus_user_id"),
@@ -41,11 +43,7 @@ def reassigned_sales(
         *FACT_SALES.key,
         "change",
         *owners.columns,
-        "order_key",
-        "restaurant_id",
-        "product_id",
-        "product_from",
-        "total_sum",
+        *shown,
         or_zero(F.when(is_closed() & (F.col("order_ts") < moment(today)), signed)).alias("reward_change"),
     )
 
