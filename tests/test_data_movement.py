@@ -113,3 +113,11 @@ def test_reassigned_sales_are_compared_without_their_surrogate_keys(two_loads, c
     reassigned_sales((sales, sales), (accounts, accounts), TODAY).explain("formatted")
     plan = capsys.readouterr().out
     assert "total_sum" in plan and "_sk" not in plan
+
+
+def test_sales_get_the_keys_of_their_parents_without_shuffling_them(two_loads, load_shuffles):
+    assert load_shuffles and not any({"order_sk", "product_sk"} & columns for columns in load_shuffles)
+    sales, orders, products = map(two_loads[0].read, (tables.FACT_SALES, tables.DIM_ORDERS, tables.DIM_PRODUCTS))
+    assert set(bag(sales.select("order_sk", "order_key"))) <= set(bag(orders.select("id", "order_key")))
+    versions = products.select("id", *tables.DIM_PRODUCTS.key)
+    assert set(bag(sales.select("product_sk", "restaurant_id", "product_id", "product_from"))) <= set(bag(versions))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tiffin.functions.keys import surrogate_key
 from tiffin.operators.history import History
 from tiffin.operators.lookups import having_keys, lacking_keys, lookup
 from tiffin.operators.merge import change_side, changed_in
@@ -215,7 +216,9 @@ def _store_lines(load: Load, lines: DataFrame, retried: Mapping[Table, DataFrame
     A line that would be in the fact twice, or point to nothing, fails the load before anything is published.
     """
     is_sold = F.expr("product_from IS NOT NULL")
-    lines = lines.selectExpr(*FACT_COLUMNS, "outcome", "event_value")
+    # Worked out here, the keys of order and product version need not travel through the joins.
+    keys = {"order_sk": surrogate_key("order_key"), "product_sk": surrogate_key(*PRODUCT, "product_from")}
+    lines = lines.withColumns(keys).selectExpr(*FACT_COLUMNS, "outcome", "event_value")
     written = load.append_accepted(FACT_SALES, lines, is_sold, FACT_COLUMNS)
     changed = written.where(is_sold).select("order_ts")
     if retried:
