@@ -11,7 +11,7 @@ from tiffin.operators.lookups import having_keys
 from tiffin.operators.merge import upsert_latest
 from tiffin.operators.pruning import is_large, narrowed, touched_by
 from tiffin.session import materialize
-from tiffin.storage.updates import find_rows, upsert
+from tiffin.storage.updates import find_rows, rows_near, upsert
 from tiffin.storage.warehouse import Table
 
 DATED = Table("dds", "dated", ("id",), dated_by="day")
@@ -76,3 +76,11 @@ def test_a_key_that_a_batch_repeats_counts_once(spark, as_if_large, monkeypatch,
     found = keys.found_in(stored)
     assert keys.few and "HashAggregate" in plan_of(found).partition("BroadcastExchange")[2]
     assert found.count() == 10
+
+
+def test_the_partner_of_a_batch_with_many_keys_is_neither_searched_nor_copied(spark, as_if_large, warehouse, year):
+    stored = warehouse.store(DATED, year)
+    with warehouse.load("lookup") as load:
+        partner = rows_near(load, DATED, spark.range(3000, 1_000_000), ["id"])
+        assert set(partner.inputFiles()) == set(stored.inputFiles()) and "Exchange" not in plan_of(partner)
+        assert partner.count() == 660
